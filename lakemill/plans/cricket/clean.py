@@ -58,29 +58,34 @@ _INNINGS = """array<struct<team: string, overs: array<struct<over: int, deliveri
     wickets: array<struct<player_out: string, kind: string, fielders: array<struct<name: string>>>>>>>>>>"""
 
 
+def tidy(text: Column | str) -> Column:
+    """Text without its padding; null for one of the source's words for "nothing"."""
+    return null_if_any(F.trim(text), NULL_WORDS)
+
+
 def details_of(raw: DataFrame) -> DataFrame:
     """One row per document: event, date, place, teams, result, toss and officials."""
     typed = raw.select(*_ORIGIN, computed_once(info=value_at(F.col("info"), "$", _INFO))).select(*_ORIGIN, "info.*")
-    day = parse_iso_date(_tidy(F.get("dates", 0)))
-    winner, result, unknown = _tidy("outcome.winner"), _tidy("outcome.result"), F.lit(NOT_APPLICABLE)
+    day = parse_iso_date(tidy(F.get("dates", 0)))
+    winner, result, unknown = tidy("outcome.winner"), tidy("outcome.result"), F.lit(NOT_APPLICABLE)
     labels = [F.when(result == word, label) for word, label in RESULT_LABELS.items()]
     return typed.select(
         *_ORIGIN,
-        _tidy("event.name").alias("event_name"),
-        F.coalesce(_tidy("event.match_number"), _tidy("event.stage"), unknown).alias("match_stage"),
+        tidy("event.name").alias("event_name"),
+        F.coalesce(tidy("event.match_number"), tidy("event.stage"), unknown).alias("match_stage"),
         day.alias("event_date"),
         F.year(day).alias("event_year"),
         F.month(day).alias("event_month"),
         F.dayofmonth(day).alias("event_day"),
-        *(_tidy(name).alias(name) for name in ("match_type", "season", "team_type", "overs", "city", "venue", "gender")),
-        _tidy(F.get("teams", 0)).alias("first_team"),
-        _tidy(F.get("teams", 1)).alias("second_team"),
+        *(tidy(name).alias(name) for name in ("match_type", "season", "team_type", "overs", "city", "venue", "gender")),
+        tidy(F.get("teams", 0)).alias("first_team"),
+        tidy(F.get("teams", 1)).alias("second_team"),
         F.coalesce(F.when(winner.isNotNull(), RESULT_DECLARED), *labels, result).alias("match_result"),
         F.coalesce(winner, unknown).alias("winner"),
-        _tidy("toss.winner").alias("toss_winner"),
-        F.initcap(_tidy("toss.decision")).alias("toss_decision"),
+        tidy("toss.winner").alias("toss_winner"),
+        F.initcap(tidy("toss.decision")).alias("toss_decision"),
         "balls_per_over",
-        F.transform_values("officials", lambda _, names: F.transform(names, _tidy)).alias("officials"),
+        F.transform_values("officials", lambda _, names: F.transform(names, tidy)).alias("officials"),
     )
 
 
@@ -89,7 +94,7 @@ def players_of(raw: DataFrame) -> DataFrame:
     listed = value_at(F.col("info"), "$.players", "map<string, array<string>>")
     teams = flatten_object(raw, listed, "team_pos", "country", "names")
     players = flatten_array(teams, "names", "player_pos", "name")
-    return players.select(*_ORIGIN, "country", "player_pos", _tidy("name").alias("player_name"))
+    return players.select(*_ORIGIN, "country", "player_pos", tidy("name").alias("player_name"))
 
 
 def deliveries_of(raw: DataFrame) -> DataFrame:
@@ -98,7 +103,7 @@ def deliveries_of(raw: DataFrame) -> DataFrame:
     A delivery's runs stand on each of its rows, so sum them over ``one_row_per_ball`` only.
     """
     innings = flatten_array(raw, value_at(F.col("innings"), "$", _INNINGS), "innings_pos", "turn")
-    overs = flatten_array(innings.withColumn("country", _tidy("turn.team")), "turn.overs", "over_pos", "over")
+    overs = flatten_array(innings.withColumn("country", tidy("turn.team")), "turn.overs", "over_pos", "over")
     balls = flatten_array(overs.withColumn("over_number", F.col("over.over")), "over.deliveries", "ball_pos", "ball")
     extras = flatten_object(balls, "ball.extras", "extra_pos", "extra_type", "extra_runs", outer=True)
     wickets = flatten_array(extras, "ball.wickets", "wicket_pos", "wicket", outer=True)
@@ -112,14 +117,14 @@ def deliveries_of(raw: DataFrame) -> DataFrame:
         "wicket_pos",
         "country",
         "over_number",
-        *(_tidy(f"ball.{role}").alias(role) for role in ("bowler", "batter", "non_striker")),
+        *(tidy(f"ball.{role}").alias(role) for role in ("bowler", "batter", "non_striker")),
         F.col("ball.runs.batter").alias("runs"),
         "ball.runs.extras",
         "ball.runs.total",
         "extra_runs",
-        _tidy("wicket.player_out").alias("player_out"),
-        _tidy("wicket.kind").alias("player_out_kind"),
-        _tidy(F.get("wicket.fielders", 0)["name"]).alias("player_out_fielders"),
+        tidy("wicket.player_out").alias("player_out"),
+        tidy("wicket.kind").alias("player_out_kind"),
+        tidy(F.get("wicket.fielders", 0)["name"]).alias("player_out_fielders"),
         "extra_pos",
         F.when(F.isnotnull("extra_pos"), all_extras).alias("ball_extra_types"),
         F.zeroifnull(F.array_size("ball.wickets")).alias("ball_wickets"),
@@ -147,7 +152,3 @@ def refresh_clean(draft: Draft, tables: Sequence[str] = tuple(TRANSFORMS), full:
             (draft.replace if full else draft.append)(table, TRANSFORMS[table](new))
 
     run_together(draft.spark, [partial(refresh, table) for table in tables])
-
-
-def _tidy(text: Column | str) -> Column:
-    return null_if_any(F.trim(text), NULL_WORDS)

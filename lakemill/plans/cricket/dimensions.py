@@ -11,7 +11,7 @@ from lakemill.operators.changes import not_yet_stored
 from lakemill.operators.constraints import ForeignKey, NotNull, PrimaryKey
 from lakemill.operators.joins import lookup
 from lakemill.operators.keys import with_new_keys
-from lakemill.plans.cricket.clean import NOT_APPLICABLE
+from lakemill.plans.cricket.clean import NOT_APPLICABLE, tidy
 from lakemill.session import run_together
 from lakemill.sources.tables import union_all
 from lakemill.sources.warehouse import Draft, Snapshot
@@ -63,11 +63,11 @@ def extend_dimensions(draft: Draft, matches: DataFrame, players: DataFrame) -> N
 
     def teams_then_players() -> None:
         playing = matches.select(F.explode(F.array("first_team", "second_team")))
-        TEAM.extend(draft, playing.union(players.select("country")))
-        named = players.select("player_name", "country").distinct()
-        PLAYER.extend(draft, TEAM.add_id(draft, named, "team_id", "country").drop("country"))
+        listed = players.select("player_name", tidy("country").alias("team"))
+        TEAM.extend(draft, playing.union(listed.select("team")))
+        PLAYER.extend(draft, TEAM.add_id(draft, listed.distinct(), "team_id", "team").drop("team"))
 
-    officials = matches.select(F.explode("officials").alias("role", "names")).select(F.explode("names"), "role")
+    officials = matches.select(F.explode("officials").alias("role", "names")).select(F.explode("names"), tidy("role"))
     run_together(
         draft.spark,
         [

@@ -9,15 +9,15 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_PLANS = Path(__file__).parent
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
-def equivalent_sql(name: str) -> str:
-    """The statement in ``name.sql``, with those it builds on filled in."""
-    (path,) = _PLANS.glob(f"*/{name}.sql")
-    return with_equivalents(path.read_text(encoding="utf-8"))
+def has_equivalent(name: str) -> bool:
+    """Whether there is a statement of this name."""
+    return name in _FILES
 
 
-def with_equivalents(statement: str) -> str:
-    """``statement`` with a subquery in place of every ``{{name}}``."""
+def equivalent_sql(name: str) -> str:
+    """The statement in ``name.sql``, with those it builds on filled in."""
+    statement = _FILES[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{equivalent_sql(used[1])})", statement)
