@@ -56,8 +56,16 @@ def rounded_quotient(numerator: Column, denominator: Column, places: int) -> Col
 
     Decimal division rounds its own result, and rounding that again can move a value across a half.
     """
-    step = F.abs(denominator).cast(_EXACT_INTEGER)
-    raised = F.abs(numerator).cast(_EXACT_INTEGER) * (2 * 10**places) + step
-    units = (raised - raised % (step * 2)) / (step * 2)
-    sign = F.when((numerator < 0) == (denominator < 0), 1).otherwise(-1)
-    return F.when(denominator != 0, units * sign * F.lit(Decimal(10) ** -places)).cast(f"decimal(38,{places})")
+    doubled_scale = 2 * 10**places
+
+    def operands(data_type: str) -> tuple[Column, Column]:
+        top, bottom = F.abs(numerator).cast(data_type), F.abs(denominator).cast(data_type)
+        return top * doubled_scale + bottom, bottom * 2
+
+    fits_a_long = F.greatest(F.abs(numerator), F.abs(denominator)) < 2**61 // doubled_scale
+    raised, divisor = operands(_EXACT_INTEGER)
+    beyond = ((raised - raised % divisor) / divisor).cast("decimal(30,0)")
+    units = F.when(fits_a_long, F.call_function("div", *operands("bigint"))).otherwise(beyond)
+    unit = F.lit(Decimal(10) ** -places)
+    signed_unit = F.when((numerator < 0) == (denominator < 0), unit).otherwise(-unit)
+    return F.when(denominator != 0, units * signed_unit).cast(f"decimal(38,{places})")

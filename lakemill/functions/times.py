@@ -41,6 +41,11 @@ def start_of_hour(moment: Column) -> Column:
     return shift(moment.cast("date").cast("timestamp_ntz"), F.hour(moment), "HOUR")
 
 
+def hour_number(moment: Column) -> Column:
+    """Whole hours since 1970 began. ``timestamp_diff`` would go through the session's time zone."""
+    return F.unix_date(moment.cast("date")).cast("bigint") * 24 + F.hour(moment)
+
+
 def periods_split_at(moment: Column, cutoffs: Sequence[datetime]) -> list[Column]:
     """Conditions for the time before the first cutoff, from each cutoff to the next, and from the last on."""
     bounds = [timestamp_literal(cutoff) for cutoff in sorted(cutoffs)]

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakemill.context import RunContext
-from lakemill.operators.keys import with_new_keys
+from lakemill.operators.changes import fit_to_table
+from lakemill.operators.keys import highest_key
 from lakemill.sources.tables import literal_table
 from lakemill.sources.warehouse import Draft, UnknownTableError, Warehouse
 
+logger = logging.getLogger(__name__)
+
 ERROR_LOG = "ops.error_log"
 
 # The kinds of failure that the error log tells apart.
@@ -29,10 +35,8 @@ NO_DATA_MESSAGE = "No Data in Table"
 _NO_DATA_STATE = "02000"
 _BAD_DATA_STATE = "22000"
 
-_ENTRY_SCHEMA = (
-    "error_job string, error_type string, error_state string, error_code long, error_message string,"
-    "error_user string, error_timestamp timestamp_ntz, error_session_id string"
-)
+_CAUSE = "error_job string, error_type string, error_state string, error_code long, error_message string"
+_LOG_SCHEMA = f"error_id long, {_CAUSE}, error_user string, error_timestamp timestamp_ntz, error_session_id string"
 
 # Jobs that run side by side share the error log, and take turns with it.
 _LOGGING = threading.Lock()
@@ -73,19 +77,24 @@ class Failure:
 
 
 def log_failure(warehouse: Warehouse, job: str, failure: Failure, run: RunContext) -> None:
-    """Append one row to the error log, stamped with the run's time, user and session."""
-    values = (job, failure.kind, failure.state, failure.code, failure.message, run.user, run.now, run.session_id)
-    entry = literal_table(warehouse.spark, [values], _ENTRY_SCHEMA)
+    """Append one row to the error log. Its id, time, user and session are the log's column defaults."""
+    logger.warning("%s failed with %s: %s", job, failure.kind, failure.message)
+    entry = literal_table(warehouse.spark, [(job, failure.kind, failure.state, failure.code, failure.message)], _CAUSE)
     with _LOGGING, warehouse.draft() as draft:
-        draft.append(ERROR_LOG, with_new_keys(draft, ERROR_LOG, entry, "error_id"))
+        draft.create(ERROR_LOG, _LOG_SCHEMA)
+        defaults = {
+            "error_id": F.lit((highest_key(draft, ERROR_LOG, "error_id") or 0) + 1),
+            "error_user": F.lit(run.user),
+            "error_timestamp": run.timestamp,
+            "error_session_id": F.lit(run.session_id),
+        }
+        draft.append(ERROR_LOG, fit_to_table(draft, ERROR_LOG, entry, defaults))
 
 
 def read_error_log(warehouse: Warehouse) -> DataFrame:
     """The error log, which is empty as long as nothing has failed."""
     tables = warehouse.snapshot()
-    if tables.exists(ERROR_LOG):
-        return tables.read(ERROR_LOG)
-    return literal_table(warehouse.spark, [], f"error_id long, {_ENTRY_SCHEMA}")
+    return tables.read(ERROR_LOG) if tables.exists(ERROR_LOG) else literal_table(warehouse.spark, [], _LOG_SCHEMA)
 
 
 def run_guarded(warehouse: Warehouse, name: str, job: Callable[[Draft], object], run: RunContext) -> Failure | None:
@@ -101,8 +110,8 @@ def run_guarded(warehouse: Warehouse, name: str, job: Callable[[Draft], object],
 
 
 def require_rows(draft: Draft, name: str) -> int:
-    """The number of rows that the draft wrote to a table. Raises ``NoDataError`` if there are none."""
-    written = draft.added(name).count()
+    """The number of rows of the latest write to a table. Raises ``NoDataError`` if there are none."""
+    written = draft.last_written(name).count()
     if not written:
         raise NoDataError
     return written

@@ -6,6 +6,7 @@ then rewrites only those. Until the draft is published, readers keep seeing the
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,21 +15,25 @@ from pyspark.sql import functions as F
 from lakemill.operators.joins import lookup
 from lakemill.sources.warehouse import Draft, Snapshot, source_folder
 
-_FOLDER = "_folder"
+logger = logging.getLogger(__name__)
 
+_FOLDER = "_folder"
 
-def insert_rows(draft: Draft, name: str, rows: DataFrame, defaults: Mapping[str, Column] | None = None) -> int:
-    """Append rows to an existing table, converted to its types, and return their number.
 
-    Columns that ``rows`` lack take their value from ``defaults``, or else are null.
-    """
-    schema = draft.schema(name)
-    _require_columns(draft, name, rows.columns)
+def fit_to_table(
+    tables: Snapshot, name: str, rows: DataFrame, defaults: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """``rows`` with the columns and types of a table. Columns they lack come from ``defaults``, or else are null."""
+    _require_columns(tables, name, rows.columns)
     values = {**(defaults or {}), **{column: F.col(column) for column in rows.columns}}
-    aligned = [values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema]
-    before = draft.last_write(name)
-    draft.append(name, rows.select(*aligned))
-    return draft.read(name, after_write=before).count()
+    fields = tables.schema(name)
+    return rows.select(*(values.get(each.name, F.lit(None)).cast(each.dataType).alias(each.name) for each in fields))
+
+
+def insert_rows(draft: Draft, name: str, rows: DataFrame, defaults: Mapping[str, Column] | None = None) -> int:
+    """Append rows to an existing table, fitted to it as in ``fit_to_table``, and return their number."""
+    draft.append(name, fit_to_table(draft, name, rows, defaults))
+    return _reported(draft.last_written(name).count(), "inserted into", name)
 
 
 def not_yet_stored(tables: Snapshot, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,7 +54,7 @@ def update_where(draft: Draft, name: str, condition: Column, values: Mapping[str
             for column, value in values.items()
         }
         draft.append(name, draft.take_out(name, matches).withColumns(updated))
-    return sum(matches.values())
+    return _reported(sum(matches.values()), "updated in", name)
 
 
 def delete_where(draft: Draft, name: str, condition: Column | None = None) -> int:
@@ -57,11 +62,11 @@ def delete_where(draft: Draft, name: str, condition: Column | None = None) -> in
     if condition is None:
         deleted = draft.read(name).count()
         draft.clear(name)
-        return deleted
+        return _reported(deleted, "deleted from", name)
     matches = _count_matches(draft, name, condition)
     if matches:
         draft.append(name, draft.take_out(name, matches).where(~condition.eqNullSafe(True)))
-    return sum(matches.values())
+    return _reported(sum(matches.values()), "deleted from", name)
 
 
 def upsert(
@@ -91,6 +96,11 @@ def fill_column(draft: Draft, name: str, column: str, value: Column) -> None:
     draft.replace(name, draft.read(name).withColumn(column, value), draft.entry(name).partition_by)
 
 
+def _reported(rows: int, change: str, name: str) -> int:
+    logger.info("%d row(s) %s %s", rows, change, name)
+    return rows
+
+
 def _count_matches(tables: Snapshot, name: str, condition: Column) -> dict[str, int]:
     if not tables.entry(name).folders:
         return {}

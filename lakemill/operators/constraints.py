@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from abc import ABC, abstractmethod
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
@@ -23,19 +26,16 @@ class ConstraintViolation(RuntimeError):
 
 
 @dataclass(frozen=True)
-class Constraint:
+class Constraint(ABC):
     """A rule on one column, or on several taken together."""
 
     rule: ClassVar[str]
     table: str
     columns: tuple[str, ...]
 
+    @abstractmethod
     def offending_rows(self, tables: Tables) -> DataFrame:
         """The rows of the table that break the rule."""
-        raise NotImplementedError
-
-    def _has_null(self) -> Column:
-        return reduce(or_, (F.col(column).isNull() for column in self.columns))
 
 
 @dataclass(frozen=True)
@@ -45,26 +45,25 @@ class NotNull(Constraint):
     rule = "not_null"
 
     def offending_rows(self, tables: Tables) -> DataFrame:
-        return tables(self.table).where(self._has_null())
+        return tables(self.table).where(_any_null(self.columns))
 
     def bad_row_count(self) -> Column:
         """An aggregate over the table, so that all its required columns share one scan."""
-        return F.count_if(self._has_null())
+        return F.count_if(_any_null(self.columns))
 
 
 @dataclass(frozen=True)
 class KeyConstraint(Constraint):
-    """A rule that is judged per key. Rows are counted per key first, so a hot key is one row in the shuffle."""
+    """A rule that is judged per key, on the census of ``_key_census``."""
 
-    def bad_keys(self, tables: Tables) -> DataFrame:
-        """The keys that break the rule, each with its number of rows as ``_rows``."""
-        raise NotImplementedError
+    @abstractmethod
+    def is_broken(self) -> Column:
+        """Whether a key of the census breaks the rule."""
 
     def offending_rows(self, tables: Tables) -> DataFrame:
-        return lookup(tables(self.table), self.bad_keys(tables), self.columns, "left_semi", match_nulls=True)
-
-    def _key_counts(self, tables: Tables) -> DataFrame:
-        return tables(self.table).groupBy(*self.columns).agg(F.count("*").alias("_rows"))
+        slots = dict(zip(self.columns, _slots(tables, self), strict=True))
+        bad_keys = _key_census(tables, [self]).where(self.is_broken()).select(*slots.values())
+        return lookup(tables(self.table), bad_keys, slots, "left_semi", match_nulls=True)
 
 
 @dataclass(frozen=True)
@@ -73,8 +72,8 @@ class PrimaryKey(KeyConstraint):
 
     rule = "primary_key"
 
-    def bad_keys(self, tables: Tables) -> DataFrame:
-        return self._key_counts(tables).where(self._has_null() | (F.col("_rows") > 1))
+    def is_broken(self) -> Column:
+        return F.expr("has_null OR rows > 1")
 
 
 @dataclass(frozen=True)
@@ -85,9 +84,8 @@ class ForeignKey(KeyConstraint):
     parent: str
     parent_columns: tuple[str, ...] = ()
 
-    def bad_keys(self, tables: Tables) -> DataFrame:
-        known = tables(self.parent).select(*(self.parent_columns or self.columns)).toDF(*self.columns).distinct()
-        return self._key_counts(tables).where(~self._has_null()).join(known, list(self.columns), "left_anti")
+    def is_broken(self) -> Column:
+        return F.expr("NOT has_null AND NOT in_parent")
 
 
 def validate(
@@ -121,23 +119,55 @@ def validate(
     return literal_table(warehouse.spark, report, REPORT_SCHEMA)
 
 
-def _count_rows(tables: Tables, constraints: Sequence[Constraint]) -> dict[Constraint | str, int]:
+def _count_rows(tables: Tables, constraints: Sequence[Constraint]) -> Counter:
     """The size of each table and the bad rows of each constraint, from one Spark query."""
+    keyed = [constraint for constraint in constraints if isinstance(constraint, KeyConstraint)]
+    required = [constraint for constraint in constraints if isinstance(constraint, NotNull)]
     names = list(dict.fromkeys(constraint.table for constraint in constraints))
-    subjects = [*names, *constraints]
-
-    def counted(rows: DataFrame, counts: dict[Constraint | str, Column]) -> DataFrame:
-        pairs = (part for subject, count in counts.items() for part in (F.lit(subjects.index(subject)), count))
-        return rows.agg(F.create_map(*pairs).alias("counts"))
+    subjects = [*keyed, *required, *names]
 
     parts = []
     for name in names:
-        required = [rule for rule in constraints if isinstance(rule, NotNull) and rule.table == name]
-        parts.append(counted(tables(name), {name: F.count("*"), **{rule: rule.bad_row_count() for rule in required}}))
-    for constraint in constraints:
-        if isinstance(constraint, KeyConstraint):
-            parts.append(counted(constraint.bad_keys(tables), {constraint: F.sum("_rows")}))
-    return {subjects[index]: count or 0 for row in union_all(parts).collect() for index, count in row.counts.items()}
+        counts = {name: F.count("*"), **{rule: rule.bad_row_count() for rule in required if rule.table == name}}
+        numbered = F.map_from_arrays(F.lit(list(map(subjects.index, counts))), F.array(*counts.values()))
+        parts.append(tables(name).agg(F.explode(numbered).alias("subject", "rows")))
+    if keyed:
+        is_broken = F.array(*(constraint.is_broken() for constraint in keyed))[F.col("subject")]
+        parts.append(_key_census(tables, keyed).where(is_broken).groupBy("subject").agg(F.sum("rows").alias("rows")))
+    return Counter({subjects[subject]: rows for subject, rows in union_all(parts).collect()})
+
+
+def _key_census(tables: Tables, constraints: Sequence[KeyConstraint]) -> DataFrame:
+    """For each constraint, by its position ``subject``, and each key: its ``rows``, ``has_null`` and ``in_parent``.
+
+    All constraints share one scan of each table and one shuffle, in which a hot key is one row per task.
+    """
+    slot_types = {slot: kind for constraint in constraints for slot, kind in _slots(tables, constraint).items()}
+    sightings = defaultdict(list)
+    for subject, constraint in enumerate(constraints):
+        sides = [(constraint.table, constraint.columns, False)]
+        if isinstance(constraint, ForeignKey):
+            sides.append((constraint.parent, constraint.parent_columns or constraint.columns, True))
+        for table, columns, is_parent in sides:
+            key = dict(zip(_slots(tables, constraint), map(F.col, columns), strict=True))
+            fields = {"subject": F.lit(subject), "has_null": _any_null(columns), "is_parent": F.lit(is_parent)}
+            fields |= {slot: key.get(slot, F.lit(None)).try_cast(kind) for slot, kind in slot_types.items()}
+            sightings[table].append(F.struct(*(value.alias(name) for name, value in fields.items())))
+    seen = union_all(tables(table).select(F.inline(F.array(*keys))) for table, keys in sightings.items())
+    return seen.groupBy("subject", "has_null", *slot_types).agg(
+        F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("in_parent")
+    )
+
+
+def _slots(tables: Tables, constraint: KeyConstraint) -> dict[str, str]:
+    """The census columns that hold a constraint's key, and their types. Keys of the same types share them."""
+    schema = tables(constraint.table).schema
+    kinds = (schema[column].dataType.simpleString() for column in constraint.columns)
+    return {re.sub(r"\W", "_", f"key{position}_{kind}"): kind for position, kind in enumerate(kinds)}
+
+
+def _any_null(columns: Sequence[str]) -> Column:
+    return reduce(or_, map(F.isnull, columns))
 
 
 def _describe(constraint: Constraint) -> tuple[str, str, str]:

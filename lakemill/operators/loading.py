@@ -6,6 +6,7 @@ load that stops half-way has changed nothing, and running it again neither loses
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
@@ -20,6 +21,8 @@ from lakemill.sources.scratch import materialize
 from lakemill.sources.tables import union_all
 from lakemill.sources.warehouse import Draft, Snapshot, Warehouse
 
+logger = logging.getLogger(__name__)
+
 # The status of one attempt to load one file.
 LOADED = "Loaded"
 PARTIALLY_LOADED = "Partially loaded"
@@ -91,6 +94,7 @@ def load_into(
     """Run and publish one load; see ``load_files``. A load that is aborted is also entered in the error log."""
     with warehouse.draft() as draft:
         report = load_files(draft, files, target, run, options)
+    logger.info("Load into %s: %s", target.table, report)
     if report.aborted:
         log_failure(warehouse, f"load {target.table}", Failure.aborted_load(report.rows_rejected), run)
     return report
@@ -118,9 +122,8 @@ def load_files(
     draft.attach(quarantine_table(target.table), bad, quarantine_schema)
 
     history = history_table(target.table)
-    earlier_attempts = draft.last_write(history)
     draft.append(history, _attempts(draft.read_folders(list(folders.values()), quarantine_schema), aborted))
-    totals = draft.read(history, after_write=earlier_attempts).selectExpr(
+    totals = draft.last_written(history).selectExpr(
         "count(*)", "zeroifnull(sum(rows_loaded))", "zeroifnull(sum(rows_rejected))"
     )
     return LoadReport(*totals.first(), aborted)

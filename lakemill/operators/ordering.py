@@ -44,7 +44,8 @@ def first_rows(rows: DataFrame, order: Order, count: int, place: str) -> DataFra
     """The first ``count`` rows of the whole table, numbered from 1 as ``place``."""
     if count > MAX_ROWS_FROM_EVERY_TASK:
         return number_rows(rows, order, place).where(F.col(place) <= count)
-    return rows.orderBy(*order).limit(count).withColumn(place, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    first = rows.orderBy(*order).limit(count)
+    return first.withColumn(place, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
 def number_rows(rows: DataFrame, order: Order, position: str) -> DataFrame:

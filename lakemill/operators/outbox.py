@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 from lakemill.operators.changes import not_yet_stored
 from lakemill.sources.warehouse import Draft
 
+logger = logging.getLogger(__name__)
+
 
 def post_once(draft: Draft, outbox: str, messages: DataFrame, keys: Sequence[str]) -> int:
     """Append the messages whose key the outbox has not had, and return their number."""
-    earlier = draft.last_write(outbox)
     draft.append(outbox, not_yet_stored(draft, outbox, messages, keys))
-    return draft.read(outbox, after_write=earlier).count()
+    posted = draft.last_written(outbox).count()
+    logger.info("%d message(s) posted to %s", posted, outbox)
+    return posted
 
 
 def with_chat_payload(messages: DataFrame, text: str = "message") -> DataFrame:

@@ -15,6 +15,7 @@ ColumnFunction = Callable[..., Column]
 FrameFunction = Callable[[pd.DataFrame], pd.DataFrame]
 
 MAX_ROWS_PER_PARTITION = 5_000_000
+ROWS_PER_SLICE = 500_000
 _DIGITS_OF_A_LONG = 18
 
 
@@ -22,7 +23,9 @@ class PartitionTooLargeError(RuntimeError):
     """A partition has too many rows to be handed to a routine in one piece."""
 
 
-def sql_routine(spark: SparkSession, name: str, arguments: Mapping[str, str], returns: str, body: str) -> ColumnFunction:
+def sql_routine(
+    spark: SparkSession, name: str, arguments: Mapping[str, str], returns: str, body: str
+) -> ColumnFunction:
     """Register a scalar routine whose ``body`` is a SQL expression over ``arguments``, given as name and type."""
     signature = ", ".join(f"{argument} {data_type}" for argument, data_type in arguments.items())
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({signature}) RETURNS {returns} RETURN {body}")
@@ -84,25 +87,40 @@ def apply_per_partition(
 
 
 def apply_and_merge(
-    rows: DataFrame, keys: Sequence[str], summarize: FrameFunction, merge: FrameFunction, schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    summarize: FrameFunction,
+    merge: FrameFunction,
+    schema: str,
+    slice_rows: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Run a per-partition routine on partitions of any size.
 
     ``summarize`` turns any slice of a partition into a few rows of ``schema``, which includes the keys.
     ``merge`` turns such rows of one partition into the few that stand for them all. Both run where the rows
-    already are, so only one summary per task and partition is shuffled for the last merge.
+    already are, on about ``slice_rows`` at a time, so one summary per task and partition is all that is shuffled.
     """
     by = list(keys)
 
-    def per_key(routine: FrameFunction, frame: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat(routine(part) for _, part in frame.groupby(by, dropna=False, sort=False))
+    def per_key(routine: FrameFunction, frames: list[pd.DataFrame]) -> pd.DataFrame:
+        groups = pd.concat(frames, ignore_index=True).groupby(by, dropna=False, sort=False)
+        return pd.concat(routine(part) for _, part in groups)
 
     def summarize_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summaries = [per_key(summarize, batch) for batch in batches if len(batch)]
-        if summaries:
-            yield per_key(merge, pd.concat(summaries, ignore_index=True))
-
-    return rows.mapInPandas(summarize_task, schema).groupBy(*by).applyInPandas(lambda parts: merge(parts), schema)
+        summaries, waiting = [], []
+        for batch in filter(len, batches):
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= slice_rows:
+                summaries.append(per_key(summarize, waiting))
+                waiting = []
+        if waiting:
+            summaries.append(per_key(summarize, waiting))
+        yield from [per_key(merge, summaries)] if len(summaries) > 1 else summaries
+
+    # Summaries are small in bytes but slow to merge, so they must not be coalesced into a few tasks.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    gathered = rows.mapInPandas(summarize_task, schema).repartition(tasks, *by)
+    return gathered.groupBy(*by).applyInPandas(lambda parts: merge(parts), schema)
 
 
 def _declare(spark: SparkSession, name: str, argument_types: Sequence[str], returns: str) -> ColumnFunction:

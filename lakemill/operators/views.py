@@ -41,10 +41,8 @@ def matching_or_all(tables: Tables, name: str, key: str, value: object) -> DataF
 
 def total_across(tables: Tables, names: Sequence[str], column: str) -> DataFrame:
     """``row_count`` and ``total_amount`` of a column for each named table, and for ``all`` of them together."""
-    totals = union_all(
-        tables(name).agg(F.lit([name, ALL_TABLES]).alias("counts_for"), F.count("*").alias("rows"), F.sum(column).alias("sum"))
-        for name in names
-    )
+    measures = F.count("*").alias("rows"), F.sum(column).alias("sum")
+    totals = union_all(tables(name).agg(F.lit([name, ALL_TABLES]).alias("counts_for"), *measures) for name in names)
     return (
         totals.withColumn("table_name", F.explode("counts_for"))
         .groupBy("table_name")

@@ -1,4 +1,4 @@
-"""Ready-made air-quality runs over a folder with the packed stage ``aqi_files``."""
+"""Ready-made air-quality runs over a folder with the stage ``aqi_files``."""
 
 from __future__ import annotations
 
@@ -32,20 +32,31 @@ from lakemill.plans.air_quality.readings import (
 from lakemill.plans.air_quality.refresh import CLEAN, WIDE, load_and_refresh, refresh_clean
 from lakemill.sources.formats import accepted
 from lakemill.sources.scratch import materialize
-from lakemill.sources.tables import read_for_parsing, read_table, union_all
+from lakemill.sources.stage import listing_in, stage_in
+from lakemill.sources.tables import read_table, union_all
 from lakemill.sources.warehouse import Snapshot, Warehouse
 
+STAGE = "aqi_files"
+
 # Catalog, schema and name of the raw table in the account-wide load history.
 RAW_IN_HISTORY = ("AQI_DB", "STAGING", "RAW_AQI_DATA")
 
 ARRIVAL_CUTOFFS = (datetime(2025, 8, 10), datetime(2025, 8, 25))
 
 
-def aqi_raw_load(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Load the stage into the raw table, skipping bad documents, and show the table without its payloads."""
+def aqi_raw_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stage: str = STAGE,
+    table: str = RAW,
+    on_error: OnError = OnError.CONTINUE,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Load a stage into a raw table, by default skipping bad documents, and show the table without its payloads."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    load_raw(warehouse, _stage(spark, data_dir), RunContext())
-    return warehouse.read(RAW).select("id", *DOCUMENT_COLUMNS)
+    load_raw(warehouse, stage_in(spark, data_dir, stage), RunContext(), LoadOptions(on_error), table)
+    return warehouse.read(table).select("id", *DOCUMENT_COLUMNS)
 
 
 def aqi_load_abort(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
@@ -64,24 +75,26 @@ def aqi_load_once(
     loaded = fully_loaded(read_table(spark, data_dir, "copy_history"), *RAW_IN_HISTORY)
     load_raw(warehouse, files, run, LoadOptions(force=force, loaded_elsewhere=loaded))
     attempts = warehouse.read(history_table(RAW)).where(F.col("last_load_time") == run.timestamp)
-    acceptable = accepted(parse_snapshots(files)).groupBy("file_name").count()
+    unread = files.join(attempts, "file_name", "left_anti")
     return (
         file_actions(files, loaded)
         .join(attempts, "file_name", "left")
-        .join(acceptable, "file_name", "left")
+        .join(accepted(parse_snapshots(unread)).groupBy("file_name").count(), "file_name", "left")
         .select(
             "file_name",
             "action",
             F.zeroifnull("rows_loaded").alias("documents_loaded"),
-            F.zeroifnull("count").alias("documents_if_forced"),
+            F.coalesce("rows_loaded", "count", F.lit(0)).alias("documents_if_forced"),
         )
     )
 
 
-def aqi_unloaded_files(spark: SparkSession, data_dir: str, *, target: Sequence[str] = RAW_IN_HISTORY) -> DataFrame:
+def aqi_unloaded_files(
+    spark: SparkSession, data_dir: str, *, stage: str = STAGE, target: Sequence[str] = RAW_IN_HISTORY
+) -> DataFrame:
     """List the staged files that ``copy_history`` never shows fully loaded into a catalog, schema and table."""
     loaded = fully_loaded(read_table(spark, data_dir, "copy_history"), *target)
-    return never_loaded(read_table(spark, data_dir, "aqi_files"), loaded)
+    return never_loaded(listing_in(spark, data_dir, stage), loaded)
 
 
 def aqi_removable_files(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
@@ -106,10 +119,12 @@ def aqi_clean(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None
     return warehouse.read(CLEAN).select(*CLEAN_COLUMNS)
 
 
-def aqi_wide(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+def aqi_wide(
+    spark: SparkSession, data_dir: str, *, full: bool = False, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Take the stage through the raw and clean layers to the wide table, with one column per pollutant."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    load_and_refresh(warehouse, _stage(spark, data_dir), RunContext())
+    load_and_refresh(warehouse, _stage(spark, data_dir), RunContext(), full=full)
     return warehouse.read(WIDE).select(*WIDE_COLUMNS)
 
 
@@ -136,7 +151,7 @@ def aqi_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "aqi_files")
+    return stage_in(spark, data_dir, STAGE)
 
 
 def _snapshot_states(tables: Snapshot) -> DataFrame:

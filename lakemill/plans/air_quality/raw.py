@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,9 +59,11 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
 RAW_TARGET = Target(RAW, parse_snapshots, (*DOCUMENT_COLUMNS, "document", "load_time"), key="id")
 
 
-def load_raw(warehouse: Warehouse, files: DataFrame, run: RunContext, options: LoadOptions = LoadOptions()) -> LoadReport:
+def load_raw(
+    warehouse: Warehouse, files: DataFrame, run: RunContext, options: LoadOptions = LoadOptions(), table: str = RAW
+) -> LoadReport:
     """Append the documents of the files not yet loaded to the raw table, and quarantine the bad ones."""
-    return load_into(warehouse, files, RAW_TARGET, run, options)
+    return load_into(warehouse, files, replace(RAW_TARGET, table=table), run, options)
 
 
 def rank_documents(raw: DataFrame) -> DataFrame:

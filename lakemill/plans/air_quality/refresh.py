@@ -65,5 +65,10 @@ def refresh_wide(draft: Draft, full: bool = False) -> None:
         (draft.replace if full else draft.replace_partitions)(WIDE, wide_readings(new), _DAY)
 
 
+def preview(warehouse: Warehouse, rows: int = 10) -> DataFrame:
+    """Any few rows of the wide table, for a quick look after a refresh."""
+    return warehouse.read(WIDE).limit(rows)
+
+
 def _days_of(documents: DataFrame) -> list[date]:
     return [day for (day,) in documents.select(F.to_date("index_record_ts")).distinct().collect()]

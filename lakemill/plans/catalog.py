@@ -6,19 +6,26 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from lakemill import plans
 
+Run = Callable[..., DataFrame]
 
-def ready_made_runs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every subject area's ``queries`` module, by name."""
+
+def ready_made_runs() -> dict[str, Run]:
+    """The runs of every subject area's ``queries`` module, by name."""
     areas = (area.name for area in pkgutil.iter_modules(plans.__path__) if area.ispkg)
-    modules = [importlib.import_module(f"{plans.__name__}.{area}.queries") for area in areas]
+    modules = (importlib.import_module(f"{plans.__name__}.{area}.queries") for area in areas)
+    return {name: run for module in modules for name, run in runs_of(module).items()}
+
+
+def runs_of(module: ModuleType) -> dict[str, Run]:
+    """The public functions that a module defines, by name."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -30,9 +30,6 @@ _TEAM_IDS = {
     "toss_winner_id": "toss_winner",
     "winner_id": "winner",
 }
-_BALL = ("match_id", "innings_pos", "over_pos", "ball_pos", "over_number")
-_PLAYER_IDS = tuple(f"{role}_id" for role in PLAYER_ROLES)
-_OUTCOME = ("runs", "extra_runs", "extra_type", "player_out", "player_out_kind")
 
 MATCH_CONSTRAINTS = (
     PrimaryKey(MATCH_FACT, ("match_id",)),
@@ -43,7 +40,7 @@ MATCH_CONSTRAINTS = (
 DELIVERY_CONSTRAINTS = (
     ForeignKey(DELIVERY_FACT, ("match_id",), MATCH_FACT),
     ForeignKey(DELIVERY_FACT, ("team_id",), TEAM.table),
-    *(ForeignKey(DELIVERY_FACT, (column,), PLAYER.table, (PLAYER.key,)) for column in _PLAYER_IDS),
+    *(ForeignKey(DELIVERY_FACT, (f"{role}_id",), PLAYER.table, (PLAYER.key,)) for role in PLAYER_ROLES),
 )
 
 
@@ -88,29 +85,16 @@ def delivery_facts(dimensions: Snapshot, matches: DataFrame, balls: DataFrame) -
     An innings has some twenty names for hundreds of balls, so the ids are found per innings, and the deliveries
     are joined just once, on a key that no more than one document's rows share.
     """
-    innings = ["document_id", "country"]
-    people = F.array(*(F.struct(F.col(role).alias("name"), F.lit(role == "bowler").alias("bowls")) for role in PLAYER_ROLES))
-    names = balls.select(*innings, F.inline(people)).distinct().join(matches, "document_id")
-
-    team, first, second = F.col("country"), F.col("first_team"), F.col("second_team")
-    opponent = F.when(team == first, second).when(team == second, first)
-    names = names.withColumn("own_team", F.when(F.col("bowls"), opponent).otherwise(team))
-    names = TEAM.add_id(dimensions, names, "own_team_id", "own_team")
-    names = PLAYER.add_id(dimensions, names, "player_id", "name", "own_team_id")
-
-    def ids_by_name(side: Column) -> Column:
-        return F.map_from_entries(F.collect_list(F.when(side & F.isnotnull("player_id"), F.struct("name", "player_id"))))
-
-    bowls = F.col("bowls")
-    line_ups = names.groupBy(F.col("document_id").alias("of_document"), team.alias("of_team"), "match_type_number").agg(
-        F.max(F.when(~bowls, F.col("own_team_id"))).alias("team_id"),
-        ids_by_name(~bowls).alias("batters"),
-        ids_by_name(bowls).alias("bowlers"),
-    )
+    team = F.col("country")
     same_innings = (F.col("document_id") == F.col("of_document")) & team.eqNullSafe(F.col("of_team"))
-    return balls.drop("match_type_number").join(line_ups, same_innings).select(
-        F.col("match_type_number").alias("match_id"),
-        *_BALL[1:],
+    return balls.join(_line_ups(dimensions, matches, balls), same_innings).select(
+        "match_id",
+        "innings_pos",
+        "over_pos",
+        "ball_pos",
+        "over_number",
+        team.alias("team"),
+        *PLAYER_ROLES,
         "team_id",
         F.try_element_at("bowlers", F.col("bowler")).alias("bowler_id"),
         F.try_element_at("batters", F.col("batter")).alias("batter_id"),
@@ -120,9 +104,7 @@ def delivery_facts(dimensions: Snapshot, matches: DataFrame, balls: DataFrame) -
         F.col("ball_extra_types").alias("extra_type"),
         "player_out",
         "player_out_kind",
-        team.alias("team"),
-        *PLAYER_ROLES,
-    ).select(*_BALL, "team", *PLAYER_ROLES, "team_id", *_PLAYER_IDS, *_OUTCOME)
+    )
 
 
 def named_match_facts(star: Snapshot) -> DataFrame:
@@ -175,6 +157,28 @@ def batting_leaders(star: Snapshot, places: int) -> DataFrame:
     return leaders.select(*season, "place", "team", "batter", "runs", "balls", "matches")
 
 
+def _line_ups(dimensions: Snapshot, matches: DataFrame, balls: DataFrame) -> DataFrame:
+    """Per document and batting team: the team's id, and maps from name to id for its batters and their bowlers."""
+    people = (F.struct(F.col(role).alias("name"), F.lit(role == "bowler").alias("bowls")) for role in PLAYER_ROLES)
+    names = balls.select("document_id", "country", F.inline(F.array(*people))).distinct().join(matches, "document_id")
+
+    team, first, second, bowls = map(F.col, ("country", "first_team", "second_team", "bowls"))
+    opponent = F.when(team == first, second).when(team == second, first)
+    names = names.withColumn("own_team", F.when(bowls, opponent).otherwise(team))
+    names = TEAM.add_id(dimensions, names, "own_team_id", "own_team")
+    names = PLAYER.add_id(dimensions, names, "player_id", "name", "own_team_id")
+
+    def ids_by_name(side: Column) -> Column:
+        entry = F.when(side & F.isnotnull("player_id"), F.struct("name", "player_id"))
+        return F.map_from_entries(F.collect_list(entry))
+
+    return (
+        names.groupBy("document_id", team, "match_type_number")
+        .agg(F.max(F.when(~bowls, F.col("own_team_id"))), ids_by_name(~bowls), ids_by_name(bowls))
+        .toDF("of_document", "of_team", "match_id", "team_id", "batters", "bowlers")
+    )
+
+
 def _team_totals(balls: DataFrame) -> DataFrame:
     """Per document, a map from each batting team to its ``SIDE_MEASURES``. No group exceeds one document."""
     rebowled = F.arrays_overlap(F.split("ball_extra_types", ","), F.lit(list(REBOWLED_EXTRAS)))

@@ -1,4 +1,4 @@
-"""Ready-made cricket runs over a folder with the packed stage ``match_files``."""
+"""Ready-made cricket runs over a folder with the stage ``match_files``."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from lakemill.functions.times import periods_split_at
 from lakemill.operators.constraints import validate
 from lakemill.plans.cricket import clean, dimensions, facts, star
 from lakemill.plans.cricket.raw import LINEAGE, RAW, SUMMARY, load_raw
-from lakemill.sources.tables import read_for_parsing
+from lakemill.sources.stage import stage_in
 from lakemill.sources.warehouse import Warehouse
 
 MERGE_CUTOFF = datetime(2025, 8, 20)
@@ -69,21 +69,23 @@ def star_date_dim(spark: SparkSession, data_dir: str, *, warehouse: Warehouse |
     return warehouse.store(dimensions.CALENDAR, dimensions.calendar_of(warehouse.read(clean.DETAILS)))
 
 
-def star_match_fact(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build the star schema, and show each match with both sides' totals and its ids resolved to names."""
-    return facts.named_match_facts(_full_star(spark, data_dir, warehouse).snapshot())
+def star_match_fact(
+    spark: SparkSession, data_dir: str, *, full: bool = True, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Build the star schema or merge into it, and show each match with both sides' totals and names for its ids."""
+    return facts.named_match_facts(_star(spark, data_dir, warehouse, full).snapshot())
 
 
 def star_delivery_fact(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the star schema, and show its delivery fact: one row per ball, keyed to teams and players."""
-    return _full_star(spark, data_dir, warehouse).read(facts.DELIVERY_FACT)
+    return _star(spark, data_dir, warehouse).read(facts.DELIVERY_FACT)
 
 
 def star_batting_leaders(
     spark: SparkSession, data_dir: str, *, places: int = 10, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the star schema, and ask it for the highest run scorers of each year and match type."""
-    return facts.batting_leaders(_full_star(spark, data_dir, warehouse).snapshot(), places)
+    return facts.batting_leaders(_star(spark, data_dir, warehouse).snapshot(), places)
 
 
 def star_incremental_load(
@@ -99,7 +101,7 @@ def star_incremental_load(
 
 
 def _stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "match_files")
+    return stage_in(spark, data_dir, "match_files")
 
 
 def _cleaned(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, *tables: str) -> Warehouse:
@@ -110,7 +112,7 @@ def _cleaned(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, *t
     return warehouse
 
 
-def _full_star(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
+def _star(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, full: bool = True) -> Warehouse:
     warehouse = warehouse or Warehouse.temporary(spark)
-    star.load_star(warehouse, _stage(spark, data_dir), RunContext(), full=True)
+    star.load_star(warehouse, _stage(spark, data_dir), RunContext(), full)
     return warehouse

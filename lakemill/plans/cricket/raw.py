@@ -51,6 +51,8 @@ def parse_matches(files: DataFrame) -> DataFrame:
 RAW_TARGET = Target(RAW, parse_matches, (*LINEAGE, *SUMMARY, *PARTS, "load_time"), key="document_id")
 
 
-def load_raw(warehouse: Warehouse, files: DataFrame, run: RunContext, options: LoadOptions = LoadOptions()) -> LoadReport:
+def load_raw(
+    warehouse: Warehouse, files: DataFrame, run: RunContext, options: LoadOptions = LoadOptions()
+) -> LoadReport:
     """Append the documents of the files not yet loaded to the raw table, and quarantine the bad ones."""
     return load_into(warehouse, files, RAW_TARGET, run, options)

@@ -61,9 +61,9 @@ def device_run_audit(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Make several processing runs, whether or not they succeed, and show the audit trail."""
-    warehouse = warehouse or Warehouse.temporary(spark)
+    warehouse, tables = warehouse or Warehouse.temporary(spark), partial(read_for_parsing, spark, data_dir)
     for source_table, now in runs:
-        process_events(warehouse, partial(read_for_parsing, spark, data_dir), source_table, PROCESS_DAYS, RunContext(now))
+        process_events(warehouse, tables, source_table, PROCESS_DAYS, RunContext(now))
     return audit_trail(warehouse)
 
 

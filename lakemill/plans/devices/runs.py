@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from lakemill.context import RunContext
 from lakemill.operators.audit import require_rows, run_guarded
 from lakemill.operators.keys import highest_key
-from lakemill.plans.devices.metrics import LIMITS, METRIC_COLUMNS, Limit, flatten_metrics, ingested_since, threshold_alerts
+from lakemill.plans.devices.metrics import (
+    LIMITS,
+    METRIC_COLUMNS,
+    Limit,
+    flatten_metrics,
+    ingested_since,
+    threshold_alerts,
+)
 from lakemill.sources.tables import Tables, literal_table
 from lakemill.sources.warehouse import Draft, Warehouse
 
@@ -89,8 +96,8 @@ def process_events(
         counts = F.lit(EVENT_COUNTS).alias("event_counts")
         draft.append(METRICS, metrics.select(this_run, *METRIC_COLUMNS, counts, "processing_date"))
         metric_rows = require_rows(draft, METRICS)
-        draft.append(ALERTS, threshold_alerts(draft.added(METRICS), limits).select(this_run, "*"))
-        close(draft, COMPLETED, COMPLETED_MESSAGE, metric_rows, draft.added(ALERTS).count())
+        draft.append(ALERTS, threshold_alerts(draft.last_written(METRICS), limits).select(this_run, "*"))
+        close(draft, COMPLETED, COMPLETED_MESSAGE, metric_rows, draft.last_written(ALERTS).count())
 
     failure = run_guarded(warehouse, f"process_events run {run_id}", process, run)
     if failure:

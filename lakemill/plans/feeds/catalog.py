@@ -15,12 +15,16 @@ from lakemill.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Feed:
-    """The files of one format below one folder of the stage, and the table that they fill."""
+    """The files of one format below one folder of the stage, and the table that they fill.
+
+    With ``gzipped``, files with ``.gz`` after the format's ending belong to the feed as well.
+    """
 
     folder: str
     table: str
     format: Csv | JsonLines
     fields: tuple[Field, ...]
+    gzipped: bool = False
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -34,7 +38,7 @@ class Feed:
 
     def files(self, stage: DataFrame) -> DataFrame:
         """The feed's files. Backups and other stray files in its folder have other endings."""
-        return files_in(stage, self.folder, self.format.ending)
+        return files_in(stage, self.folder, self.format.ending, self.gzipped)
 
     def parse(self, files: DataFrame) -> DataFrame:
         """The judged records of files in the feed's format."""
@@ -51,10 +55,11 @@ class Feed:
         return load_into(warehouse, self.files(stage), self.target, run, options)
 
 
-def files_in(stage: DataFrame, folder: str, ending: str) -> DataFrame:
-    """The staged files below ``folder`` whose name has exactly this ending."""
+def files_in(stage: DataFrame, folder: str, ending: str, gzipped: bool = False) -> DataFrame:
+    """The staged files below ``folder`` whose name has exactly this ending, or that and ``.gz`` if ``gzipped``."""
     name = F.col("file_name")
-    return stage.where(name.startswith(f"{folder}/") & name.endswith(ending))
+    has_ending = name.endswith(ending) | name.endswith(f"{ending}.gz") if gzipped else name.endswith(ending)
+    return stage.where(name.startswith(f"{folder}/") & has_ending)
 
 
 REPAIRS = Feed(

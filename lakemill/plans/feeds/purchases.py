@@ -74,7 +74,8 @@ def load_purchases(warehouse: Warehouse, files: DataFrame, run: RunContext, *, a
 
 def map_prices(batches: DataFrame, routine: Callable[[Column], Column], result: str) -> DataFrame:
     """For each batch that is a JSON array, the array of ``routine`` applied to each price, in order."""
-    return batches.where("prices IS NOT NULL").select("file_name", "line_no", F.transform("prices", routine).alias(result))
+    mapped = F.transform("prices", routine).alias(result)
+    return batches.where("prices IS NOT NULL").select("file_name", "line_no", mapped)
 
 
 def _judge_item(item: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Ready-made runs over a folder with the packed stage ``feed_files``."""
+"""Ready-made runs over a folder with the stage ``feed_files``."""
 
 from __future__ import annotations
 
@@ -14,14 +14,13 @@ from lakemill.context import RunContext
 from lakemill.functions.documents import value_at
 from lakemill.operators.loading import quarantine_table
 from lakemill.plans.defaults import AS_OF
-from lakemill.plans.feeds import backlog, catalog, machine_settings, purchases
+from lakemill.plans.feeds import backlog, catalog, machine_settings, purchases, validation
 from lakemill.plans.feeds.control import load_from_control_table
 from lakemill.plans.feeds.sales import quarter_totals, share_product_sales
 from lakemill.session import run_together
-from lakemill.sources.formats import rejected
 from lakemill.sources.scratch import materialize
-from lakemill.sources.stage import list_files
-from lakemill.sources.tables import read_for_parsing, read_table, union_all
+from lakemill.sources.stage import listing_in, stage_in
+from lakemill.sources.tables import read_table, union_all
 from lakemill.sources.warehouse import Warehouse
 
 STAGES = ("aqi_files", "match_files", "feed_files")
@@ -31,26 +30,30 @@ def control_table_load(spark: SparkSession, data_dir: str, *, warehouse: Warehou
     """Load every active feed of ``load_control`` into its target, and report on each load."""
     control, history = (read_table(spark, data_dir, name) for name in ("load_control", "copy_history"))
     warehouse = warehouse or Warehouse.temporary(spark)
-    return load_from_control_table(warehouse, control, read_table(spark, data_dir, "feed_files"), RunContext(), history)
+    return load_from_control_table(warehouse, control, _stage(spark, data_dir), RunContext(), history)
 
 
-def csv_load_repairs(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+def csv_load_repairs(
+    spark: SparkSession, data_dir: str, *, gzipped: bool = False, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load the repairs feed into its typed table, quarantining bad records."""
-    warehouse = warehouse or Warehouse.temporary(spark)
-    catalog.REPAIRS.load(warehouse, _stage(spark, data_dir), RunContext())
-    return warehouse.read(catalog.REPAIRS.table).select(*catalog.REPAIRS.columns)
+    warehouse, feed = warehouse or Warehouse.temporary(spark), replace(catalog.REPAIRS, gzipped=gzipped)
+    feed.load(warehouse, _stage(spark, data_dir), RunContext())
+    return warehouse.read(feed.table).select(*feed.columns)
 
 
 def csv_load_rejects(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Check all CSV feeds against their columns without loading them, and store each bad record with its reason."""
-    stage = _stage(spark, data_dir)
-    rejects = union_all(
-        rejected(feed.parse(feed.files(stage)))
-        .select(F.lit(feed.folder), "file_name", "line_no", "reject_reason", "raw_record")
-        .toDF("feed", "file_name", "line_no", "reason", "raw_line")
-        for feed in catalog.CSV_FEEDS
-    )
-    return (warehouse or Warehouse.temporary(spark)).store("bronze.csv_quarantine", rejects.hint("rebalance"))
+    warehouse = warehouse or Warehouse.temporary(spark)
+    validation.validate_feeds(warehouse, _stage(spark, data_dir), catalog.CSV_FEEDS)
+    return warehouse.read(validation.REJECTS)
+
+
+def feed_record_counts(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+    """Check all feeds without loading them, and account for every record read as good or bad."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    validation.validate_feeds(warehouse, _stage(spark, data_dir), catalog.FEEDS)
+    return warehouse.read(validation.RECORD_COUNTS)
 
 
 def load_length_policy(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
@@ -83,7 +86,7 @@ def load_size_limit(
 ) -> DataFrame:
     """Split the stage into successive loads of at most ``max_bytes``, or a ``min_loads``-th of it if that is less."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    listing = materialize(list_files(read_table(spark, data_dir, "feed_files")), "listing")
+    listing = materialize(listing_in(spark, data_dir, "feed_files"), "listing")
     total = listing.agg(F.sum("size_bytes")).first()[0] or 0
     backlog.assign_loads(warehouse, listing, min(max_bytes, (total + min_loads - 1) // min_loads))
     return warehouse.read(backlog.LOADS)
@@ -91,7 +94,7 @@ def load_size_limit(
 
 def stage_listing(spark: SparkSession, data_dir: str, *, pattern: str = ".*[.](csv|json)") -> DataFrame:
     """Count and size the files of all stages by folder, and count those that match a pattern."""
-    listing = union_all(list_files(read_table(spark, data_dir, stage)) for stage in STAGES)
+    listing = union_all(listing_in(spark, data_dir, stage) for stage in STAGES)
     return backlog.summarize_folders(listing, pattern)
 
 
@@ -155,7 +158,7 @@ def vm_shared_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "feed_files")
+    return stage_in(spark, data_dir, "feed_files")
 
 
 def _load_purchases(

@@ -17,6 +17,7 @@ from lakemill.operators.ordering import first_rows, number_rows
 from lakemill.operators.rollup import roll_up
 from lakemill.operators.views import publish_view
 from lakemill.session import run_together
+from lakemill.sources.scratch import materialize
 from lakemill.sources.tables import union_all
 from lakemill.sources.warehouse import Warehouse
 
@@ -54,7 +55,8 @@ class Search:
         for column in self.filled_columns:
             history = history.where(F.isnotnull(column))
         if limit is None:
-            return number_rows(history, IN_TIME_ORDER, "place")
+            # A sort reads its input twice. Setting the hits aside spares the whole history a second search.
+            return number_rows(materialize(history, "hits"), IN_TIME_ORDER, "place")
         return first_rows(history, IN_TIME_ORDER, limit, "place")
 
 

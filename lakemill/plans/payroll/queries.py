@@ -12,7 +12,7 @@ from lakemill.operators.changes import delete_where, insert_rows
 from lakemill.operators.views import matching_or_all
 from lakemill.plans.payroll.pay import award_bonus, with_taxable_income
 from lakemill.plans.payroll.ratings import lift_low_values, run_statements
-from lakemill.sources.tables import read_table, tables_in, union_all
+from lakemill.sources.tables import read_table, tables_in
 from lakemill.sources.warehouse import Warehouse
 
 EMPLOYEES = "employees"
@@ -47,10 +47,12 @@ def lookup_or_all(spark: SparkSession, data_dir: str, *, table: str = EMPLOYEES)
     """Look up the lowest employee id, which gives that employee, and the id below it, which gives everyone."""
     tables = tables_in(spark, data_dir)
     lowest = Decimal(tables(table).agg(F.min("emp_id")).first()[0] or 0)
-    return union_all(
-        matching_or_all(tables, table, "emp_id", emp_id).select(F.lit(call).alias("call_name"), *_PAY)
-        for call, emp_id in {"present": lowest, "absent": lowest - 1}.items()
+    calls = spark.sql(
+        "SELECT 'present' AS call_name, * FROM {present} UNION ALL SELECT 'absent', * FROM {absent}",
+        present=matching_or_all(tables, table, "emp_id", lowest),
+        absent=matching_or_all(tables, table, "emp_id", lowest - 1),
     )
+    return calls.select("call_name", *_PAY)
 
 
 def table_change_counts(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:

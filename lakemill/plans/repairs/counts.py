@@ -46,7 +46,8 @@ def update_log(warehouse: Warehouse, log_table: str, repairs: DataFrame) -> None
     """
     with warehouse.draft() as draft:
         log = draft.read(log_table)
-        answered = answer_requests(log.drop("total_records"), repairs).withColumn("total_records", F.col("valid_records"))
+        counted = answer_requests(log.drop("total_records"), repairs)
+        answered = counted.withColumn("total_records", F.col("valid_records"))
         draft.replace(log_table, answered.select(*log.columns), draft.entry(log_table).partition_by)
 
 

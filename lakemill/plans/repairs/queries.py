@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lakemill.plans.feeds.catalog import REPAIRS
 from lakemill.plans.repairs import counts, lineage
-from lakemill.sources.tables import read_for_parsing, read_table
+from lakemill.sources.stage import stage_in
+from lakemill.sources.tables import read_table
 from lakemill.sources.warehouse import Warehouse
 
 RUNS = "repair_runs"
@@ -48,4 +49,4 @@ def run_call_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return REPAIRS.good_records(read_for_parsing(spark, data_dir, "feed_files"))
+    return REPAIRS.good_records(stage_in(spark, data_dir, "feed_files"))

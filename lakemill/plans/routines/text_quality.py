@@ -1,8 +1,19 @@
 """A handler file for scoring text. It is sent to the executors by itself, so it imports nothing of the library."""
 
+from string import ascii_letters
+
+_COUNTED_ASCII = f"{ascii_letters} ".encode()
+_ALL_ASCII = bytes(range(128))
+
 
 def letter_share(text: str) -> float:
-    """The share of the characters that are letters, in any script, or plain spaces; 0 for empty text."""
+    """The share of the characters that are letters, in any script, or plain spaces; 0 for empty text.
+
+    ASCII is counted on the bytes, which is far faster, so only the other characters are looked at one by one.
+    """
     if not text:
         return 0.0
-    return (sum(map(str.isalpha, text)) + text.count(" ")) / len(text)
+    encoded = text.encode()
+    uncounted = encoded.translate(None, _COUNTED_ASCII)
+    beyond_ascii = uncounted.translate(None, _ALL_ASCII).decode()
+    return (len(encoded) - len(uncounted) + sum(map(str.isalpha, beyond_ascii))) / len(text)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from lakemill.functions.numbers import finite, rounded_quotient, to_hundredths
 from lakemill.operators.rollup import level_label, roll_up
+from lakemill.operators.variety import variety
 from lakemill.plans.sales.orders import MARKET, located_customers, orders_between
+from lakemill.sources.scratch import materialize
 from lakemill.sources.tables import Tables
 
 # The labels of the four levels of the cohort report, finest first.
@@ -38,9 +40,8 @@ def quarter_profiles(
     An order's value counts once for each of its lines. ``manufacturer`` and ``shipping_mode`` name the columns
     of the part and line tables that hold them. The lowest value wins a tie for the favourite.
 
-    Twelve distinct counts in one aggregate would copy every line thirteen times, and sets per group would put
-    a large customer into one task. Instead, seven of them are plain counts once lines are summed per order,
-    and the other five and the favourites come from one table of value frequencies.
+    Seven of the twelve distinct counts become plain counts once the lines are summed per order. That pass also
+    gives each profile's number of lines, by which ``variety`` picks a safe way to work out the other five.
     """
     orders = orders_between(tables, first_day, end_day).withColumns(
         {"c_custkey": F.col("o_custkey"), "quarter_start": F.trunc("o_orderdate", "quarter")}
@@ -51,10 +52,22 @@ def quarter_profiles(
         .join(tables("supplier"), F.col("l_suppkey") == F.col("s_suppkey"), "left_semi")
         .withColumnRenamed("l_orderkey", "o_orderkey")
     )
-    totals = _order_totals(orders, lines)
-    variety = _variety(orders, lines, manufacturer, shipping_mode)
+    totals = materialize(_order_totals(orders, lines), "order-totals")
+    distinct = {
+        "unique_parts_purchased": "l_partkey",
+        "unique_suppliers": "l_suppkey",
+        "unique_brands": "p_brand",
+        "unique_manufacturers": manufacturer,
+        "unique_shipping_modes": shipping_mode,
+    }
+    favourites = {
+        "most_purchased_brand": "p_brand",
+        "most_used_manufacturer": manufacturer,
+        "preferred_shipping_mode": shipping_mode,
+    }
     return (
-        totals.join(variety, _PROFILE_KEY)
+        variety(lines.join(orders, "o_orderkey"), _PROFILE_KEY, totals, distinct, favourites)
+        .join(totals, _PROFILE_KEY)
         .join(located_customers(tables), "c_custkey")
         .select(
             "c_custkey",
@@ -64,9 +77,9 @@ def quarter_profiles(
             "account_balance",
             *MARKET,
             "total_orders",
-            "distinct_counts.*",
+            *distinct,
             "order_measures.*",
-            "favourites.*",
+            *favourites,
         )
     )
 
@@ -149,35 +162,5 @@ def _order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return (
         orders.join(per_order, "o_orderkey")
         .groupBy(_PROFILE_KEY)
-        .agg(F.count("*").alias("total_orders"), measures.alias("order_measures"))
-    )
-
-
-def _variety(orders: DataFrame, lines: DataFrame, manufacturer: str, shipping_mode: str) -> DataFrame:
-    """Distinct counts and favourites. The shuffle is by value as well as by customer, so it has no hot key."""
-    keys = {"unique_parts_purchased": "l_partkey", "unique_suppliers": "l_suppkey"}
-    labels = {"unique_brands": "p_brand", "unique_manufacturers": manufacturer, "unique_shipping_modes": shipping_mode}
-    favourites = ("most_purchased_brand", "most_used_manufacturer", "preferred_shipping_mode")
-
-    nothing = F.lit(None)
-    values = [(F.col(key), nothing) for key in keys.values()] + [(nothing, F.col(label)) for label in labels.values()]
-    facets = [
-        F.struct(F.lit(facet).alias("facet"), key.alias("key"), label.alias("label"))
-        for facet, (key, label) in enumerate(values)
-    ]
-    frequencies = (
-        lines.join(orders, "o_orderkey")
-        .select(*_PROFILE_KEY, F.inline(F.array(*facets)))
-        .where("key IS NOT NULL OR label IS NOT NULL")
-        .groupBy(*_PROFILE_KEY, "facet", "key", "label")
-        .count()
-    )
-
-    def most_frequent(facet: int) -> Column:
-        return F.min(F.when(F.col("facet") == facet, F.struct(-F.col("count"), "label")))["label"]
-
-    counts = (F.count_if(F.col("facet") == facet).alias(name) for facet, name in enumerate([*keys, *labels]))
-    winners = (most_frequent(facet).alias(name) for facet, name in enumerate(favourites, len(keys)))
-    return frequencies.groupBy(_PROFILE_KEY).agg(
-        F.struct(*counts).alias("distinct_counts"), F.struct(*winners).alias("favourites")
+        .agg(F.sum("lines").alias("rows"), F.count("*").alias("total_orders"), measures.alias("order_measures"))
     )

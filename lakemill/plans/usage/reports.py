@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from lakemill.functions.text import fixed_decimals
 from lakemill.functions.times import start_of_hour, timestamp_literal
 from lakemill.operators.ordering import join_text_in_order, rank_in_group
 from lakemill.operators.outbox import post_once
+from lakemill.sources.scratch import materialize
 from lakemill.sources.tables import union_all
 from lakemill.sources.warehouse import Warehouse
 
@@ -35,18 +36,21 @@ def daily_reports(metering: DataFrame) -> DataFrame:
 
 def report_pages(metering: DataFrame, lines_per_page: int) -> DataFrame:
     """The lines of ``daily_reports`` as numbered pages of bounded size, so that no task holds a whole day."""
-    lines = rank_in_group(_report_lines(metering).where("lines IS NOT NULL"), ["report_date"], _LINE_ORDER, "line_no")
+    lines = _report_lines(metering).where("lines IS NOT NULL")
+    # Identical lines may come in any order. Telling them apart lets a mass of them be split over several tasks.
+    told_apart = materialize(lines.withColumn("copy", F.monotonically_increasing_id()), "lines")
+    numbered = rank_in_group(told_apart, ["report_date"], [*_LINE_ORDER, "copy"], "line_no")
     page = (F.floor((F.col("line_no") - 1) / lines_per_page) + 1).alias("page_no")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "lines")))["lines"]
-    pages = lines.groupBy("report_date", page).agg(F.array_join(in_order, "\n").alias("lines"), F.count("*").alias("items"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "lines")))["lines"], "\n")
+    pages = numbered.groupBy("report_date", page).agg(text.alias("lines"), F.count("*").alias("items"))
     return pages.select("report_date", "page_no", *_letter(F.col("items")))
 
 
 def post_daily_reports(warehouse: Warehouse, metering: DataFrame, day: date | None = None) -> int:
     """Put the report of one day, or of every day, in the outbox unless it is there, and return the number posted."""
     if day is not None:
-        midnight, start = datetime.combine(day, time()), F.col("start_time")
-        metering = metering.where((start >= timestamp_literal(midnight)) & (start < timestamp_literal(midnight + timedelta(1))))
+        first, last = (timestamp_literal(datetime.combine(day, moment)) for moment in (time.min, time.max))
+        metering = metering.where(F.col("start_time").between(first, last))
     with warehouse.draft() as draft:
         return post_once(draft, REPORT_OUTBOX, daily_reports(metering), ["report_date"])
 
@@ -56,12 +60,7 @@ def credits_against_queries(metering: DataFrame, query_history: DataFrame) -> Da
 
     One aggregate over both tables does the work of two aggregates and a full outer join.
     """
-    activity = union_all(
-        [
-            metering.select("warehouse_name", "start_time", "credits_used"),
-            query_history.selectExpr("warehouse_name", "start_time", "execution_status", "total_elapsed_time", "true AS ran"),
-        ]
-    )
+    activity = union_all([metering, query_history.withColumn("ran", F.lit(True))])
     credits, queries = F.sum("credits_used"), F.count("ran")
     return (
         activity.where("warehouse_name IS NOT NULL")

@@ -6,14 +6,15 @@ baseline is the mean per interval over the calendar month up to an hour before t
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemill.functions.numbers import rounded_quotient
-from lakemill.functions.times import shift, start_of_hour, timestamp_literal
+from lakemill.functions.times import hour_number, shift, timestamp_literal
 
 METERING_SCHEMA = "warehouse_name string, start_time timestamp_ntz, end_time timestamp_ntz, credits_used decimal(18,9)"
 MEASURES = ("last_hour_credits", "avg_monthly_credits", "credit_diff", "percent_increase")
@@ -24,8 +25,10 @@ RECENT_HOURS = 2
 BASELINE_GAP_HOURS = 1
 CHECK_MINUTE = 2
 
-DAYS_IN_A_MONTH = (28, 29, 30, 31)
+# Hourly checks are numbered from this one.
+_FIRST_CHECK = datetime(1970, 1, 1, 0, CHECK_MINUTE)
 
+_TOTALS = {"recent": "decimal(27,9)", "credits": "decimal(27,9)", "intervals": "bigint"}
 _UNITS_PER_CREDIT = 10**9
 
 
@@ -42,58 +45,62 @@ def spikes_at(metering: DataFrame, now: datetime, factor: Decimal = SPIKE_FACTOR
 
 
 def hourly_usage(metering: DataFrame) -> DataFrame:
-    """All that the hourly checks need to know, per warehouse and check. Results for parts of a table add up.
+    """All that the hourly checks need to know, per warehouse and ``check_no``. Results for parts of a table add up.
 
     ``recent`` is the recent credits at the check. ``credits`` and ``intervals`` cover the intervals that begin
     from the check until the next one, and so enter and leave a baseline together.
     """
-    own = _check_at_or_before(F.col("start_time"))
-    ended = shift(_check_at_or_before(shift(F.col("end_time"), -1, "MICROSECOND")), 1, "HOUR")
-    placed = _billed(metering).select("warehouse_name", "credits_used", own.alias("own"), ended.alias("ended"))
-    checks = F.sequence(F.least("own", "ended"), shift(F.col("own"), RECENT_HOURS, "HOUR"), F.expr("INTERVAL 1 HOUR"))
-    check, credits = F.col("checked_at"), F.col("credits_used")
+    start, end = (shift(F.col(edge), -CHECK_MINUTE, "MINUTE") for edge in ("start_time", "end_time"))
+    # The last check at or before an interval's start, and the first at or after its end.
+    checks = {"own": hour_number(start), "ended": hour_number(shift(end, -1, "MICROSECOND")) + 1}
+    placed = _billed(metering).withColumns(checks)
+    check, own, credits = F.col("check_no"), F.col("own"), F.col("credits_used")
     return (
-        placed.withColumn("checked_at", F.explode(checks))
-        .groupBy("warehouse_name", "checked_at")
+        placed.withColumn("check_no", F.explode(F.sequence(F.least(own, "ended"), own + RECENT_HOURS)))
+        .groupBy("warehouse_name", "check_no")
         .agg(
             F.sum(F.when(check >= F.col("ended"), credits)).alias("recent"),
-            F.sum(F.when(check == F.col("own"), credits)).alias("credits"),
-            F.count_if(check == F.col("own")).alias("intervals"),
+            F.sum(F.when(check == own, credits)).alias("credits"),
+            F.count_if(check == own).alias("intervals"),
+            F.date_from_unix_date(F.floor(check / 24).cast("int")).alias("check_date"),
         )
     )
 
 
-def spikes_at_every_check(usage: DataFrame, factor: Decimal = SPIKE_FACTOR) -> DataFrame:
-    """What ``spikes_at`` reports for each hourly check, from one or more results of ``hourly_usage``.
+def spikes_at_every_check(usage: DataFrame, days: Collection[date], factor: Decimal = SPIKE_FACTOR) -> DataFrame:
+    """What ``spikes_at`` reports for each hourly check of some days, from one or more results of ``hourly_usage``.
 
     A baseline is the difference of two running totals, so the work does not grow with the length of the month.
     The window holds one row per hour of a warehouse, however many intervals that warehouse has.
     """
-    check = F.col("checked_at")
-    hours = usage.groupBy("checked_at", "warehouse_name").agg(
-        *(F.sum(name).cast("decimal(27,9)").alias(name) for name in ("recent", "credits")),
-        F.sum("intervals").alias("intervals"),
-        F.timestamp_diff("HOUR", timestamp_literal(datetime.min), check).alias("hour"),
+    hours = (
+        usage.repartition("warehouse_name")
+        .groupBy("check_date", "check_no", "warehouse_name")
+        .agg(*(F.sum(name).cast(kind).alias(name) for name, kind in _TOTALS.items()))
     )
-    timeline = Window.partitionBy("warehouse_name").orderBy("hour")
-    month_days = F.datediff(check, shift(check, -1, "MONTH"))
+    day, timeline = F.col("check_date"), Window.partitionBy("warehouse_name").orderBy("check_no")
+    month_length = F.datediff(day, F.add_months(day, -1))
+    month_lengths = sorted(set(map(_days_since_last_month, days)))
 
     def baseline(name: str) -> Column:
         def older_than(age_hours: int) -> Column:
-            return F.zeroifnull(F.sum(name).over(timeline.rangeBetween(Window.unboundedPreceding, -age_hours - 1)))
+            return F.sum(name).over(timeline.rangeBetween(Window.unboundedPreceding, -age_hours - 1))
 
-        expired = F.coalesce(*(F.when(month_days == days, older_than(24 * days)) for days in DAYS_IN_A_MONTH))
-        return (older_than(BASELINE_GAP_HOURS) - expired).alias(name)
+        expired = (F.when(month_length == length, older_than(24 * length)) for length in month_lengths)
+        return older_than(BASELINE_GAP_HOURS) - F.coalesce(*expired, F.lit(0))
 
-    return _compare(hours.select(check, "warehouse_name", "recent", baseline("credits"), baseline("intervals")), factor)
+    checks = hours.withColumns({name: baseline(name) for name in ("credits", "intervals")}).where(day.isin(list(days)))
+    checked_at = shift(timestamp_literal(_FIRST_CHECK), F.col("check_no"), "HOUR").alias("checked_at")
+    return _compare(checks, factor).select(checked_at, "warehouse_name", *MEASURES, day)
 
 
 def _billed(metering: DataFrame) -> DataFrame:
     return metering.where("warehouse_name IS NOT NULL AND credits_used IS NOT NULL")
 
 
-def _check_at_or_before(moment: Column) -> Column:
-    return shift(start_of_hour(shift(moment, -CHECK_MINUTE, "MINUTE")), CHECK_MINUTE, "MINUTE")
+def _days_since_last_month(day: date) -> int:
+    """How far back the same day of the previous month lies, or that month's last day if it is too short."""
+    return max(day.day, (day.replace(day=1) - timedelta(days=1)).day)
 
 
 def _compare(totals: DataFrame, factor: Decimal) -> DataFrame:
@@ -104,7 +111,7 @@ def _compare(totals: DataFrame, factor: Decimal) -> DataFrame:
     excess = recent * intervals - credits
     per_interval = intervals * float(_UNITS_PER_CREDIT)
     return totals.where((intervals > 0) & (recent * intervals * denominator > credits * numerator)).select(
-        *totals.drop("recent", "credits", "intervals").columns,
+        *totals.drop(*_TOTALS).columns,
         F.col("recent").cast("double").alias("last_hour_credits"),
         F.try_divide(credits.cast("double"), per_interval).alias("avg_monthly_credits"),
         F.try_divide(excess.cast("double"), per_interval).alias("credit_diff"),

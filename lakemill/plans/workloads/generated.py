@@ -26,7 +26,13 @@ def coded_repairs(spark: SparkSession, customers: int, rows_per_customer: int, m
 
 
 def random_measures(
-    spark: SparkSession, groups: Sequence[str], rows_per_group: int, low: float, high: float, seed: int, columns: int = 5
+    spark: SparkSession,
+    groups: Sequence[str],
+    rows_per_group: int,
+    low: float,
+    high: float,
+    seed: int,
+    columns: int = 5,
 ) -> DataFrame:
     """Numbered rows for each group, with a random UUID and independent uniform draws from ``low`` to ``high``.
 
@@ -37,5 +43,5 @@ def random_measures(
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "group_id", F.lit(column), "row_no"), 64 - _FRACTION_BITS)
         return (bits * ((high - low) / 2**_FRACTION_BITS) + low).alias(f"col{column}")
 
-    rows = spark.range(rows_per_group).select(F.explode(F.lit(list(groups))).alias("group_id"), F.col("id").alias("row_no"))
+    rows = spark.range(rows_per_group).select(F.explode(F.lit(list(groups))), "id").toDF("group_id", "row_no")
     return rows.select("*", F.uuid().alias("row_uuid"), *map(draw, range(1, columns + 1)))

@@ -26,6 +26,10 @@ class Location:
         """The absolute path without scheme and host."""
         return self._system.makeQualified(self._path).toUri().getPath()
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
+        return self._system.exists(self._path)
+
     def total_bytes(self) -> int:
         """The size of the file, or of all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
@@ -53,7 +57,7 @@ class Location:
         unfinished = Location(self._spark, f"{self._text}.{uuid.uuid4().hex}.unfinished")._path
         with closing(self._system.create(unfinished, False)) as stream:
             stream.write(text.encode())
-        if self._system.exists(self._path) or not self._system.rename(unfinished, self._path):
+        if self.exists() or not self._system.rename(unfinished, self._path):
             raise FileExistsError(self._text)
 
     def make_temporary_child(self, prefix: str) -> str:

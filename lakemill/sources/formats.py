@@ -154,11 +154,6 @@ def accepted(records: DataFrame) -> DataFrame:
     return records.where("record_no IS NOT NULL AND reject_reason IS NULL")
 
 
-def rejected(records: DataFrame) -> DataFrame:
-    """The bad records."""
-    return records.where("record_no IS NOT NULL AND reject_reason IS NOT NULL")
-
-
 def _with_hash(files: DataFrame) -> DataFrame:
     return files.withColumn("file_md5", F.md5("content"))
 

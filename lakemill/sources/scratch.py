@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +11,9 @@ from lakemill.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder that this process has made for itself inside the shared one.
+_own_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may leave it unset."""
@@ -23,14 +25,12 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@cache
-def _session_folder(spark: SparkSession, parent: str) -> str:
-    return Location(spark, parent).make_temporary_child("lakemill")
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path in the shared folder. Whatever is written there lasts until the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = Location(spark, shared).make_temporary_child("lakemill")
+    return f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -14,13 +14,28 @@ from pyspark.sql import functions as F
 
 from lakemill.sources.arrivals import arriving_files
 from lakemill.sources.filesystem import Location
-from lakemill.sources.tables import literal_table
+from lakemill.sources.tables import literal_table, read_for_parsing, read_table
 
 STAGE_SCHEMA = "file_name string, last_modified timestamp_ntz, content string"
 
 _WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 
 
+def stage_in(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The stage ``name`` of a data folder: its subfolder of that name if there is one, or else its packed table."""
+    folder = f"{data_dir}/{name}"
+    return read_stage(spark, folder) if Location(spark, folder).exists() else read_for_parsing(spark, data_dir, name)
+
+
+def listing_in(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The listing of the stage that ``stage_in`` reads, laid out as that of ``list_stage``."""
+    folder = f"{data_dir}/{name}"
+    if Location(spark, folder).exists():
+        return list_stage(spark, folder)
+    size = F.octet_length("content").cast("bigint").alias("size_bytes")
+    return read_table(spark, data_dir, name).select("file_name", "last_modified", size)
+
+
 def read_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below ``folder``, named by its path from there. Compression is told by the file's ending.
 
@@ -43,11 +58,6 @@ def list_stage(spark: SparkSession, folder: str) -> DataFrame:
     return sized.unionByName(_empty_files(scan, folder).withColumn("size_bytes", F.lit(0)))
 
 
-def list_files(files: DataFrame) -> DataFrame:
-    """The listing that ``list_stage`` gives, for a stage that is already a DataFrame."""
-    return files.select("file_name", "last_modified", F.octet_length("content").cast("bigint").alias("size_bytes"))
-
-
 def _names_only(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
 

@@ -116,9 +116,9 @@ class Draft(Snapshot):
         super().__init__(base.spark, base.root, base.tables, base.marks)
         self.base = base
 
-    def added(self, name: str) -> DataFrame:
-        """The rows that this draft wrote to a table, read back from storage instead of being computed again."""
-        return self.read(name, after_write=self.base.last_write(name))
+    def last_written(self, name: str) -> DataFrame:
+        """The rows of the latest write to a table, read back from storage instead of being computed again."""
+        return self.read(name, after_write=self.last_write(name) - 1)
 
     def unseen_rows(self, source: str, target: str, from_start: bool = False) -> DataFrame | None:
         """The rows written to ``source`` since ``target`` last asked, now marked as seen; None without any write."""

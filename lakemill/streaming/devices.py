@@ -19,6 +19,6 @@ def process_messages(events: DataFrame, warehouse: Warehouse, limits: Sequence[L
 
     def step(draft: Draft, metrics: DataFrame) -> None:
         draft.append(METRICS, metrics)
-        draft.append(ALERTS, threshold_alerts(draft.added(METRICS), limits))
+        draft.append(ALERTS, threshold_alerts(draft.last_written(METRICS), limits))
 
     run_available(flatten_metrics(events).withColumn("is_alert", is_over_limit(limits)), warehouse, "devices", step)

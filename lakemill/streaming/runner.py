@@ -2,28 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from lakemill.sources.tables import empty_table
 from lakemill.sources.warehouse import Draft, Warehouse
 
 BatchStep = Callable[[Draft, DataFrame], object]
 
 
-def run_available(stream: DataFrame, warehouse: Warehouse, name: str, step: BatchStep, mode: str = "append") -> None:
+def run_available(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    step: BatchStep,
+    mode: str = "append",
+    state_partitions: int | None = None,
+) -> None:
     """Pass all that has arrived since the last run of the stream ``name`` to ``step``, and then end.
 
-    Call it on a schedule. The stream's checkpoint lies in the warehouse, next to the tables it feeds.
+    Call it on a schedule. The stream's checkpoint lies in the warehouse, next to the tables it feeds. Every
+    partition of a stream's state writes a file per batch, so give ``state_partitions`` if the state is tiny.
     """
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(lambda rows, batch_id: publish_batch(warehouse, name, step, rows, batch_id))
         .outputMode(mode)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(availableNow=True)
-        .start()
     )
+    with _shuffle_partitions(stream.sparkSession, state_partitions) if state_partitions else nullcontext():
+        query = writer.start()
     query.awaitTermination()
+    if _mark(name) not in warehouse.snapshot().marks:
+        # Nothing has arrived yet. A batch without rows, numbered before Spark's first, creates the tables.
+        publish_batch(warehouse, name, step, empty_table(warehouse.spark, stream.schema), batch_id=-1)
 
 
 def publish_batch(warehouse: Warehouse, name: str, step: BatchStep, rows: DataFrame, batch_id: int) -> None:
@@ -32,11 +46,27 @@ def publish_batch(warehouse: Warehouse, name: str, step: BatchStep, rows: DataFr
     Spark repeats a batch if it stopped before noting that the batch was done. The batch's number is published
     together with all the tables it changed, which is how a repeat is recognized.
     """
-    mark = f"stream {name}"
+    mark = _mark(name)
     with warehouse.draft() as draft:
-        if batch_id <= draft.marks.get(mark, -1):
+        if mark in draft.marks and batch_id <= draft.marks[mark]:
             # A stateful stream only advances its state when the batch is read to its end.
             rows.write.format("noop").mode("append").save()
             return
         step(draft, rows)
         draft.marks[mark] = batch_id
+
+
+def _mark(name: str) -> str:
+    return f"stream {name}"
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, which is the only way to give it one of its own."""
+    setting = "spark.sql.shuffle.partitions"
+    original = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, original)

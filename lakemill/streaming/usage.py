@@ -7,11 +7,10 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakemill.operators.changes import upsert
 from lakemill.plans.usage.costs import Budget, daily_costs
-from lakemill.plans.usage.spikes import DAYS_IN_A_MONTH, SPIKE_FACTOR, hourly_usage, spikes_at_every_check
+from lakemill.plans.usage.spikes import SPIKE_FACTOR, hourly_usage, spikes_at_every_check
 from lakemill.sources.scratch import materialize
 from lakemill.sources.warehouse import Draft, Warehouse
 from lakemill.streaming.runner import run_available
@@ -21,6 +20,7 @@ HOURLY_USAGE = "clean.hourly_usage"
 HOURLY_SPIKES = "ops.hourly_spikes"
 
 _DAY = "check_date"
+_LONGEST_MONTH = 31
 
 
 def track_daily_costs(metering: DataFrame, warehouse: Warehouse, budget: Budget = Budget()) -> None:
@@ -29,7 +29,7 @@ def track_daily_costs(metering: DataFrame, warehouse: Warehouse, budget: Budget
     def step(draft: Draft, changed_days: DataFrame) -> None:
         upsert(draft, DAILY_COSTS, materialize(changed_days, "days"), ["usage_date"])
 
-    run_available(daily_costs(metering, budget), warehouse, "daily_costs", step, mode="update")
+    run_available(daily_costs(metering, budget), warehouse, "daily_costs", step, mode="update", state_partitions=4)
 
 
 def track_spikes(metering: DataFrame, warehouse: Warehouse, factor: Decimal = SPIKE_FACTOR) -> None:
@@ -41,14 +41,13 @@ def track_spikes(metering: DataFrame, warehouse: Warehouse, factor: Decimal = SP
     """
 
     def step(draft: Draft, batch: DataFrame) -> None:
-        draft.append(HOURLY_USAGE, _with_day(hourly_usage(batch)), _DAY)
-        arrived = draft.added(HOURLY_USAGE)
+        draft.append(HOURLY_USAGE, hourly_usage(batch), _DAY)
+        arrived = draft.last_written(HOURLY_USAGE)
         days = _within_a_month((day for (day,) in arrived.select(_DAY).distinct().collect()), direction=1)
         names = arrived.select("warehouse_name").distinct()
 
         usage = draft.read(HOURLY_USAGE, partitions=_within_a_month(days, direction=-1))
-        spikes = _with_day(spikes_at_every_check(usage.join(names, "warehouse_name", "left_semi"), factor))
-        current = spikes.where(F.col(_DAY).isin(days))
+        current = spikes_at_every_check(usage.join(names, "warehouse_name", "left_semi"), days, factor)
         if draft.exists(HOURLY_SPIKES):
             others = draft.read(HOURLY_SPIKES, partitions=days).join(names, "warehouse_name", "left_anti")
             current = current.unionByName(others)
@@ -57,10 +56,6 @@ def track_spikes(metering: DataFrame, warehouse: Warehouse, factor: Decimal = SP
     run_available(metering, warehouse, "hourly_spikes", step)
 
 
-def _with_day(checks: DataFrame) -> DataFrame:
-    return checks.withColumn(_DAY, F.to_date("checked_at"))
-
-
 def _within_a_month(days: Iterable[date], direction: int) -> list[date]:
-    steps = range(max(DAYS_IN_A_MONTH) + 1)
+    steps = range(_LONGEST_MONTH + 1)
     return sorted({day + timedelta(days=direction * step) for day in days for step in steps})

@@ -56,7 +56,9 @@ def match(number, *balls, **info):
 def _air_quality_files():
     noon, evening = "01-08-2025 12:00:00", "01-08-2025 18:00:00"
     readings = ["12.5", "-12.5", "NA", "", " 7 ", 3.49, None, "1e2", "9223372036854775808", True, "１２", {"a": 1}]
-    odd_records = [{"station": f"S_{n}", "pollutant_avg": value, "pollutant_min": value} for n, value in enumerate(readings)]
+    odd_records = [
+        {"station": f"S_{n}", "pollutant_avg": value, "pollutant_min": value} for n, value in enumerate(readings)
+    ]
     odd_records += [
         {"state": None, "city": " _Old_Town ", "latitude": "99999.99999995", "longitude": 12.12345675},
         {"state": None, "city": None, "station": None, "latitude": "NA", "pollutant_id": "pm10"},
@@ -92,7 +94,8 @@ def _air_quality_files():
 
 
 def _match_files():
-    wickets = [{"player_out": "Al", "kind": "run out", "fielders": [{"name": " Bo "}, {"name": "Sam"}]}, {"kind": "retired"}]
+    run_out = {"player_out": "Al", "kind": "run out", "fielders": [{"name": " Bo "}, {"name": "Sam"}]}
+    wickets = [run_out, {"kind": "retired"}]
     eventful = match(
         2**40,
         ball("Al", 4),
@@ -107,7 +110,10 @@ def _match_files():
         outcome={"result": "tie"},
     )
     eventful["innings"] += [
-        {"team": " St. Blues", "overs": [{"over": 0, "deliveries": []}, {"over": 1, "deliveries": [ball("Sam", 4, "Al")]}]},
+        {
+            "team": " St. Blues",
+            "overs": [{"over": 0, "deliveries": []}, {"over": 1, "deliveries": [ball("Sam", 4, "Al")]}],
+        },
         {"team": "Reds", "overs": [{"deliveries": [ball("Elsewhere", 2, extras={"noballs": 1})]}]},
         {"overs": [{"over": 0, "deliveries": [ball("Al", 1)]}]},
         {"team": "Greens", "overs": [{"over": 0, "deliveries": [ball("Al", 1)]}]},
@@ -198,7 +204,8 @@ def _feed_files():
         "repairs/export_empty.csv": "",
         "repairs/export_header.csv": "code,month,car\n",
         "machines/prices.csv": "\n".join(machines),
-        "vm_settings/a.csv": "h\n1\ts1\t4.4\n1\ts1\t4.5\n2\ts2\t501\n3\ts2\t500\n\ts1\t0\n4\tS1\t0\n5\ts1\t\n6\ts2\t600\n",
+        "vm_settings/a.csv": "h\n1\ts1\t4.4\n1\ts1\t4.5\n2\ts2\t501\n3\ts2\t500\n",
+        "vm_settings/b.csv": "h\n\ts1\t0\n4\tS1\t0\n5\ts1\t\n6\ts2\t600\n",
         "vm_settings/done.csv": "h\n7\ts1\t-1\n",
         "vm_owners/a.csv": "20|001\n10|1\n10|1\n|2\n30|2\n40|+6\n50|six\n",
         "quarterly/a.csv": "t\nh\n1;10;2023_Q4\n2;-3.5;2023_Q4\n3;;2023_q4\n9;5;2023_Q1\n1;5;\n1;five;2023_Q2\n",
@@ -372,9 +379,10 @@ def _orders():
 
 
 def _order_lines():
+    parts, suppliers = [0, 1, 2, 1, None, 9], [2, 11, 2, 5, None]
     amounts = [(1.0, 2.675, 0.045, 0.08), (nan, 499999.5, 0.01, None), (None, inf, 0.1, 0.0), (2.5, -0.005, nan, 0.1)]
     return [
-        (order, [0, 1, 2, 1, None, 9][n % 6], [2, 11, 2, 5, None][n % 5], n % 2, *amounts[n % 4], "RN"[n % 2], "FO"[n % 2])
+        (order, parts[n % 6], suppliers[n % 5], n % 2, *amounts[n % 4], "RN"[n % 2], "FO"[n % 2])
         for n, order in enumerate([*range(12), *range(12), *range(11, -1, -1), 0, 0, 20, 99])
     ]
 
@@ -409,7 +417,10 @@ def write_awkward_tables(folder, sample_dir):
         "telemetry_events": (None, _telemetry()),
         "region": (None, [(0, "EAST")]),
         "nation": (None, [(0, "ARDU", 0), (1, "VEL", 0), (2, "NOWHERE", 7)]),
-        "customer": (None, [(0, "a", 0, 1.5, "CARS"), (1, None, 0, nan, None), (2, "c", 1, None, "CARS"), (3, "d", 2, 1, "")]),
+        "customer": (
+            None,
+            [(0, "a", 0, 1.5, "CARS"), (1, None, 0, nan, None), (2, "c", 1, None, "CARS"), (3, "d", 2, 1, "")],
+        ),
         "supplier": ("s_suppkey", [(2,), (11,)]),
         "part": ("p_partkey p_brand p_type", [(0, "b", "T"), (1, "B", None), (2, None, None)]),
         "orders": (None, _orders()),

@@ -4,9 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lakemill import Warehouse, build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.helpers import assert_scalable
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +44,8 @@ def empty_dir(tmp_path_factory, sample_dir):
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
     """The generated sample tables, and then the hand-written rows that sit on the edge of every rule."""
+    if request.param == "awkward":
+        request.getfixturevalue("scalable_plans_only")
     return request.getfixturevalue(f"{request.param}_dir")
 
 
@@ -69,3 +73,22 @@ def settings(spark):
 def as_on_a_cluster(settings):
     """Plans as large tables get them: nothing is broadcast, and small shuffles keep all their partitions."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def scalable_plans_only(spark, settings, monkeypatch):
+    """Plan joins as for tables too large to broadcast, and check every plan that is written or fetched."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def check_before(owner, action, frame_of):
+        original = getattr(owner, action)
+
+        def checked(self, *arguments):
+            assert_scalable(frame_of(self))
+            return original(self, *arguments)
+
+        monkeypatch.setattr(owner, action, checked)
+
+    check_before(DataFrameWriter, "parquet", lambda writer: writer._df)
+    for action in ("collect", "toArrow"):
+        check_before(type(spark.range(0)), action, lambda frame: frame)

@@ -1,6 +1,7 @@
 """Reading tables without Spark, and comparing results."""
 
 import math
+import re
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -60,6 +61,13 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable(frame):
+    """No join of all pairs, no forced broadcast, no row-at-a-time Python, and no window over a whole table."""
+    plan = physical_plan(frame)
+    assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plan), plan
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan), plan
+
+
 def assert_same_rows(actual, expected, ignoring=()):
     """The same bag of rows, where floating-point values may differ by rounding."""
     actual = actual if isinstance(actual, list) else rows_of(actual)

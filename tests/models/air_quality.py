@@ -113,7 +113,8 @@ def snapshot_states(files):
 
 
 def daily_rollup(files):
-    levels = ({"grouping_level": 0}, {"grouping_level": 1, "city": None}, {"grouping_level": 3, "city": None, "state": None})
+    rolled_up = {0: [], 1: ["city"], 3: ["city", "state"]}
+    levels = [{"grouping_level": level} | dict.fromkeys(columns) for level, columns in rolled_up.items()]
     copies = [row | level | {"reading_date": row["index_record_ts"].date()} for row in wide(files) for level in levels]
     key = ("grouping_level", "reading_date", "state", "city")
     return [

@@ -39,6 +39,7 @@ class Match:
         day = to_date(tidy(self.info("dates", 0)))
         winner, result = tidy(self.info("outcome", "winner")), tidy(self.info("outcome", "result"))
         decision = tidy(self.info("toss", "decision"))
+        labels = {"tie": "Tie", "no result": "No Result"}
         copied = ("match_type", "season", "team_type", "overs", "city", "venue", "gender")
         return self.origin | {
             **{name: tidy(self.info(name)) for name in copied},
@@ -50,7 +51,7 @@ class Match:
             "event_day": day and day.day,
             "first_team": tidy(self.info("teams", 0)),
             "second_team": tidy(self.info("teams", 1)),
-            "match_result": "Result Declared" if winner else {"tie": "Tie", "no result": "No Result"}.get(result, result),
+            "match_result": "Result Declared" if winner else labels.get(result, result),
             "winner": winner or "NA",
             "toss_winner": tidy(self.info("toss", "winner")),
             "toss_decision": decision and " ".join(word.capitalize() for word in decision.split(" ")),
@@ -125,7 +126,8 @@ class Match:
     def fact(self):
         details = self.details()
         return {
-            **pick(details, "event_date", "match_type", "venue", "toss_winner", "toss_decision", "match_result", "winner"),
+            **pick(details, "event_date", "match_type", "venue"),
+            **pick(details, "toss_winner", "toss_decision", "match_result", "winner"),
             **{f"{name}_a": total for name, total in self.side_totals(details["first_team"]).items()},
             **{f"{name}_b": total for name, total in self.side_totals(details["second_team"]).items()},
             "match_id": self.number,
@@ -157,7 +159,10 @@ def matches(files):
 
 
 def current(files):
-    by_age = sorted(matches(files), key=lambda match: (match.file["last_modified"], match.file["file_name"], match.position))
+    def age(match):
+        return match.file["last_modified"], match.file["file_name"], match.position
+
+    by_age = sorted(matches(files), key=age)
     return list({match.number: match for match in by_age if match.number is not None}.values())
 
 

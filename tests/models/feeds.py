@@ -79,7 +79,8 @@ def judge(line, feed, truncate):
         if any(times > 1 and key in feed.columns for key, times in Counter(map(str.lower, record)).items()):
             return "ambiguous_key"
         given = dict.fromkeys(feed.columns) | {key.lower(): value for key, value in record.items()}
-    row = {name: convert(given[name], kind, PLAIN if feed.delimiter else NUMERIC) for name, kind in feed.columns.items()}
+    form = PLAIN if feed.delimiter else NUMERIC
+    row = {name: convert(given[name], kind, form) for name, kind in feed.columns.items()}
     if any(row[name] is None and given[name] is not None for name in row):
         return "bad_value"
     limits = {name: kind for name, kind in feed.columns.items() if isinstance(kind, int)}

@@ -76,7 +76,8 @@ def hourly_spikes(metering):
     """The spikes of every check that is near an interval of the warehouse."""
     found = []
     for rows in grouped(metering, "warehouse_name").values():
-        hours = {row[edge].replace(minute=2, second=0, microsecond=0) for row in rows for edge in ("start_time", "end_time")}
+        edges = (row[edge] for row in rows for edge in ("start_time", "end_time"))
+        hours = {edge.replace(minute=2, second=0, microsecond=0) for edge in edges}
         checks = {hour + offset * HOUR for hour in hours for offset in range(-3, 4)}
         found += [spike | {"checked_at": check} for check in checks for spike in spikes(rows, check)]
     return found

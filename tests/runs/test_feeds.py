@@ -45,7 +45,8 @@ def test_json_keys_match_columns_by_name(spark, data_dir, files):
 
 def test_secure_extract(spark, data_dir, files):
     expected = [
-        pick(row, "product_id", "sales_date", "sales_amount") | {"customer_name": text(at(row["customer_info"], "name"))}
+        pick(row, "product_id", "sales_date", "sales_amount")
+        | {"customer_name": text(at(row["customer_info"], "name"))}
         for row in model.good(files, "product_sales")
     ]
     assert_same_rows(queries.secure_sales_extract(spark, data_dir), expected)
@@ -122,5 +123,6 @@ def test_setting_violations(spark, data_dir, files):
 
 
 def test_machines_with_several_owners(spark, data_dir, files):
-    shared = [(vm, min(owners), len(owners)) for vm, owners in model.owners_by_machine(files).items() if len(owners) > 1]
+    machines = model.owners_by_machine(files)
+    shared = [(machine, min(owners), len(owners)) for machine, owners in machines.items() if len(owners) > 1]
     assert tuples(queries.vm_shared_owners(spark, data_dir)) == sorted(shared)

@@ -22,7 +22,8 @@ def request(row):
 
 def count_repairs(data_dir, plate="(?s).*"):
     repairs = feeds.good(table(data_dir, "feed_files"), "repairs")
-    return Counter(request(row) for row in repairs if None not in request(row) and re.fullmatch(plate, row["car"] or ""))
+    counted = (request(row) for row in repairs if re.fullmatch(plate, row["car"] or ""))
+    return Counter(key for key in counted if None not in key)
 
 
 def count_valid_repairs(data_dir):
@@ -32,7 +33,8 @@ def count_valid_repairs(data_dir):
 def test_counts_for_listed_customers(spark, data_dir, log):
     everything, valid = count_repairs(data_dir), count_valid_repairs(data_dir)
     requests = sorted({(customer, date(2025, 8, 1)) for customer in known(log, "customer_code")})
-    assert tuples(queries.repair_counts(spark, data_dir)) == [(*each, everything[each], valid[each]) for each in requests]
+    expected = [(*each, everything[each], valid[each]) for each in requests]
+    assert tuples(queries.repair_counts(spark, data_dir)) == expected
 
 
 def test_log_update_can_be_repeated(spark, data_dir, log, warehouse):
@@ -47,7 +49,8 @@ def test_result_documents(spark, data_dir, log):
     counts, expected = count_repairs(data_dir), []
     in_order = sorted(log, key=lambda row: (row["created_at"], row["event_log_id"]))
     for (session,), rows in grouped(in_order, "parent_session_id").items():
-        pairs = [zip(["3.customer_code", "4.run_month", "5.total_assets"], [*request(r), counts[request(r)]]) for r in rows]
+        keys = ["3.customer_code", "4.run_month", "5.total_assets"]
+        pairs = [zip(keys, [*request(row), counts[request(row)]]) for row in rows]
         answers = [{key: value for key, value in answer if value is not None} for answer in pairs]
         written = json.dumps(answers, separators=(",", ":"), ensure_ascii=False, default=str)
         if session is not None:

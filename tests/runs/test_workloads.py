@@ -16,7 +16,8 @@ def test_repair_table_has_the_same_number_of_cars_per_customer(spark, data_dir):
     size = len(table(data_dir, "employees"))
     rows = tuples(queries.generate_repair_table(spark, data_dir))
     assert Counter(row[:2] for row in rows) == {(f"A{n:03}", date(2025, 8, 1)): size for n in range(1, 11)}
-    assert sorted(car for _, _, car in rows) == [f"ABC{n:0{max(5, len(str(10 * size)))}}" for n in range(1, 10 * size + 1)]
+    digits = max(5, len(str(10 * size)))
+    assert sorted(car for _, _, car in rows) == [f"ABC{n:0{digits}}" for n in range(1, 10 * size + 1)]
 
 
 def test_car_numbers_are_widened_and_never_cut(spark):
