@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakemill.context import RunContext
 from lakemill.operators.changes import fit_to_table
 from lakemill.operators.keys import highest_key
-from lakemill.sources.tables import literal_table
+from lakemill.sources.tables import empty_table, literal_table
 from lakemill.sources.warehouse import Draft, UnknownTableError, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -94,7 +94,7 @@ def log_failure(warehouse: Warehouse, job: str, failure: Failure, run: RunContex
 def read_error_log(warehouse: Warehouse) -> DataFrame:
     """The error log, which is empty as long as nothing has failed."""
     tables = warehouse.snapshot()
-    return tables.read(ERROR_LOG) if tables.exists(ERROR_LOG) else literal_table(warehouse.spark, [], _LOG_SCHEMA)
+    return tables.read(ERROR_LOG) if tables.exists(ERROR_LOG) else empty_table(warehouse.spark, _LOG_SCHEMA)
 
 
 def run_guarded(warehouse: Warehouse, name: str, job: Callable[[Draft], object], run: RunContext) -> Failure | None:

@@ -47,18 +47,16 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return table.repartition(cores) if is_small else table
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of a few given rows. Passed as Arrow, it has a known size and needs no Python worker."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    if not records:
-        return empty_table(spark, fields)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields).coalesce(1)
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table with the given columns and no rows."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table with the given columns and no rows, which the optimizer removes from any plan."""
+    return literal_table(spark, [], schema)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

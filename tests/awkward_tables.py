@@ -445,3 +445,11 @@ def write_empty_tables(folder, sample_dir):
     for path in Path(sample_dir).glob("*.parquet"):
         pq.write_table(pq.read_schema(path).empty_table(), f"{folder}/{path.name}")
     return str(folder)
+
+
+def write_mixed_tables(folder, *sources):
+    """Write the rows of several folders together, for the tables whose jobs take longest to run."""
+    for name in ("aqi_files", "match_files", "copy_history", "cardholders", "device_events", "warehouse_metering"):
+        parts = [pq.read_table(f"{source}/{name}.parquet") for source in sources]
+        pq.write_table(pa.concat_tables(parts), f"{folder}/{name}.parquet")
+    return str(folder)

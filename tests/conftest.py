@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from lakemill import Warehouse, build_session
-from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.awkward_tables import write_awkward_tables, write_empty_tables, write_mixed_tables
 from tests.helpers import assert_scalable
 
 
@@ -41,10 +41,15 @@ def empty_dir(tmp_path_factory, sample_dir):
     return write_empty_tables(tmp_path_factory.mktemp("empty"), sample_dir)
 
 
+@pytest.fixture(scope="session")
+def mixed_dir(tmp_path_factory, sample_dir, awkward_dir):
+    return write_mixed_tables(tmp_path_factory.mktemp("mixed"), sample_dir, awkward_dir)
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
     """The generated sample tables, and then the hand-written rows that sit on the edge of every rule."""
-    if request.param == "awkward":
+    if request.param != "sample":
         request.getfixturevalue("scalable_plans_only")
     return request.getfixturevalue(f"{request.param}_dir")
 

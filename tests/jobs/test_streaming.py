@@ -18,6 +18,12 @@ from tests.helpers import assert_same_rows, table, tuples, values
 from tests.models import air_quality, monitoring
 
 
+@pytest.fixture
+def data_dir(mixed_dir, scalable_plans_only):
+    """Streams take many steps, so they get the sample and the awkward rows in one go."""
+    return mixed_dir
+
+
 @pytest.fixture
 def landing(tmp_path):
     folder = tmp_path / "landing"

@@ -46,20 +46,27 @@ def month_before(moment):
     return last.replace(day=min(moment.day, calendar.monthrange(last.year, last.month)[1]))
 
 
-def exact_spikes(metering, now):
+def usage_by_warehouse(metering):
+    billed = [row for row in metering if row["warehouse_name"] is not None and row["credits_used"] is not None]
+    return {
+        name: [(row["start_time"], row["end_time"], row["credits_used"]) for row in rows]
+        for (name,), rows in grouped(billed, "warehouse_name").items()
+    }
+
+
+def exact_spikes(usage, now):
     """Each spike as the warehouse, its recent sum, its mean and its percent increase."""
-    oldest = month_before(now)
-    for (name,), rows in grouped(metering, "warehouse_name").items():
-        used = [(r["start_time"], r["end_time"], r["credits_used"]) for r in rows if r["credits_used"] is not None]
-        recent = [credits for start, end, credits in used if start >= now - 2 * HOUR and end <= now]
-        baseline = [credits for start, _, credits in used if recent and oldest <= start < now - HOUR]
-        if name is not None and recent and baseline:
+    a_month_ago, two_hours_ago, an_hour_ago = month_before(now), now - 2 * HOUR, now - HOUR
+    for name, used in usage.items():
+        recent = [credits for start, end, credits in used if start >= two_hours_ago and end <= now]
+        baseline = [credits for start, _, credits in used if a_month_ago <= start < an_hour_ago]
+        if recent and baseline:
             total, mean = Fraction(sum(recent)), Fraction(sum(baseline)) / len(baseline)
             if total > mean * Fraction(3, 2):
                 yield name, total, mean, rounded((total / mean - 1) * 100, 2) if mean else None
 
 
-def spikes(metering, now):
+def spikes(usage, now):
     return [
         {
             "warehouse_name": name,
@@ -68,16 +75,15 @@ def spikes(metering, now):
             "credit_diff": float(total - mean),
             "percent_increase": None if percent is None else float(percent),
         }
-        for name, total, mean, percent in exact_spikes(metering, now)
+        for name, total, mean, percent in exact_spikes(usage, now)
     ]
 
 
 def hourly_spikes(metering):
     """The spikes of every check that is near an interval of the warehouse."""
     found = []
-    for rows in grouped(metering, "warehouse_name").values():
-        edges = (row[edge] for row in rows for edge in ("start_time", "end_time"))
-        hours = {edge.replace(minute=2, second=0, microsecond=0) for edge in edges}
+    for name, used in usage_by_warehouse(metering).items():
+        hours = {edge.replace(minute=2, second=0, microsecond=0) for interval in used for edge in interval[:2]}
         checks = {hour + offset * HOUR for hour in hours for offset in range(-3, 4)}
-        found += [spike | {"checked_at": check} for check in checks for spike in spikes(rows, check)]
+        found += [spike | {"checked_at": check} for check in checks for spike in spikes({name: used}, check)]
     return found

@@ -8,6 +8,9 @@ from tests.helpers import assert_same_rows, assert_surrogate_keys, rows_of, tabl
 from tests.models import air_quality as model
 from tests.models.values import full_loads, known, md5
 
+# These jobs take many steps, so they get the sample and the awkward rows in one run.
+pytestmark = pytest.mark.parametrize("data_dir", ["mixed"], indirect=True)
+
 
 @pytest.fixture
 def files(data_dir):

@@ -13,17 +13,17 @@ CHECKS = [datetime(2025, 9, 8, 11, 2), datetime(2025, 9, 8, 12, 2)]
 
 
 @pytest.fixture
-def metering(data_dir):
-    return table(data_dir, "warehouse_metering")
+def usage(data_dir):
+    return model.usage_by_warehouse(table(data_dir, "warehouse_metering"))
 
 
-def test_a_repeated_check_adds_no_second_alert(spark, data_dir, metering, warehouse):
+def test_a_repeated_check_adds_no_second_alert(spark, data_dir, usage, warehouse):
     for _ in range(2):
-        assert_same_rows(queries.usage_spikes(spark, data_dir, warehouse=warehouse), model.spikes(metering, CHECKS[1]))
+        assert_same_rows(queries.usage_spikes(spark, data_dir, warehouse=warehouse), model.spikes(usage, CHECKS[1]))
     assert set(values(warehouse.read(alerts.ALERTS), "alert_sent")) == {False}
 
 
-def test_each_alert_reaches_the_outbox_once(spark, data_dir, metering, warehouse):
+def test_each_alert_reaches_the_outbox_once(spark, data_dir, usage, warehouse):
     expected = [
         {
             "checked_at": check,
@@ -34,7 +34,7 @@ def test_each_alert_reaches_the_outbox_once(spark, data_dir, metering, warehouse
             f"*Percent Increase*: {'n/a' if percent is None else percent}%",
         }
         for dispatch, check in enumerate(CHECKS, 1)
-        for name, total, mean, percent in model.exact_spikes(metering, check)
+        for name, total, mean, percent in model.exact_spikes(usage, check)
     ]
     outbox = queries.alert_outbox(spark, data_dir, warehouse=warehouse)
     assert_same_rows(outbox, expected, ignoring=["alert_id"])
