@@ -18,6 +18,7 @@ from lakemill.context import RunContext
 from lakemill.operators.audit import Failure, log_failure
 from lakemill.operators.keys import with_new_keys
 from lakemill.sources.scratch import materialize
+from lakemill.sources.stage import file_versions
 from lakemill.sources.tables import union_all
 from lakemill.sources.warehouse import Draft, Snapshot, Warehouse
 
@@ -146,11 +147,11 @@ def never_loaded(files: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def file_actions(files: DataFrame, loaded: DataFrame) -> DataFrame:
     """For each file, whether a load finds it ``new``, ``changed`` since it was loaded, or to be ``skipped``."""
-    hashes = files.select("file_name", F.md5("content").alias("file_md5"))
     versions = loaded.select("file_name", "file_md5", F.lit("skipped").alias("if_same")).distinct()
     names = loaded.select("file_name", F.lit("changed").alias("if_known")).distinct()
     return (
-        hashes.join(versions, ["file_name", "file_md5"], "left")
+        file_versions(files)
+        .join(versions, ["file_name", "file_md5"], "left")
         .join(names, "file_name", "left")
         .select("file_name", F.coalesce("if_same", "if_known", F.lit("new")).alias("action"))
     )
@@ -173,11 +174,10 @@ def _pending_files(tables: Snapshot, files: DataFrame, table: str, loaded_elsewh
     if not done:
         return files
     versions = union_all(done).select("file_name", "file_md5").distinct()
-    hashes = files.select("file_name", F.md5("content").alias("file_md5"))
     # Only names and hashes meet the history. The usual handful of new names is then small enough for Spark to
     # broadcast, so the contents of the whole stage are not shuffled just to be dropped.
-    names = materialize(hashes.join(versions, ["file_name", "file_md5"], "left_anti").select("file_name"), "pending")
-    return files.join(names, "file_name", "left_semi")
+    names = file_versions(files).join(versions, ["file_name", "file_md5"], "left_anti").select("file_name")
+    return files.join(materialize(names, "pending"), "file_name", "left_semi")
 
 
 def _table_columns(target: Target) -> list[str]:

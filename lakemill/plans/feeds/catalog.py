@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.context import RunContext
 from lakemill.operators.loading import LoadOptions, LoadReport, Target, load_into
 from lakemill.sources.formats import Csv, Field, JsonLines, accepted
+from lakemill.sources.stage import stage_in
 from lakemill.sources.warehouse import Warehouse
 
+STAGE = "feed_files"
+
+# All feeds have one record per line, so a file of more bytes than this is read by many tasks.
+LARGEST_WHOLE_FILE = 64 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -55,6 +61,11 @@ class Feed:
         return load_into(warehouse, self.files(stage), self.target, run, options)
 
 
+def feed_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stage of a data folder that holds all feeds."""
+    return stage_in(spark, data_dir, STAGE, LARGEST_WHOLE_FILE)
+
+
 def files_in(stage: DataFrame, folder: str, ending: str, gzipped: bool = False) -> DataFrame:
     """The staged files below ``folder`` whose name has exactly this ending, or that and ``.gz`` if ``gzipped``."""
     name = F.col("file_name")

@@ -17,6 +17,7 @@ from lakemill.operators.loading import LoadOptions, OnError, fully_loaded, load_
 from lakemill.plans.feeds.catalog import FEEDS, Feed
 from lakemill.session import run_together
 from lakemill.sources.formats import Csv, JsonLines
+from lakemill.sources.stage import file_versions
 from lakemill.sources.tables import literal_table
 from lakemill.sources.warehouse import Warehouse
 
@@ -76,7 +77,7 @@ def _load(
         return _Outcome(row.load_id, target, "INVALID")
 
     files = stage.where(selection)
-    matched = files.count()
+    matched = file_versions(files).count()
     if not matched:
         return _Outcome(row.load_id, target, "NO_FILES")
     options = LoadOptions(

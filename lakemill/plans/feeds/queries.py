@@ -15,11 +15,12 @@ from lakemill.functions.documents import value_at
 from lakemill.operators.loading import quarantine_table
 from lakemill.plans.defaults import AS_OF
 from lakemill.plans.feeds import backlog, catalog, machine_settings, purchases, validation
+from lakemill.plans.feeds.catalog import feed_stage
 from lakemill.plans.feeds.control import load_from_control_table
 from lakemill.plans.feeds.sales import quarter_totals, share_product_sales
 from lakemill.session import run_together
 from lakemill.sources.scratch import materialize
-from lakemill.sources.stage import listing_in, stage_in
+from lakemill.sources.stage import listing_in
 from lakemill.sources.tables import read_table, union_all
 from lakemill.sources.warehouse import Warehouse
 
@@ -30,7 +31,7 @@ def control_table_load(spark: SparkSession, data_dir: str, *, warehouse: Warehou
     """Load every active feed of ``load_control`` into its target, and report on each load."""
     control, history = (read_table(spark, data_dir, name) for name in ("load_control", "copy_history"))
     warehouse = warehouse or Warehouse.temporary(spark)
-    return load_from_control_table(warehouse, control, _stage(spark, data_dir), RunContext(), history)
+    return load_from_control_table(warehouse, control, feed_stage(spark, data_dir), RunContext(), history)
 
 
 def csv_load_repairs(
@@ -38,27 +39,28 @@ def csv_load_repairs(
 ) -> DataFrame:
     """Load the repairs feed into its typed table, quarantining bad records."""
     warehouse, feed = warehouse or Warehouse.temporary(spark), replace(catalog.REPAIRS, gzipped=gzipped)
-    feed.load(warehouse, _stage(spark, data_dir), RunContext())
+    feed.load(warehouse, feed_stage(spark, data_dir), RunContext())
     return warehouse.read(feed.table).select(*feed.columns)
 
 
 def csv_load_rejects(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Check all CSV feeds against their columns without loading them, and store each bad record with its reason."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    validation.validate_feeds(warehouse, _stage(spark, data_dir), catalog.CSV_FEEDS)
+    validation.validate_feeds(warehouse, feed_stage(spark, data_dir), catalog.CSV_FEEDS)
     return warehouse.read(validation.REJECTS)
 
 
 def feed_record_counts(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Check all feeds without loading them, and account for every record read as good or bad."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    validation.validate_feeds(warehouse, _stage(spark, data_dir), catalog.FEEDS)
+    validation.validate_feeds(warehouse, feed_stage(spark, data_dir), catalog.FEEDS)
     return warehouse.read(validation.RECORD_COUNTS)
 
 
 def load_length_policy(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the machine prices twice: rejecting records with over-long text, and cutting that text."""
-    warehouse, stage, feed = warehouse or Warehouse.temporary(spark), _stage(spark, data_dir), catalog.MACHINE_PRICES
+    warehouse, stage = warehouse or Warehouse.temporary(spark), feed_stage(spark, data_dir)
+    feed = catalog.MACHINE_PRICES
     cutting = replace(feed, table=f"{feed.table}_truncated", format=replace(feed.format, truncate=True))
     policies = {"reject": feed, "truncate": cutting}
     run_together(spark, [partial(each.load, warehouse, stage, RunContext()) for each in policies.values()])
@@ -71,7 +73,7 @@ def load_length_policy(spark: SparkSession, data_dir: str, *, warehouse: Warehou
 def load_match_by_name(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the JSON product sales by column name, and show them with each customer's email."""
     warehouse, feed = warehouse or Warehouse.temporary(spark), catalog.PRODUCT_SALES
-    feed.load(warehouse, _stage(spark, data_dir), RunContext())
+    feed.load(warehouse, feed_stage(spark, data_dir), RunContext())
     email = value_at(F.col("customer_info"), "$.email").alias("customer_email")
     return warehouse.read(feed.table).select(*feed.columns, email).drop("customer_info")
 
@@ -86,7 +88,7 @@ def load_size_limit(
 ) -> DataFrame:
     """Split the stage into successive loads of at most ``max_bytes``, or a ``min_loads``-th of it if that is less."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    listing = materialize(listing_in(spark, data_dir, "feed_files"), "listing")
+    listing = materialize(listing_in(spark, data_dir, catalog.STAGE), "listing")
     total = listing.agg(F.sum("size_bytes")).first()[0] or 0
     backlog.assign_loads(warehouse, listing, min(max_bytes, (total + min_loads - 1) // min_loads))
     return warehouse.read(backlog.LOADS)
@@ -121,7 +123,7 @@ def purchase_batch_faults(spark: SparkSession, data_dir: str, *, warehouse: Ware
 
 def array_map_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Square every price of every purchase batch. Bad prices and squares beyond 64 bits become null."""
-    batches = purchases.read_batches(purchases.purchase_files(_stage(spark, data_dir)))
+    batches = purchases.read_batches(purchases.purchase_files(feed_stage(spark, data_dir)))
     return purchases.map_prices(batches, lambda price: F.try_multiply(price, price), "squares").select(
         "file_name",
         "line_no",
@@ -133,12 +135,12 @@ def array_map_square(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_total_for_keys(spark: SparkSession, data_dir: str, *, employees: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """Total each quarter's sales of the listed employees."""
-    return quarter_totals(catalog.QUARTERLY_SALES.good_records(_stage(spark, data_dir)), employees)
+    return quarter_totals(catalog.QUARTERLY_SALES.good_records(feed_stage(spark, data_dir)), employees)
 
 
 def secure_sales_extract(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Share the product sales with the buyer's name, but with nothing else about the buyer."""
-    sales = catalog.PRODUCT_SALES.good_records(_stage(spark, data_dir))
+    sales = catalog.PRODUCT_SALES.good_records(feed_stage(spark, data_dir))
     return share_product_sales(warehouse or Warehouse.temporary(spark), sales)
 
 
@@ -146,7 +148,7 @@ def setting_violations(
     spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Record the machine settings that are out of bounds, each with the machine's owner."""
-    warehouse, stage = warehouse or Warehouse.temporary(spark), _stage(spark, data_dir)
+    warehouse, stage = warehouse or Warehouse.temporary(spark), feed_stage(spark, data_dir)
     settings, ownership = catalog.VM_SETTINGS.good_records(stage), catalog.VM_OWNERS.good_records(stage)
     machine_settings.record_violations(warehouse, settings, ownership, now.date())
     return warehouse.read(machine_settings.SETTINGS_HISTORY)
@@ -154,17 +156,13 @@ def setting_violations(
 
 def vm_shared_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the virtual machines that have more than one owner."""
-    return machine_settings.shared_machines(catalog.VM_OWNERS.good_records(_stage(spark, data_dir)))
-
-
-def _stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_in(spark, data_dir, "feed_files")
+    return machine_settings.shared_machines(catalog.VM_OWNERS.good_records(feed_stage(spark, data_dir)))
 
 
 def _load_purchases(
     spark: SparkSession, data_dir: str, now: datetime, warehouse: Warehouse | None, atomic: bool
 ) -> Warehouse:
     warehouse = warehouse or Warehouse.temporary(spark)
-    files = purchases.purchase_files(_stage(spark, data_dir))
+    files = purchases.purchase_files(feed_stage(spark, data_dir))
     purchases.load_purchases(warehouse, files, RunContext(now), atomic=atomic)
     return warehouse

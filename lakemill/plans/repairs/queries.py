@@ -7,9 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemill.plans.feeds.catalog import REPAIRS
+from lakemill.plans.feeds.catalog import REPAIRS, feed_stage
 from lakemill.plans.repairs import counts, lineage
-from lakemill.sources.stage import stage_in
 from lakemill.sources.tables import read_table
 from lakemill.sources.warehouse import Warehouse
 
@@ -49,4 +48,4 @@ def run_call_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return REPAIRS.good_records(stage_in(spark, data_dir, "feed_files"))
+    return REPAIRS.good_records(feed_stage(spark, data_dir))

@@ -27,6 +27,7 @@ from lakemill.functions.evaluation import computed_once
 from lakemill.functions.numbers import ANY_NUMBER, PLAIN_NUMBER, parse_number
 from lakemill.functions.text import null_if_any, strip_byte_order_mark
 from lakemill.functions.times import parse_iso_date
+from lakemill.sources.stage import identified
 
 FILE_COLUMNS = ("file_name", "last_modified", "file_md5")
 RECORD_COLUMNS = (*FILE_COLUMNS, "record_no", "reject_reason", "raw_record")
@@ -54,7 +55,7 @@ class JsonDocuments:
     def records(self, files: DataFrame) -> DataFrame:
         """The records of ``files``, each with its value as the variant ``document``."""
         text = strip_byte_order_mark(F.col("content"))
-        parsed = _with_hash(files).select("*", computed_once(value=parse_strict(text)))
+        parsed = identified(files).select("*", computed_once(value=parse_strict(text)))
         value = F.col("value")
         documents = F.when(value.isNotNull(), F.array(value))
         if self.split_outer_array:
@@ -130,12 +131,16 @@ class JsonLines:
 
 def split_lines(files: DataFrame, header_lines: int = 0) -> DataFrame:
     """One record, as ``raw_record``, for each line that is neither a header nor empty. Lines end in LF or CRLF."""
-    lines = F.split(F.replace(strip_byte_order_mark(F.col("content")), F.lit("\r\n"), F.lit("\n")), "\n")
-    numbered = _with_hash(files).select(*FILE_COLUMNS, F.posexplode(lines).alias("index", "raw_record"))
-    index = F.col("index")
-    is_record = (index >= header_lines) & (F.col("raw_record") != "")
-    return numbered.where(is_record | (index == 0)).select(
-        *FILE_COLUMNS, F.when(is_record, index + 1).alias("record_no"), "raw_record"
+    content, index = F.col("content"), F.col("index")
+    text = F.when(F.col("lines_before") == 0, strip_byte_order_mark(content)).otherwise(content)
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    line_no = F.col("lines_before") + index + 1
+    is_record = (line_no > header_lines) & (F.col("raw_record") != "")
+    return (
+        identified(files)
+        .select("*", F.posexplode(lines).alias("index", "raw_record"))
+        .where(is_record | (line_no == 1))
+        .select(*FILE_COLUMNS, F.when(is_record, line_no).alias("record_no"), "raw_record")
     )
 
 
@@ -154,10 +159,6 @@ def accepted(records: DataFrame) -> DataFrame:
     return records.where("record_no IS NOT NULL AND reject_reason IS NULL")
 
 
-def _with_hash(files: DataFrame) -> DataFrame:
-    return files.withColumn("file_md5", F.md5("content"))
-
-
 def _values_named(name: str) -> Column:
     return F.filter("_entries", lambda entry: F.lower(entry["key"]) == name.lower())["value"]
 

@@ -1,19 +1,22 @@
 """Stages: the places where files wait to be loaded.
 
 Loads take a stage as a DataFrame with one row per file, laid out as ``STAGE_SCHEMA``. It can come from a folder
-of plain or compressed files, or from a Parquet table that packs many small files. Each file is read whole by
-one task, because it is hashed and judged whole, so a stage scales by the number of its files.
+of plain or compressed files, or from a Parquet table that packs many small files.
+
+A file with one record per line may be too large for one row and one task. It then comes as one row per line,
+and the stage has two more columns: ``lines_before``, and the ``file_md5`` that no single row can tell.
 """
 
 from __future__ import annotations
 
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemill.sources.arrivals import arriving_files
 from lakemill.sources.filesystem import Location
+from lakemill.sources.scratch import materialize
 from lakemill.sources.tables import literal_table, read_for_parsing, read_table
 
 STAGE_SCHEMA = "file_name string, last_modified timestamp_ntz, content string"
@@ -21,10 +24,12 @@ STAGE_SCHEMA = "file_name string, last_modified timestamp_ntz, content string"
 _WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 
 
-def stage_in(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stage_in(spark: SparkSession, data_dir: str, name: str, split_above_bytes: int | None = None) -> DataFrame:
     """The stage ``name`` of a data folder: its subfolder of that name if there is one, or else its packed table."""
     folder = f"{data_dir}/{name}"
-    return read_stage(spark, folder) if Location(spark, folder).exists() else read_for_parsing(spark, data_dir, name)
+    if Location(spark, folder).exists():
+        return read_stage(spark, folder, split_above_bytes)
+    return read_for_parsing(spark, data_dir, name)
 
 
 def listing_in(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,13 +41,22 @@ def listing_in(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name).select("file_name", "last_modified", size)
 
 
-def read_stage(spark: SparkSession, folder: str) -> DataFrame:
+def read_stage(spark: SparkSession, folder: str, split_above_bytes: int | None = None) -> DataFrame:
     """Every file below ``folder``, named by its path from there. Compression is told by the file's ending.
 
     Bytes that are not UTF-8 are replaced. As everywhere in Spark, names starting with ``.`` or ``_`` are hidden.
+    Give ``split_above_bytes`` only for line formats; larger files are then read in parallel, line by line.
     """
-    scan = spark.read.format("text").options(**_WHOLE_FILES).load(folder)
-    return _with_content(scan, folder).unionByName(_empty_files(scan, folder).withColumn("content", F.lit("")))
+    listing = _listing_scan(spark, folder)
+    empty = _empty_files(listing, folder).withColumn("content", F.lit(""))
+    whole = spark.read.format("text").options(**_WHOLE_FILES).load(folder)
+    if split_above_bytes is None or listing.where(F.col("length") > split_above_bytes).isEmpty():
+        return _with_content(whole, folder).unionByName(empty)
+
+    is_large = F.col("_metadata.file_size") > split_above_bytes
+    small = _with_content(whole.where(~is_large), folder).unionByName(empty)
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    return identified(small).unionByName(_numbered_lines(lines, folder))
 
 
 def stream_stage(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
@@ -53,17 +67,29 @@ def stream_stage(spark: SparkSession, folder: str, max_bytes_per_batch: int | No
 
 def list_stage(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``last_modified`` and ``size_bytes`` of every file below ``folder``. No file is opened."""
-    scan = _names_only(spark, folder)
-    sized = scan.select(*_file_identity(spark, folder), F.col("length").alias("size_bytes"))
-    return sized.unionByName(_empty_files(scan, folder).withColumn("size_bytes", F.lit(0)))
+    listing = _listing_scan(spark, folder)
+    sized = listing.select(*_file_identity(spark, folder), F.col("length").alias("size_bytes"))
+    return sized.unionByName(_empty_files(listing, folder).withColumn("size_bytes", F.lit(0)))
+
+
+def identified(files: DataFrame) -> DataFrame:
+    """A stage with ``lines_before`` and ``file_md5``, whether or not any of its files is split."""
+    if "lines_before" in files.columns:
+        return files
+    return files.withColumns({"lines_before": F.lit(0), "file_md5": F.md5("content")})
 
 
-def _names_only(spark: SparkSession, folder: str) -> DataFrame:
+def file_versions(files: DataFrame) -> DataFrame:
+    """``file_name`` and ``file_md5`` of each file of a stage."""
+    return identified(files).where("lines_before = 0").select("file_name", "file_md5")
+
+
+def _listing_scan(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
 
 
-def _with_content(scan: DataFrame, folder: str) -> DataFrame:
-    return scan.select(*_file_identity(scan.sparkSession, folder), F.make_valid_utf8("value").alias("content"))
+def _with_content(scan: DataFrame, folder: str, *more: Column) -> DataFrame:
+    return scan.select(*_file_identity(scan.sparkSession, folder), F.make_valid_utf8("value").alias("content"), *more)
 
 
 def _folder_prefix(spark: SparkSession, folder: str) -> str:
@@ -80,12 +106,32 @@ def _file_identity(spark: SparkSession, folder: str) -> list[Column]:
     ]
 
 
-def _empty_files(scan: DataFrame, folder: str) -> DataFrame:
+def _numbered_lines(scan: DataFrame, folder: str) -> DataFrame:
+    """Number lines within each split of a file, and carry one count per split across.
+
+    A hash of the content cannot be computed in parallel, so these files are known by their size and time instead.
+    """
+    version = F.concat_ws(":", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
+    place = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("serial")
+    lines = materialize(_with_content(scan, folder, F.md5(version).alias("file_md5"), *place), "lines")
+
+    earlier_splits = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.zeroifnull(F.sum(F.count("*")).over(earlier_splits)) - F.min("serial")
+    offsets = materialize(lines.groupBy("file_name", "split").agg(offset.alias("offset")), "offsets")
+    return lines.join(offsets, ["file_name", "split"]).select(
+        "file_name",
+        "last_modified",
+        F.concat("content", F.lit("\n")).alias("content"),
+        (F.col("serial") + F.col("offset")).cast("int").alias("lines_before"),
+        "file_md5",
+    )
+
+
+def _empty_files(listing: DataFrame, folder: str) -> DataFrame:
     """Spark lists files of zero bytes but never scans them, so they are those listed and not scanned."""
-    spark = scan.sparkSession
-    scanned = _names_only(spark, folder).select(*_file_identity(spark, folder))
-    prefix = _folder_prefix(spark, folder)
-    names = ([unquote(urlparse(uri).path).removeprefix(prefix)] for uri in scan.inputFiles())
+    spark, prefix = listing.sparkSession, _folder_prefix(listing.sparkSession, folder)
+    names = ([unquote(urlparse(uri).path).removeprefix(prefix)] for uri in listing.inputFiles())
+    scanned = listing.select(*_file_identity(spark, folder))
     unscanned = literal_table(spark, names, "file_name string").join(scanned, "file_name", "left_anti")
     rows = [(name, Location(spark, f"{folder}/{name}").modified()) for (name,) in unscanned.toLocalIterator()]
     return literal_table(spark, rows, "file_name string, last_modified timestamp_ntz")

@@ -197,7 +197,7 @@ class Draft(Snapshot):
             writer.parquet(path)
             return [folder]
         writer.partitionBy(partition_by).parquet(path)
-        return [f"{folder}/{child}" for child in Location(self.spark, path).child_names() if "=" in child]
+        return _subfolders(self.spark, self.root, folder)
 
     def _add(self, name: str, folders: Sequence[str]) -> None:
         entry = self.tables[name]
@@ -252,6 +252,24 @@ class Warehouse:
         yield draft
         self._publish(draft)
 
+    def unused_folders(self) -> list[str]:
+        """Folders of the tables that only earlier versions or failed jobs wrote. Ask while no job is running.
+
+        They still hold replaced and deleted rows, until the warehouse's owner removes them.
+        """
+        tables = self.snapshot().tables
+        used = {folder for entry in tables.values() for folder in entry.folders}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+
+        def unused_in(parent: str) -> Iterator[str]:
+            for folder in _subfolders(self.spark, self.root, parent):
+                if folder in partly_used:
+                    yield from unused_in(folder)
+                elif folder not in used:
+                    yield f"{self.root}/{folder}"
+
+        return sorted(folder for home in set(map(_home, tables)) for folder in unused_in(home))
+
     def _publish(self, draft: Draft) -> None:
         tables = _changed(draft.tables, draft.base.tables)
         marks = _changed(draft.marks, draft.base.marks)
@@ -278,6 +296,12 @@ def _home(name: str) -> str:
     return "/".join(re.sub(r"[^A-Za-z0-9_]", "-", part) or "-" for part in name.split("."))
 
 
+def _subfolders(spark: SparkSession, root: str, parent: str) -> list[str]:
+    """The ``key=value`` folders directly inside a folder of the warehouse."""
+    location = Location(spark, f"{root}/{parent}")
+    return [f"{parent}/{child}" for child in location.child_names() if "=" in child] if location.exists() else []
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 

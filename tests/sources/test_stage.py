@@ -5,9 +5,10 @@ from datetime import datetime, timezone
 import pytest
 
 from lakemill.plans.air_quality.queries import aqi_wide
+from lakemill.plans.feeds.catalog import REPAIRS
 from lakemill.plans.feeds.queries import csv_load_repairs
 from lakemill.sources.stage import list_stage, read_stage
-from tests.helpers import assert_same_rows, table, tuples
+from tests.helpers import RUN, assert_same_rows, table, tuples
 from tests.models import air_quality, feeds
 
 MODIFIED = datetime(2025, 3, 9, 2, 30)
@@ -60,3 +61,16 @@ def test_a_feed_includes_its_compressed_files_on_request(spark, tmp_path):
     assert csv_load_repairs(spark, str(tmp_path)).isEmpty()
     loaded = csv_load_repairs(spark, str(tmp_path), gzipped=True)
     assert tuples(loaded) == [("repairs/a.csv.gz", 2, "A1", None, None)]
+
+
+def test_a_large_file_is_read_by_many_tasks_with_the_same_records(spark, sample_dir, warehouse, tmp_path, settings):
+    files = feeds.files_of(table(sample_dir, "feed_files"), "repairs", ".csv")
+    files = [*files[:3], {"file_name": "repairs/large.csv", "content": "".join(file["content"] for file in files)}]
+    for file in files:
+        put(tmp_path / "stage", file["file_name"], file["content"].encode())
+    settings({"spark.sql.files.maxPartitionBytes": "20000"})
+
+    staged = read_stage(spark, str(tmp_path / "stage"), split_above_bytes=50_000)
+    assert staged.where("octet_length(content) > 50000").isEmpty()
+    assert [REPAIRS.load(warehouse, staged, RUN).files_read for _ in range(2)] == [4, 0]
+    assert_same_rows(warehouse.read(REPAIRS.table).select(*REPAIRS.columns), feeds.good(files, "repairs"))

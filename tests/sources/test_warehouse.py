@@ -1,4 +1,6 @@
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -91,3 +93,20 @@ def test_a_name_cannot_lead_out_of_the_warehouse(spark, warehouse, tmp_path):
     warehouse.store("../../escaped", spark.range(1))
     assert [path.name for path in tmp_path.iterdir()] == ["warehouse"]
     assert warehouse.read("../../escaped").count() == 1
+
+
+def test_unused_folders_are_exactly_those_that_no_table_reads(spark, warehouse, tmp_path):
+    with warehouse.draft() as draft:
+        draft.create("never written", "id long")
+        draft.append("daily", daily(spark, (MONDAY, 1), (TUESDAY, 2)), "day")
+        draft.replace_partitions("daily", daily(spark, (MONDAY, 3)), "day")
+    for size in (1, 2):
+        warehouse.store("plain", spark.range(size))
+
+    def local(uris):
+        return {Path(urlparse(uri).path) for uri in uris}
+
+    unused = local(warehouse.unused_folders())
+    kept = {file for file in tmp_path.rglob("*.parquet") if unused.isdisjoint(file.parents)}
+    assert len(unused) == 2
+    assert kept == local(warehouse.read("daily").inputFiles() + warehouse.read("plain").inputFiles())

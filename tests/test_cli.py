@@ -1,10 +1,14 @@
+import re
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from lakemill import Warehouse, cli
 from lakemill.operators.loading import OnError
+from lakemill.plans.catalog import ready_made_runs, runs_of
+from lakemill.streaming import scheduled
 from tests.helpers import tuples
 
 
@@ -31,3 +35,8 @@ def test_a_run_changes_the_named_warehouse_and_writes_its_result(spark, awkward_
     cli.main(["apply_bonus", awkward_dir, "--percent", "10", "--rating", "1", "--warehouse", root, "--output", output])
     for rows in (spark.read.parquet(output), Warehouse(spark, root).read("clean.employees")):
         assert tuples(rows.where("performance_rating = 1"), "bonus") == [(300_000,)]
+
+
+def test_the_list_of_runs_is_complete():
+    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs/runs.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(ready_made_runs() | runs_of(scheduled))
