@@ -1,6 +1,6 @@
 """Insert, update, delete and merge on warehouse tables.
 
-Each change first finds the folders that hold an affected row, reading only the columns needed to tell, and
+Each change first finds the files that hold an affected row, reading only the columns needed to tell, and
 then rewrites only those. Until the draft is published, readers keep seeing the old table.
 """
 
@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.operators.joins import lookup
-from lakemill.sources.warehouse import Draft, Snapshot, source_folder
+from lakemill.sources.warehouse import Draft, Snapshot, source_file
 
 logger = logging.getLogger(__name__)
 
-_FOLDER = "_folder"
+_FILE = "_file"
 
 
 def fit_to_table(
@@ -69,15 +69,7 @@ def delete_where(draft: Draft, name: str, condition: Column | None = None) -> in
     return _reported(sum(matches.values()), "deleted from", name)
 
 
-def upsert(
-    draft: Draft,
-    name: str,
-    rows: DataFrame,
-    keys: Sequence[str],
-    *,
-    replacing: DataFrame | None = None,
-    partition_by: str | None = None,
-) -> None:
+def upsert(draft: Draft, name: str, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None) -> None:
     """Replace all stored rows that share a key with ``rows``, and add the rest. The table is created if absent.
 
     ``replacing`` names the keys to replace, for when a key may be left without any new row. The keys are read
@@ -85,10 +77,10 @@ def upsert(
     """
     if draft.exists(name) and draft.entry(name).folders:
         stale = (rows if replacing is None else replacing).select(*keys).distinct()
-        located = draft.read(name).select(*keys, source_folder().alias(_FOLDER))
-        affected = _count_by_folder(lookup(located, stale, keys, "left_semi", match_nulls=True))
+        located = draft.read(name).select(*keys, source_file().alias(_FILE))
+        affected = _count_by_file(lookup(located, stale, keys, "left_semi", match_nulls=True))
         rows = lookup(draft.take_out(name, affected), stale, keys, "left_anti", match_nulls=True).unionByName(rows)
-    draft.append(name, rows, partition_by)
+    draft.append(name, rows)
 
 
 def fill_column(draft: Draft, name: str, column: str, value: Column) -> None:
@@ -104,11 +96,11 @@ def _reported(rows: int, change: str, name: str) -> int:
 def _count_matches(tables: Snapshot, name: str, condition: Column) -> dict[str, int]:
     if not tables.entry(name).folders:
         return {}
-    return _count_by_folder(tables.read(name).where(condition).select(source_folder().alias(_FOLDER)))
+    return _count_by_file(tables.read(name).where(condition).select(source_file().alias(_FILE)))
 
 
-def _count_by_folder(located: DataFrame) -> dict[str, int]:
-    return dict(located.groupBy(_FOLDER).count().collect())
+def _count_by_file(located: DataFrame) -> dict[str, int]:
+    return dict(located.groupBy(_FILE).count().collect())
 
 
 def _require_columns(tables: Snapshot, name: str, columns: Sequence[str]) -> None:

@@ -110,6 +110,8 @@ def load_files(
     Under ``OnError.ABORT`` any bad record keeps all the good ones out; the bad ones are still quarantined.
     """
     pending = files if options.force else _pending_files(draft, files, target.table, options.loaded_elsewhere)
+    if pending is None:
+        return LoadReport(files_read=0, rows_loaded=0, rows_rejected=0, aborted=False)
     records = target.parse(pending).withColumn("load_time", run.timestamp)
     if target.key:
         records = with_new_keys(draft, target.table, records, target.key)
@@ -166,8 +168,13 @@ def removable_files(tables: Snapshot, files: DataFrame, table: str) -> DataFrame
     return file_actions(files, loaded).where(F.col("action") == "skipped").select("file_name")
 
 
-def _pending_files(tables: Snapshot, files: DataFrame, table: str, loaded_elsewhere: DataFrame | None) -> DataFrame:
-    """The files to read. One with bad records counts as done, since reading it again would give the same."""
+def _pending_files(
+    tables: Snapshot, files: DataFrame, table: str, loaded_elsewhere: DataFrame | None
+) -> DataFrame | None:
+    """The files to read, or None if the table exists and there are none, so that an idle run writes nothing.
+
+    A file with bad records counts as done, since reading it again would give the same.
+    """
     done = [] if loaded_elsewhere is None else [loaded_elsewhere]
     if tables.exists(history_table(table)):
         done.append(tables.read(history_table(table)).where(F.col("status") != ABORTED))
@@ -177,7 +184,8 @@ def _pending_files(tables: Snapshot, files: DataFrame, table: str, loaded_elsewh
     # Only names and hashes meet the history. The usual handful of new names is then small enough for Spark to
     # broadcast, so the contents of the whole stage are not shuffled just to be dropped.
     names = file_versions(files).join(versions, ["file_name", "file_md5"], "left_anti").select("file_name")
-    return files.join(materialize(names, "pending"), "file_name", "left_semi")
+    names = materialize(names, "pending")
+    return None if tables.exists(table) and names.isEmpty() else files.join(names, "file_name", "left_semi")
 
 
 def _table_columns(target: Target) -> list[str]:

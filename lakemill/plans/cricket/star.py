@@ -6,6 +6,8 @@ change in one draft, and only if their keys check out, so readers never see fact
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def load_star(warehouse: Warehouse, files: DataFrame, run: RunContext, full: boo
         refresh_clean(draft, full=full)
     with warehouse.draft() as draft:
         if _merge_new_documents(draft, full):
-            validate(warehouse, _CONSTRAINTS, VIOLATIONS, tables=draft.read, enforce=True)
+            validate(warehouse, _CONSTRAINTS, VIOLATIONS, tables=partial(_rows_to_check, draft), enforce=True)
 
 
 def current_matches(details: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def match_changes(before: Snapshot, after: Snapshot) -> DataFrame:
 def _merge_new_documents(draft: Draft, full: bool) -> bool:
     """Merge the clean rows that the star has not seen, and tell whether there were any."""
     details, players, deliveries = (draft.unseen_rows(name, CURRENT, full) for name in (DETAILS, PLAYERS, DELIVERIES))
-    if details is None:
+    if details is None or players is None or deliveries is None:
         return False
     if full:
         for table in _TABLES:
@@ -113,3 +115,8 @@ def _newer_than_stored(star: Snapshot, details: DataFrame) -> DataFrame:
     held = star.read(CURRENT).select(_NUMBER, F.struct(*RECENCY).alias("holder"))
     is_newer = F.col("holder").isNull() | (F.struct(*RECENCY) > F.col("holder"))
     return newest.join(held, _NUMBER, "left").where(is_newer).select(*details.columns)
+
+
+def _rows_to_check(draft: Draft, table: str) -> DataFrame:
+    """Matches and members are never taken away, so deliveries that were checked before are still in order."""
+    return draft.last_written(table) if table == facts.DELIVERY_FACT else draft.read(table)

@@ -17,6 +17,7 @@ import json
 import re
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -34,6 +35,7 @@ PartitionValue = date | int | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ROUTE = "route"
+_SOURCE_FILE = "substring_index(_metadata.file_path, '/write=', -1)"
 
 
 class UnknownTableError(LookupError):
@@ -46,17 +48,22 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableEntry:
-    """What the index knows about a table. ``folders`` maps each folder to the number of the write it holds."""
+    """What the index knows about a table.
+
+    ``folders`` maps each folder to the number of the write it holds. ``retired_files`` lie in those folders but
+    no longer count, because an update has written their rows anew.
+    """
 
     schema: dict
     partition_by: str | None = None
     folders: Mapping[str, int] = field(default_factory=dict)
     last_write: int = 0
+    retired_files: list[str] = field(default_factory=list)
 
 
-def source_folder() -> Column:
-    """For a row read from a warehouse table, the end of its folder's path, as ``Draft.take_out`` wants it."""
-    return F.regexp_extract("_metadata.file_path", r".*/(write=.+)/[^/]+$", 1)
+def source_file() -> Column:
+    """For a row read from a warehouse table, the name of its file as ``Draft.take_out`` wants it."""
+    return F.expr(_SOURCE_FILE)
 
 
 class Snapshot:
@@ -96,9 +103,13 @@ class Snapshot:
         folders = [folder for folder, write in self.entry(name).folders.items() if write > after_write]
         return self._read(name, folders if partitions is None else _in_partitions(folders, partitions))
 
-    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
-        options = {"basePath": f"{self.root}/{_home(name)}"} if self.entry(name).partition_by else {}
-        return self.read_folders(folders, self.schema(name), **options)
+    def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
+        entry = self.entry(name)
+        options = {"basePath": f"{self.root}/{_home(name)}"} if entry.partition_by else {}
+        rows = self.read_folders(paths, self.schema(name), **options)
+        if paths and entry.retired_files:
+            return rows.where(f"{_SOURCE_FILE} NOT IN ({', '.join(map(repr, entry.retired_files))})")
+        return rows
 
     def read_folders(self, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
         """The given columns of some folders of this warehouse."""
@@ -157,11 +168,18 @@ class Draft(Snapshot):
         if self.exists(name):
             self._drop(name, self.tables[name].folders)
 
-    def take_out(self, name: str, source_folders: Collection[str]) -> DataFrame:
-        """Remove some folders from a table and return their rows, to be changed and appended again."""
-        folders = [f"{_home(name)}/{folder}" for folder in source_folders]
-        self._drop(name, folders)
-        return self._read(name, folders)
+    def take_out(self, name: str, source_files: Collection[str]) -> DataFrame:
+        """Remove at least the given files from a table, and return their rows to be changed and appended again.
+
+        A folder goes as a whole when half of its files are asked for, which keeps the index small.
+        """
+        asked = Counter(_folder_of(name, file) for file in source_files)
+        present = {folder: Location(self.spark, f"{self.root}/{folder}/part-*").count_matches() for folder in asked}
+        folders = {folder for folder, count in asked.items() if 2 * count >= present[folder]}
+        files = [file for file in source_files if _folder_of(name, file) not in folders]
+        rows = self._read(name, [*folders, *(_path_of(name, file) for file in files)])
+        self._drop(name, folders, files)
+        return rows
 
     def write_routed(self, name: str, rows: DataFrame, route: Column) -> dict[str, str]:
         """Write rows in one pass to a folder for each value of ``route``, and return the folders by value.
@@ -204,10 +222,11 @@ class Draft(Snapshot):
         write = entry.last_write + 1
         self.tables[name] = replace(entry, folders={**entry.folders, **dict.fromkeys(folders, write)}, last_write=write)
 
-    def _drop(self, name: str, folders: Collection[str]) -> None:
+    def _drop(self, name: str, folders: Collection[str], files: Collection[str] = ()) -> None:
         entry, dropped = self.entry(name), set(folders)
         kept = {folder: write for folder, write in entry.folders.items() if folder not in dropped}
-        self.tables[name] = replace(entry, folders=kept)
+        retired = [file for file in (*entry.retired_files, *files) if _folder_of(name, file) in kept]
+        self.tables[name] = replace(entry, folders=kept, retired_files=retired)
 
 
 class Warehouse:
@@ -252,8 +271,8 @@ class Warehouse:
         yield draft
         self._publish(draft)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of the tables that only earlier versions or failed jobs wrote. Ask while no job is running.
+    def unused_paths(self) -> list[str]:
+        """Folders and files that only earlier versions or failed jobs wrote. Ask while no job is running.
 
         They still hold replaced and deleted rows, until the warehouse's owner removes them.
         """
@@ -266,9 +285,11 @@ class Warehouse:
                 if folder in partly_used:
                     yield from unused_in(folder)
                 elif folder not in used:
-                    yield f"{self.root}/{folder}"
+                    yield folder
 
-        return sorted(folder for home in set(map(_home, tables)) for folder in unused_in(home))
+        folders = [folder for home in set(map(_home, tables)) for folder in unused_in(home)]
+        files = [_path_of(name, file) for name, entry in tables.items() for file in entry.retired_files]
+        return sorted(f"{self.root}/{path}" for path in folders + files)
 
     def _publish(self, draft: Draft) -> None:
         tables = _changed(draft.tables, draft.base.tables)
@@ -296,6 +317,14 @@ def _home(name: str) -> str:
     return "/".join(re.sub(r"[^A-Za-z0-9_]", "-", part) or "-" for part in name.split("."))
 
 
+def _path_of(name: str, file: str) -> str:
+    return f"{_home(name)}/write={file}"
+
+
+def _folder_of(name: str, file: str) -> str:
+    return _path_of(name, file).rpartition("/")[0]
+
+
 def _subfolders(spark: SparkSession, root: str, parent: str) -> list[str]:
     """The ``key=value`` folders directly inside a folder of the warehouse."""
     location = Location(spark, f"{root}/{parent}")

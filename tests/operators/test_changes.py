@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from lakemill.operators.changes import delete_where, fill_column, insert_rows, update_where, upsert
 from lakemill.operators.keys import append_in_sequence
 from lakemill.sources.tables import literal_table
-from tests.helpers import tuples
+from tests.helpers import tuples, values
 
 ROWS = [(1, None), (2, 20), (2, 21), (3, 30)]
 
@@ -36,6 +36,21 @@ def test_an_update_reads_old_values_and_rewrites_only_affected_folders(draft):
     assert untouched < set(draft.read("t").inputFiles())
 
 
+def test_changes_to_a_few_rows_rewrite_only_their_files(spark, warehouse):
+    warehouse.store("t", spark.range(0, 100, numPartitions=10))
+    for expected in (1, 0):
+        with warehouse.draft() as draft:
+            assert delete_where(draft, "t", F.col("id") == 5) == expected
+            assert update_where(draft, "t", F.col("id") == 95, {"id": F.lit(-1)}) == expected
+    assert values(warehouse.read("t"), "id") == [number for number in range(-1, 100) if number not in (5, 95)]
+    assert draft.last_written("t").count() == 10
+    assert len(warehouse.unused_paths()) == 2
+
+    with warehouse.draft() as draft:
+        assert delete_where(draft, "t", F.col("id") >= 10) == 89
+    assert values(warehouse.read("t"), "id") == [-1, 0, 1, 2, 3, 4, 6, 7, 8, 9] and not draft.entry("t").retired_files
+
+
 def test_a_change_without_matches_writes_nothing(draft):
     before = draft.entry("t")
     assert update_where(draft, "t", F.col("key") > 9, {"amount": F.lit(0)}) == 0

@@ -95,7 +95,7 @@ def test_a_name_cannot_lead_out_of_the_warehouse(spark, warehouse, tmp_path):
     assert warehouse.read("../../escaped").count() == 1
 
 
-def test_unused_folders_are_exactly_those_that_no_table_reads(spark, warehouse, tmp_path):
+def test_unused_paths_are_exactly_those_that_no_table_reads(spark, warehouse, tmp_path):
     with warehouse.draft() as draft:
         draft.create("never written", "id long")
         draft.append("daily", daily(spark, (MONDAY, 1), (TUESDAY, 2)), "day")
@@ -106,7 +106,7 @@ def test_unused_folders_are_exactly_those_that_no_table_reads(spark, warehouse,
     def local(uris):
         return {Path(urlparse(uri).path) for uri in uris}
 
-    unused = local(warehouse.unused_folders())
+    unused = local(warehouse.unused_paths())
     kept = {file for file in tmp_path.rglob("*.parquet") if unused.isdisjoint(file.parents)}
     assert len(unused) == 2
     assert kept == local(warehouse.read("daily").inputFiles() + warehouse.read("plain").inputFiles())
