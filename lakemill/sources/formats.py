@@ -13,6 +13,7 @@ Every format returns one row per record, good or bad, with these columns and the
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -32,6 +33,8 @@ from lakemill.sources.stage import identified
 FILE_COLUMNS = ("file_name", "last_modified", "file_md5")
 RECORD_COLUMNS = (*FILE_COLUMNS, "record_no", "reject_reason", "raw_record")
 
+_MAX_CSV_FIELDS = 20_000
+
 
 @dataclass(frozen=True)
 class Field:
@@ -92,14 +95,23 @@ class Csv:
 
     def records(self, files: DataFrame, fields: Sequence[Field]) -> DataFrame:
         """The typed records of ``files``. Reasons are ``field_count``, ``bad_value`` and ``too_long``."""
-        schema = ", ".join(f"`{name}` string" for name in [*(field.name for field in fields), "_misshapen"])
-        options = {"sep": self.delimiter, "escape": '"', "columnNameOfCorruptRecord": "_misshapen"}
-        lines = split_lines(files, self.header_lines)
-        split = lines.select("*", computed_once(_cells=F.from_csv("raw_record", schema, options)))
+        split = split_lines(files, self.header_lines).select("*", computed_once(_cells=self._cells(fields)))
         cells = F.col("_cells")
         texts = {field: null_if_any(cells[field.name], self.null_words) for field in fields}
         values = {field: _convert(text, field.data_type, PLAIN_NUMBER) for field, text in texts.items()}
-        return _judge(split, F.when(cells["_misshapen"].isNotNull(), "field_count"), texts, values, self.truncate)
+        misshapen = F.when(cells.isNull() | cells["_misshapen"].isNotNull(), "field_count")
+        return _judge(split, misshapen, texts, values, self.truncate)
+
+    def _cells(self, fields: Sequence[Field]) -> Column:
+        """A line's fields as text; null for a line with so many that Spark's parser would fail the whole job."""
+        line, delimiter = F.col("raw_record"), re.escape(self.delimiter)
+        outside_quotes = F.regexp_replace(line, f'(?<=^|{delimiter})(?:"[^"]*+")++(?={delimiter}|$)', "")
+        is_parsable = (F.octet_length(line) < _MAX_CSV_FIELDS) | (
+            F.regexp_count(outside_quotes, F.lit(delimiter)) < _MAX_CSV_FIELDS
+        )
+        schema = ", ".join(f"`{name}` string" for name in [*(field.name for field in fields), "_misshapen"])
+        options = {"sep": self.delimiter, "escape": '"', "columnNameOfCorruptRecord": "_misshapen"}
+        return F.from_csv(F.when(is_parsable, line), schema, options)
 
 
 @dataclass(frozen=True)

@@ -155,6 +155,7 @@ def _feed_files():
         "A1,2025-08-01, ABC12345",
         "A1,2025-08-01",
         "A1,bad,ABC12345,",
+        "," * 30_000,
         " ",
     ]
     machines = [
@@ -162,6 +163,7 @@ def _feed_files():
         "exactly.16.chars,4.5,0.00005,🌙 " + "x" * 28,
         "exactly.17.chars.,-4.5,999999.99994,short",
         'small,+2,1,"' + "é," * 16 + '"',
+        'small,2,1,"' + '"",' * 30_000 + '"',
         "small,2,999999.99995,does not fit",
         "small,1e3,1,exponent",
         "small,2,.5,no digits first",

@@ -112,10 +112,11 @@ class Match:
     def side_totals(self, side):
         played = [(shared, ball) for team, shared, ball in self.balls() if side is not None and team == side]
         balls = [ball for _, ball in played]
+        extras = [dict(entries(at(ball, "extras"))) for ball in balls]
         return {
             "overs": len({(shared["innings_pos"], shared["over_pos"]) for shared, _ in played}),
             "balls": len(balls),
-            "extra_balls": sum(bool({"wides", "noballs"} & set(at(ball, "extras") or ())) for ball in balls),
+            "extra_balls": sum("wides" in kinds or "noballs" in kinds for kinds in extras),
             "extra_runs": sum(at(ball, "runs", "extras") or 0 for ball in balls),
             "fours": sum(at(ball, "runs", "batter") == 4 for ball in balls),
             "sixes": sum(at(ball, "runs", "batter") == 6 for ball in balls),

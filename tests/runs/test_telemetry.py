@@ -37,8 +37,8 @@ def test_named_keys_are_masked_and_the_rest_is_kept(spark, data_dir, events):
                 "masked_json": text(masked),
                 "db_user": at(masked, "db.user"),
                 "session_id": at(masked, "host.session.id"),
-                "executable": at(masked, "host.executable.name"),
-                "caller_user": at(masked, "caller", "db.user"),
+                "executable": text(at(masked, "host.executable.name")),
+                "caller_user": text(at(masked, "caller", "db.user")),
                 "key_count": masked and len(masked),
             }
         )
