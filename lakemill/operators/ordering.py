@@ -1,4 +1,4 @@
-"""Ranks, running totals and ordered text without sending a whole table or group to one task.
+"""Row numbers, ranks and running totals without sending a whole table or group to one task.
 
 A window puts each of its partitions in one task. Where a partition can be huge, these operators cut the sorted
 rows into ranges of similar size, work on each range by itself, and carry one number per range across.
@@ -95,24 +95,3 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Order, amount: st
     so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = lookup(ranged.withColumn(total, F.sum(amount).over(so_far)), carried, [*keys, "_range"], match_nulls=True)
     return summed.withColumn(total, F.col(total) + F.zeroifnull("_carried")).drop("_range", "_carried")
-
-
-def join_text_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], text: str, separator: str, summed: Sequence[str] = ()
-) -> DataFrame:
-    """Per group: its non-null ``text`` values joined in ascending ``order``, their number as ``items``, and sums.
-
-    The sorting and most of the joining happen per range. A group's last task only links one piece per range,
-    though the finished text is a single value and so must stay below Spark's limit of 2 GB.
-    """
-
-    def joined(by: Sequence[str]) -> Column:
-        ordered = F.sort_array(F.collect_list(F.when(F.col(text).isNotNull(), F.struct(*by, text))))
-        return F.array_join(ordered[text], separator)
-
-    sums = [F.sum(column).alias(column) for column in summed]
-    ranged = in_ranges(rows.select(*keys, *order, text, *summed), [*keys, *order])
-    pieces = ranged.groupBy(*keys, "_range").agg(
-        F.when(F.count(text) > 0, joined(order)).alias(text), F.count(text).alias("items"), *sums
-    )
-    return pieces.groupBy(*keys).agg(joined(["_range"]).alias(text), F.sum("items").alias("items"), *sums)

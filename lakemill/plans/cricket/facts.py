@@ -10,6 +10,7 @@ from lakemill.operators.constraints import ForeignKey, PrimaryKey
 from lakemill.operators.ordering import top_per_group
 from lakemill.plans.cricket.clean import NOT_APPLICABLE
 from lakemill.plans.cricket.dimensions import CALENDAR, MATCH_TYPE, PLAYER, REFEREE, TEAM, VENUE, date_id, venue_city
+from lakemill.sources.scratch import materialize
 from lakemill.sources.warehouse import Snapshot
 
 MATCH_FACT = "star.match_fact"
@@ -85,9 +86,11 @@ def delivery_facts(dimensions: Snapshot, matches: DataFrame, balls: DataFrame) -
     An innings has some twenty names for hundreds of balls, so the ids are found per innings, and the deliveries
     are joined just once, on a key that no more than one document's rows share.
     """
+    # Written out, the line-ups have a known size. By estimates alone, Spark takes the deliveries for the small side.
+    line_ups = materialize(_line_ups(dimensions, matches, balls), "line-ups")
     team = F.col("country")
     same_innings = (F.col("document_id") == F.col("of_document")) & team.eqNullSafe(F.col("of_team"))
-    return balls.join(_line_ups(dimensions, matches, balls), same_innings).select(
+    return balls.join(line_ups, same_innings).select(
         "match_id",
         "innings_pos",
         "over_pos",

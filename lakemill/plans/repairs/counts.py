@@ -6,13 +6,14 @@ The repairs are counted once for all customers and months, and every request the
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.functions.text import matches_whole
+from lakemill.operators.joined_text import join_texts, join_texts_in_pages
 from lakemill.operators.joins import lookup
-from lakemill.operators.ordering import join_text_in_order
 from lakemill.sources.warehouse import Warehouse
 
 # A valid number plate: three letters and five digits.
@@ -51,15 +52,18 @@ def update_log(warehouse: Warehouse, log_table: str, repairs: DataFrame) -> None
         draft.replace(log_table, answered.select(*log.columns), draft.entry(log_table).partition_by)
 
 
-def result_documents(log: DataFrame, repairs: DataFrame) -> DataFrame:
-    """For each calling session, the answers to its requests as one JSON array, in the order they were made."""
+def result_documents(log: DataFrame, repairs: DataFrame, page_size: int | None = None) -> DataFrame:
+    """For each calling session, the answers to its requests as a JSON array, in the order they were made.
+
+    With ``page_size``, a session gets as many numbered arrays as it needs, and so can be of any size.
+    """
     session = "parent_session_id"
     answered = answer_requests(log.where(F.isnotnull(session)), repairs)
     answer = F.struct(*(F.col(column).alias(key) for key, column in RESULT_KEYS.items()))
     written = answered.withColumn("answers", F.to_json(answer, {"ignoreNullFields": "true"}))
-    sessions = join_text_in_order(written, [session], ["created_at", "event_log_id"], "answers", ",", ["total_records"])
-    return sessions.select(
-        session,
+    join = partial(join_texts_in_pages, page_size=page_size) if page_size else join_texts
+    return join(written, [session], ["created_at", "event_log_id"], "answers", ",", ["total_records"]).select(
+        *([session, "page_no"] if page_size else [session]),
         F.col("items").alias("requests"),
         F.col("total_records").alias("total_assets"),
         F.concat(F.lit("["), "answers", F.lit("]")).alias("result_json"),

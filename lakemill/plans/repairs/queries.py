@@ -37,6 +37,11 @@ def repair_result_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.result_documents(read_table(spark, data_dir, RUNS), _repairs(spark, data_dir))
 
 
+def repair_result_pages(spark: SparkSession, data_dir: str, *, page_size: int = 20) -> DataFrame:
+    """Answer each calling session's requests in pages of bounded size, for sessions too large for one document."""
+    return counts.result_documents(read_table(spark, data_dir, RUNS), _repairs(spark, data_dir), page_size)
+
+
 def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each logged run with its own and its parent statement in ``query_history``."""
     return lineage.statements_of_runs(read_table(spark, data_dir, RUNS), read_table(spark, data_dir, "query_history"))

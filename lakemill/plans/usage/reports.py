@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from lakemill.functions.text import fixed_decimals
 from lakemill.functions.times import start_of_hour, timestamp_literal
-from lakemill.operators.ordering import join_text_in_order, rank_in_group
+from lakemill.operators.joined_text import join_texts, join_texts_in_pages
 from lakemill.operators.outbox import post_once
-from lakemill.sources.scratch import materialize
 from lakemill.sources.tables import union_all
 from lakemill.sources.warehouse import Warehouse
 
@@ -30,20 +29,15 @@ def daily_reports(metering: DataFrame) -> DataFrame:
 
     A body is one value, which suits days of up to some million intervals. Beyond that, use ``report_pages``.
     """
-    days = join_text_in_order(_report_lines(metering), ["report_date"], _LINE_ORDER, "lines", "\n")
-    return days.select("report_date", *_letter(F.col("items")))
+    days = join_texts(_report_lines(metering), ["report_date"], _LINE_ORDER, "lines", "\n")
+    return days.select("report_date", *_letter())
 
 
 def report_pages(metering: DataFrame, lines_per_page: int) -> DataFrame:
     """The lines of ``daily_reports`` as numbered pages of bounded size, so that no task holds a whole day."""
-    lines = _report_lines(metering).where("lines IS NOT NULL")
-    # Identical lines may come in any order. Telling them apart lets a mass of them be split over several tasks.
-    told_apart = materialize(lines.withColumn("copy", F.monotonically_increasing_id()), "lines")
-    numbered = rank_in_group(told_apart, ["report_date"], [*_LINE_ORDER, "copy"], "line_no")
-    page = (F.floor((F.col("line_no") - 1) / lines_per_page) + 1).alias("page_no")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "lines")))["lines"], "\n")
-    pages = numbered.groupBy("report_date", page).agg(text.alias("lines"), F.count("*").alias("items"))
-    return pages.select("report_date", "page_no", *_letter(F.col("items")))
+    lines = _report_lines(metering)
+    pages = join_texts_in_pages(lines, ["report_date"], _LINE_ORDER, "lines", "\n", page_size=lines_per_page)
+    return pages.select("report_date", "page_no", *_letter())
 
 
 def post_daily_reports(warehouse: Warehouse, metering: DataFrame, day: date | None = None) -> int:
@@ -89,7 +83,7 @@ def _report_lines(metering: DataFrame) -> DataFrame:
     return metering.select(day, *_LINE_ORDER, F.when(is_complete, line).alias("lines"))
 
 
-def _letter(line_count: Column) -> list[Column]:
-    day = F.col("report_date").cast("string")
+def _letter() -> list[Column]:
+    day, line_count = F.col("report_date").cast("string"), F.col("items")
     body = F.concat_ws("\n", F.format_string(HEADING, day), F.when(line_count > 0, F.col("lines")))
     return [F.format_string(SUBJECT, day).alias("subject"), body.alias("body"), line_count.alias("line_count")]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemill.operators import ordering
+from lakemill.operators.joined_text import join_texts, join_texts_in_pages
 from lakemill.sources.tables import literal_table
 from tests.helpers import tuples
 
@@ -50,4 +51,10 @@ def test_text_is_joined_in_order_and_skips_nulls(rows):
     for group, numbers in GROUPS.items():
         kept = [str(number) for number in numbers if not 40 <= number <= 700]
         expected.append((group, ",".join(kept), len(kept), sum(numbers)))
-    assert tuples(ordering.join_text_in_order(texts, ["group"], ["number"], "text", ",", ["number"])) == expected
+    assert tuples(join_texts(texts, ["group"], ["number"], "text", ",", ["number"])) == expected
+
+
+def test_a_mass_of_equal_rows_fills_whole_pages(spark):
+    rows = spark.range(25).selectExpr("'g' AS group", "0 AS number", "'x' AS text")
+    pages = join_texts_in_pages(rows, ["group"], ["number"], "text", "", page_size=10)
+    assert tuples(pages) == [("g", 1, "x" * 10, 10), ("g", 2, "x" * 10, 10), ("g", 3, "x" * 5, 5)]

@@ -56,3 +56,14 @@ def test_result_documents(spark, data_dir, log):
         if session is not None:
             expected.append((session, len(rows), sum(known(answers, "5.total_assets")), written))
     assert tuples(queries.repair_result_documents(spark, data_dir)) == sorted(expected)
+
+
+def test_pages_put_together_are_the_result_documents(spark, data_dir):
+    expected = []
+    for session, _, _, document in tuples(queries.repair_result_documents(spark, data_dir)):
+        answers = json.loads(document)
+        pages = [answers[start : start + 4] for start in range(0, len(answers), 4)]
+        for number, page in enumerate(pages, 1):
+            expected.append((session, number, len(page), sum(known(page, "5.total_assets")), page))
+    rows = tuples(queries.repair_result_pages(spark, data_dir, page_size=4))
+    assert [(*figures, json.loads(written)) for *figures, written in rows] == expected
