@@ -142,6 +142,17 @@ def fully_loaded(copy_history: DataFrame, catalog: str, schema: str, table: str)
     ).select("file_name", "file_md5")
 
 
+def files_done(tables: Snapshot, table: str, loaded_elsewhere: DataFrame | None = None) -> DataFrame | None:
+    """``file_name`` and ``file_md5`` of the files that a load into ``table`` skips; None without any history.
+
+    A file with bad records counts as done, since reading it again would give the same.
+    """
+    histories = [] if loaded_elsewhere is None else [loaded_elsewhere]
+    if tables.exists(history_table(table)):
+        histories.append(tables.read(history_table(table)).where(F.col("status") != ABORTED))
+    return union_all(histories).select("file_name", "file_md5").distinct() if histories else None
+
+
 def never_loaded(files: DataFrame, loaded: DataFrame) -> DataFrame:
     """The names of the staged files that ``loaded`` does not have at all."""
     return files.select("file_name").join(loaded.select("file_name").distinct(), "file_name", "left_anti")
@@ -171,19 +182,13 @@ def removable_files(tables: Snapshot, files: DataFrame, table: str) -> DataFrame
 def _pending_files(
     tables: Snapshot, files: DataFrame, table: str, loaded_elsewhere: DataFrame | None
 ) -> DataFrame | None:
-    """The files to read, or None if the table exists and there are none, so that an idle run writes nothing.
-
-    A file with bad records counts as done, since reading it again would give the same.
-    """
-    done = [] if loaded_elsewhere is None else [loaded_elsewhere]
-    if tables.exists(history_table(table)):
-        done.append(tables.read(history_table(table)).where(F.col("status") != ABORTED))
-    if not done:
+    """The files to read, or None if the table exists and there are none, so that an idle run writes nothing."""
+    done = files_done(tables, table, loaded_elsewhere)
+    if done is None:
         return files
-    versions = union_all(done).select("file_name", "file_md5").distinct()
     # Only names and hashes meet the history. The usual handful of new names is then small enough for Spark to
     # broadcast, so the contents of the whole stage are not shuffled just to be dropped.
-    names = file_versions(files).join(versions, ["file_name", "file_md5"], "left_anti").select("file_name")
+    names = file_versions(files).join(done, ["file_name", "file_md5"], "left_anti").select("file_name")
     names = materialize(names, "pending")
     return None if tables.exists(table) and names.isEmpty() else files.join(names, "file_name", "left_semi")
 

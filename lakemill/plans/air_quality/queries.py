@@ -14,6 +14,7 @@ from lakemill.operators.loading import (
     LoadOptions,
     OnError,
     file_actions,
+    files_done,
     fully_loaded,
     history_table,
     never_loaded,
@@ -73,12 +74,12 @@ def aqi_load_once(
     """Load the files that ``copy_history`` lacks, and tell for each file what was loaded and what force would load."""
     warehouse, files, run = warehouse or Warehouse.temporary(spark), _stage(spark, data_dir), RunContext()
     loaded = fully_loaded(read_table(spark, data_dir, "copy_history"), *RAW_IN_HISTORY)
+    actions = file_actions(files, files_done(warehouse.snapshot(), RAW, loaded))
     load_raw(warehouse, files, run, LoadOptions(force=force, loaded_elsewhere=loaded))
     attempts = warehouse.read(history_table(RAW)).where(F.col("last_load_time") == run.timestamp)
     unread = files.join(attempts, "file_name", "left_anti")
     return (
-        file_actions(files, loaded)
-        .join(attempts, "file_name", "left")
+        actions.join(attempts, "file_name", "left")
         .join(accepted(parse_snapshots(unread)).groupBy("file_name").count(), "file_name", "left")
         .select(
             "file_name",

@@ -34,16 +34,13 @@ def read_batches(files: DataFrame) -> DataFrame:
     A price is null, a JSON number, or text of digits with an optional sign and fraction. Anything else is bad,
     and null in ``prices``. If the line is not a JSON array, ``prices`` is null and ``first_bad_pos`` is 0.
     """
-    items = F.transform(parse_strict(F.col("raw_record"), "array<variant>"), _judge_item)
-    batches = split_lines(files).select("*", computed_once(items=items))
-    first_bad = F.nullifzero(F.array_position("items.is_bad", True)).cast("int")
-    return batches.withColumns(
-        {
-            "line_no": F.col("record_no"),
-            "prices": F.col("items.price"),
-            "first_bad_pos": F.when(F.isnull("items"), 0).otherwise(first_bad),
-        }
-    ).drop("items")
+    values = parse_strict(F.col("raw_record"), "array<variant>")
+    with_text = F.transform(values, lambda value: F.struct(value.alias("value"), value_at(value).alias("text")))
+    batches = split_lines(files).select("*", computed_once(items=F.transform(with_text, _priced)))
+    is_bad = F.transform("items", lambda item: item["is_given"] & item["price"].isNull())
+    first_bad = F.when(F.isnull("items"), 0).otherwise(F.nullifzero(F.array_position(is_bad, True)).cast("int"))
+    place, prices = F.col("record_no").alias("line_no"), F.col("items.price").alias("prices")
+    return batches.select("*", place, prices, computed_once(first_bad_pos=first_bad)).drop("items")
 
 
 def load_purchases(warehouse: Warehouse, files: DataFrame, run: RunContext, *, atomic: bool) -> LoadReport:
@@ -78,8 +75,8 @@ def map_prices(batches: DataFrame, routine: Callable[[Column], Column], result:
     return batches.where("prices IS NOT NULL").select("file_name", "line_no", mapped)
 
 
-def _judge_item(item: Column) -> Column:
-    text = value_at(item)
-    is_quoted = F.to_json(item).startswith('"')
-    price = F.when(is_quoted, parse_number(text, "bigint", PLAIN_NUMBER)).otherwise(parse_number(text, "bigint"))
-    return F.struct(price.alias("price"), (text.isNotNull() & price.isNull()).alias("is_bad"))
+def _priced(item: Column) -> Column:
+    """An exponent is allowed in a JSON number, but not in quoted text."""
+    text, is_quoted = item["text"], F.to_json(item["value"]).startswith('"')
+    price = F.coalesce(parse_number(text, "bigint", PLAIN_NUMBER), F.when(~is_quoted, parse_number(text, "bigint")))
+    return F.struct(price.alias("price"), text.isNotNull().alias("is_given"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.functions.text import matches_whole
+from lakemill.operators.changes import not_yet_stored
 from lakemill.operators.joined_text import join_texts, join_texts_in_pages
 from lakemill.operators.joins import lookup
 from lakemill.sources.warehouse import Warehouse
@@ -40,6 +41,13 @@ def counts_for_month(customers: DataFrame, repairs: DataFrame, month: date) -> D
     return answer_requests(requests, repairs.where(F.col("run_month") == month))
 
 
+def log_requests(warehouse: Warehouse, log_table: str, requests: DataFrame) -> None:
+    """Append the requests that the stored log lacks, as yet without their ``total_records``."""
+    with warehouse.draft() as draft:
+        new = not_yet_stored(draft, log_table, requests, ["event_log_id"])
+        draft.append(log_table, new.withColumn("total_records", F.lit(None).cast("bigint")))
+
+
 def update_log(warehouse: Warehouse, log_table: str, repairs: DataFrame) -> None:
     """Set ``total_records`` on every row of a stored request log to its count of valid repairs.
 

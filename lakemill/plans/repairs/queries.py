@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakemill.plans.feeds.catalog import REPAIRS, feed_stage
 from lakemill.plans.repairs import counts, lineage
@@ -25,8 +24,7 @@ def repair_log_update(
 ) -> DataFrame:
     """Store the request log, and fill in each request's count of valid repairs."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    unanswered = read_table(spark, data_dir, RUNS).withColumn("total_records", F.lit(None).cast("bigint"))
-    warehouse.store(log_table, unanswered, if_absent=True)
+    counts.log_requests(warehouse, log_table, read_table(spark, data_dir, RUNS))
     counts.update_log(warehouse, log_table, _repairs(spark, data_dir))
     shown = ("event_log_id", "category", "customer_code", "run_month", "created_at", "total_records")
     return warehouse.read(log_table).select(*shown)

@@ -6,6 +6,7 @@ from itertools import count
 import pytest
 
 from lakemill.plans.air_quality import refresh
+from lakemill.plans.air_quality.queries import aqi_load_once
 from lakemill.plans.air_quality.readings import WIDE_COLUMNS
 from lakemill.plans.cricket import dimensions, facts, star
 from lakemill.sources.tables import read_table
@@ -93,3 +94,14 @@ def test_a_merge_can_stop_before_the_star_is_published_and_be_repeated(spark, aw
     expected = [each.fact() for each in cricket.current(table(awkward_dir, "match_files"))]
     assert_same_rows(facts.named_match_facts(warehouse.snapshot()), expected)
     assert tuples(warehouse.read(star.UNNUMBERED), "stg_file_row_number") == [(4,)]
+
+
+def test_a_second_run_finds_every_file_loaded_unless_it_is_forced(spark, awkward_dir, warehouse):
+    def totals(**options):
+        files = aqi_load_once(spark, awkward_dir, warehouse=warehouse, **options)
+        return files.selectExpr("count_if(action != 'skipped')", "sum(documents_loaded)").first()
+
+    documents = len(air_quality.raw(table(awkward_dir, "aqi_files")))
+    assert totals() == (len(table(awkward_dir, "aqi_files")) - 1, documents - 1)
+    assert totals() == (0, 0)
+    assert totals(force=True) == (0, documents)
