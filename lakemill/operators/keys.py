@@ -6,23 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.operators.ordering import Order, number_rows
-from lakemill.sources.warehouse import Draft, Snapshot
+from lakemill.sources.warehouse import Draft
 
 
-def highest_key(tables: Snapshot, name: str, key: str) -> int | None:
-    """The greatest stored key; None if the table is empty or does not exist yet."""
-    if not tables.exists(name) or not tables.entry(name).folders:
-        return None
-    return tables.read(name).agg(F.max(key)).first()[0]
+def highest_key(draft: Draft, name: str, key: str) -> int | None:
+    """The greatest key that the table is known to have held; None if it has had no row.
+
+    The answer is published with the draft, so the next call only scans what has been written since.
+    """
+    mark = f"highest {key} of {name}"
+    written = draft.unseen_rows(name, mark)
+    found = None if written is None else written.agg(F.max(key)).first()[0]
+    if found is not None:
+        draft.marks[mark] = max(found, draft.marks.get(mark, found))
+    return draft.marks.get(mark)
 
 
-def with_new_keys(tables: Snapshot, name: str, rows: DataFrame, key: str) -> DataFrame:
+def with_new_keys(draft: Draft, name: str, rows: DataFrame, key: str) -> DataFrame:
     """Give ``rows`` distinct positive keys above those in table ``name``, in no order and with gaps.
 
     This needs no shuffle, since each task draws from a block of its own. The keys are only settled once the
     rows are written, so write the result once and read the keys back from there.
     """
-    first = (highest_key(tables, name, key) or 0) + 1
+    first = (highest_key(draft, name, key) or 0) + 1
     return rows.select((F.monotonically_increasing_id() + first).alias(key), "*")
 
 

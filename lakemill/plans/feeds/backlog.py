@@ -53,7 +53,8 @@ def drain_loads(warehouse: Warehouse, stage: DataFrame, load: Callable[[Draft, D
     with the first file that is not in yet.
     """
     tables = warehouse.snapshot()
-    unfinished = range(tables.marks.get(_LAST_FINISHED, 0) + 1, (highest_key(tables, LOADS, "load_no") or 0) + 1)
+    last_assigned = tables.read(LOADS).agg(F.max("load_no")).first()[0] or 0
+    unfinished = range(tables.marks.get(_LAST_FINISHED, 0) + 1, last_assigned + 1)
     for load_no in unfinished:
         names = tables.read(LOADS).where(F.col("load_no") == load_no)
         with warehouse.draft() as draft:

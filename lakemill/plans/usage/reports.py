@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakemill.functions.text import fixed_decimals
 from lakemill.functions.times import start_of_hour, timestamp_literal
+from lakemill.operators.changes import not_yet_stored
 from lakemill.operators.joined_text import join_texts, join_texts_in_pages
 from lakemill.operators.outbox import post_once
 from lakemill.sources.tables import union_all
@@ -46,7 +47,9 @@ def post_daily_reports(warehouse: Warehouse, metering: DataFrame, day: date | No
         first, last = (timestamp_literal(datetime.combine(day, moment)) for moment in (time.min, time.max))
         metering = metering.where(F.col("start_time").between(first, last))
     with warehouse.draft() as draft:
-        return post_once(draft, REPORT_OUTBOX, daily_reports(metering), ["report_date"])
+        dated = metering.withColumn("report_date", F.to_date("start_time"))
+        unreported = not_yet_stored(draft, REPORT_OUTBOX, dated, ["report_date"])
+        return post_once(draft, REPORT_OUTBOX, daily_reports(unreported), ["report_date"])
 
 
 def credits_against_queries(metering: DataFrame, query_history: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemill.operators.changes import delete_where, fill_column, insert_rows, update_where, upsert
-from lakemill.operators.keys import append_in_sequence
+from lakemill.operators.keys import append_in_sequence, highest_key
 from lakemill.sources.tables import literal_table
 from tests.helpers import tuples, values
 
@@ -87,3 +87,13 @@ def test_a_sequence_continues_without_gaps(spark, warehouse):
         for rows in (spark.range(2), spark.range(0), spark.range(2, 4)):
             append_in_sequence(draft, "s", rows, "key", [F.desc("id")], start=10, step=5)
     assert tuples(warehouse.read("s")) == [(10, 1), (15, 0), (20, 3), (25, 2)]
+
+
+def test_the_highest_key_is_remembered_past_later_writes_of_lower_keys(spark, warehouse):
+    def highest_after(rows):
+        with warehouse.draft() as draft:
+            draft.append("t", rows)
+            return highest_key(draft, "t", "id")
+
+    writes = [spark.range(0), spark.range(9), spark.range(3), spark.range(20)]
+    assert list(map(highest_after, writes)) == [None, 8, 8, 19]

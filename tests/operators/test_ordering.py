@@ -58,3 +58,14 @@ def test_a_mass_of_equal_rows_fills_whole_pages(spark):
     rows = spark.range(25).selectExpr("'g' AS group", "0 AS number", "'x' AS text")
     pages = join_texts_in_pages(rows, ["group"], ["number"], "text", "", page_size=10)
     assert tuples(pages) == [("g", 1, "x" * 10, 10), ("g", 2, "x" * 10, 10), ("g", 3, "x" * 5, 5)]
+
+
+def test_results_are_the_same_when_lost_shuffle_output_is_computed_again(spark, rows):
+    ranked = ordering.rank_in_group(rows, ["group"], ["number"], "rank")
+    joined = join_texts(ranked.selectExpr("*", "string(rank) AS text"), ["group"], ["number"], "text", ",")
+    expected = [(group, ",".join(str(n + 1) for n in range(len(each))), len(each)) for group, each in GROUPS.items()]
+    assert tuples(joined) == expected
+
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert tuples(joined) == expected
