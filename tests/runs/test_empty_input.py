@@ -1,5 +1,7 @@
 """Tables without rows are an ordinary input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lakemill.plans.catalog import ready_made_runs
@@ -12,9 +14,16 @@ RUNS = ready_made_runs()
 REPORT_ROWS = {"match_constraint_checks": 12, "device_run_audit": 6, "job_error_log": 2}
 
 
+@pytest.fixture(scope="module")
+def results(spark, empty_dir):
+    """All runs side by side, which saves time and shows that they can share a session."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda run: rows_of(run(spark, empty_dir)), run) for name, run in RUNS.items()}
+
+
 @pytest.mark.parametrize("name", RUNS)
-def test_run_on_empty_tables(spark, empty_dir, name):
-    rows = rows_of(RUNS[name](spark, empty_dir))
+def test_run_on_empty_tables(results, empty_dir, name):
+    rows = results[name].result()
     if has_equivalent(name):
         assert_same_rows(rows, run_sql(empty_dir, equivalent_sql(name)))
     else:
