@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
@@ -53,10 +54,14 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, text: str) -> None:
+        """Create a small text file, as ``create`` does."""
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         unfinished = Location(self._spark, f"{self._text}.{uuid.uuid4().hex}.unfinished")._path
         with closing(self._system.create(unfinished, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.exists() or not self._system.rename(unfinished, self._path):
             raise FileExistsError(self._text)
 
@@ -66,3 +71,12 @@ class Location:
         self._system.mkdirs(child._path)
         self._system.deleteOnExit(child._path)
         return child.qualified()
+
+    @contextmanager
+    def passing_child(self, prefix: str) -> Iterator[str]:
+        """Make a folder with a fresh name inside this one, and remove that new folder when the block ends."""
+        child = self.make_temporary_child(prefix)
+        try:
+            yield child
+        finally:
+            self._system.delete(Location(self._spark, child)._path, True)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemill.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folder that this process has made for itself inside the shared one.
 _own_folders: dict[str, str] = {}
@@ -39,6 +42,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, pins down anything that a retry could compute differently, and tells the optimizer
     the true size. Unlike a cache, it survives the loss of executors, and readers can skip columns.
     """
-    path = scratch_path(rows.sparkSession, label)
+    return write_and_reread(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized_meanwhile(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """As ``materialize``, for a large table that is not needed after the block and then frees its space."""
+    spark = rows.sparkSession
+    with Location(spark, shared_folder(spark)).passing_child("lakemill") as folder:
+        yield write_and_reread(rows, f"{folder}/{label}")
+
+
+def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a new folder and return that table."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def freeing_shuffle_space(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a write's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
