@@ -79,8 +79,8 @@ class Vocabulary:
     def load(cls, spark: SparkSession, folder: str) -> Vocabulary:
         """A vocabulary that was learnt earlier."""
         words = spark.read.parquet(folder)
-        runs = words.groupBy("count").agg(F.min("id").alias("first"), F.count("*")).toArrow().sort_by("first")
-        counts, firsts, sizes = (column.to_numpy() for column in runs.columns)
+        runs = words.groupBy("count", F.col("id") == END).agg(F.min("id").alias("first"), F.count("*"))
+        counts, _, firsts, sizes = (column.to_numpy() for column in runs.toArrow().sort_by("first").columns)
         unigrams = Unigrams(np.append(UNKNOWN, firsts), np.append(0.0, counts), int(counts @ sizes), int(sizes.sum()))
         return cls(words, spark.sparkContext.broadcast(unigrams))
 
