@@ -62,7 +62,7 @@ class ClassifierChain:
         would be too good, and it would trust them more than it can on new ones.
         """
         inputs, models = _first_inputs(bags), {}
-        fold_of = np.arange(len(inputs)) % folds
+        fold_of = np.random.default_rng(0).permutation(len(inputs)) % folds
         for category, answers in labels.items():
             models[category] = LinearModel.fit(bags, inputs, answers)
             if len(models) < len(labels):
