@@ -25,8 +25,8 @@ NEIGHBOURS = 5
 # What nearest_vectors returns, in DuckDB's dialect.
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
     SELECT asking.vec_id AS query_id, stored.vec_id, list_dot_product(asking.vector, stored.vector)::BIGINT AS score
     FROM vectors AS asking JOIN vectors AS stored ON asking.vec_id <> stored.vec_id WHERE asking.vec_id % 50 = 0
