@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from datetime import date
 from decimal import Decimal
 
@@ -30,6 +31,8 @@ RETURNED = "R"
 _MONEY = "decimal(18,2)"
 _QUARTER = ("order_year", "order_quarter")
 _PROFILE_KEY = ["c_custkey", "quarter_start"]
+_PARTS_AND_SUPPLIERS = {"unique_parts_purchased": "l_partkey", "unique_suppliers": "l_suppkey"}
+_ORDER = ("o_orderkey", *_PROFILE_KEY, "order_day", "order_cents", "o_orderpriority", "o_orderstatus")
 
 
 def quarter_profiles(
@@ -40,22 +43,11 @@ def quarter_profiles(
     An order's value counts once for each of its lines. ``manufacturer`` and ``shipping_mode`` name the columns
     of the part and line tables that hold them. The lowest value wins a tie for the favourite.
 
-    Seven of the twelve distinct counts become plain counts once the lines are summed per order. That pass also
-    gives each profile's number of lines, by which ``variety`` picks a safe way to work out the other five.
+    Seven of the twelve distinct counts become plain counts once the lines are summed per order. That also gives
+    each profile's number of lines, by which ``variety`` picks a safe way to work out the other five.
     """
-    orders = orders_between(tables, first_day, end_day).withColumns(
-        {"c_custkey": F.col("o_custkey"), "quarter_start": F.trunc("o_orderdate", "quarter")}
-    )
-    lines = (
-        tables("lineitem")
-        .join(tables("part"), F.col("l_partkey") == F.col("p_partkey"))
-        .join(tables("supplier"), F.col("l_suppkey") == F.col("s_suppkey"), "left_semi")
-        .withColumnRenamed("l_orderkey", "o_orderkey")
-    )
-    totals = materialize(_order_totals(orders, lines), "order-totals")
     distinct = {
-        "unique_parts_purchased": "l_partkey",
-        "unique_suppliers": "l_suppkey",
+        **_PARTS_AND_SUPPLIERS,
         "unique_brands": "p_brand",
         "unique_manufacturers": manufacturer,
         "unique_shipping_modes": shipping_mode,
@@ -65,23 +57,12 @@ def quarter_profiles(
         "most_used_manufacturer": manufacturer,
         "preferred_shipping_mode": shipping_mode,
     }
-    return (
-        variety(lines.join(orders, "o_orderkey"), _PROFILE_KEY, totals, distinct, favourites)
-        .join(totals, _PROFILE_KEY)
-        .join(located_customers(tables), "c_custkey")
-        .select(
-            "c_custkey",
-            F.year("quarter_start").alias("order_year"),
-            F.quarter("quarter_start").alias("order_quarter"),
-            "customer_name",
-            "account_balance",
-            *MARKET,
-            "total_orders",
-            *distinct,
-            "order_measures.*",
-            *favourites,
-        )
-    )
+    return _profiles(tables, first_day, end_day, distinct, favourites)
+
+
+def cohort_profiles(tables: Tables, first_day: date, end_day: date) -> DataFrame:
+    """The ``quarter_profiles`` without the variety and favourites that ``cohort_report`` has no use for."""
+    return _profiles(tables, first_day, end_day, _PARTS_AND_SUPPLIERS, {})
 
 
 def cohort_report(profiles: DataFrame) -> DataFrame:
@@ -117,19 +98,67 @@ def cohort_report(profiles: DataFrame) -> DataFrame:
     ).orderBy("grouping_level", *_QUARTER, revenue.desc_nulls_last(), *map(F.asc_nulls_last, MARKET))
 
 
-def _order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Counts of orders, money, quantities and dates. Money is kept in whole hundredths until the end."""
-    price = to_hundredths(F.col("l_extendedprice"))
-    quantity = finite(F.col("l_quantity"))
-    per_order = lines.groupBy("o_orderkey").agg(
+def _profiles(
+    tables: Tables, first_day: date, end_day: date, distinct: Mapping[str, str], favourites: Mapping[str, str]
+) -> DataFrame:
+    lines = materialize(_narrow_lines(tables, first_day, end_day, distinct.values()), "order-lines")
+    totals = materialize(_order_totals(lines), "order-totals")
+    return (
+        variety(lines, _PROFILE_KEY, totals, distinct, favourites)
+        .join(totals, _PROFILE_KEY)
+        .join(located_customers(tables), "c_custkey")
+        .select(
+            "c_custkey",
+            F.year("quarter_start").alias("order_year"),
+            F.quarter("quarter_start").alias("order_quarter"),
+            "customer_name",
+            "account_balance",
+            *MARKET,
+            "total_orders",
+            *distinct,
+            "order_measures.*",
+            *favourites,
+        )
+    )
+
+
+def _narrow_lines(tables: Tables, first_day: date, end_day: date, described_by: Iterable[str]) -> DataFrame:
+    """The one join of the large tables. Money is in whole hundredths from here until the end."""
+    orders = orders_between(tables, first_day, end_day).withColumns(
+        {
+            "c_custkey": F.col("o_custkey"),
+            "quarter_start": F.trunc("o_orderdate", "quarter"),
+            "order_day": F.col("o_orderdate").cast("date"),
+            "order_cents": to_hundredths(F.col("o_totalprice")),
+        }
+    )
+    amounts = {"price": "l_extendedprice", "discount": "l_discount", "tax": "l_tax"}
+    return (
+        tables("lineitem")
+        .join(tables("part"), F.col("l_partkey") == F.col("p_partkey"))
+        .join(tables("supplier"), F.col("l_suppkey") == F.col("s_suppkey"), "left_semi")
+        .join(orders.hint("merge"), F.col("l_orderkey") == F.col("o_orderkey"))
+        .select(
+            *dict.fromkeys([*_ORDER, *described_by]),
+            *(to_hundredths(F.col(column)).alias(name) for name, column in amounts.items()),
+            finite(F.col("l_quantity")).alias("quantity"),
+            (F.col("l_returnflag") == RETURNED).alias("is_returned"),
+        )
+    )
+
+
+def _order_totals(lines: DataFrame) -> DataFrame:
+    """Each profile's counts of lines and orders, money, quantities and dates."""
+    price = F.col("price")
+    per_order = lines.groupBy(*_ORDER).agg(
         F.count("*").alias("lines"),
-        F.bool_or(F.col("l_returnflag") == RETURNED).alias("has_return"),
+        F.bool_or("is_returned").alias("has_return"),
         F.sum(price).alias("price"),
         F.count(price).alias("priced_lines"),
-        F.sum(price * to_hundredths(F.col("l_discount"))).alias("discount"),
-        F.sum(price * to_hundredths(F.col("l_tax"))).alias("tax"),
-        F.sum(quantity).alias("quantity"),
-        F.count(quantity).alias("counted_lines"),
+        F.sum(price * F.col("discount")).alias("discount"),
+        F.sum(price * F.col("tax")).alias("tax"),
+        F.sum("quantity").alias("quantity"),
+        F.count("quantity").alias("counted_lines"),
     )
 
     def total(amount: Column) -> Column:
@@ -141,10 +170,9 @@ def _order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     def mean(amount: Column, count: Column) -> Column:
         return rounded_quotient(total(amount), F.sum(count) * 100, 2).cast(_MONEY)
 
-    order_value = to_hundredths(F.col("o_totalprice")) * F.col("lines")
-    day = F.col("o_orderdate").cast("date")
+    order_value, day = F.col("order_cents") * F.col("lines"), F.col("order_day")
     measures = F.struct(
-        F.bit_count(F.bit_or(F.expr("shiftleft(1, month(o_orderdate))"))).cast("bigint").alias("active_months"),
+        F.bit_count(F.bit_or(F.expr("shiftleft(1, month(order_day))"))).cast("bigint").alias("active_months"),
         *(F.count_if(F.col(column) == code).alias(name) for name, (column, code) in ORDER_KINDS.items()),
         F.count_if("has_return").alias("orders_with_returns"),
         in_millions(order_value, 2).alias("total_order_value_millions"),
@@ -159,8 +187,5 @@ def _order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.max(day).alias("last_order_date"),
         F.datediff(F.max(day), F.min(day)).alias("customer_lifetime_days"),
     )
-    return (
-        orders.join(per_order, "o_orderkey")
-        .groupBy(_PROFILE_KEY)
-        .agg(F.sum("lines").alias("rows"), F.count("*").alias("total_orders"), measures.alias("order_measures"))
-    )
+    counts = F.sum("lines").alias("rows"), F.count("*").alias("total_orders")
+    return per_order.groupBy(_PROFILE_KEY).agg(*counts, measures.alias("order_measures"))

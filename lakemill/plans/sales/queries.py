@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemill.operators.constraints import ForeignKey, NotNull, PrimaryKey, validate
-from lakemill.plans.sales.customers import cohort_report, quarter_profiles
+from lakemill.plans.sales.customers import cohort_profiles, cohort_report, quarter_profiles
 from lakemill.plans.sales.revenue import exact_revenue_report, revenue_report
 from lakemill.sources.tables import tables_in
 from lakemill.sources.warehouse import Warehouse
@@ -70,7 +70,7 @@ def customer_cohort_rollup(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Store the quarterly customer profiles rolled up by segment, nation, region and overall."""
-    report = cohort_report(quarter_profiles(tables_in(spark, data_dir), first_day, end_day))
+    report = cohort_report(cohort_profiles(tables_in(spark, data_dir), first_day, end_day))
     return (warehouse or Warehouse.temporary(spark)).store("report.customer_cohorts", report)
 
 
