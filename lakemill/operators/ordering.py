@@ -24,7 +24,7 @@ MAX_ROWS_FROM_EVERY_TASK = 1000
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int, place: str) -> DataFrame:
-    """The first ``count`` rows of each group, numbered from 1 as ``place``.
+    """The first ``count`` rows of each group, numbered from 1 in the ``int`` column ``place``.
 
     For a small ``count``, Spark trims each group before the shuffle, so a hot group costs no more than others.
     """
@@ -32,7 +32,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int
         ranked = rank_in_group(rows, keys, order, place)
     else:
         ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col(place) <= count)
+    return ranked.where(F.col(place) <= count).withColumn(place, F.col(place).cast("int"))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import PurePosixPath
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +15,16 @@ from pyspark.sql.types import DataType, DecimalType
 ColumnFunction = Callable[..., Column]
 FrameFunction = Callable[[pd.DataFrame], pd.DataFrame]
 
-MAX_ROWS_PER_PARTITION = 5_000_000
 ROWS_PER_SLICE = 500_000
 _DIGITS_OF_A_LONG = 18
 
 
-class PartitionTooLargeError(RuntimeError):
-    """A partition has too many rows to be handed to a routine in one piece."""
+class PartitionRoutine(NamedTuple):
+    """A caller's routine for the rows of one key, in the two steps that ``apply_and_merge`` runs."""
+
+    summarize: FrameFunction
+    merge: FrameFunction
+    schema: str
 
 
 def sql_routine(
@@ -72,20 +76,6 @@ def imported_routine(
     return row_routine(spark, name, argument_types, returns, call)
 
 
-def apply_per_partition(
-    rows: DataFrame, keys: Sequence[str], routine: FrameFunction, schema: str, max_rows: int = MAX_ROWS_PER_PARTITION
-) -> DataFrame:
-    """Hand each partition, whole, to a routine that returns any number of rows.
-
-    The largest partition is measured first and refused beyond ``max_rows``, which is better than losing an
-    executor hours later. ``apply_and_merge`` has no such limit.
-    """
-    largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if largest > max_rows:
-        raise PartitionTooLargeError(f"A partition has {largest} rows, over {max_rows}; use apply_and_merge")
-    return rows.groupBy(*keys).applyInPandas(lambda partition: routine(partition), schema)
-
-
 def apply_and_merge(
     rows: DataFrame,
     keys: Sequence[str],

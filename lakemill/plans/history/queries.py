@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.functions.times import periods_split_at
+from lakemill.operators.routines import PartitionRoutine, apply_and_merge
 from lakemill.operators.statistics import describe, describe_approximately
 from lakemill.plans.history import statements
 from lakemill.plans.history.loads import latest_load_status
@@ -51,10 +52,18 @@ def mean_elapsed_by_database(
 
 
 def summary_stats(
-    spark: SparkSession, data_dir: str, *, key: str = "warehouse_name", columns: Sequence[str] = MEASURES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    key: str = "warehouse_name",
+    columns: Sequence[str] = MEASURES,
+    routine: PartitionRoutine | None = None,
 ) -> DataFrame:
-    """Describe numeric columns of the history per key, with exact quartiles."""
-    return describe(read_table(spark, data_dir, HISTORY), [key], columns)
+    """Describe numeric columns of the history per key, with exact quartiles or by the caller's own routine."""
+    history = read_table(spark, data_dir, HISTORY)
+    if routine:
+        return apply_and_merge(history.select(key, *columns), [key], *routine)
+    return describe(history, [key], columns)
 
 
 def summary_stats_approx(

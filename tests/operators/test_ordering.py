@@ -69,3 +69,9 @@ def test_results_are_the_same_when_lost_shuffle_output_is_computed_again(spark,
     environment = spark.sparkContext._jsc.sc().env()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert tuples(joined) == expected
+
+
+@pytest.mark.parametrize("count", [ordering.MAX_ROWS_FROM_EVERY_TASK, ordering.MAX_ROWS_FROM_EVERY_TASK + 1])
+def test_a_place_has_one_type_however_many_are_asked_for(spark, count):
+    numbers = spark.range(3).withColumn("key", F.col("id") % 2)
+    assert dict(ordering.top_per_group(numbers, ["key"], ["id"], count, "place").dtypes)["place"] == "int"

@@ -3,8 +3,9 @@ import operator
 import pytest
 
 from lakemill.operators import routines
+from lakemill.plans.history.queries import summary_stats
 from lakemill.sources.tables import literal_table
-from tests.helpers import evaluate, physical_plan, tuples
+from tests.helpers import assert_same_rows, evaluate, physical_plan, run_sql, tuples
 
 SCHEMA = "key string, amount long"
 
@@ -34,7 +35,7 @@ def test_a_handler_file_is_shipped_to_the_workers(spark, tmp_path):
     assert evaluate(spark, backwards, ["abc", None]) == ["cba", None]
 
 
-def test_a_partition_too_large_for_one_task_is_refused_but_can_be_merged(spark, settings):
+def test_a_hot_partition_is_summarized_in_slices_and_merged(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rows = literal_table(spark, [("hot", 1)] * 90 + [(None, 2)] * 3, SCHEMA).repartition(3)
 
@@ -42,7 +43,16 @@ def test_a_partition_too_large_for_one_task_is_refused_but_can_be_merged(spark,
         return frame.head(1).assign(amount=frame["amount"].sum())
 
     expected = [(None, 6), ("hot", 90)]
-    assert tuples(routines.apply_per_partition(rows, ["key"], total, SCHEMA)) == expected
-    with pytest.raises(routines.PartitionTooLargeError):
-        routines.apply_per_partition(rows, ["key"], total, SCHEMA, max_rows=89)
     assert tuples(routines.apply_and_merge(rows, ["key"], total, total, SCHEMA, slice_rows=10)) == expected
+
+
+def test_summary_statistics_can_be_the_callers_own(spark, sample_dir, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
+
+    def largest(frame):
+        return frame.sort_values("bytes_scanned", ascending=False).head(1)
+
+    routine = routines.PartitionRoutine(largest, largest, "execution_status string, bytes_scanned long")
+    found = summary_stats(spark, sample_dir, key="execution_status", columns=["bytes_scanned"], routine=routine)
+    expected = "SELECT execution_status, max(bytes_scanned) AS bytes_scanned FROM query_history GROUP BY ALL"
+    assert_same_rows(found, run_sql(sample_dir, expected))
