@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from lakemill.context import RunContext
 from lakemill.functions.documents import parse_or_fail
-from lakemill.operators.audit import read_error_log, require_rows, run_guarded
+from lakemill.operators.audit import NO_DATA_MESSAGE, read_error_log, require_rows, run_guarded
 from lakemill.plans.defaults import AS_OF
 from lakemill.plans.devices.metrics import daily_summary, ingested_since
-from lakemill.plans.devices.runs import ALERTS, METRICS, audit_trail, process_events
+from lakemill.plans.devices.runs import ALERTS, FAILED, METRICS, audit_trail, process_events
 from lakemill.session import run_together
 from lakemill.sources.tables import read_for_parsing, read_table
 from lakemill.sources.warehouse import Draft, Warehouse
@@ -105,4 +105,6 @@ def _rows_of_run(
 ) -> DataFrame:
     warehouse = warehouse or Warehouse.temporary(spark)
     closing = process_events(warehouse, partial(read_for_parsing, spark, data_dir), source, days, RunContext(now))
+    if closing.status == FAILED and closing.message != NO_DATA_MESSAGE:
+        raise RuntimeError(f"Run {closing.run_id} failed and was logged in {warehouse.root}: {closing.message}")
     return warehouse.read(table).where(F.col("run_id") == closing.run_id)

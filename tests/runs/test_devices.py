@@ -72,3 +72,10 @@ def test_daily_summary(spark, data_dir, events):
             }
         )
     assert_estimates(rows_of(queries.device_daily_summary(spark, data_dir)), expected, "devices", key)
+
+
+def test_a_missing_source_raises_after_it_is_logged_but_a_quiet_day_does_not(spark, awkward_dir, warehouse):
+    with pytest.raises(RuntimeError, match="Run 1 failed"):
+        queries.device_metrics(spark, awkward_dir, source_table="missing", warehouse=warehouse)
+    assert values(warehouse.read("ops.device_run_audit"), "status") == ["FAILED", "STARTED"]
+    assert queries.device_alerts(spark, awkward_dir, now=datetime(2030, 1, 1), warehouse=warehouse).isEmpty()
