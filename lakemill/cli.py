@@ -57,8 +57,7 @@ def _add_arguments(command: argparse.ArgumentParser, run: Run) -> None:
     command.add_argument("--output", help="write the result as Parquet to this new folder")
     command.add_argument("--show", type=int, default=20, help="otherwise print this many rows of it")
     for name, parameter in inspect.signature(run, eval_str=True).parameters.items():
-        reading = _reading_of(parameter.annotation)
-        if parameter.kind is parameter.KEYWORD_ONLY and reading:
+        if parameter.kind is parameter.KEYWORD_ONLY and (reading := _reading_of(parameter.annotation)):
             is_required = parameter.default is parameter.empty
             default = {"required": True} if is_required else {"default": parameter.default, "help": "[%(default)s]"}
             command.add_argument(f"--{name.replace('_', '-')}", **reading, **default)

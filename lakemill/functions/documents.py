@@ -10,30 +10,73 @@ from pyspark.sql import functions as F
 OBJECT = "map<string,variant>"
 
 _END_OF_TEXT = "end-of-text-6f1c29b7d04e"
+_NUMBER_SEAL = "number-6f1c29b7d04e:"
+# Spark sorts keys by UTF-16 code units. Behind this, a character beyond the first plane sorts last, as by code point.
+_SORTS_LAST = "￿￿6f1c29b7d04e"
+_STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 
-def parse_strict(text: Column, data_type: str = "variant") -> Column:
-    """``text`` as ``data_type`` if it is exactly one JSON value that repeats no key, else null.
+def parse_value(text: Column, data_type: str = "variant") -> Column:
+    """``text`` as ``data_type`` if it is exactly one JSON value, else null. Of a repeated key the last value counts.
 
     Parts of the value that do not fit ``data_type`` become null one by one. Spark's parser stops after the
     first value and ignores the rest, so the text is parsed as the first element of a list that ends in a
     marker. Only if the marker comes second was there nothing more.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_TEXT}"]')))
-    complete = F.filter(F.array(listed), lambda value: F.try_variant_get(value, "$[1]", "string") == _END_OF_TEXT)
+    listed = _listed(text, f'"{_END_OF_TEXT}"')
+    parsed = F.coalesce(F.try_parse_json(listed), F.try_parse_json(_without_repeated_keys(listed)))
+    complete = F.filter(F.array(parsed), lambda value: F.try_variant_get(value, "$[1]", "string") == _END_OF_TEXT)
     return F.try_variant_get(F.get(complete, 0), "$[0]", data_type)
 
 
 def parse_or_fail(text: Column) -> Column:
-    """Like ``parse_strict``, but text that is not valid JSON fails the job. Null stays null."""
-    return F.when(text.isNotNull(), F.coalesce(parse_strict(text), F.raise_error("A value is not valid JSON")))
+    """Like ``parse_value``, but text that is not valid JSON fails the job. Null stays null."""
+    return F.when(text.isNotNull(), F.coalesce(parse_value(text), F.raise_error("A value is not valid JSON")))
+
+
+def parse_elements(array_text: Column, allow_repeated_keys: bool, if_too_large: Column) -> Column:
+    """The elements of a JSON array as variants; null if the text is not valid, or repeats a key that it may not.
+
+    Each element is parsed by itself, so Spark's limit on the size of a variant does not apply to the whole array.
+    If a single element exceeds it, the result is ``if_too_large``.
+    """
+    listed = _listed(array_text, f'["{_END_OF_TEXT}"]')
+    as_given, merged = (
+        F.from_json(text, "array<array<variant>>", _STANDARD_SYNTAX)
+        for text in (listed, _without_repeated_keys(listed))
+    )
+    second_try = F.when(_is_well_formed(listed), F.coalesce(merged, if_too_large))
+    parsed = F.coalesce(as_given, second_try if allow_repeated_keys else F.slice(second_try, 1, 0))
+    complete = F.filter(F.array(parsed), lambda pair: value_at(F.get(F.get(pair, 1), 0)) == _END_OF_TEXT)
+    return F.get(F.get(complete, 0), 0)
 
 
 def value_at(document: Column, path: str = "$", data_type: str = "string") -> Column:
-    """The value at a path such as ``$.a[0].b``; null if it is missing, JSON null or not of ``data_type``."""
+    """The value at a path such as ``$.a[0].b``; null if it is missing, JSON null or not of ``data_type``.
+
+    As text, an object or array is its JSON.
+    """
     return F.try_variant_get(document, path, data_type)
 
 
+def scalar_at(document: Column, path: str) -> Column:
+    """The text of the string, number or boolean at a path. It never reveals what an object or array holds."""
+    return F.when(~is_object(document, path) & array_length(document, path).isNull(), value_at(document, path))
+
+
+def string_at(document: Column, path: str) -> Column:
+    """The text of the JSON string at a path; null for any other value."""
+    return F.when(F.schema_of_variant(value_at(document, path, "variant")) == "STRING", value_at(document, path))
+
+
+def whole_number_at(document: Column, path: str) -> Column:
+    """The JSON number at a path if it is whole and fits a ``bigint``; null for any other value, also for text."""
+    number = F.to_json(value_at(document, path, "variant")).try_cast("decimal(38,19)")
+    return F.when(number % 1 == 0, number.try_cast("bigint"))
+
+
 def is_object(document: Column, path: str = "$") -> Column:
     """Whether the value at ``path`` is a JSON object."""
     return value_at(document, path, "struct<>").isNotNull()
@@ -47,7 +90,30 @@ def array_length(document: Column, path: str = "$") -> Column:
 def texts_under_keys(json_text: Column, *keys: str) -> Column:
     """A struct with the text under each of some top-level keys of a JSON object. Dots belong to the key."""
     fields = ", ".join(f"`{key.replace('`', '``')}`: string" for key in keys)
-    return parse_strict(json_text, f"struct<{fields}>")
+    return parse_value(json_text, f"struct<{fields}>")
+
+
+def canonical_text(json_text: Column) -> Column:
+    """The text of a JSON string, and any other value as compact JSON whose keys are sorted by code point."""
+    beyond_first_plane = r"(?<!\\)((?:\\\\)*+)([\x{10000}-\x{10FFFF}]|\\u[dD][89abAB])"
+    text = parse_value(F.regexp_replace(json_text, beyond_first_plane, f"$1{_SORTS_LAST}$2"), "string")
+    return F.replace(text, F.lit(_SORTS_LAST))
+
+
+def seal_numbers(json_text: Column) -> Column:
+    """JSON with each number wrapped in a marked string, so that parsing it cannot round or respell the number."""
+    return F.regexp_replace(json_text, rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?!\s*:)', f'$1"{_NUMBER_SEAL}$2"')
+
+
+def unseal_numbers(json_text: Column) -> Column:
+    """JSON with the numbers that ``seal_numbers`` wrapped put back as they were written."""
+    return F.regexp_replace(json_text, f'"{_NUMBER_SEAL}([^"]*)"', "$1")
+
+
+def without_null_fields(document: Column) -> Column:
+    """A variant without the fields that hold JSON null, at any depth. Arrays keep all their elements."""
+    stripped = F.regexp_replace(F.to_json(document), f"{_STRING}:null,?|({_STRING})", "$1")
+    return F.parse_json(F.regexp_replace(stripped, f",(?=}})|({_STRING})", "$1"))
 
 
 def set_keys(entries: Column, values: Mapping[str, str]) -> Column:
@@ -55,3 +121,21 @@ def set_keys(entries: Column, values: Mapping[str, str]) -> Column:
     others = F.map_filter(entries, lambda key, _: ~key.isin(list(values)))
     given = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))).cast(OBJECT)
     return F.map_concat(others, given)
+
+
+def _listed(text: Column, marker: str) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f",{marker}]"))
+
+
+def _is_well_formed(array_text: Column) -> Column:
+    return F.from_json(array_text, "array<string>", _STANDARD_SYNTAX).isNotNull()
+
+
+def _without_repeated_keys(array_text: Column) -> Column:
+    """A well-formed JSON array with only the last value of each repeated key; null for other text.
+
+    Spark allows repeated keys in variants only for a whole session, though jobs with either rule share one. Gson,
+    which comes with Spark, keeps the last value and leaves numbers as written. Only refused texts are sent to it.
+    """
+    rewritten = F.try_reflect(F.lit("com.google.gson.JsonParser"), F.lit("parseString"), array_text)
+    return F.when(_is_well_formed(array_text), rewritten)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakemill.functions.documents import OBJECT, parse_strict, set_keys
+from lakemill.functions.documents import OBJECT, parse_value, seal_numbers, set_keys, unseal_numbers
 
 MASKED_JSON_VALUE = "---MASKED---"
 
@@ -35,9 +35,10 @@ def cover_digits(text: Column, cover: str = "X") -> Column:
 
 
 def cover_json_keys(json_text: Column, keys: Sequence[str], cover: str = MASKED_JSON_VALUE) -> Column:
-    """A JSON object, as a map of variants, with the given top-level keys set to ``cover``.
+    """The text of a JSON object with the given top-level keys set to ``cover``. Numbers stay as written.
 
     An absent key is added, so the result does not even tell whether it was there. Text that is not a valid
     object gives null, because it might hold the very values that are to be hidden.
     """
-    return set_keys(parse_strict(json_text, OBJECT), dict.fromkeys(keys, cover))
+    entries = parse_value(seal_numbers(json_text), OBJECT)
+    return unseal_numbers(F.to_json(set_keys(entries, dict.fromkeys(keys, cover))))

@@ -15,7 +15,7 @@ WHOLE_NUMBER = r"[+-]?[0-9]+(\.0+)?"
 PLAIN_NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
 ANY_NUMBER = r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,3})? *"
 
-_INTEGER_TYPES = ("int", "bigint")
+INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 _EXACT_INTEGER = "decimal(38,0)"
 
 
@@ -26,12 +26,12 @@ def finite(number: Column) -> Column:
 
 def parse_number(text: Column, data_type: str, form: str = ANY_NUMBER) -> Column:
     """Text of the given ``form`` as ``data_type``, rounded to its scale; null if it does not match or fit."""
-    if data_type in _INTEGER_TYPES:
+    if data_type in INTEGER_TYPES:
         # A cast to an integer refuses fractions, and a cast to a decimal rounds them.
         whole = F.when(matches_whole(text, "-?[0-9]{1,18}"), text.try_cast(data_type))
         return whole.when(matches_whole(text, form), text.try_cast(_EXACT_INTEGER).try_cast(data_type))
     number = text.try_cast(data_type)
-    return F.when(matches_whole(text, form), finite(number) if data_type == "double" else number)
+    return F.when(matches_whole(text, form), finite(number) if data_type in ("float", "double") else number)
 
 
 def to_money(amount: Column) -> Column:

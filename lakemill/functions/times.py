@@ -20,6 +20,11 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 
+def from_unix_micros(micros: Column) -> Column:
+    """The time in UTC that lies so many microseconds after 1970 began."""
+    return F.timestamp_add("MICROSECOND", micros, timestamp_literal(datetime(1970, 1, 1)))
+
+
 def parse_iso_date(text: Column) -> Column:
     """A real date written exactly as ``yyyy-MM-dd``, else null. A plain cast would also take ``2025-8``."""
     return F.when(matches_whole(text, _ISO_DATE), text.try_cast("date"))

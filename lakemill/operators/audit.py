@@ -10,11 +10,9 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakemill.context import RunContext
-from lakemill.operators.changes import fit_to_table
-from lakemill.operators.keys import highest_key
+from lakemill.operators.changes import IDENTITY, INSERT_SESSION, INSERT_TIME, INSERT_USER, fit_to_table
 from lakemill.sources.tables import empty_table, literal_table
 from lakemill.sources.warehouse import Draft, UnknownTableError, Warehouse
 
@@ -37,6 +35,12 @@ _BAD_DATA_STATE = "22000"
 
 _CAUSE = "error_job string, error_type string, error_state string, error_code long, error_message string"
 _LOG_SCHEMA = f"error_id long, {_CAUSE}, error_user string, error_timestamp timestamp_ntz, error_session_id string"
+_LOG_DEFAULTS = {
+    "error_id": IDENTITY,
+    "error_user": INSERT_USER,
+    "error_timestamp": INSERT_TIME,
+    "error_session_id": INSERT_SESSION,
+}
 
 # Jobs that run side by side share the error log, and take turns with it.
 _LOGGING = threading.Lock()
@@ -81,14 +85,8 @@ def log_failure(warehouse: Warehouse, job: str, failure: Failure, run: RunContex
     logger.warning("%s failed with %s: %s", job, failure.kind, failure.message)
     entry = literal_table(warehouse.spark, [(job, failure.kind, failure.state, failure.code, failure.message)], _CAUSE)
     with _LOGGING, warehouse.draft() as draft:
-        draft.create(ERROR_LOG, _LOG_SCHEMA)
-        defaults = {
-            "error_id": F.lit((highest_key(draft, ERROR_LOG, "error_id") or 0) + 1),
-            "error_user": F.lit(run.user),
-            "error_timestamp": run.timestamp,
-            "error_session_id": F.lit(run.session_id),
-        }
-        draft.append(ERROR_LOG, fit_to_table(draft, ERROR_LOG, entry, defaults))
+        draft.create(ERROR_LOG, _LOG_SCHEMA, _LOG_DEFAULTS)
+        draft.append(ERROR_LOG, fit_to_table(draft, ERROR_LOG, entry, run))
 
 
 def read_error_log(warehouse: Warehouse) -> DataFrame:

@@ -1,38 +1,52 @@
 """Insert, update, delete and merge on warehouse tables.
 
-Each change first finds the files that hold an affected row, reading only the columns needed to tell, and
-then rewrites only those. Until the draft is published, readers keep seeing the old table.
+Each change first finds the partitions or folders that hold an affected row, reading only the columns needed to
+tell, and then writes those anew. Until the draft is published, readers keep seeing the old table.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemill.context import RunContext
 from lakemill.operators.joins import lookup
-from lakemill.sources.warehouse import Draft, Snapshot, source_file
+from lakemill.operators.keys import with_new_keys
+from lakemill.sources.warehouse import Draft, PartitionValue, Snapshot, source_folder
 
 logger = logging.getLogger(__name__)
 
-_FILE = "_file"
+# Column defaults that depend on the insert. Any other default is a constant in SQL.
+IDENTITY = "IDENTITY"
+INSERT_TIME = "CURRENT_TIMESTAMP"
+INSERT_USER = "CURRENT_USER"
+INSERT_SESSION = "CURRENT_SESSION"
 
+_FOLDER = "_folder"
 
-def fit_to_table(
-    tables: Snapshot, name: str, rows: DataFrame, defaults: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """``rows`` with the columns and types of a table. Columns they lack come from ``defaults``, or else are null."""
-    _require_columns(tables, name, rows.columns)
-    values = {**(defaults or {}), **{column: F.col(column) for column in rows.columns}}
-    fields = tables.schema(name)
+
+def fit_to_table(draft: Draft, name: str, rows: DataFrame, run: RunContext) -> DataFrame:
+    """``rows`` with the columns and types of a table. Omitted columns take the table's defaults, or else are null.
+
+    A column that is supplied stays as it is, nulls included.
+    """
+    _require_columns(draft, name, rows.columns)
+    of_the_run = {INSERT_TIME: run.timestamp, INSERT_USER: F.lit(run.user), INSERT_SESSION: F.lit(run.session_id)}
+    for column, default in draft.entry(name).defaults.items():
+        if column not in rows.columns and default == IDENTITY:
+            rows = with_new_keys(draft, name, rows, column)
+        elif column not in rows.columns:
+            rows = rows.withColumn(column, of_the_run[default] if default in of_the_run else F.expr(default))
+    values, fields = {column: F.col(column) for column in rows.columns}, draft.schema(name)
     return rows.select(*(values.get(each.name, F.lit(None)).cast(each.dataType).alias(each.name) for each in fields))
 
 
-def insert_rows(draft: Draft, name: str, rows: DataFrame, defaults: Mapping[str, Column] | None = None) -> int:
+def insert_rows(draft: Draft, name: str, rows: DataFrame, run: RunContext | None = None) -> int:
     """Append rows to an existing table, fitted to it as in ``fit_to_table``, and return their number."""
-    draft.append(name, fit_to_table(draft, name, rows, defaults))
+    draft.append(name, fit_to_table(draft, name, rows, run or RunContext()))
     return _reported(draft.last_written(name).count(), "inserted into", name)
 
 
@@ -53,7 +67,7 @@ def update_where(draft: Draft, name: str, condition: Column, values: Mapping[str
             column: F.when(condition, value.cast(schema[column].dataType)).otherwise(F.col(column))
             for column, value in values.items()
         }
-        draft.append(name, draft.take_out(name, matches).withColumns(updated))
+        draft.rewrite(name, matches, lambda stored: stored.withColumns(updated))
     return _reported(sum(matches.values()), "updated in", name)
 
 
@@ -65,22 +79,37 @@ def delete_where(draft: Draft, name: str, condition: Column | None = None) -> in
         return _reported(deleted, "deleted from", name)
     matches = _count_matches(draft, name, condition)
     if matches:
-        draft.append(name, draft.take_out(name, matches).where(~condition.eqNullSafe(True)))
+        draft.rewrite(name, matches, lambda stored: stored.where(~condition.eqNullSafe(True)))
     return _reported(sum(matches.values()), "deleted from", name)
 
 
-def upsert(draft: Draft, name: str, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None) -> None:
+def upsert(
+    draft: Draft,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    replacing: DataFrame | None = None,
+    partition_by: str | None = None,
+    within: Collection[PartitionValue] | None = None,
+) -> None:
     """Replace all stored rows that share a key with ``rows``, and add the rest. The table is created if absent.
 
     ``replacing`` names the keys to replace, for when a key may be left without any new row. The keys are read
-    twice, so they must come out the same each time.
+    twice, so they must come out the same each time. A caller who knows ``within`` which partitions the replaced
+    rows lie spares the search of all others.
     """
-    if draft.exists(name) and draft.entry(name).folders:
-        stale = (rows if replacing is None else replacing).select(*keys).distinct()
-        located = draft.read(name).select(*keys, source_file().alias(_FILE))
-        affected = _count_by_file(lookup(located, stale, keys, "left_semi", match_nulls=True))
-        rows = lookup(draft.take_out(name, affected), stale, keys, "left_anti", match_nulls=True).unionByName(rows)
-    draft.append(name, rows)
+    stale, affected = (rows if replacing is None else replacing).select(*keys).distinct(), {}
+    if draft.exists(name) and draft.paths(name, within):
+        located = draft.read(name, partitions=within).select(*keys, source_folder().alias(_FOLDER))
+        affected = _count_by_folder(lookup(located, stale, keys, "left_semi", match_nulls=True))
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return lookup(stored, stale, keys, "left_anti", match_nulls=True).unionByName(rows)
+
+    if affected:
+        draft.rewrite(name, affected, merge)
+    else:
+        draft.append(name, rows, partition_by)
 
 
 def fill_column(draft: Draft, name: str, column: str, value: Column) -> None:
@@ -96,11 +125,11 @@ def _reported(rows: int, change: str, name: str) -> int:
 def _count_matches(tables: Snapshot, name: str, condition: Column) -> dict[str, int]:
     if not tables.entry(name).folders:
         return {}
-    return _count_by_file(tables.read(name).where(condition).select(source_file().alias(_FILE)))
+    return _count_by_folder(tables.read(name).where(condition).select(source_folder().alias(_FOLDER)))
 
 
-def _count_by_file(located: DataFrame) -> dict[str, int]:
-    return dict(located.groupBy(_FILE).count().collect())
+def _count_by_folder(located: DataFrame) -> dict[str, int]:
+    return dict(located.groupBy(_FOLDER).count().collect())
 
 
 def _require_columns(tables: Snapshot, name: str, columns: Sequence[str]) -> None:

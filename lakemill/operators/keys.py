@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from lakemill.operators.ordering import Order, number_rows
 from lakemill.sources.warehouse import Draft
 
+# Spark's increasing ids have the row's number in this many low bits, and the task's number above them.
+_ROW_BITS = 33
+
 
 def highest_key(draft: Draft, name: str, key: str) -> int | None:
     """The greatest key that the table is known to have held; None if it has had no row.
@@ -25,11 +28,14 @@ def highest_key(draft: Draft, name: str, key: str) -> int | None:
 def with_new_keys(draft: Draft, name: str, rows: DataFrame, key: str) -> DataFrame:
     """Give ``rows`` distinct positive keys above those in table ``name``, in no order and with gaps.
 
-    This needs no shuffle, since each task draws from a block of its own. The keys are only settled once the
-    rows are written, so write the result once and read the keys back from there.
+    This needs no shuffle and no count: a key numbers the pair of a task and a row in it along the diagonals.
+    The gaps so go with the size of the write, and 100,000 tasks of as many rows use up twice as many keys as rows.
+    The keys are only settled once the rows are written, so write the result once and read them back from there.
     """
     first = (highest_key(draft, name, key) or 0) + 1
-    return rows.select((F.monotonically_increasing_id() + first).alias(key), "*")
+    task, row = F.shiftright(key, _ROW_BITS), F.col(key) % 2**_ROW_BITS
+    paired = F.shiftright((task + row) * (task + row + 1), 1) + task
+    return rows.select(F.monotonically_increasing_id().alias(key), "*").withColumn(key, paired + first)
 
 
 def append_in_sequence(

@@ -2,6 +2,9 @@
 
 A target ``t`` has the companions ``t_quarantine`` and ``t_load_history``. All three change in one draft, so a
 load that stops half-way has changed nothing, and running it again neither loses nor doubles a record.
+
+A file is known by its name and the hash of its content. Its size and time only decide whether it has to be hashed
+again, so a load opens just the files that are new or were touched.
 """
 
 from __future__ import annotations
@@ -17,8 +20,9 @@ from pyspark.sql import functions as F
 from lakemill.context import RunContext
 from lakemill.operators.audit import Failure, log_failure
 from lakemill.operators.keys import with_new_keys
+from lakemill.sources.inbox import Inbox
 from lakemill.sources.scratch import materialize
-from lakemill.sources.stage import file_versions
+from lakemill.sources.stage import LISTING_COLUMNS, file_versions, listing_of
 from lakemill.sources.tables import union_all
 from lakemill.sources.warehouse import Draft, Snapshot, Warehouse
 
@@ -32,6 +36,8 @@ ABORTED = "Aborted"
 
 QUARANTINE_COLUMNS = ("file_name", "file_md5", "record_no", "reject_reason", "raw_record", "load_time")
 
+_VERSION = ["file_name", "file_md5"]
+
 
 class OnError(Enum):
     """What a bad record does to its load."""
@@ -101,6 +107,22 @@ def load_into(
     return report
 
 
+def load_inbox(
+    warehouse: Warehouse,
+    inbox: Inbox,
+    target: Target,
+    run: RunContext,
+    options: LoadOptions = LoadOptions(),
+    *,
+    purge: bool = False,
+) -> LoadReport:
+    """Load the files of an inbox. With ``purge``, those that are fully loaded then leave it, and faulty ones stay."""
+    report = load_into(warehouse, inbox.files(), target, run, options)
+    if purge:
+        purge_inbox(warehouse, inbox, target.table)
+    return report
+
+
 def load_files(
     draft: Draft, files: DataFrame, target: Target, run: RunContext, options: LoadOptions = LoadOptions()
 ) -> LoadReport:
@@ -125,7 +147,8 @@ def load_files(
     draft.attach(quarantine_table(target.table), bad, quarantine_schema)
 
     history = history_table(target.table)
-    draft.append(history, _attempts(draft.read_folders(list(folders.values()), quarantine_schema), aborted))
+    written = draft.read_folders(list(folders.values()), records.select(*QUARANTINE_COLUMNS, "file_stamp").schema)
+    draft.append(history, _attempts(written, aborted).withColumn("run_no", F.lit(draft.last_write(history) + 1)))
     totals = draft.last_written(history).selectExpr(
         "count(*)", "zeroifnull(sum(rows_loaded))", "zeroifnull(sum(rows_rejected))"
     )
@@ -164,33 +187,69 @@ def file_actions(files: DataFrame, loaded: DataFrame) -> DataFrame:
     names = loaded.select("file_name", F.lit("changed").alias("if_known")).distinct()
     return (
         file_versions(files)
-        .join(versions, ["file_name", "file_md5"], "left")
+        .join(versions, _VERSION, "left")
         .join(names, "file_name", "left")
         .select("file_name", F.coalesce("if_same", "if_known", F.lit("new")).alias("action"))
     )
 
 
+def file_outcomes(tables: Snapshot, files: DataFrame, table: str) -> DataFrame:
+    """Each file that was ever read for ``table``, and whether it is among the ``files`` that are ``still_staged``.
+
+    ``run_no`` is the number of the first load that read it. Its ``status``, ``rows_loaded`` and ``rows_rejected``
+    are those of the last.
+    """
+    latest = (F.max_by(name, "run_no").alias(name) for name in ("status", "rows_loaded", "rows_rejected"))
+    per_file = tables.read(history_table(table)).groupBy("file_name").agg(F.min("run_no").alias("run_no"), *latest)
+    present = files.select("file_name", F.lit(True).alias("still_staged"))
+    return per_file.join(present, "file_name", "left").fillna({"still_staged": False})
+
+
 def removable_files(tables: Snapshot, files: DataFrame, table: str) -> DataFrame:
     """The names of the staged files whose present content is wholly in ``table``.
 
-    Loads never remove a file. This is the list that the owner of the stage can safely purge.
+    Loads never remove a caller's files. This is the list that the owner of the stage can safely purge.
     """
     loaded = tables.read(history_table(table)).where(F.col("status") == LOADED)
-    return file_actions(files, loaded).where(F.col("action") == "skipped").select("file_name")
+    return file_versions(files).join(loaded, _VERSION, "left_semi").select("file_name")
+
 
+def purge_inbox(warehouse: Warehouse, inbox: Inbox, table: str) -> None:
+    """Remove an inbox's ``removable_files``. It goes by the published history, so it can be repeated after a stop."""
+    inbox.discard(materialize(removable_files(warehouse.snapshot(), inbox.files(), table), "removable"))
 
-def _pending_files(
-    tables: Snapshot, files: DataFrame, table: str, loaded_elsewhere: DataFrame | None
-) -> DataFrame | None:
+
+def _pending_files(draft: Draft, files: DataFrame, table: str, loaded_elsewhere: DataFrame | None) -> DataFrame | None:
     """The files to read, or None if the table exists and there are none, so that an idle run writes nothing."""
-    done = files_done(tables, table, loaded_elsewhere)
+    done = files_done(draft, table, loaded_elsewhere)
     if done is None:
         return files
-    # Only names and hashes meet the history. The usual handful of new names is then small enough for Spark to
-    # broadcast, so the contents of the whole stage are not shuffled just to be dropped.
-    names = file_versions(files).join(done, ["file_name", "file_md5"], "left_anti").select("file_name")
-    names = materialize(names, "pending")
-    return None if tables.exists(table) and names.isEmpty() else files.join(names, "file_name", "left_semi")
+
+    # Only names meet the history. The usual handful of new ones is then small enough for Spark to broadcast,
+    # so the contents of a packed stage are not shuffled just to be dropped.
+    known = done.select("file_name", F.lit(True).alias("is_known")).distinct()
+    names = materialize(_with_new_stamps(draft, files, table).join(known, "file_name", "left"), "candidates")
+    if not names.where("is_known").isEmpty():
+        hashed = file_versions(files.join(names.where("is_known"), "file_name", "left_semi"))
+        unchanged = materialize(hashed.join(done, _VERSION, "left_semi").select(*LISTING_COLUMNS), "unchanged")
+        if not unchanged.isEmpty():
+            draft.append(_unchanged_table(table), unchanged)
+            names = materialize(names.join(unchanged, "file_name", "left_anti"), "pending")
+    return None if draft.exists(table) and names.isEmpty() else files.join(names, "file_name", "left_semi")
+
+
+def _with_new_stamps(tables: Snapshot, files: DataFrame, table: str) -> DataFrame:
+    """The names of the files that no load has dealt with at their present size and time."""
+    listing = listing_of(files)
+    for name, is_final in ((history_table(table), F.col("status") != ABORTED), (_unchanged_table(table), F.lit(True))):
+        if tables.exists(name):
+            listing = listing.join(tables.read(name).where(is_final), list(LISTING_COLUMNS), "left_anti")
+    return listing.select("file_name")
+
+
+def _unchanged_table(table: str) -> str:
+    """The stamps of files that were hashed and found to be loaded already, which spares hashing them again."""
+    return f"{table}_unchanged_files"
 
 
 def _table_columns(target: Target) -> list[str]:
@@ -202,7 +261,8 @@ def _outcome() -> Column:
 
 
 def _stored_columns(records: DataFrame, target: Target) -> DataFrame:
-    kept = records.select(*dict.fromkeys([*_table_columns(target), *QUARANTINE_COLUMNS, *target.fault_details]))
+    names = [*_table_columns(target), *QUARANTINE_COLUMNS, *target.fault_details, "file_stamp"]
+    kept = records.select(*dict.fromkeys(names))
     return kept.withColumn("raw_record", F.when(F.col("reject_reason").isNotNull(), F.col("raw_record")))
 
 
@@ -210,7 +270,8 @@ def _attempts(written: DataFrame, aborted: bool) -> DataFrame:
     outcome = _outcome()
     good, bad = F.count_if(outcome == "good"), F.count_if(outcome == "bad")
     status = F.when(bad == 0, LOADED).when(good > 0, PARTIALLY_LOADED).otherwise(LOAD_FAILED)
-    return written.groupBy("file_name", "file_md5", F.col("load_time").alias("last_load_time")).agg(
+    stamped = written.select("*", "file_stamp.*")
+    return stamped.groupBy(*LISTING_COLUMNS, "file_md5", F.col("load_time").alias("last_load_time")).agg(
         (F.lit(ABORTED) if aborted else status).alias("status"),
         (F.lit(0).cast("bigint") if aborted else good).alias("rows_loaded"),
         bad.alias("rows_rejected"),

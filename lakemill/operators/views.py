@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemill.functions.documents import value_at
+from lakemill.functions.documents import scalar_at
 from lakemill.sources.tables import Tables, union_all
 
 ALL_TABLES = "all"
@@ -22,9 +22,10 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
 def allow_only(rows: DataFrame, columns: Sequence[str], json_fields: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Only the listed columns, and the listed text fields of variant columns, given as column and path.
 
-    A column that the source gains later stays hidden until someone lists it.
+    A column that the source gains later stays hidden until someone lists it. A field that turns out to be an
+    object or array is null, since nobody has allowed what is inside it.
     """
-    fields = (value_at(F.col(column), path).alias(name) for name, (column, path) in json_fields.items())
+    fields = (scalar_at(F.col(column), path).alias(name) for name, (column, path) in json_fields.items())
     return rows.select(*columns, *fields)
 
 

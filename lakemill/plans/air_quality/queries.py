@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.context import RunContext
-from lakemill.functions.times import periods_split_at
+from lakemill.functions.times import periods_split_at, shift, timestamp_literal
+from lakemill.operators.changes import delete_where, update_where
 from lakemill.operators.loading import (
     LoadOptions,
     OnError,
@@ -30,7 +31,7 @@ from lakemill.plans.air_quality.readings import (
     daily_fine_dust,
     wide_readings,
 )
-from lakemill.plans.air_quality.refresh import CLEAN, WIDE, load_and_refresh, refresh_clean
+from lakemill.plans.air_quality.refresh import CLEAN, WIDE, load_and_refresh, refresh_clean, refresh_derived_tables
 from lakemill.sources.formats import accepted
 from lakemill.sources.scratch import materialize
 from lakemill.sources.stage import listing_in, stage_in
@@ -145,6 +146,33 @@ def aqi_incremental_refresh(
     return union_all(states)
 
 
+def refresh_after_changes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    withdrawn_version: str = "3.2.4",
+    local_times_before: datetime = datetime(2025, 8, 10),
+    minutes_ahead: int = 330,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Delete one version's raw documents, then correct the times of early ones, and show the wide table after each."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    load_and_refresh(warehouse, _stage(spark, data_dir), RunContext())
+    is_early = F.col("stg_file_load_ts") < timestamp_literal(local_times_before)
+    corrected = {"index_record_ts": shift(F.col("index_record_ts"), -minutes_ahead, "MINUTE")}
+    changes = (
+        lambda draft: delete_where(draft, RAW, F.col("json_version") == withdrawn_version),
+        lambda draft: update_where(draft, RAW, is_early, corrected),
+    )
+    states = []
+    for number, change in enumerate(changes, 1):
+        with warehouse.draft() as draft:
+            change(draft)
+        refresh_derived_tables(warehouse)
+        states.append(warehouse.read(WIDE).select(F.lit(number).alias("change_no"), *WIDE_COLUMNS))
+    return union_all(states)
+
+
 def aqi_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each day's fine dust by city, by state and overall, straight from the stage."""
     documents = accepted(parse_snapshots(_stage(spark, data_dir))).select(*DOCUMENT_COLUMNS, "document")

@@ -18,6 +18,7 @@ from lakemill.sources.formats import JsonDocuments, reject_documents
 from lakemill.sources.warehouse import Warehouse
 
 RAW = "raw.air_quality"
+FORMAT = JsonDocuments(trim_text=True)
 
 # What is known about a document without reading its records.
 DOCUMENT_COLUMNS = (
@@ -40,16 +41,16 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
     A document without a valid time is rejected as ``bad_time``, and one without a version as ``no_version``.
     """
     document = F.col("document")
-    described = JsonDocuments().records(files).select(
+    described = FORMAT.records(files).select(
         "*",
         F.col("file_name").alias("stg_file_name"),
         F.col("record_no").alias("doc_no"),
-        F.col("last_modified").alias("stg_file_load_ts"),
+        F.col("file_stamp.last_modified").alias("stg_file_load_ts"),
         F.col("file_md5").alias("stg_file_md5"),
         computed_once(
-            index_record_ts=parse_day_first_timestamp(F.trim(value_at(document, "$.records[0].last_update"))),
-            json_data_records=parse_number(F.trim(value_at(document, "$.total")), "bigint", WHOLE_NUMBER),
-            json_version=F.trim(value_at(document, "$.version")),
+            index_record_ts=parse_day_first_timestamp(FORMAT.tidy(value_at(document, "$.records[0].last_update"))),
+            json_data_records=parse_number(FORMAT.tidy(value_at(document, "$.total")), "bigint", WHOLE_NUMBER),
+            json_version=FORMAT.tidy(value_at(document, "$.version")),
         ),
     )
     reason = F.when(F.isnull("index_record_ts"), "bad_time").when(F.isnull("json_version"), "no_version")

@@ -10,7 +10,7 @@ from lakemill.functions.numbers import parse_number
 from lakemill.operators.flatten import flatten_array
 from lakemill.operators.ordering import latest_per_key
 from lakemill.operators.rollup import roll_up
-from lakemill.plans.air_quality.raw import RECENCY
+from lakemill.plans.air_quality.raw import FORMAT, RECENCY
 
 PLACES = ("country", "state", "city", "station")
 COORDINATES = ("latitude", "longitude")
@@ -45,7 +45,7 @@ def clean_readings(documents: DataFrame, missing: int | None = 0) -> DataFrame:
     names = (*PLACES, *COORDINATES, "pollutant_id", *READINGS)
     shape = f"array<struct<{', '.join(f'{name}: string' for name in names)}>>"
     records = flatten_array(documents, value_at(F.col("document"), "$.records", shape), "record_no", "record")
-    text = {name: F.trim(f"record.{name}") for name in names}
+    text = {name: FORMAT.tidy(F.col("record")[name]) for name in names}
     return records.withColumns(
         {
             **{name: F.replace(text[name], F.lit("_"), F.lit(" ")) for name in PLACES},

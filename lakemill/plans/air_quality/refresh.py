@@ -1,7 +1,8 @@
 """Keeping the clean and wide tables in step with the raw one.
 
 Both are partitioned by day. Each remembers the last write of its source that it has seen, so a refresh reads
-only what came after and rewrites only the days affected. Any refresh can stop and be run again.
+only what came after and rewrites only the days affected. After an update or delete in the raw table, superseded
+documents may count again, so both are rebuilt. Any refresh can stop and be run again.
 """
 
 from __future__ import annotations
@@ -28,14 +29,20 @@ def load_and_refresh(
 ) -> LoadReport:
     """Take staged files all the way to the wide table. With ``full``, rebuild clean and wide from all of raw."""
     report = load_raw(warehouse, files, run, options)
+    refresh_derived_tables(warehouse, full)
+    return report
+
+
+def refresh_derived_tables(warehouse: Warehouse, full: bool = False) -> None:
+    """Bring the clean and then the wide table in step with whatever has happened to the raw one."""
     for refresh in (refresh_clean, refresh_wide):
         with warehouse.draft() as draft:
             refresh(draft, full)
-    return report
 
 
 def refresh_clean(draft: Draft, full: bool = False) -> None:
     """Bring the clean table up to date. A newer document replaces its snapshot whole, however late it comes."""
+    full = full or draft.was_rewritten(RAW, CLEAN)
     new = draft.unseen_rows(RAW, CLEAN, full)
     if new is None:
         return
@@ -59,10 +66,13 @@ def refresh_clean(draft: Draft, full: bool = False) -> None:
 
 
 def refresh_wide(draft: Draft, full: bool = False) -> None:
-    """Bring the wide table up to date. The clean table is written in whole days, so its new rows are whole days."""
-    new = draft.unseen_rows(CLEAN, WIDE, full)
-    if new is not None:
-        (draft.replace if full else draft.replace_partitions)(WIDE, wide_readings(new), _DAY)
+    """Bring the wide table up to date, for the days that the clean table has gained, changed or lost."""
+    if full or not draft.exists(WIDE):
+        clean = draft.unseen_rows(CLEAN, WIDE, from_start=True)
+        if clean is not None:
+            draft.replace(WIDE, wide_readings(clean), _DAY)
+    elif days := draft.unseen_partitions(CLEAN, WIDE):
+        draft.replace_partitions(WIDE, wide_readings(draft.read(CLEAN, partitions=days)), _DAY, also=days)
 
 
 def preview(warehouse: Warehouse, rows: int = 10) -> DataFrame:

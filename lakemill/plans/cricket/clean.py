@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from lakemill.functions.documents import value_at
 from lakemill.functions.evaluation import computed_once
-from lakemill.functions.text import null_if_any
 from lakemill.functions.times import parse_iso_date
 from lakemill.operators.constraints import ForeignKey, NotNull, PrimaryKey
 from lakemill.operators.flatten import flatten_array, flatten_object
-from lakemill.plans.cricket.raw import LINEAGE, RAW
+from lakemill.plans.cricket.raw import FORMAT, LINEAGE, RAW
 from lakemill.session import run_together
 from lakemill.sources.warehouse import Draft
 
@@ -26,8 +25,7 @@ DETAILS = "clean.match_details"
 PLAYERS = "clean.match_players"
 DELIVERIES = "clean.match_deliveries"
 
-# What the source writes for "nothing", and what the tables show where a value does not apply.
-NULL_WORDS = ("", "null", "\\n")
+# What the tables show where a value does not apply.
 NOT_APPLICABLE = "NA"
 
 # How results are shown: a match with a winner, and the source's words for one without.
@@ -60,7 +58,7 @@ _INNINGS = """array<struct<team: string, overs: array<struct<over: int, deliveri
 
 def tidy(text: Column | str) -> Column:
     """Text without its padding; null for one of the source's words for "nothing"."""
-    return null_if_any(F.trim(text), NULL_WORDS)
+    return FORMAT.tidy(F.col(text) if isinstance(text, str) else text)
 
 
 def details_of(raw: DataFrame) -> DataFrame:
@@ -144,11 +142,15 @@ TRANSFORMS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def refresh_clean(draft: Draft, tables: Sequence[str] = tuple(TRANSFORMS), full: bool = False) -> None:
-    """Append to each clean table the raw documents it has not seen. With ``full``, rebuild it from all of them."""
+    """Append to each clean table the raw documents it has not seen.
+
+    With ``full``, or after an update or delete in the raw table, it is rebuilt from all of them.
+    """
 
     def refresh(table: str) -> None:
-        new = draft.unseen_rows(RAW, table, full)
+        rebuild = full or draft.was_rewritten(RAW, table)
+        new = draft.unseen_rows(RAW, table, rebuild)
         if new is not None:
-            (draft.replace if full else draft.append)(table, TRANSFORMS[table](new))
+            (draft.replace if rebuild else draft.append)(table, TRANSFORMS[table](new))
 
     run_together(draft.spark, [partial(refresh, table) for table in tables])

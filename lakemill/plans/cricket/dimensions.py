@@ -108,6 +108,14 @@ def calendar_of(details: DataFrame) -> DataFrame:
     )
 
 
+def extend_calendar(draft: Draft, details: DataFrame) -> None:
+    """Let the stored calendar also span the dates of some new documents."""
+    days = details.select("event_date")
+    if draft.exists(CALENDAR):
+        days = days.union(draft.read(CALENDAR).select("full_dt"))
+    draft.replace(CALENDAR, calendar_of(days))
+
+
 def list_members(tables: Snapshot) -> DataFrame:
     """The members of all five dimensions in one shape. The qualifier tells apart members of the same name."""
     players = TEAM.add_name(tables, tables.read(PLAYER.table), "team", "team_id")

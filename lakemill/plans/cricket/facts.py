@@ -15,6 +15,8 @@ from lakemill.sources.warehouse import Snapshot
 
 MATCH_FACT = "star.match_fact"
 DELIVERY_FACT = "star.delivery_fact"
+# Both are partitioned by the year of the match, so that a correction leaves the other years alone.
+YEAR = "event_year"
 
 # The kinds of extra after which the ball is bowled again, and the officials whose first is "the referee".
 REBOWLED_EXTRAS = ("wides", "noballs")
@@ -76,6 +78,7 @@ def match_facts(dimensions: Snapshot, matches: DataFrame, balls: DataFrame) -> D
         *(F.zeroifnull(f"{side}.{name}").alias(f"{name}_{side}") for side in _SIDES for name in SIDE_MEASURES),
         "toss_decision",
         "match_result",
+        YEAR,
     )
 
 
@@ -107,6 +110,7 @@ def delivery_facts(dimensions: Snapshot, matches: DataFrame, balls: DataFrame) -
         F.col("ball_extra_types").alias("extra_type"),
         "player_out",
         "player_out_kind",
+        YEAR,
     )
 
 
@@ -176,9 +180,9 @@ def _line_ups(dimensions: Snapshot, matches: DataFrame, balls: DataFrame) -> Dat
         return F.map_from_entries(F.collect_list(entry))
 
     return (
-        names.groupBy("document_id", team, "match_type_number")
+        names.groupBy("document_id", team, "match_type_number", YEAR)
         .agg(F.max(F.when(~bowls, F.col("own_team_id"))), ids_by_name(~bowls), ids_by_name(bowls))
-        .toDF("of_document", "of_team", "match_id", "team_id", "batters", "bowlers")
+        .toDF("of_document", "of_team", "match_id", YEAR, "team_id", "batters", "bowlers")
     )
 
 

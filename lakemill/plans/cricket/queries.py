@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.context import RunContext
+from lakemill.functions.documents import OBJECT, string_at, value_at, whole_number_at
 from lakemill.functions.times import periods_split_at
 from lakemill.operators.constraints import validate
+from lakemill.operators.loading import Target, load_into
 from lakemill.plans.cricket import clean, dimensions, facts, star
-from lakemill.plans.cricket.raw import LINEAGE, RAW, SUMMARY, load_raw
+from lakemill.plans.cricket.raw import FORMAT, LINEAGE, RAW, SUMMARY, load_raw
+from lakemill.session import run_together
+from lakemill.sources.formats import JsonDocuments
 from lakemill.sources.stage import stage_in
+from lakemill.sources.tables import union_all
 from lakemill.sources.warehouse import Warehouse
 
 MERGE_CUTOFF = datetime(2025, 8, 20)
+COMPARED_FORMATS = {
+    "tidy": replace(FORMAT, strip_null_fields=True),
+    "verbatim": JsonDocuments(allow_repeated_keys=True),
+}
 
 # Stored with every clean row, and left out when a clean table is shown.
 _BOOKKEEPING = ("document_id", "stg_file_hashkey", "stg_modified_ts")
@@ -26,6 +38,31 @@ def match_raw_load(spark: SparkSession, data_dir: str, *, warehouse: Warehouse |
     return _cleaned(spark, data_dir, warehouse).read(RAW).select(*LINEAGE, *SUMMARY)
 
 
+def json_format_options(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    formats: Mapping[str, JsonDocuments] = COMPARED_FORMATS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Load the stage as whole documents under each of some named formats, and show how each reads a few fields."""
+    warehouse, files, document = warehouse or Warehouse.temporary(spark), _stage(spark, data_dir), F.col("document")
+
+    def load_and_show(name: str) -> DataFrame:
+        target = Target(f"raw.documents_{name}", formats[name].records, ("file_name", "record_no", "document"))
+        load_into(warehouse, files, target, RunContext())
+        return warehouse.read(target.table).select(
+            F.lit(name).alias("format_name"),
+            "file_name",
+            F.col("record_no").alias("doc_no"),
+            whole_number_at(document, "$.meta.revision").alias("revision"),
+            formats[name].tidy(string_at(document, "$.info.city")).alias("city"),
+            F.array_size(F.map_keys(value_at(document, "$.info", OBJECT))).alias("info_keys"),
+        )
+
+    return union_all(run_together(spark, [partial(load_and_show, name) for name in formats]))
+
+
 def match_details(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the clean match table: event, date, teams, toss and result of every document."""
     details = _cleaned(spark, data_dir, warehouse, clean.DETAILS).read(clean.DETAILS)
@@ -73,12 +110,12 @@ def star_match_fact(
     spark: SparkSession, data_dir: str, *, full: bool = True, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the star schema or merge into it, and show each match with both sides' totals and names for its ids."""
-    return facts.named_match_facts(_star(spark, data_dir, warehouse, full).snapshot())
+    return facts.named_match_facts(_star(spark, data_dir, warehouse, full, with_deliveries=False).snapshot())
 
 
 def star_delivery_fact(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the star schema, and show its delivery fact: one row per ball, keyed to teams and players."""
-    return _star(spark, data_dir, warehouse).read(facts.DELIVERY_FACT)
+    return _star(spark, data_dir, warehouse).read(facts.DELIVERY_FACT).drop(facts.YEAR)
 
 
 def star_batting_leaders(
@@ -112,7 +149,9 @@ def _cleaned(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, *t
     return warehouse
 
 
-def _star(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, full: bool = True) -> Warehouse:
+def _star(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, full: bool = True, with_deliveries: bool = True
+) -> Warehouse:
     warehouse = warehouse or Warehouse.temporary(spark)
-    star.load_star(warehouse, _stage(spark, data_dir), RunContext(), full)
+    star.load_star(warehouse, _stage(spark, data_dir), RunContext(), full, with_deliveries)
     return warehouse

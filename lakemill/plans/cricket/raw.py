@@ -15,6 +15,10 @@ from lakemill.sources.warehouse import Warehouse
 
 RAW = "raw.matches"
 
+# What the source writes for "nothing".
+NULL_WORDS = ("", "null", "\\n")
+FORMAT = JsonDocuments(trim_text=True, null_words=NULL_WORDS)
+
 # The columns that name a document, and those that say where it came from.
 DOCUMENT = ("stg_file_name", "stg_file_row_number")
 LINEAGE = (*DOCUMENT, "stg_file_hashkey", "stg_modified_ts")
@@ -29,12 +33,12 @@ def parse_matches(files: DataFrame) -> DataFrame:
     A document is rejected as ``bad_shape`` unless ``meta`` and ``info`` are objects and ``innings`` is an array.
     """
     document = F.col("document")
-    described = JsonDocuments().records(files).select(
+    described = FORMAT.records(files).select(
         "*",
         F.col("file_name").alias("stg_file_name"),
         F.col("record_no").alias("stg_file_row_number"),
         F.col("file_md5").alias("stg_file_hashkey"),
-        F.col("last_modified").alias("stg_modified_ts"),
+        F.col("file_stamp.last_modified").alias("stg_modified_ts"),
         *(value_at(document, f"$.{part}", "variant").alias(part) for part in PARTS),
         computed_once(
             match_type_number=parse_number(

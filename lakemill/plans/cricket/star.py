@@ -6,6 +6,7 @@ change in one draft, and only if their keys check out, so readers never see fact
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -29,23 +30,29 @@ VIOLATIONS = "star.violations"
 # Of several documents for one match, the greatest by these columns is the one that counts.
 RECENCY = ("stg_modified_ts", "stg_file_name", "stg_file_row_number", "document_id")
 
-_TABLES = (CURRENT, UNNUMBERED, facts.MATCH_FACT, facts.DELIVERY_FACT, *(each.table for each in dimensions.DIMENSIONS))
-_CONSTRAINTS = (*dimensions.CONSTRAINTS, *facts.MATCH_CONSTRAINTS, *facts.DELIVERY_CONSTRAINTS)
+_FACTS = (facts.MATCH_FACT, facts.DELIVERY_FACT)
+_FROM_DOCUMENTS = (CURRENT, UNNUMBERED, dimensions.CALENDAR, *_FACTS)
+_SOURCES = (DETAILS, PLAYERS, DELIVERIES)
 _NUMBER = "match_type_number"
 
 
-def load_star(warehouse: Warehouse, files: DataFrame, run: RunContext, full: bool = False) -> None:
+def load_star(
+    warehouse: Warehouse, files: DataFrame, run: RunContext, full: bool = False, with_deliveries: bool = True
+) -> None:
     """Take staged files through the raw and clean layers into the star schema.
 
     By default only new documents are worked on and dimension ids stay as they are. With ``full``, the clean and
-    star tables are replaced from all of the raw table. Either can stop at any point and be run again.
+    star tables are replaced from all of the raw table. Either can stop at any point and be run again. The delivery
+    fact, by far the largest table, is only begun ``with_deliveries``, and is always kept current once it exists.
     """
     load_raw(warehouse, files, run)
     with warehouse.draft() as draft:
         refresh_clean(draft, full=full)
     with warehouse.draft() as draft:
-        if _merge_new_documents(draft, full):
-            validate(warehouse, _CONSTRAINTS, VIOLATIONS, tables=partial(_rows_to_check, draft), enforce=True)
+        with_deliveries = with_deliveries or draft.exists(facts.DELIVERY_FACT)
+        if _merge_new_documents(draft, full, with_deliveries):
+            rules = (*dimensions.CONSTRAINTS, *facts.MATCH_CONSTRAINTS, *facts.DELIVERY_CONSTRAINTS * with_deliveries)
+            validate(warehouse, rules, VIOLATIONS, tables=partial(_rows_to_check, draft), enforce=True)
 
 
 def current_matches(details: DataFrame) -> DataFrame:
@@ -76,34 +83,37 @@ def match_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     )
 
 
-def _merge_new_documents(draft: Draft, full: bool) -> bool:
-    """Merge the clean rows that the star has not seen, and tell whether there were any."""
-    details, players, deliveries = (draft.unseen_rows(name, CURRENT, full) for name in (DETAILS, PLAYERS, DELIVERIES))
+def _merge_new_documents(draft: Draft, full: bool, with_deliveries: bool) -> bool:
+    """Merge the clean rows that the star has not seen, and tell whether there were any.
+
+    If documents were withdrawn or a fact is missing, all are merged anew, but dimension members keep their ids.
+    """
+    lacks_a_fact = with_deliveries and not draft.exists(facts.DELIVERY_FACT)
+    start_over = full or lacks_a_fact or any(draft.was_rewritten(name, CURRENT) for name in _SOURCES)
+    details, players, deliveries = (draft.unseen_rows(name, CURRENT, start_over) for name in _SOURCES)
     if details is None or players is None or deliveries is None:
         return False
-    if full:
-        for table in _TABLES:
-            draft.clear(table)
+    for table in (*_FROM_DOCUMENTS * start_over, *(each.table for each in dimensions.DIMENSIONS if full)):
+        draft.clear(table)
 
     matches = materialize(_newer_than_stored(draft, details), "matches")
     dimensions.extend_dimensions(draft, matches, players.join(matches, "document_id", "left_semi"))
 
-    balls = one_row_per_ball(deliveries)
+    balls, years = one_row_per_ball(deliveries), _stored_years(draft, matches)
     changed = matches.select(F.col(_NUMBER).alias("match_id"))
 
-    def merge_fact(table: str, rows: DataFrame) -> None:
-        upsert(draft, table, rows, ["match_id"], replacing=changed)
-
-    run_together(
-        draft.spark,
-        [
-            lambda: merge_fact(facts.MATCH_FACT, facts.match_facts(draft, matches, balls)),
-            lambda: merge_fact(facts.DELIVERY_FACT, facts.delivery_facts(draft, matches, balls)),
-            lambda: upsert(draft, CURRENT, matches, [_NUMBER]),
-            lambda: upsert(draft, UNNUMBERED, details.where(F.isnull(_NUMBER)), ["document_id"]),
-            lambda: draft.replace(dimensions.CALENDAR, dimensions.calendar_of(draft.read(DETAILS))),
-        ],
-    )
+    def merge_fact(table: str, build: Callable[..., DataFrame]) -> None:
+        upsert(draft, table, build(draft, matches, balls), ["match_id"], changed, facts.YEAR, within=years)
+
+    jobs = [
+        lambda: merge_fact(facts.MATCH_FACT, facts.match_facts),
+        lambda: upsert(draft, CURRENT, matches, [_NUMBER], partition_by=facts.YEAR, within=years),
+        lambda: draft.append(UNNUMBERED, details.where(F.isnull(_NUMBER))),
+        lambda: dimensions.extend_calendar(draft, details),
+    ]
+    if with_deliveries:
+        jobs.append(lambda: merge_fact(facts.DELIVERY_FACT, facts.delivery_facts))
+    run_together(draft.spark, jobs)
     return True
 
 
@@ -117,6 +127,14 @@ def _newer_than_stored(star: Snapshot, details: DataFrame) -> DataFrame:
     return newest.join(held, _NUMBER, "left").where(is_newer).select(*details.columns)
 
 
+def _stored_years(star: Snapshot, matches: DataFrame) -> list[int | None]:
+    """The years under which the star holds earlier versions of some matches."""
+    if not star.exists(CURRENT):
+        return []
+    replaced = star.read(CURRENT).join(matches, _NUMBER, "left_semi")
+    return [year for (year,) in replaced.select(facts.YEAR).distinct().collect()]
+
+
 def _rows_to_check(draft: Draft, table: str) -> DataFrame:
-    """Matches and members are never taken away, so deliveries that were checked before are still in order."""
-    return draft.last_written(table) if table == facts.DELIVERY_FACT else draft.read(table)
+    """A merge takes no member away and writes the years it changes whole, so the other facts are still in order."""
+    return draft.last_written(table) if table in _FACTS else draft.read(table)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemill.functions.documents import parse_strict
+from lakemill.functions.documents import parse_value
 from lakemill.functions.evaluation import computed_once
 from lakemill.functions.numbers import parse_number
 from lakemill.functions.times import parse_iso_date, timestamp_literal
@@ -41,7 +41,7 @@ def ingested_since(events: DataFrame, moment: datetime) -> DataFrame:
 
 def flatten_metrics(events: DataFrame) -> DataFrame:
     """One row per metric of each message, dated by the device's own clock. An unreadable message gives none."""
-    parsed = events.select("event_id", computed_once(payload=parse_strict(F.col("event_data"), _PAYLOAD)))
+    parsed = events.select("event_id", computed_once(payload=parse_value(F.col("event_data"), _PAYLOAD)))
     dated = parsed.withColumn("processing_date", parse_iso_date(F.substring("payload.timestamp", 1, 10)))
     return flatten_array(dated, "payload.metrics", "metric_pos", "metric").select(
         "event_id",

@@ -12,10 +12,13 @@ from lakemill.operators.batching import fill_batches
 from lakemill.operators.changes import not_yet_stored
 from lakemill.operators.joins import lookup
 from lakemill.operators.keys import highest_key
-from lakemill.sources.scratch import materialize
-from lakemill.sources.warehouse import Draft, Warehouse
+from lakemill.sources.filesystem import Location
+from lakemill.sources.formats import split_lines
+from lakemill.sources.scratch import materialize, scratch_path
+from lakemill.sources.warehouse import Draft, Snapshot, Warehouse
 
 LOADS = "ops.sized_loads"
+RAW_LINES = "raw.feed_lines"
 
 _LAST_FINISHED = f"{LOADS} finished"
 
@@ -49,15 +52,32 @@ def assign_loads(warehouse: Warehouse, listing: DataFrame, limit_bytes: int) ->
 def drain_loads(warehouse: Warehouse, stage: DataFrame, load: Callable[[Draft, DataFrame], object]) -> int:
     """Hand the files of each unfinished load to ``load``, in order, and return the number of loads run.
 
-    A load's rows are published together with the mark that it has finished, so after a stop this carries on
-    with the first file that is not in yet.
+    The stage is laid out by load once, so that each load reads only its own rows; for a folder these are just
+    paths. A load's rows are published together with the mark that it has finished, so after a stop this carries
+    on with the first file that is not in yet.
     """
-    tables = warehouse.snapshot()
-    last_assigned = tables.read(LOADS).agg(F.max("load_no")).first()[0] or 0
-    unfinished = range(tables.marks.get(_LAST_FINISHED, 0) + 1, last_assigned + 1)
+    tables, spark = warehouse.snapshot(), warehouse.spark
+    finished = tables.marks.get(_LAST_FINISHED, 0)
+    waiting = tables.read(LOADS).where(F.col("load_no") > finished).select("file_name", "load_no")
+    unfinished = range(finished + 1, (waiting.agg(F.max("load_no")).first()[0] or 0) + 1)
+    laid_out = scratch_path(spark, "loads")
+    if unfinished:
+        stage.join(waiting, "file_name").write.partitionBy("load_no").parquet(laid_out)
     for load_no in unfinished:
-        names = tables.read(LOADS).where(F.col("load_no") == load_no)
+        folder = f"{laid_out}/load_no={load_no}"
         with warehouse.draft() as draft:
-            load(draft, stage.join(materialize(names, "load"), "file_name", "left_semi"))
+            if Location(spark, folder).exists():
+                load(draft, spark.read.schema(stage.schema).parquet(folder))
             draft.marks[_LAST_FINISHED] = load_no
     return len(unfinished)
+
+
+def finished_loads(tables: Snapshot) -> DataFrame:
+    """The history of the loads that have run: each file with its size, its load and that load's total."""
+    return tables.read(LOADS).where(F.col("load_no") <= tables.marks.get(_LAST_FINISHED, 0))
+
+
+def take_in_lines(draft: Draft, files: DataFrame) -> None:
+    """A load for files of any line format: append their lines as they are to ``RAW_LINES``."""
+    lines = split_lines(files).where("record_no IS NOT NULL")
+    draft.append(RAW_LINES, lines.selectExpr("file_name", "file_md5", "record_no AS line_no", "raw_record AS line"))

@@ -10,33 +10,36 @@ from pyspark.sql import functions as F
 from lakemill.context import RunContext
 from lakemill.operators.loading import LoadOptions, LoadReport, Target, load_into
 from lakemill.sources.formats import Csv, Field, JsonLines, accepted
-from lakemill.sources.stage import stage_in
-from lakemill.sources.warehouse import Warehouse
+from lakemill.sources.stage import is_folder, stage_in
+from lakemill.sources.warehouse import Snapshot, Warehouse
 
 STAGE = "feed_files"
 
-# All feeds have one record per line, so a file of more bytes than this is read by many tasks.
-LARGEST_WHOLE_FILE = 64 * 1024 * 1024
+# The columns that a load fills itself, if the table has them. All others are fields of the records.
+LOAD_COLUMNS = {"file_name": "string", "line_no": "int", "was_cut": "boolean", "load_time": "timestamp_ntz"}
 
 
 @dataclass(frozen=True)
 class Feed:
-    """The files of one format below one folder of the stage, and the table that they fill.
-
-    With ``gzipped``, files with ``.gz`` after the format's ending belong to the feed as well.
-    """
+    """The files of one format below one folder of the stage, plain or gzipped, and the table that they fill."""
 
     folder: str
     table: str
     format: Csv | JsonLines
     fields: tuple[Field, ...]
-    gzipped: bool = False
 
     @property
     def columns(self) -> tuple[str, ...]:
         """A record's place in its file, and then its fields."""
         return ("file_name", "line_no", *(field.name for field in self.fields))
 
+    @property
+    def schema(self) -> str:
+        """The columns of the feed's table as DDL, with the lengths of its texts."""
+        kinds = {field.name: field.data_type for field in self.fields}
+        kinds |= {field.name: f"varchar({field.max_length})" for field in self.fields if field.max_length}
+        return ", ".join(f"`{name}` {(LOAD_COLUMNS | kinds)[name]}" for name in self.target.columns)
+
     @property
     def target(self) -> Target:
         """The feed's table, for a load of any files in its format."""
@@ -44,7 +47,7 @@ class Feed:
 
     def files(self, stage: DataFrame) -> DataFrame:
         """The feed's files. Backups and other stray files in its folder have other endings."""
-        return files_in(stage, self.folder, self.format.ending, self.gzipped)
+        return files_in(stage, self.folder, self.format.ending)
 
     def parse(self, files: DataFrame) -> DataFrame:
         """The judged records of files in the feed's format."""
@@ -58,21 +61,31 @@ class Feed:
         self, warehouse: Warehouse, stage: DataFrame, run: RunContext, options: LoadOptions = LoadOptions()
     ) -> LoadReport:
         """Append the feed's new files to its table."""
+        with warehouse.draft() as draft:
+            draft.create(self.table, self.schema)
         return load_into(warehouse, self.files(stage), self.target, run, options)
 
 
 def feed_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage of a data folder that holds all feeds."""
-    return stage_in(spark, data_dir, STAGE, LARGEST_WHOLE_FILE)
+    return stage_in(spark, data_dir, STAGE)
 
 
-def files_in(stage: DataFrame, folder: str, ending: str, gzipped: bool = False) -> DataFrame:
-    """The staged files below ``folder`` whose name has exactly this ending, or that and ``.gz`` if ``gzipped``."""
+def files_in(stage: DataFrame, folder: str, ending: str) -> DataFrame:
+    """The staged files below ``folder`` whose name has exactly this ending. A real file may have ``.gz`` after it."""
     name = F.col("file_name")
-    has_ending = name.endswith(ending) | name.endswith(f"{ending}.gz") if gzipped else name.endswith(ending)
+    has_ending = name.endswith(ending) | name.endswith(f"{ending}.gz") if is_folder(stage) else name.endswith(ending)
     return stage.where(name.startswith(f"{folder}/") & has_ending)
 
 
+def stored_target(tables: Snapshot, table: str, file_format: Csv | JsonLines) -> Target:
+    """An existing table as the target of files in a format. Its stored columns decide what converts and fits."""
+    schema, lengths = tables.schema(table), tables.entry(table).max_lengths
+    own = (column for column in schema if column.name not in LOAD_COLUMNS)
+    fields = tuple(Field(column.name, column.dataType.simpleString(), lengths.get(column.name)) for column in own)
+    return Target(table, Feed("", table, file_format, fields).parse, schema.names)
+
+
 REPAIRS = Feed(
     "repairs",
     "bronze.car_repairs",

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.errors import IllegalArgumentException, SparkRuntimeException
@@ -13,17 +13,22 @@ from pyspark.sql import functions as F
 
 from lakemill.context import RunContext
 from lakemill.functions.text import matches_whole
-from lakemill.operators.loading import LoadOptions, OnError, fully_loaded, load_into
-from lakemill.plans.feeds.catalog import FEEDS, Feed
+from lakemill.operators.loading import LoadOptions, OnError, Target, fully_loaded, load_into
+from lakemill.plans.feeds.catalog import FEEDS, LOAD_COLUMNS, Feed, stored_target
+from lakemill.plans.feeds.purchases import PURCHASES, purchase_target
 from lakemill.session import run_together
-from lakemill.sources.formats import Csv, JsonLines
-from lakemill.sources.stage import file_versions
-from lakemill.sources.tables import literal_table
+from lakemill.sources.formats import RECORD_COLUMNS, Csv, JsonLines
+from lakemill.sources.tables import empty_table, literal_table, union_all
 from lakemill.sources.warehouse import Warehouse
 
-# Each active row becomes a Spark job, so a control table is configuration and has to stay small.
-MAX_ACTIVE_ROWS = 10_000
+# Each active row becomes a Spark job. This many are fetched and run at a time.
+ROWS_AT_A_TIME = 1000
 
+CONTROL_SCHEMA = """
+    load_id bigint, source_stage_location string, target_database string, target_schema string, target_table string,
+    file_type string, file_pattern string, field_delimiter string, on_error string, skip_header int,
+    force_insert boolean, truncate_columns boolean, is_active boolean
+"""
 _REPORT_SCHEMA = (
     "load_id long, target string, status string,"
     "files_matched long, files_skipped long, rows_loaded long, rows_rejected long"
@@ -50,15 +55,17 @@ def load_from_control_table(
 ) -> DataFrame:
     """Run the load of every active row, side by side, and report on each.
 
-    A target's columns are those of the feed whose table has its name. The status is ``INVALID`` for a row that
+    A target that exists is filled by its stored columns, so a new feed needs only a table and a row. One that does
+    not exist is created if it is named like the table of a known feed. The status is ``INVALID`` for a row that
     cannot be acted on, ``NO_FILES`` if nothing is left to read, ``ABORTED`` if a bad record stopped the load,
     and otherwise ``LOADED``. Each load is published by itself, so one that is aborted does not affect the others.
     """
-    active = control.where("is_active")
-    if active.count() > MAX_ACTIVE_ROWS:
-        raise ValueError(f"The control table has more than {MAX_ACTIVE_ROWS} active rows")
-    loads = [partial(_load, warehouse, row, stage, run, copy_history, feeds) for row in active.collect()]
-    return literal_table(warehouse.spark, sorted(run_together(warehouse.spark, loads)), _REPORT_SCHEMA)
+    spark = warehouse.spark
+    rows, reports = control.where("is_active").toLocalIterator(), [empty_table(spark, _REPORT_SCHEMA)]
+    while some := list(islice(rows, ROWS_AT_A_TIME)):
+        loads = [partial(_load, warehouse, row, stage, run, copy_history, feeds) for row in some]
+        reports.append(literal_table(spark, sorted(run_together(spark, loads)), _REPORT_SCHEMA))
+    return union_all(reports)
 
 
 def _load(
@@ -71,13 +78,14 @@ def _load(
 ) -> _Outcome:
     name_parts = (row.target_database, row.target_schema, row.target_table)
     target = ".".join(name_parts)
-    known = next((feed for feed in feeds if feed.table.rpartition(".")[2].upper() == row.target_table), None)
     file_format, selection = _format_of(row), _selection_of(warehouse.spark, row)
-    if known is None or file_format is None or selection is None:
+    is_readable = file_format is not None and selection is not None
+    filled = _target_of(warehouse, target, file_format, feeds, run) if is_readable else None
+    if filled is None:
         return _Outcome(row.load_id, target, "INVALID")
 
     files = stage.where(selection)
-    matched = file_versions(files).count()
+    matched = files.count()
     if not matched:
         return _Outcome(row.load_id, target, "NO_FILES")
     options = LoadOptions(
@@ -85,12 +93,28 @@ def _load(
         force=bool(row.force_insert),
         loaded_elsewhere=None if copy_history is None else fully_loaded(copy_history, *name_parts),
     )
-    report = load_into(warehouse, files, replace(known, table=target, format=file_format).target, run, options)
+    report = load_into(warehouse, files, filled, run, options)
     status = "NO_FILES" if not report.files_read else "ABORTED" if report.aborted else "LOADED"
     skipped = matched - report.files_read
     return _Outcome(row.load_id, target, status, matched, skipped, report.rows_loaded, report.rows_rejected)
 
 
+def _target_of(
+    warehouse: Warehouse, table: str, file_format: Csv | JsonLines, feeds: Sequence[Feed], run: RunContext
+) -> Target | None:
+    def is_named_like(known: str) -> bool:
+        return known.rpartition(".")[2].upper() == table.rpartition(".")[2]
+
+    if is_named_like(PURCHASES) and isinstance(file_format, JsonLines):
+        return purchase_target(table, run, atomic=True)
+    with warehouse.draft() as draft:
+        for feed in feeds:
+            if is_named_like(feed.table):
+                draft.create(table, feed.schema)
+    can_be_filled = draft.exists(table) and set(RECORD_COLUMNS) & set(draft.schema(table).names) <= set(LOAD_COLUMNS)
+    return stored_target(draft, table, file_format) if can_be_filled else None
+
+
 def _format_of(row: Row) -> Csv | JsonLines | None:
     shared = {"header_lines": row.skip_header or 0, "truncate": bool(row.truncate_columns)}
     formats = {"CSV": Csv(row.field_delimiter or ",", **shared), "JSON": JsonLines(**shared)}

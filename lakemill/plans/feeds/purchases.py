@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.context import RunContext
-from lakemill.functions.documents import parse_strict, value_at
+from lakemill.functions.documents import parse_value, value_at
 from lakemill.functions.evaluation import computed_once
 from lakemill.functions.numbers import PLAIN_NUMBER, parse_number
 from lakemill.operators.flatten import flatten_array
@@ -34,7 +34,7 @@ def read_batches(files: DataFrame) -> DataFrame:
     A price is null, a JSON number, or text of digits with an optional sign and fraction. Anything else is bad,
     and null in ``prices``. If the line is not a JSON array, ``prices`` is null and ``first_bad_pos`` is 0.
     """
-    values = parse_strict(F.col("raw_record"), "array<variant>")
+    values = parse_value(F.col("raw_record"), "array<variant>")
     with_text = F.transform(values, lambda value: F.struct(value.alias("value"), value_at(value).alias("text")))
     batches = split_lines(files).select("*", computed_once(items=F.transform(with_text, _priced)))
     is_bad = F.transform("items", lambda item: item["is_given"] & item["price"].isNull())
@@ -44,7 +44,12 @@ def read_batches(files: DataFrame) -> DataFrame:
 
 
 def load_purchases(warehouse: Warehouse, files: DataFrame, run: RunContext, *, atomic: bool) -> LoadReport:
-    """Append one order per price, and quarantine each faulty batch with its first bad position.
+    """Load the files that are new into the ``purchase_target``."""
+    return load_into(warehouse, files, purchase_target(PURCHASES, run, atomic=atomic), run)
+
+
+def purchase_target(table: str, run: RunContext, *, atomic: bool) -> Target:
+    """A table with one order per price. Each faulty batch is quarantined with its first bad position.
 
     If ``atomic``, a bad price rejects its whole batch. Otherwise the prices before it are kept.
     """
@@ -66,7 +71,7 @@ def load_purchases(warehouse: Warehouse, files: DataFrame, run: RunContext, *, a
         )
 
     columns = ("file_name", "line_no", "item_pos", "price", "order_date")
-    return load_into(warehouse, files, Target(PURCHASES, parse, columns, "sale_id", ("first_bad_pos",)), run)
+    return Target(table, parse, columns, "sale_id", ("first_bad_pos",))
 
 
 def map_prices(batches: DataFrame, routine: Callable[[Column], Column], result: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.context import RunContext
-from lakemill.functions.documents import value_at
+from lakemill.functions.documents import scalar_at
 from lakemill.operators.loading import quarantine_table
 from lakemill.plans.defaults import AS_OF
 from lakemill.plans.feeds import backlog, catalog, machine_settings, purchases, validation
@@ -20,7 +20,7 @@ from lakemill.plans.feeds.control import load_from_control_table
 from lakemill.plans.feeds.sales import quarter_totals, share_product_sales
 from lakemill.session import run_together
 from lakemill.sources.scratch import materialize
-from lakemill.sources.stage import listing_in
+from lakemill.sources.stage import listing_in, listing_of
 from lakemill.sources.tables import read_table, union_all
 from lakemill.sources.warehouse import Warehouse
 
@@ -34,11 +34,9 @@ def control_table_load(spark: SparkSession, data_dir: str, *, warehouse: Warehou
     return load_from_control_table(warehouse, control, feed_stage(spark, data_dir), RunContext(), history)
 
 
-def csv_load_repairs(
-    spark: SparkSession, data_dir: str, *, gzipped: bool = False, warehouse: Warehouse | None = None
-) -> DataFrame:
+def csv_load_repairs(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the repairs feed into its typed table, quarantining bad records."""
-    warehouse, feed = warehouse or Warehouse.temporary(spark), replace(catalog.REPAIRS, gzipped=gzipped)
+    warehouse, feed = warehouse or Warehouse.temporary(spark), catalog.REPAIRS
     feed.load(warehouse, feed_stage(spark, data_dir), RunContext())
     return warehouse.read(feed.table).select(*feed.columns)
 
@@ -74,7 +72,7 @@ def load_match_by_name(spark: SparkSession, data_dir: str, *, warehouse: Warehou
     """Load the JSON product sales by column name, and show them with each customer's email."""
     warehouse, feed = warehouse or Warehouse.temporary(spark), catalog.PRODUCT_SALES
     feed.load(warehouse, feed_stage(spark, data_dir), RunContext())
-    email = value_at(F.col("customer_info"), "$.email").alias("customer_email")
+    email = scalar_at(F.col("customer_info"), "$.email").alias("customer_email")
     return warehouse.read(feed.table).select(*feed.columns, email).drop("customer_info")
 
 
@@ -86,12 +84,13 @@ def load_size_limit(
     min_loads: int = 10,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Split the stage into successive loads of at most ``max_bytes``, or a ``min_loads``-th of it if that is less."""
-    warehouse = warehouse or Warehouse.temporary(spark)
-    listing = materialize(listing_in(spark, data_dir, catalog.STAGE), "listing")
+    """Drain the stage in successive loads of at most ``max_bytes``, or a ``min_loads``-th of it if that is less."""
+    warehouse, stage = warehouse or Warehouse.temporary(spark), feed_stage(spark, data_dir)
+    listing = materialize(listing_of(stage), "listing")
     total = listing.agg(F.sum("size_bytes")).first()[0] or 0
     backlog.assign_loads(warehouse, listing, min(max_bytes, (total + min_loads - 1) // min_loads))
-    return warehouse.read(backlog.LOADS)
+    backlog.drain_loads(warehouse, stage, backlog.take_in_lines)
+    return backlog.finished_loads(warehouse.snapshot())
 
 
 def stage_listing(spark: SparkSession, data_dir: str, *, pattern: str = ".*[.](csv|json)") -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemill.operators.changes import fill_column
+from lakemill.operators.changes import IDENTITY, INSERT_TIME, INSERT_USER, fill_column
 from lakemill.operators.masking import Viewer
 from lakemill.operators.views import publish_view
 from lakemill.plans.privacy.policies import table_rules, view_rules
 from lakemill.sources.warehouse import Warehouse
 
 CARDHOLDERS = "clean.cardholders"
+REGISTER = "clean.cardholder_register"
 PROVIDER = "credit_card_provider"
 
 CARDHOLDER_SCHEMA = """
@@ -21,6 +22,15 @@ CARDHOLDER_SCHEMA = """
     country string, created_at timestamp_ntz, created_by string, updated_at timestamp_ntz, updated_by string
 """
 
+_REGISTER_DEFAULTS = {
+    "row_id": IDENTITY,
+    "is_reviewed": "false",
+    "created_at": INSERT_TIME,
+    "created_by": INSERT_USER,
+    "updated_at": INSERT_TIME,
+    "updated_by": INSERT_USER,
+}
+
 # Card providers by the first digit of the number.
 PROVIDERS = {"4": "VISA", "5": "MASTERCARD", "3": "AMEX", "6": "DISCOVER"}
 UNKNOWN_PROVIDER = "UNKNOWN"
@@ -38,6 +48,12 @@ def backfill_providers(warehouse: Warehouse, table: str = CARDHOLDERS) -> None:
         fill_column(draft, table, PROVIDER, card_provider())
 
 
+def create_register(warehouse: Warehouse) -> None:
+    """Declare the table ``REGISTER``: cardholders with an id, a review flag, and who entered them when."""
+    with warehouse.draft() as draft:
+        draft.create(REGISTER, f"row_id bigint, {CARDHOLDER_SCHEMA}, is_reviewed boolean", _REGISTER_DEFAULTS)
+
+
 def publish_masked_table(warehouse: Warehouse, cardholders: DataFrame, viewer: Viewer) -> DataFrame:
     """Write the whole table as a viewer may see it, for readers who have that viewer's role."""
     masked = table_rules(cardholders.schema).apply(cardholders, viewer)

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemill.functions.documents import value_at
+from lakemill.functions.documents import OBJECT, parse_value, value_at
 from lakemill.functions.evaluation import computed_once
 from lakemill.functions.masks import cover_json_keys
 from lakemill.plans.telemetry import records
@@ -44,11 +44,11 @@ def mask_json_keys(
     """Hide some top-level keys of a JSON column from everyone, and show the attributes that then remain."""
     events = read_for_parsing(spark, data_dir, EVENTS)
     masked = events.select("event_time", "record_type", computed_once(masked=cover_json_keys(F.col(column), keys)))
-    attributes = F.col("masked")
-    return masked.select(
+    attributes = F.col("attributes")
+    return masked.select("*", computed_once(attributes=parse_value(F.col("masked"), OBJECT))).select(
         "event_time",
         "record_type",
-        F.to_json(attributes).alias("masked_json"),
+        F.col("masked").alias("masked_json"),
         value_at(attributes[USER_KEY]).alias("db_user"),
         value_at(attributes[SESSION_KEY]).alias("session_id"),
         value_at(attributes[EXECUTABLE_KEY]).alias("executable"),

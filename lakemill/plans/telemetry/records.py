@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemill.functions.documents import parse_strict, texts_under_keys
+from lakemill.functions.documents import canonical_text, texts_under_keys
 from lakemill.functions.evaluation import computed_once
 from lakemill.functions.numbers import rounded_quotient
 from lakemill.operators.joins import lookup
@@ -33,7 +33,7 @@ def distinct_messages(events: DataFrame) -> DataFrame:
         "event_time",
         texts_under_keys(F.col("resource_attributes"), EXECUTABLE_KEY)[EXECUTABLE_KEY].alias("executable"),
         _severity().alias("severity"),
-        parse_strict(F.col("value_json"), "string").alias("message"),
+        canonical_text(F.col("value_json")).alias("message"),
     ).distinct()
 
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from datetime import datetime, timedelta
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The others are object stores, where a rename copies but an upload appears all at once.
+_RENAMING_AT_ONCE = ("file", "hdfs", "viewfs", "abfs", "abfss")
+
 
 class Location:
     """A file or folder, reached through Hadoop so that local disks, HDFS and object stores behave alike."""
@@ -35,19 +38,10 @@ class Location:
         """The size of the file, or of all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def modified(self) -> datetime:
-        """When the file was last changed, in UTC."""
-        milliseconds = self._system.getFileStatus(self._path).getModificationTime()
-        return datetime(1970, 1, 1) + timedelta(milliseconds=milliseconds)
-
     def child_names(self) -> list[str]:
         """The names directly inside the folder."""
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
-    def count_matches(self) -> int:
-        """How many files match this path as a glob pattern."""
-        return len(self._system.globStatus(self._path) or ())
-
     def read_text(self) -> str:
         """The whole content of a small file."""
         with closing(self._system.open(self._path)) as stream:
@@ -59,12 +53,26 @@ class Location:
 
     def create(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
-        unfinished = Location(self._spark, f"{self._text}.{uuid.uuid4().hex}.unfinished")._path
+        unfinished = self._unfinished()
         with closing(self._system.create(unfinished, False)) as stream:
             stream.write(content)
         if self.exists() or not self._system.rename(unfinished, self._path):
             raise FileExistsError(self._text)
 
+    def replace_text(self, text: str) -> None:
+        """Give a small file new content in one step, so that a reader gets either the old text or the new."""
+        scheme = self._system.getUri().getScheme()
+        # A local checksum is a second file, which could not change at the same moment.
+        system = self._system.getRawFileSystem() if scheme == "file" else self._system
+        unfinished = self._unfinished() if scheme in _RENAMING_AT_ONCE else self._path
+        with closing(system.create(unfinished, True)) as stream:
+            stream.write(text.encode())
+        if scheme in _RENAMING_AT_ONCE and not system.rename(unfinished, self._path):
+            hadoop = self._spark._jvm.org.apache.hadoop.fs
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(unfinished, self._path, options)
+
     def make_temporary_child(self, prefix: str) -> str:
         """Make a folder with a fresh name inside this one. That new folder is removed when Spark exits."""
         child = Location(self._spark, f"{self._text}/{prefix}-{uuid.uuid4().hex}")
@@ -80,3 +88,6 @@ class Location:
             yield child
         finally:
             self._system.delete(Location(self._spark, child)._path, True)
+
+    def _unfinished(self) -> JavaObject:
+        return self._path.suffix(f".{uuid.uuid4().hex}.unfinished")

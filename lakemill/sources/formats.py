@@ -2,8 +2,8 @@
 
 Every format returns one row per record, good or bad, with these columns and then the record's own:
 
-``file_name``, ``last_modified``, ``file_md5``
-    Where the record came from.
+``file_name``, ``file_md5``, ``file_stamp``
+    Where the record came from. The stamp holds the file's ``last_modified`` and ``size_bytes``.
 ``record_no``
     Its line or position in the file, from 1, or 0 when the file is bad as a whole. It is null on a row that
     only stands for its file, which lets a load record the files without any records in the same pass.
@@ -23,14 +23,22 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemill.functions.documents import OBJECT, parse_strict, value_at
+from lakemill.functions.documents import (
+    OBJECT,
+    parse_elements,
+    parse_value,
+    seal_numbers,
+    unseal_numbers,
+    value_at,
+    without_null_fields,
+)
 from lakemill.functions.evaluation import computed_once
-from lakemill.functions.numbers import ANY_NUMBER, PLAIN_NUMBER, parse_number
+from lakemill.functions.numbers import ANY_NUMBER, INTEGER_TYPES, PLAIN_NUMBER, parse_number
 from lakemill.functions.text import null_if_any, strip_byte_order_mark
 from lakemill.functions.times import parse_iso_date
-from lakemill.sources.stage import identified
+from lakemill.sources.stage import line_pieces, whole_files
 
-FILE_COLUMNS = ("file_name", "last_modified", "file_md5")
+FILE_COLUMNS = ("file_name", "file_md5", "file_stamp")
 RECORD_COLUMNS = (*FILE_COLUMNS, "record_no", "reject_reason", "raw_record")
 
 _MAX_CSV_FIELDS = 20_000
@@ -47,37 +55,53 @@ class Field:
 
 @dataclass(frozen=True)
 class JsonDocuments:
-    """Files that hold one JSON value, on any number of lines.
+    """Files that hold one JSON value, on any number of lines. Each option can be chosen alone.
 
-    With ``split_outer_array``, each element of a top-level array is a record of its own. A file that is empty,
-    is not valid JSON or repeats a key within an object is rejected whole as ``bad_json``.
+    With ``split_outer_array``, each element of a top-level array is a record of its own. A file that is empty or
+    not valid JSON is rejected whole as ``bad_json``. So is one that repeats a key within an object, unless
+    ``allow_repeated_keys`` lets the last value count. ``strip_null_fields`` drops fields that hold null, at any
+    depth. ``trim_text`` and ``null_words`` apply to text as it is extracted, through ``tidy``.
+
+    No file is rejected for its size. A single record beyond Spark's limit for a variant fails the job instead,
+    and its file stays pending.
     """
 
     split_outer_array: bool = True
+    allow_repeated_keys: bool = False
+    strip_null_fields: bool = False
+    trim_text: bool = False
+    null_words: tuple[str, ...] = ()
 
     def records(self, files: DataFrame) -> DataFrame:
         """The records of ``files``, each with its value as the variant ``document``."""
-        text = strip_byte_order_mark(F.col("content"))
-        parsed = identified(files).select("*", computed_once(value=parse_strict(text)))
-        value = F.col("value")
-        documents = F.when(value.isNotNull(), F.array(value))
-        if self.split_outer_array:
-            documents = F.coalesce(value_at(value, "$", "array<variant>"), documents)
+        text, documents = F.col("text"), F.col("documents")
+        texts = whole_files(files).select("*", computed_once(text=strip_byte_order_mark(F.col("content"))))
+        is_split = F.lit(self.split_outer_array) & F.ltrim(text, F.lit(" \t\r\n")).startswith("[")
+        too_large = F.raise_error(F.concat(F.lit("A JSON document is too large for a variant in "), "file_name"))
+        as_array = F.when(is_split, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+        elements = parse_elements(as_array, self.allow_repeated_keys, too_large)
+        parsed = texts.select("*", computed_once(documents=elements))
+
+        is_good = documents.isNotNull() & ((F.array_size(documents) == 1) | is_split)
         judged = parsed.select(
-            *FILE_COLUMNS, F.when(value.isNull(), F.col("content")).alias("raw_record"), documents.alias("documents")
+            *_file_columns(),
+            F.when(~is_good, F.col("content")).alias("raw_record"),
+            F.when(is_good, documents).alias("documents"),
         )
-        is_bad = F.col("raw_record").isNotNull()
-        return (
-            judged.select("*", F.posexplode_outer("documents").alias("index", "document"))
-            .withColumns(
-                {
-                    "record_no": F.when(is_bad, 0).otherwise(F.col("index") + 1),
-                    "reject_reason": F.when(is_bad, "bad_json"),
-                }
-            )
-            .select(*RECORD_COLUMNS, "document")
+        is_bad, document = F.col("raw_record").isNotNull(), F.col("document")
+        return judged.select("*", F.posexplode_outer(documents).alias("index", "document")).select(
+            *FILE_COLUMNS,
+            F.when(is_bad, 0).otherwise(F.col("index") + 1).alias("record_no"),
+            F.when(is_bad, "bad_json").alias("reject_reason"),
+            "raw_record",
+            (without_null_fields(document) if self.strip_null_fields else document).alias("document"),
         )
 
+    def tidy(self, text: Column) -> Column:
+        """Text that was extracted from a document, as this format reads it."""
+        text = F.trim(text) if self.trim_text else text
+        return null_if_any(text, self.null_words) if self.null_words else text
+
 
 @dataclass(frozen=True)
 class Csv:
@@ -124,20 +148,22 @@ class JsonLines:
 
     def records(self, files: DataFrame, fields: Sequence[Field]) -> DataFrame:
         """The typed records. Reasons are ``bad_json``, ``ambiguous_key``, ``bad_value`` and ``too_long``."""
-        entries = F.map_entries(parse_strict(F.col("raw_record"), OBJECT))
-        parsed = split_lines(files, self.header_lines).select("*", computed_once(_entries=entries))
-        matched = parsed.select("*", computed_once(_found=F.array(*(_values_named(field.name) for field in fields))))
-        found = {field: F.get(F.col("_found")[index], 0) for index, field in enumerate(fields)}
-        texts = {field: value_at(value) for field, value in found.items()}
+        line = F.col("raw_record")
+        keys = F.transform(F.json_object_keys(line), F.lower)
+        parsed = split_lines(files, self.header_lines).select("*", computed_once(_entries=_entries(line), _keys=keys))
+        named = (_value_named(F.col("_entries"), field.name) for field in fields)
+        matched = parsed.select("*", computed_once(_found=F.array(*named)))
+        found = {field: F.col("_found")[index] for index, field in enumerate(fields)}
+        texts = {field: _as_written(value, line, field) for field, value in found.items()}
         values = {
             field: F.when(~F.is_variant_null(found[field]), found[field])
             if field.data_type == "variant"
             else _convert(text, field.data_type, ANY_NUMBER)
             for field, text in texts.items()
         }
-        misshapen = F.when(F.col("_entries").isNull(), "bad_json").when(
-            F.exists("_found", lambda candidates: F.size(candidates) > 1), "ambiguous_key"
-        )
+        matching = F.filter("_keys", lambda key: key.isin([field.name.lower() for field in fields]))
+        is_ambiguous = F.size(F.array_distinct(matching)) < F.size(matching)
+        misshapen = F.when(F.col("_entries").isNull(), "bad_json").when(is_ambiguous, "ambiguous_key")
         return _judge(matched, misshapen, texts, values, self.truncate)
 
 
@@ -149,8 +175,8 @@ def split_lines(files: DataFrame, header_lines: int = 0) -> DataFrame:
     line_no = F.col("lines_before") + index + 1
     is_record = (line_no > header_lines) & (F.col("raw_record") != "")
     return (
-        identified(files)
-        .select("*", F.posexplode(lines).alias("index", "raw_record"))
+        line_pieces(files)
+        .select(*_file_columns(), "lines_before", F.posexplode(lines).alias("index", "raw_record"))
         .where(is_record | (line_no == 1))
         .select(*FILE_COLUMNS, F.when(is_record, line_no).alias("record_no"), "raw_record")
     )
@@ -171,8 +197,28 @@ def accepted(records: DataFrame) -> DataFrame:
     return records.where("record_no IS NOT NULL AND reject_reason IS NULL")
 
 
-def _values_named(name: str) -> Column:
-    return F.filter("_entries", lambda entry: F.lower(entry["key"]) == name.lower())["value"]
+def _file_columns() -> tuple[Column | str, ...]:
+    return "file_name", "file_md5", F.struct("last_modified", "size_bytes").alias("file_stamp")
+
+
+def _entries(object_text: Column) -> Column:
+    return F.map_entries(parse_value(object_text, OBJECT))
+
+
+def _value_named(entries: Column, name: str) -> Column:
+    return F.get(F.filter(entries, lambda entry: F.lower(entry["key"]) == name.lower()), 0)["value"]
+
+
+def _as_written(value: Column, line: Column, field: Field) -> Column:
+    """A value's text. The rare number that a variant holds only approximately is fetched from its line again."""
+    if not _is_exact_number(field.data_type):
+        return value_at(value)
+    exact = unseal_numbers(F.to_json(_value_named(_entries(seal_numbers(line)), field.name)))
+    return F.when(F.schema_of_variant(value) == "DOUBLE", exact).otherwise(value_at(value))
+
+
+def _is_exact_number(data_type: str) -> bool:
+    return data_type in INTEGER_TYPES or data_type.startswith("decimal")
 
 
 def _convert(text: Column, data_type: str, number_form: str) -> Column:
@@ -180,9 +226,11 @@ def _convert(text: Column, data_type: str, number_form: str) -> Column:
         return text
     if data_type == "date":
         return parse_iso_date(text)
-    if data_type == "variant":
-        return parse_strict(text)
-    return parse_number(text, data_type, number_form)
+    if data_type.startswith(("variant", "array", "map", "struct")):
+        return parse_value(text, data_type)
+    if _is_exact_number(data_type) or data_type in ("float", "double"):
+        return parse_number(text, data_type, number_form)
+    return text.try_cast(data_type)
 
 
 def _judge(

@@ -1,137 +1,92 @@
 """Stages: the places where files wait to be loaded.
 
-Loads take a stage as a DataFrame with one row per file, laid out as ``STAGE_SCHEMA``. It can come from a folder
-of plain or compressed files, or from a Parquet table that packs many small files.
-
-A file with one record per line may be too large for one row and one task. It then comes as one row per line,
-and the stage has two more columns: ``lines_before``, and the ``file_md5`` that no single row can tell.
+Loads take a stage as a DataFrame with one row per file, which they filter and join before any file is read.
+A folder's rows are its listing, with a ``path``. A Parquet table that packs many small files, and a stream, have
+the ``content`` in the row, as in ``STAGE_SCHEMA``. The functions here give the same columns for either kind.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlparse
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemill.functions.times import from_unix_micros
+from lakemill.sources import folders
 from lakemill.sources.arrivals import arriving_files
 from lakemill.sources.filesystem import Location
-from lakemill.sources.scratch import materialize
-from lakemill.sources.tables import literal_table, read_for_parsing, read_table
+from lakemill.sources.tables import read_for_parsing, read_table
 
 STAGE_SCHEMA = "file_name string, last_modified timestamp_ntz, content string"
-
-_WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
+LISTING_COLUMNS = ("file_name", "last_modified", "size_bytes")
 
 
-def stage_in(spark: SparkSession, data_dir: str, name: str, split_above_bytes: int | None = None) -> DataFrame:
+def stage_in(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The stage ``name`` of a data folder: its subfolder of that name if there is one, or else its packed table."""
     folder = f"{data_dir}/{name}"
-    if Location(spark, folder).exists():
-        return read_stage(spark, folder, split_above_bytes)
-    return read_for_parsing(spark, data_dir, name)
+    return read_stage(spark, folder) if Location(spark, folder).exists() else read_for_parsing(spark, data_dir, name)
 
 
 def listing_in(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The listing of the stage that ``stage_in`` reads, laid out as that of ``list_stage``."""
+    """The ``listing_of`` the stage that ``stage_in`` reads."""
     folder = f"{data_dir}/{name}"
-    if Location(spark, folder).exists():
-        return list_stage(spark, folder)
-    size = F.octet_length("content").cast("bigint").alias("size_bytes")
-    return read_table(spark, data_dir, name).select("file_name", "last_modified", size)
+    is_packed = not Location(spark, folder).exists()
+    return listing_of(read_table(spark, data_dir, name) if is_packed else read_stage(spark, folder))
 
 
-def read_stage(spark: SparkSession, folder: str, split_above_bytes: int | None = None) -> DataFrame:
-    """Every file below ``folder``, named by its path from there. Compression is told by the file's ending.
+def read_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file that is below ``folder`` now, named by its path from there, also empty and hidden ones.
 
-    Bytes that are not UTF-8 are replaced. As everywhere in Spark, names starting with ``.`` or ``_`` are hidden.
-    Give ``split_above_bytes`` only for line formats; larger files are then read in parallel, line by line.
+    A file is opened only if a load needs it. It may be plain, or packed with gzip, bzip2 or Zstandard.
     """
-    listing = _listing_scan(spark, folder)
-    empty = _empty_files(listing, folder).withColumn("content", F.lit(""))
-    whole = spark.read.format("text").options(**_WHOLE_FILES).load(folder)
-    if split_above_bytes is None or listing.where(F.col("length") > split_above_bytes).isEmpty():
-        return _with_content(whole, folder).unionByName(empty)
-
-    is_large = F.col("_metadata.file_size") > split_above_bytes
-    small = _with_content(whole.where(~is_large), folder).unionByName(empty)
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    return identified(small).unionByName(_numbered_lines(lines, folder))
+    return folders.list_folder(spark, folder)
 
 
 def stream_stage(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The files of ``read_stage`` as they arrive. Files of zero bytes hold nothing and do not appear."""
-    reader = arriving_files(spark, max_bytes_per_batch).format("text").options(**_WHOLE_FILES)
-    return _with_content(reader.load(folder), folder)
-
-
-def list_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``last_modified`` and ``size_bytes`` of every file below ``folder``. No file is opened."""
-    listing = _listing_scan(spark, folder)
-    sized = listing.select(*_file_identity(spark, folder), F.col("length").alias("size_bytes"))
-    return sized.unionByName(_empty_files(listing, folder).withColumn("size_bytes", F.lit(0)))
-
-
-def identified(files: DataFrame) -> DataFrame:
-    """A stage with ``lines_before`` and ``file_md5``, whether or not any of its files is split."""
-    if "lines_before" in files.columns:
-        return files
-    return files.withColumns({"lines_before": F.lit(0), "file_md5": F.md5("content")})
-
-
-def file_versions(files: DataFrame) -> DataFrame:
-    """``file_name`` and ``file_md5`` of each file of a stage."""
-    return identified(files).where("lines_before = 0").select("file_name", "file_md5")
+    """The files below ``folder`` as they arrive, through Spark's file source.
 
+    That tells compression by a name's ending, and skips empty files and names that start with ``.`` or ``_``, so
+    that a writer can finish a file under such a name. A batch load of the same folder takes these as well.
+    """
+    reader = arriving_files(spark, max_bytes_per_batch).format("text").options(wholetext=True, recursiveFileLookup=True)
+    escaped = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    prefix = Location(spark, folder).absolute_path().rstrip("/") + "/"
+    return reader.load(folder).select(
+        F.substr(path, F.lit(len(prefix) + 1)).alias("file_name"),
+        from_unix_micros(F.unix_micros("_metadata.file_modification_time")).alias("last_modified"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.md5("value").alias("file_md5"),
+        F.make_valid_utf8("value").alias("content"),
+    )
 
-def _listing_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
 
+def is_folder(files: DataFrame) -> bool:
+    """Whether a stage's rows stand for real files."""
+    return "path" in files.columns
 
-def _with_content(scan: DataFrame, folder: str, *more: Column) -> DataFrame:
-    return scan.select(*_file_identity(scan.sparkSession, folder), F.make_valid_utf8("value").alias("content"), *more)
 
+def listing_of(files: DataFrame) -> DataFrame:
+    """The ``LISTING_COLUMNS`` of a stage. No file is opened, but a packed table without sizes has to be read."""
+    return (files if is_folder(files) else _measured(files)).select(*LISTING_COLUMNS)
 
-def _folder_prefix(spark: SparkSession, folder: str) -> str:
-    return Location(spark, folder).absolute_path().rstrip("/") + "/"
 
+def file_versions(files: DataFrame) -> DataFrame:
+    """The listing with ``file_md5``, the hash of each file's unpacked content."""
+    return (folders.with_hashes(files) if is_folder(files) else _measured(files)).select(*LISTING_COLUMNS, "file_md5")
 
-def _file_identity(spark: SparkSession, folder: str) -> list[Column]:
-    escaped = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    micros = F.unix_micros("_metadata.file_modification_time")
-    return [
-        F.substr(path, F.lit(len(_folder_prefix(spark, folder)) + 1)).alias("file_name"),
-        F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz")).alias("last_modified"),
-    ]
 
+def whole_files(files: DataFrame) -> DataFrame:
+    """The ``file_versions`` with each file's ``content``."""
+    return folders.with_contents(files) if is_folder(files) else _measured(files)
 
-def _numbered_lines(scan: DataFrame, folder: str) -> DataFrame:
-    """Number lines within each split of a file, and carry one count per split across.
 
-    A hash of the content cannot be computed in parallel, so these files are known by their size and time instead.
-    """
-    version = F.concat_ws(":", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
-    place = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("serial")
-    lines = materialize(_with_content(scan, folder, F.md5(version).alias("file_md5"), *place), "lines")
-
-    earlier_splits = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.zeroifnull(F.sum(F.count("*")).over(earlier_splits)) - F.min("serial")
-    offsets = materialize(lines.groupBy("file_name", "split").agg(offset.alias("offset")), "offsets")
-    return lines.join(offsets, ["file_name", "split"]).select(
-        "file_name",
-        "last_modified",
-        F.concat("content", F.lit("\n")).alias("content"),
-        (F.col("serial") + F.col("offset")).cast("int").alias("lines_before"),
-        "file_md5",
-    )
+def line_pieces(files: DataFrame) -> DataFrame:
+    """The ``file_versions`` with the ``content`` in pieces of whole lines, and the ``lines_before`` each piece."""
+    if is_folder(files):
+        return folders.with_lines(files, folders.PIECE_BYTES)
+    return _measured(files).withColumn("lines_before", F.lit(0))
 
 
-def _empty_files(listing: DataFrame, folder: str) -> DataFrame:
-    """Spark lists files of zero bytes but never scans them, so they are those listed and not scanned."""
-    spark, prefix = listing.sparkSession, _folder_prefix(listing.sparkSession, folder)
-    names = ([unquote(urlparse(uri).path).removeprefix(prefix)] for uri in listing.inputFiles())
-    scanned = listing.select(*_file_identity(spark, folder))
-    unscanned = literal_table(spark, names, "file_name string").join(scanned, "file_name", "left_anti")
-    rows = [(name, Location(spark, f"{folder}/{name}").modified()) for (name,) in unscanned.toLocalIterator()]
-    return literal_table(spark, rows, "file_name string, last_modified timestamp_ntz")
+def _measured(packed: DataFrame) -> DataFrame:
+    measures = {"size_bytes": F.octet_length("content").cast("bigint"), "file_md5": F.md5("content")}
+    return packed.withColumns({name: value for name, value in measures.items() if name not in packed.columns})

@@ -1,14 +1,15 @@
 """Named Parquet tables that jobs change by writing first and publishing afterwards.
 
 Plain Parquet cannot be overwritten safely: a job that stops half-way leaves neither the old rows nor the new.
-So every write goes to a new folder, and a small numbered index file says which folders make up each table::
+So every write goes to a new folder, and one small file points to the folders that now make up each table::
 
     with warehouse.draft() as draft:
         draft.append("raw.orders", orders)
         draft.replace("report.totals", totals)
 
-Readers see both changes once the block has ended, and neither if it fails. Nothing is ever overwritten or
-removed. One process writes to a warehouse at a time; its threads may hold drafts of different tables.
+Readers see both changes once the block has ended, and neither if it fails. A folder counts whole or not at all,
+so any Parquet reader can read a table's ``paths``. This is no transactional table format: there is no history and
+no locking. One process writes to a warehouse at a time, and its threads may only hold drafts of different tables.
 """
 
 from __future__ import annotations
@@ -17,53 +18,49 @@ import json
 import re
 import threading
 import uuid
-from collections import Counter
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
 from lakemill.sources.filesystem import Location
 from lakemill.sources.scratch import scratch_path
 from lakemill.sources.tables import empty_table
 
-PartitionValue = date | int | None
+PartitionValue = date | int | str | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ROUTE = "route"
-_SOURCE_FILE = "substring_index(_metadata.file_path, '/write=', -1)"
 
 
 class UnknownTableError(LookupError):
     """The warehouse has no table of that name."""
 
 
-class ConcurrentChangeError(RuntimeError):
-    """Someone else changed a table while a draft of it was open."""
-
-
 @dataclass(frozen=True)
 class TableEntry:
-    """What the index knows about a table.
+    """What a table is declared as, and where its rows lie.
 
-    ``folders`` maps each folder to the number of the write it holds. ``retired_files`` lie in those folders but
-    no longer count, because an update has written their rows anew.
+    ``folders`` maps each folder to the number of the write it holds, by which incremental jobs find new rows.
+    ``last_rewrite`` is the latest write that did more than add rows.
     """
 
     schema: dict
     partition_by: str | None = None
     folders: Mapping[str, int] = field(default_factory=dict)
     last_write: int = 0
-    retired_files: list[str] = field(default_factory=list)
+    last_rewrite: int = 0
+    max_lengths: Mapping[str, int] = field(default_factory=dict)
+    defaults: Mapping[str, str] = field(default_factory=dict)
 
 
-def source_file() -> Column:
-    """For a row read from a warehouse table, the name of its file as ``Draft.take_out`` wants it."""
-    return F.expr(_SOURCE_FILE)
+def source_folder() -> Column:
+    """For a row read from a warehouse table, the name of its folder as ``Draft.rewrite`` wants it."""
+    return F.regexp_extract("_metadata.file_path", ".*/(write=.*)/", 1)
 
 
 class Snapshot:
@@ -83,7 +80,7 @@ class Snapshot:
         return name in self.tables
 
     def entry(self, name: str) -> TableEntry:
-        """The index entry of a table that must exist."""
+        """The entry of a table that must exist."""
         if name not in self.tables:
             raise UnknownTableError(f"There is no table {name} in {self.root}")
         return self.tables[name]
@@ -101,15 +98,15 @@ class Snapshot:
     ) -> DataFrame:
         """The table's rows, or only those of later writes or of some partitions. Others are not even listed."""
         folders = [folder for folder, write in self.entry(name).folders.items() if write > after_write]
-        return self._read(name, folders if partitions is None else _in_partitions(folders, partitions))
+        return self._read(name, _in_partitions(folders, partitions))
+
+    def paths(self, name: str, partitions: Collection[PartitionValue] | None = None) -> list[str]:
+        """The folders that hold exactly the rows of a table or some partitions, whose values are in their names."""
+        return [f"{self.root}/{folder}" for folder in _in_partitions(list(self.entry(name).folders), partitions)]
 
-    def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
-        entry = self.entry(name)
-        options = {"basePath": f"{self.root}/{_home(name)}"} if entry.partition_by else {}
-        rows = self.read_folders(paths, self.schema(name), **options)
-        if paths and entry.retired_files:
-            return rows.where(f"{_SOURCE_FILE} NOT IN ({', '.join(map(repr, entry.retired_files))})")
-        return rows
+    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
+        options = {"basePath": f"{self.root}/{_home(name)}"} if self.entry(name).partition_by else {}
+        return self.read_folders(folders, self.schema(name), **options)
 
     def read_folders(self, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
         """The given columns of some folders of this warehouse."""
@@ -131,27 +128,48 @@ class Draft(Snapshot):
         """The rows of the latest write to a table, read back from storage instead of being computed again."""
         return self.read(name, after_write=self.last_write(name) - 1)
 
+    def was_rewritten(self, source: str, target: str) -> bool:
+        """Whether ``source`` has lost or changed rows since ``target`` last asked, which must then start over."""
+        return self.exists(source) and self.entry(source).last_rewrite > self.marks.get(_progress(source, target), 0)
+
     def unseen_rows(self, source: str, target: str, from_start: bool = False) -> DataFrame | None:
-        """The rows written to ``source`` since ``target`` last asked, now marked as seen; None without any write."""
-        mark = f"{target} from {source}"
-        seen = 0 if from_start else self.marks.get(mark, 0)
-        self.marks[mark] = self.last_write(source)
-        return self.read(source, after_write=seen) if self.marks[mark] > seen else None
+        """The rows written to ``source`` since ``target`` last asked, now marked as seen; None without any write.
 
-    def create(self, name: str, schema: str) -> None:
-        """Create an empty table with the columns given as DDL, unless it exists."""
-        self._declare(name, StructType.fromDDL(schema), None)
+        They include rows that were only written again, unless the caller starts over when ``was_rewritten``.
+        """
+        seen = self._catch_up(source, target, from_start)
+        return self.read(source, after_write=seen) if self.last_write(source) > seen else None
+
+    def unseen_partitions(self, source: str, target: str) -> set[str]:
+        """The partitions of ``source`` that were written or emptied since the like-partitioned ``target`` asked."""
+        seen, folders = self._catch_up(source, target), self.entry(source).folders
+        emptied = set(map(_partition_of, self.entry(target).folders)) - set(map(_partition_of, folders))
+        return emptied | {_partition_of(folder) for folder, write in folders.items() if write > seen}
+
+    def create(self, name: str, schema: str, defaults: Mapping[str, str] | None = None) -> None:
+        """Create an empty table with the columns given as DDL, unless it exists.
+
+        A ``varchar`` is text whose length loads keep to. ``defaults`` are what ``insert_rows`` puts in omitted columns.
+        """
+        columns = StructType.fromDDL(schema)
+        if not set(defaults or ()) <= set(columns.names):
+            raise ValueError(f"A default is given for a column that {name} does not have")
+        lengths = {each.name: each.dataType.length for each in columns if isinstance(each.dataType, VarcharType)}
+        texts = {column: StructField(column, StringType()) for column in lengths}
+        stored = StructType([texts.get(each.name, each) for each in columns])
+        self.tables.setdefault(name, TableEntry(stored.jsonValue(), max_lengths=lengths, defaults=dict(defaults or {})))
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows to a table. A new table is laid out by the date or integer column ``partition_by``."""
         self._declare(name, rows.schema, partition_by)
-        self._add(name, self._write(name, rows, self.tables[name].partition_by))
+        self._point_to(name, self._write(name, rows, self.tables[name].partition_by))
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Create or replace a table. ``rows`` may be derived from the table itself."""
         folders = self._write(name, rows, partition_by)
-        self.tables[name] = TableEntry(rows.schema.jsonValue(), partition_by, {}, self.last_write(name))
-        self._add(name, folders)
+        earlier = self.tables.get(name, TableEntry({}))
+        self.tables[name] = replace(earlier, schema=rows.schema.jsonValue(), partition_by=partition_by)
+        self._point_to(name, folders, instead_of=earlier.folders)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str, also: Collection[PartitionValue] = ()
@@ -160,26 +178,21 @@ class Draft(Snapshot):
         self._declare(name, rows.schema, partition_by)
         written = self._write(name, rows, partition_by)
         stale = _in_partitions(list(self.tables[name].folders), [*map(_partition_of, written), *also])
-        self._drop(name, stale)
-        self._add(name, written)
+        self._point_to(name, written, instead_of=stale)
 
     def clear(self, name: str) -> None:
         """Empty a table, if it exists, and keep its columns."""
-        if self.exists(name):
-            self._drop(name, self.tables[name].folders)
-
-    def take_out(self, name: str, source_files: Collection[str]) -> DataFrame:
-        """Remove at least the given files from a table, and return their rows to be changed and appended again.
-
-        A folder goes as a whole when half of its files are asked for, which keeps the index small.
-        """
-        asked = Counter(_folder_of(name, file) for file in source_files)
-        present = {folder: Location(self.spark, f"{self.root}/{folder}/part-*").count_matches() for folder in asked}
-        folders = {folder for folder, count in asked.items() if 2 * count >= present[folder]}
-        files = [file for file in source_files if _folder_of(name, file) not in folders]
-        rows = self._read(name, [*folders, *(_path_of(name, file) for file in files)])
-        self._drop(name, folders, files)
-        return rows
+        if self.exists(name) and self.entry(name).folders:
+            self._point_to(name, [], instead_of=self.entry(name).folders)
+
+    def rewrite(self, name: str, source_folders: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Write the rows of some folders anew after a ``change``. A partition is always written whole."""
+        entry, stale = self.entry(name), [f"{_home(name)}/{folder}" for folder in source_folders]
+        if entry.partition_by:
+            stale = _in_partitions(list(entry.folders), list(map(_partition_of, stale)))
+        rows = change(self._read(name, stale))
+        self._declare(name, rows.schema, None)
+        self._point_to(name, self._write(name, rows, entry.partition_by), instead_of=stale)
 
     def write_routed(self, name: str, rows: DataFrame, route: Column) -> dict[str, str]:
         """Write rows in one pass to a folder for each value of ``route``, and return the folders by value.
@@ -194,7 +207,7 @@ class Draft(Snapshot):
         self._declare(name, schema, None)
         if self.tables[name].partition_by:
             raise ValueError(f"Folders cannot be attached to the partitioned table {name}")
-        self._add(name, folders)
+        self._point_to(name, folders)
 
     def _declare(self, name: str, schema: StructType, partition_by: str | None) -> None:
         entry = self.tables.setdefault(name, TableEntry(schema.jsonValue(), partition_by))
@@ -217,16 +230,21 @@ class Draft(Snapshot):
         writer.partitionBy(partition_by).parquet(path)
         return _subfolders(self.spark, self.root, folder)
 
-    def _add(self, name: str, folders: Sequence[str]) -> None:
-        entry = self.tables[name]
+    def _point_to(self, name: str, folders: Sequence[str], instead_of: Collection[str] = ()) -> None:
+        entry, dropped = self.entry(name), set(instead_of)
         write = entry.last_write + 1
-        self.tables[name] = replace(entry, folders={**entry.folders, **dict.fromkeys(folders, write)}, last_write=write)
-
-    def _drop(self, name: str, folders: Collection[str], files: Collection[str] = ()) -> None:
-        entry, dropped = self.entry(name), set(folders)
-        kept = {folder: write for folder, write in entry.folders.items() if folder not in dropped}
-        retired = [file for file in (*entry.retired_files, *files) if _folder_of(name, file) in kept]
-        self.tables[name] = replace(entry, folders=kept, retired_files=retired)
+        kept = {folder: number for folder, number in entry.folders.items() if folder not in dropped}
+        rewrite = write if dropped else entry.last_rewrite
+        self.tables[name] = replace(
+            entry, folders=kept | dict.fromkeys(folders, write), last_write=write, last_rewrite=rewrite
+        )
+
+    def _catch_up(self, source: str, target: str, from_start: bool = False) -> int:
+        """The last write of ``source`` that ``target`` had seen. It has now seen them all."""
+        mark = _progress(source, target)
+        seen = 0 if from_start else self.marks.get(mark, 0)
+        self.marks[mark] = self.last_write(source)
+        return seen
 
 
 class Warehouse:
@@ -235,6 +253,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, str(root)).qualified()
+        self._pointer = Location(spark, f"{self.root}/_current.json")
         self._publishing = threading.Lock()
 
     @classmethod
@@ -242,16 +261,11 @@ class Warehouse:
         """An empty warehouse in the cluster's scratch space, which lasts until the application ends."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
-    def version(self) -> int:
-        """How many times changes have been published."""
-        return Location(self.spark, f"{self.root}/_index/*.json").count_matches()
-
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The tables as they are now, or as they were at an earlier version."""
-        version = self.version() if version is None else version
-        index = json.loads(self._index_file(version).read_text()) if version else {"tables": {}, "marks": {}}
-        tables = {name: TableEntry(**entry) for name, entry in index["tables"].items()}
-        return Snapshot(self.spark, self.root, tables, index["marks"])
+    def snapshot(self) -> Snapshot:
+        """The tables as they are now."""
+        current = json.loads(self._pointer.read_text()) if self._pointer.exists() else {"tables": {}, "marks": {}}
+        tables = {name: TableEntry(**entry) for name, entry in current["tables"].items()}
+        return Snapshot(self.spark, self.root, tables, current["marks"])
 
     def read(self, name: str) -> DataFrame:
         """The rows that a table has now. Later changes do not affect the result."""
@@ -272,7 +286,7 @@ class Warehouse:
         self._publish(draft)
 
     def unused_paths(self) -> list[str]:
-        """Folders and files that only earlier versions or failed jobs wrote. Ask while no job is running.
+        """Folders that were replaced, or that failed jobs wrote. Ask while no job is running.
 
         They still hold replaced and deleted rows, until the warehouse's owner removes them.
         """
@@ -287,9 +301,7 @@ class Warehouse:
                 elif folder not in used:
                     yield folder
 
-        folders = [folder for home in set(map(_home, tables)) for folder in unused_in(home)]
-        files = [_path_of(name, file) for name, entry in tables.items() for file in entry.retired_files]
-        return sorted(f"{self.root}/{path}" for path in folders + files)
+        return sorted(f"{self.root}/{folder}" for home in set(map(_home, tables)) for folder in unused_in(home))
 
     def _publish(self, draft: Draft) -> None:
         tables = _changed(draft.tables, draft.base.tables)
@@ -297,19 +309,13 @@ class Warehouse:
         if not tables and not marks:
             return
         with self._publishing:
-            version = self.version()
-            latest = self.snapshot(version)
-            contested = tables.keys() & _changed(latest.tables, draft.base.tables).keys()
-            if contested:
-                raise ConcurrentChangeError(f"Changed by another job meanwhile: {', '.join(sorted(contested))}")
-            index = {
-                "tables": {name: asdict(entry) for name, entry in {**latest.tables, **tables}.items()},
-                "marks": {**latest.marks, **marks},
-            }
-            self._index_file(version + 1).create_text(json.dumps(index))
+            latest = self.snapshot()
+            entries = {name: asdict(entry) for name, entry in (latest.tables | tables).items()}
+            self._pointer.replace_text(json.dumps({"tables": entries, "marks": latest.marks | marks}))
 
-    def _index_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.root}/_index/{version:010d}.json")
+
+def _progress(source: str, target: str) -> str:
+    return f"{target} from {source}"
 
 
 def _home(name: str) -> str:
@@ -317,14 +323,6 @@ def _home(name: str) -> str:
     return "/".join(re.sub(r"[^A-Za-z0-9_]", "-", part) or "-" for part in name.split("."))
 
 
-def _path_of(name: str, file: str) -> str:
-    return f"{_home(name)}/write={file}"
-
-
-def _folder_of(name: str, file: str) -> str:
-    return _path_of(name, file).rpartition("/")[0]
-
-
 def _subfolders(spark: SparkSession, root: str, parent: str) -> list[str]:
     """The ``key=value`` folders directly inside a folder of the warehouse."""
     location = Location(spark, f"{root}/{parent}")
@@ -335,9 +333,9 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def _in_partitions(folders: Sequence[str], values: Collection[PartitionValue | str]) -> list[str]:
-    wanted = {_NULL_PARTITION if value is None else str(value) for value in values}
-    return [folder for folder in folders if _partition_of(folder) in wanted]
+def _in_partitions(folders: Sequence[str], values: Collection[PartitionValue] | None) -> list[str]:
+    wanted = {_NULL_PARTITION if value is None else str(value) for value in values or ()}
+    return [folder for folder in folders if values is None or _partition_of(folder) in wanted]
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

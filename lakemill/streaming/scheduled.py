@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemill.context import RunContext
+from lakemill.operators.loading import purge_inbox
 from lakemill.operators.masking import Viewer
 from lakemill.plans.air_quality.raw import DOCUMENT_COLUMNS, RAW
 from lakemill.plans.air_quality.readings import CLEAN_COLUMNS
@@ -14,6 +15,7 @@ from lakemill.plans.privacy.cardholders import CARDHOLDER_SCHEMA
 from lakemill.plans.privacy.policies import view_rules
 from lakemill.plans.usage.spikes import MEASURES, METERING_SCHEMA
 from lakemill.sources.arrivals import stream_table
+from lakemill.sources.inbox import Inbox
 from lakemill.sources.stage import STAGE_SCHEMA, stream_stage
 from lakemill.sources.warehouse import Warehouse
 from lakemill.streaming import air_quality, devices, masked_views, usage
@@ -25,10 +27,20 @@ BATCH_BYTES = 256 * 1024**3
 
 
 def stream_aqi_ingest(
-    spark: SparkSession, folder: str, *, warehouse: Warehouse, packed: bool = False, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    folder: str | Inbox,
+    *,
+    warehouse: Warehouse,
+    packed: bool = False,
+    purge: bool = False,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Append newly arrived air-quality files, plain, compressed or packed in Parquet, to the raw table."""
+    if purge and not isinstance(folder, Inbox):
+        raise ValueError("Only an Inbox is purged. For a folder of your own, removable_files lists what can go")
     air_quality.ingest_snapshots(_files(spark, folder, packed, batch_bytes), warehouse, RunContext())
+    if purge:
+        purge_inbox(warehouse, folder, RAW)
     return warehouse.read(RAW).select(*DOCUMENT_COLUMNS)
 
 
@@ -74,7 +86,9 @@ def stream_usage_spikes(
     return warehouse.read(usage.HOURLY_SPIKES).select("checked_at", "warehouse_name", *MEASURES)
 
 
-def _files(spark: SparkSession, folder: str, packed: bool, batch_bytes: int) -> DataFrame:
+def _files(spark: SparkSession, folder: str | Inbox, packed: bool, batch_bytes: int) -> DataFrame:
+    if isinstance(folder, Inbox):
+        return folder.stream(batch_bytes)
     if packed:
         return stream_table(spark, folder, STAGE_SCHEMA, batch_bytes)
     return stream_stage(spark, folder, batch_bytes)

@@ -2,16 +2,28 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lakemill.functions.documents import array_length, is_object, parse_or_fail, parse_strict, texts_under_keys
+from lakemill.functions.documents import (
+    array_length,
+    canonical_text,
+    is_object,
+    parse_or_fail,
+    parse_value,
+    scalar_at,
+    string_at,
+    texts_under_keys,
+    whole_number_at,
+    without_null_fields,
+)
 from lakemill.functions.masks import cover_json_keys
 from tests.helpers import evaluate
 
 # Damaged JSON, made up for the test.
-INVALID = ["", " ", '{"a":1', '{"a":1} x', '{"a":1}}', "[1]]", "1,2", "{'a':1}", "NaN", "01", '{"a":1,"a":2}', None]
+INVALID = ["", " ", '{"a":1', '{"a":1} x', '{"a":1}}', "[1]]", "1,2", "{'a':1}", "NaN", "01", "{1:2}", None]
+INVALID += ['{"a":1,"a":2} x', '{"a":1,"a":2}]', '{"a":1,"a":NaN}', '{"a":1,a:2}', '{"a":1,"a":2},3']
 
 
 def test_only_exactly_one_value_is_valid(spark):
-    parsed = evaluate(spark, lambda text: F.to_json(parse_strict(text)), [' {"a": [1]}\n', "null", *INVALID])
+    parsed = evaluate(spark, lambda text: F.to_json(parse_value(text)), [' {"a": [1]}\n', "null", *INVALID])
     assert parsed == ['{"a":[1]}', "null", *[None] * len(INVALID)]
 
 
@@ -23,8 +35,8 @@ def test_invalid_text_can_fail_the_job_but_null_does_not(spark):
 
 def test_objects_and_arrays_are_told_from_other_values(spark):
     texts = ["{}", "[]", "[1, {}, null]", '"{}"', "null"]
-    assert evaluate(spark, lambda text: is_object(parse_strict(text)), texts) == [True, False, False, False, False]
-    assert evaluate(spark, lambda text: array_length(parse_strict(text)), texts) == [None, 0, 3, None, None]
+    assert evaluate(spark, lambda text: is_object(parse_value(text)), texts) == [True, False, False, False, False]
+    assert evaluate(spark, lambda text: array_length(parse_value(text)), texts) == [None, 0, 3, None, None]
 
 
 def test_dots_and_case_belong_to_a_key(spark):
@@ -34,5 +46,38 @@ def test_dots_and_case_belong_to_a_key(spark):
 
 def test_covering_keys_leaks_nothing_from_invalid_text(spark):
     texts = ['{"k": [1], "z": {"k": 2}, "n": null}', '["k"]', *INVALID]
-    covered = evaluate(spark, lambda text: F.to_json(cover_json_keys(text, ["k"], "*")), texts)
+    covered = evaluate(spark, lambda text: cover_json_keys(text, ["k"], "*"), texts)
     assert covered == ['{"n":null,"z":{"k":2},"k":"*"}', *[None] * (len(texts) - 1)]
+
+
+def test_the_last_value_of_a_repeated_key_counts_at_any_depth(spark):
+    texts = ['{"a": {"x": 1}, "a": {"y": 2}}', r'[5, {"k": [{"a": 1, "b": null, "a": "<é>"}]}]']
+    expected = ['{"a":{"y":2}}', '[5,{"k":[{"a":"<é>","b":null}]}]']
+    assert evaluate(spark, lambda text: F.to_json(parse_or_fail(text)), texts) == expected
+
+
+def test_covering_keys_leaves_all_numbers_as_they_were_written(spark):
+    kept = r'"a":1.0,"b":[12345678901234567890123456789012345678901,1e400,-0.50],"c":"7 \"8\" 9"'
+    covered = evaluate(spark, lambda text: cover_json_keys(text, ["k"], "*"), [f'{{"k":1,{kept},"k":2}}'])
+    assert covered == [f'{{{kept},"k":"*"}}']
+
+
+def test_canonical_text_sorts_keys_by_code_point(spark):
+    texts = ['{"😀": 1, "～": 2, "a": 3}', r'{"😀": 1, "a": 3, "～": 2}', r'"😀 \\ud83d"']
+    assert evaluate(spark, canonical_text, texts) == [*['{"a":3,"～":2,"😀":1}'] * 2, r"😀 \ud83d"]
+
+
+def test_values_are_picked_by_their_kind(spark):
+    def picked(pick):
+        texts = ['"7"', "7", "7.0", "1e10", "7.5", "1e19", "true", "[7]", '{"a":7}', "null"]
+        return evaluate(spark, lambda text: pick(parse_value(text), "$"), texts)
+
+    assert picked(string_at) == ["7", *[None] * 9]
+    assert picked(whole_number_at) == [None, 7, 7, 10**10, *[None] * 6]
+    assert picked(scalar_at)[6:] == ["true", None, None, None]
+
+
+def test_null_fields_are_dropped_but_not_null_elements_or_text_that_looks_like_them(spark):
+    text = r'{"a":null,"b":[null,{"c":null}],"d":"\"x\":null,}","e":{"f":1,"g":null,"h":null},"i":null}'
+    stripped = evaluate(spark, lambda text: F.to_json(without_null_fields(parse_value(text))), [text, "null"])
+    assert stripped == [r'{"b":[null,{}],"d":"\"x\":null,}","e":{"f":1}}', "null"]

@@ -1,8 +1,8 @@
 from pyspark.sql import functions as F
 
-from lakemill.plans.feeds import backlog, queries
-from lakemill.plans.feeds.control import load_from_control_table
-from lakemill.sources.tables import read_table
+from lakemill.plans.feeds import backlog, control, queries
+from lakemill.plans.feeds.control import CONTROL_SCHEMA, load_from_control_table
+from lakemill.sources.tables import literal_table, read_table
 from tests.helpers import RUN, stage, tuples, values
 
 
@@ -13,16 +13,16 @@ def test_a_second_controlled_load_reads_only_forced_and_aborted_files(spark, awk
             assert warehouse.read(target).count() == loaded
             assert warehouse.read(f"{target}_quarantine").count() == rejected
 
-    control = read_table(spark, awkward_dir, "load_control").withColumn("force_insert", F.col("load_id") == 5)
-    second = load_from_control_table(warehouse, control, read_table(spark, awkward_dir, "feed_files"), RUN)
+    rows = read_table(spark, awkward_dir, "load_control").withColumn("force_insert", F.col("load_id") == 5)
+    second = load_from_control_table(warehouse, rows, read_table(spark, awkward_dir, "feed_files"), RUN)
     statuses = dict(tuples(second, "load_id", "status"))
     assert (statuses[1], statuses[2], statuses[5]) == ("NO_FILES", "ABORTED", "LOADED")
     assert warehouse.read("DB.A.PRODUCT_SALES").count() == 2 * first[5][5]
 
 
 def test_a_pattern_that_does_not_compile_makes_its_row_invalid(spark, awkward_dir, warehouse):
-    control = read_table(spark, awkward_dir, "load_control").where("load_id = 1").withColumn("file_pattern", F.lit("["))
-    report = load_from_control_table(warehouse, control, read_table(spark, awkward_dir, "feed_files"), RUN)
+    rows = read_table(spark, awkward_dir, "load_control").where("load_id = 1").withColumn("file_pattern", F.lit("["))
+    report = load_from_control_table(warehouse, rows, read_table(spark, awkward_dir, "feed_files"), RUN)
     assert values(report, "status") == ["INVALID"]
 
 
@@ -49,3 +49,32 @@ def test_draining_resumes_after_a_stop_and_takes_later_arrivals(spark, warehouse
     assert backlog.drain_loads(warehouse, stage(spark, contents), load) == 3
     assert taken == ["ab", "c", "c", "d", "0"]
     assert values(warehouse.read("loaded"), "file_name") == sorted(contents)
+
+
+def control_row(number, table, file_type):
+    return number, f"{table.lower()}/", "DB", "S", table, file_type, ".*", None, "CONTINUE", 0, False, True, True
+
+
+def test_control_rows_alone_fill_existing_tables_in_groups_of_any_size(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(control, "ROWS_AT_A_TIME", 3)
+    earlier = literal_table(spark, [(False, 1, None)], "Done boolean, size_bytes int, tags array<int>")
+    warehouse.store("DB.S.EVENTS", earlier)
+    with warehouse.draft() as draft:
+        draft.create("DB.S.CODES", "code varchar(2), line_no int, amount tinyint")
+    files = {
+        "events/a": '{"done": true, "SIZE_BYTES": "2.5", "tags": [1]}\n{"done": "perhaps"}',
+        "codes/a": "abc,1\nd,300",
+        "purchases/a": '[1, "2"]\n[3, "x"]',
+    }
+    targets = {"EVENTS": "JSON", "MISSING": "CSV", "CODES": "csv", "PURCHASES": "JSON"}
+    rows = literal_table(spark, [control_row(at, *each) for at, each in enumerate(targets.items())], CONTROL_SCHEMA)
+
+    def outcomes():
+        report = load_from_control_table(warehouse, rows, stage(spark, files), RUN)
+        return [row[1:] for row in tuples(report, "load_id", "status", "rows_rejected")]
+
+    assert outcomes() == [("LOADED", 1), ("INVALID", 0), ("LOADED", 1), ("LOADED", 1)]
+    assert outcomes() == [("NO_FILES", 0), ("INVALID", 0), ("NO_FILES", 0), ("NO_FILES", 0)]
+    assert tuples(warehouse.read("DB.S.EVENTS")) == [(False, 1, None), (True, 3, [1])]
+    assert tuples(warehouse.read("DB.S.CODES")) == [("ab", 1, 1)]
+    assert values(warehouse.read("DB.S.PURCHASES"), "price") == [1, 2]

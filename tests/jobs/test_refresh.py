@@ -4,7 +4,9 @@ import json
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
+from lakemill.operators.changes import delete_where
 from lakemill.plans.air_quality import refresh
 from lakemill.plans.air_quality.queries import aqi_load_once
 from lakemill.plans.air_quality.readings import WIDE_COLUMNS
@@ -105,3 +107,44 @@ def test_a_second_run_finds_every_file_loaded_unless_it_is_forced(spark, awkward
     assert totals() == (len(table(awkward_dir, "aqi_files")) - 1, documents - 1)
     assert totals() == (0, 0)
     assert totals(force=True) == (0, documents)
+
+
+def test_a_deleted_match_leaves_the_clean_tables_and_the_star(spark, warehouse):
+    star.load_star(warehouse, staged(spark, august(5), a=match(1, ball("Al", 1)), b=match(2, ball("Al", 2))), RUN)
+    files = staged(spark, august(6), newer=match(1, ball("Al", 4)))
+    star.load_star(warehouse, files, RUN)
+    members = tuples(dimensions.list_members(warehouse.snapshot()))
+    with warehouse.draft() as draft:
+        delete_where(draft, "raw.matches", F.col("stg_file_name") != "a")
+    star.load_star(warehouse, files, RUN)
+
+    assert tuples(warehouse.read("clean.match_details"), "stg_file_name") == [("a",)]
+    assert tuples(warehouse.read(facts.DELIVERY_FACT), "match_id", "runs") == [(1, 1)]
+    assert tuples(dimensions.list_members(warehouse.snapshot())) == members
+
+
+def test_the_delivery_fact_is_only_begun_on_request_and_a_merge_leaves_other_years_alone(spark, warehouse):
+    matches = {name: match(year, ball("Al", 1), dates=[f"{year}-05-01"]) for name, year in (("a", 2020), ("b", 2021))}
+    star.load_star(warehouse, staged(spark, august(5), **matches), RUN, with_deliveries=False)
+    assert not warehouse.snapshot().exists(facts.DELIVERY_FACT)
+    star.load_star(warehouse, staged(spark, august(5), **matches), RUN)
+
+    before = warehouse.snapshot()
+    moved = staged(spark, august(6), newer=match(2021, ball("Al", 6), dates=["2022-05-01"]))
+    star.load_star(warehouse, moved, RUN, with_deliveries=False)
+    deliveries = tuples(warehouse.read(facts.DELIVERY_FACT), "match_id", facts.YEAR, "runs")
+    assert deliveries == [(2020, 2020, 1), (2021, 2022, 6)]
+    for name in (facts.MATCH_FACT, facts.DELIVERY_FACT):
+        assert set(before.paths(name)) & set(warehouse.snapshot().paths(name)) == set(before.paths(name, [2020]))
+
+
+def test_a_superseded_snapshot_returns_and_an_emptied_day_vanishes(spark, warehouse):
+    first, second = "01-08-2025 12:00:00", "02-08-2025 12:00:00"
+    files = staged(spark, august(5), a=snapshot(first, {}), b=snapshot(first, {"station": "B"}), c=snapshot(second, {}))
+    refresh.load_and_refresh(warehouse, files, RUN)
+    assert refresh.preview(warehouse, rows=1).count() == 1 < refresh.preview(warehouse).count()
+    for condition, expected in ((F.col("stg_file_name") != "a", [("A",)]), (None, [])):
+        with warehouse.draft() as draft:
+            delete_where(draft, "raw.air_quality", condition)
+        refresh.load_and_refresh(warehouse, files, RUN)
+        assert tuples(warehouse.read(refresh.WIDE), "station") == expected

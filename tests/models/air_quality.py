@@ -63,17 +63,17 @@ def raw(files):
     ]
 
 
-def ranked(files):
+def ranked(files, change=list):
     rows = []
-    for rivals in grouped(raw(files), "index_record_ts").values():
+    for rivals in grouped(change(raw(files)), "index_record_ts").values():
         rivals.sort(key=lambda row: (row["stg_file_load_ts"], row["stg_file_name"], row["doc_no"]), reverse=True)
         rows += [row | {"latest_file_rank": rank} for rank, row in enumerate(rivals, 1)]
     return rows
 
 
-def clean(files):
+def clean(files, change=list):
     rows = []
-    for winner in grouped(ranked(files), "latest_file_rank")[(1,)]:
+    for winner in grouped(ranked(files, change), "latest_file_rank")[(1,)]:
         for number, record in elements(winner["document"]["records"]):
             row = pick(winner, "index_record_ts", "stg_file_name") | {"record_no": number}
             row["pollutant_id"] = trimmed(at(record, "pollutant_id"))
@@ -88,9 +88,9 @@ def clean(files):
     return rows
 
 
-def wide(files):
+def wide(files, change=list):
     rows = []
-    for readings in grouped(clean(files), *STATION).values():
+    for readings in grouped(clean(files, change), *STATION).values():
         row = pick(readings[0], *STATION)
         for pollutant, column in POLLUTANTS.items():
             averages = [reading["pollutant_avg"] for reading in readings if reading["pollutant_id"] == pollutant]

@@ -1,6 +1,7 @@
 """The feeds, one line at a time."""
 
 import csv
+import json
 import re
 from collections import Counter
 from typing import NamedTuple
@@ -76,7 +77,8 @@ def judge(line, feed, truncate):
         record = parse_json(line)
         if not isinstance(record, dict):
             return "bad_json"
-        if any(times > 1 and key in feed.columns for key, times in Counter(map(str.lower, record)).items()):
+        keys = Counter(key.lower() for key, _ in json.loads(line, object_pairs_hook=list))
+        if any(keys[name] > 1 for name in feed.columns):
             return "ambiguous_key"
         given = dict.fromkeys(feed.columns) | {key.lower(): value for key, value in record.items()}
     form = PLAIN if feed.delimiter else NUMERIC

@@ -14,11 +14,11 @@ PLAIN = r"[+-]?[0-9]+(\.[0-9]+)?"
 NUMERIC = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
 
 
-def parse_json(text):
-    """The one JSON value of ``text``, or ``INVALID``."""
+def parse_json(text, unique_keys=False):
+    """The one JSON value of ``text``, or ``INVALID``. Of a repeated key the last value counts, if it may repeat."""
 
     def unique(pairs):
-        if len(dict(pairs)) != len(pairs):
+        if unique_keys and len(dict(pairs)) != len(pairs):
             raise ValueError("repeated key")
         return dict(pairs)
 
@@ -33,7 +33,7 @@ def parse_json(text):
 
 def documents(file):
     """The numbered documents of a staged file, or None if it is unreadable."""
-    value = parse_json(file["content"].removeprefix("\N{BYTE ORDER MARK}"))
+    value = parse_json(file["content"].removeprefix("\N{BYTE ORDER MARK}"), unique_keys=True)
     return None if value is INVALID else list(enumerate(value if isinstance(value, list) else [value], 1))
 
 
@@ -64,6 +64,10 @@ def text(value):
     return json.dumps(value, separators=(",", ":"), sort_keys=True, ensure_ascii=False, default=float)
 
 
+def scalar(value):
+    return None if isinstance(value, dict | list) else text(value)
+
+
 def trimmed(value):
     return None if text(value) is None else text(value).strip(" ")
 

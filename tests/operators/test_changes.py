@@ -1,10 +1,20 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lakemill.operators.changes import delete_where, fill_column, insert_rows, update_where, upsert
-from lakemill.operators.keys import append_in_sequence, highest_key
+from lakemill import Warehouse
+from lakemill.operators.changes import (
+    IDENTITY,
+    INSERT_TIME,
+    INSERT_USER,
+    delete_where,
+    fill_column,
+    insert_rows,
+    update_where,
+    upsert,
+)
+from lakemill.operators.keys import append_in_sequence, highest_key, with_new_keys
 from lakemill.sources.tables import literal_table
-from tests.helpers import tuples, values
+from tests.helpers import RUN, tuples, values
 
 ROWS = [(1, None), (2, 20), (2, 21), (3, 30)]
 
@@ -21,8 +31,8 @@ def draft(request, spark, warehouse):
         yield draft
 
 
-def test_inserts_are_converted_and_take_defaults(spark, draft):
-    assert insert_rows(draft, "t", spark.range(1).selectExpr("'4' AS key"), {"amount": F.lit(7), "key": F.lit(0)}) == 1
+def test_inserts_are_converted_and_omitted_columns_are_null(spark, draft):
+    assert insert_rows(draft, "t", spark.range(1).selectExpr("'4' AS key", "7 AS amount")) == 1
     assert insert_rows(draft, "t", spark.range(1).selectExpr("8 AS amount")) == 1
     assert tuples(draft.read("t")) == [(None, 8), *ROWS, (4, 7)]
     with pytest.raises(ValueError, match="no column id"):
@@ -36,19 +46,35 @@ def test_an_update_reads_old_values_and_rewrites_only_affected_folders(draft):
     assert untouched < set(draft.read("t").inputFiles())
 
 
-def test_changes_to_a_few_rows_rewrite_only_their_files(spark, warehouse):
-    warehouse.store("t", spark.range(0, 100, numPartitions=10))
+def test_defaults_are_kept_with_the_table_and_fill_only_omitted_columns(spark, warehouse):
+    defaults = {"number": IDENTITY, "size": "2 + 3", "who": INSERT_USER, "at": INSERT_TIME}
+    with warehouse.draft() as draft:
+        draft.create("t", "number bigint, id bigint, size int, who varchar(9), at timestamp_ntz", defaults)
+    for rows in (spark.range(1), spark.range(1, 2).selectExpr("id", "NULL AS size", "'me' AS who")):
+        with Warehouse(spark, warehouse.root).draft() as draft:
+            insert_rows(draft, "t", rows, RUN)
+            fill_column(draft, "t", "id", F.col("id"))
+    assert [row[1:] for row in tuples(warehouse.read("t"))] == [(0, 5, "tester", RUN.now), (1, None, "me", RUN.now)]
+
+
+def test_plain_spark_reads_only_the_live_rows_of_a_changed_table(spark, draft):
     for expected in (1, 0):
-        with warehouse.draft() as draft:
-            assert delete_where(draft, "t", F.col("id") == 5) == expected
-            assert update_where(draft, "t", F.col("id") == 95, {"id": F.lit(-1)}) == expected
-    assert values(warehouse.read("t"), "id") == [number for number in range(-1, 100) if number not in (5, 95)]
-    assert draft.last_written("t").count() == 10
-    assert len(warehouse.unused_paths()) == 2
+        assert delete_where(draft, "t", F.col("amount") == 20) == expected
+        assert update_where(draft, "t", F.col("amount") == 30, {"amount": F.lit(-1)}) == expected
+    assert values(spark.read.parquet(*draft.paths("t")), "amount") == [None, -1, 21]
 
-    with warehouse.draft() as draft:
-        assert delete_where(draft, "t", F.col("id") >= 10) == 89
-    assert values(warehouse.read("t"), "id") == [-1, 0, 1, 2, 3, 4, 6, 7, 8, 9] and not draft.entry("t").retired_files
+
+def test_a_reader_learns_of_a_rewrite_but_not_of_an_append(spark, draft):
+    draft.unseen_rows("t", "reader")
+    upsert(draft, "t", pairs(spark, (9, 90)), ["key"])
+    assert not draft.was_rewritten("t", "reader")
+    delete_where(draft, "t", F.col("key") == 9)
+    assert draft.was_rewritten("t", "reader")
+
+
+def test_unordered_keys_leave_gaps_that_go_with_the_size_of_a_write(spark, draft):
+    keys = values(with_new_keys(draft, "t", spark.range(0, 400, numPartitions=20), "amount"), "amount")
+    assert len(set(keys)) == 400 and 30 < keys[0] and keys[-1] <= 30 + 2 * 400
 
 
 def test_a_change_without_matches_writes_nothing(draft):

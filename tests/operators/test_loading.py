@@ -29,7 +29,8 @@ def test_every_record_and_every_file_is_accounted_for(warehouse):
 
 def test_only_new_and_changed_files_are_loaded_unless_forced(warehouse):
     load(warehouse, FILES)
-    assert load(warehouse, FILES) == LoadReport(0, 0, 0, False) and warehouse.version() == 1
+    before = warehouse.snapshot().tables
+    assert load(warehouse, FILES) == LoadReport(0, 0, 0, False) and warehouse.snapshot().tables == before
     assert load(warehouse, FILES | {"good": "4", "copy": FILES["good"]}).files_read == 2
     assert values(warehouse.read("numbers"), "number") == [1, 1, 2, 2, 3, 4]
     assert warehouse.read("numbers_quarantine").count() == 2

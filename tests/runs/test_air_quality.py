@@ -1,5 +1,5 @@
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -65,5 +65,19 @@ def test_each_refresh_equals_a_full_build_of_what_has_arrived(spark, data_dir, f
     assert_same_rows(queries.aqi_incremental_refresh(spark, data_dir), expected)
 
 
+def test_a_refresh_after_each_change_equals_a_full_build_of_the_changed_rows(spark, data_dir, files):
+    def deleted(rows):
+        return [row for row in rows if row["json_version"] != "3.2.4"]
+
+    def moved(rows):
+        early = ((row, row["stg_file_load_ts"] < datetime(2025, 8, 10)) for row in deleted(rows))
+        shifts = ((row, timedelta(hours=5.5 * is_early)) for row, is_early in early)
+        return [row | {"index_record_ts": row["index_record_ts"] - shift} for row, shift in shifts]
+
+    states = {1: model.wide(files, deleted), 2: model.wide(files, moved)}
+    expected = [row | {"change_no": number} for number, rows in states.items() for row in rows]
+    assert_same_rows(queries.refresh_after_changes(spark, data_dir), expected)
+
+
 def test_daily_rollup(spark, data_dir, files):
     assert_same_rows(queries.aqi_daily_rollup(spark, data_dir), model.daily_rollup(files))

@@ -5,10 +5,10 @@ from datetime import date, datetime
 
 import pytest
 
-from lakemill.plans.feeds import queries
+from lakemill.plans.feeds import backlog, queries
 from tests.helpers import assert_same_rows, assert_surrogate_keys, rows_of, table, tuples
 from tests.models import feeds as model
-from tests.models.values import at, grouped, known, pick, text
+from tests.models.values import at, grouped, known, pick, scalar
 
 
 @pytest.fixture
@@ -31,6 +31,12 @@ def test_rejects_of_all_feeds(spark, data_dir, files):
     assert_same_rows(queries.csv_load_rejects(spark, data_dir), model.rejects(files))
 
 
+def test_every_record_of_every_feed_is_counted_as_good_or_bad(spark, data_dir, files):
+    verdicts = {folder: [isinstance(each, dict) for *_, each in model.judged(files, folder)] for folder in model.FEEDS}
+    expected = [(folder, len(good), sum(good), good.count(False)) for folder, good in verdicts.items() if good]
+    assert tuples(queries.feed_record_counts(spark, data_dir)) == sorted(expected)
+
+
 def test_length_policies(spark, data_dir, files):
     rejecting = [row | {"policy": "reject", "was_cut": False} for row in model.good(files, "machines")]
     cutting = [row | {"policy": "truncate"} for row in model.good(files, "machines", truncate=True)]
@@ -39,21 +45,21 @@ def test_length_policies(spark, data_dir, files):
 
 def test_json_keys_match_columns_by_name(spark, data_dir, files):
     sales = model.good(files, "product_sales")
-    expected = [row | {"customer_email": text(at(row["customer_info"], "email"))} for row in sales]
+    expected = [row | {"customer_email": scalar(at(row["customer_info"], "email"))} for row in sales]
     assert_same_rows(queries.load_match_by_name(spark, data_dir), expected, ignoring=["customer_info"])
 
 
 def test_secure_extract(spark, data_dir, files):
     expected = [
         pick(row, "product_id", "sales_date", "sales_amount")
-        | {"customer_name": text(at(row["customer_info"], "name"))}
+        | {"customer_name": scalar(at(row["customer_info"], "name"))}
         for row in model.good(files, "product_sales")
     ]
     assert_same_rows(queries.secure_sales_extract(spark, data_dir), expected)
     assert_same_rows(spark.sql("SELECT * FROM secure_sales"), expected)
 
 
-def test_loads_stay_within_the_size_limit(spark, data_dir, files):
+def test_loads_stay_within_the_size_limit(spark, data_dir, files, warehouse):
     queue = sorted(files, key=lambda file: (file["last_modified"], file["file_name"]))
     sizes = [len(file["content"].encode()) for file in queue]
     loads = model.greedy_batches(sizes, min(100_000_000, math.ceil(sum(sizes) / 10)))
@@ -61,7 +67,9 @@ def test_loads_stay_within_the_size_limit(spark, data_dir, files):
     for load, size in zip(loads, sizes):
         totals[load] += size
     expected = [(file["file_name"], size, load, totals[load]) for file, size, load in zip(queue, sizes, loads)]
-    assert tuples(queries.load_size_limit(spark, data_dir)) == sorted(expected)
+    assert tuples(queries.load_size_limit(spark, data_dir, warehouse=warehouse)) == sorted(expected)
+    lines = sorted((*place.values(), line) for place, line in model.lines(files))
+    assert tuples(warehouse.read(backlog.RAW_LINES), "file_name", "line_no", "line") == lines
 
 
 @pytest.mark.parametrize("run", [queries.purchases_all_or_nothing, queries.purchases_until_error])

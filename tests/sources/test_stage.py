@@ -1,15 +1,23 @@
+import bz2
 import gzip
 import os
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from lakemill import Warehouse
+from lakemill.operators.loading import LoadOptions
 from lakemill.plans.air_quality.queries import aqi_wide
 from lakemill.plans.feeds.catalog import REPAIRS
 from lakemill.plans.feeds.queries import csv_load_repairs
-from lakemill.sources.stage import list_stage, read_stage
+from lakemill.sources import folders
+from lakemill.sources.stage import line_pieces, listing_of, read_stage, whole_files
+from lakemill.sources.tables import literal_table
 from tests.helpers import RUN, assert_same_rows, table, tuples
 from tests.models import air_quality, feeds
+from tests.models.values import md5
 
 MODIFIED = datetime(2025, 3, 9, 2, 30)
 
@@ -30,22 +38,25 @@ def folder(tmp_path):
     put(root, "deep/er/packed.json.gz", "größe".encode())
     put(root, "100% a+b é.txt", b"bad \xff byte")
     put(root, "deep/empty é+.csv", b"")
+    put(root, "_late/.hidden", bz2.compress(b"packed without saying so"))
     return root
 
 
 def test_every_file_is_read_whole_under_its_relative_name(spark, folder):
-    assert tuples(read_stage(spark, str(folder))) == [
+    assert tuples(whole_files(read_stage(spark, str(folder))), "file_name", "last_modified", "content") == [
         ("100% a+b é.txt", MODIFIED, "bad \N{REPLACEMENT CHARACTER} byte"),
+        ("_late/.hidden", MODIFIED, "packed without saying so"),
         ("day=1/plain.csv", MODIFIED, "\N{BYTE ORDER MARK}a,b\r\nc\n"),
         ("deep/empty é+.csv", MODIFIED, ""),
         ("deep/er/packed.json.gz", MODIFIED, "größe"),
     ]
 
 
-def test_a_listing_has_the_size_on_disk_of_every_file(spark, folder):
+@pytest.mark.parametrize("folders_per_task", [1, 500])
+def test_a_listing_has_the_size_on_disk_of_every_file(spark, folder, folders_per_task):
     files = [path for path in folder.rglob("*") if path.is_file()]
     expected = sorted((str(path.relative_to(folder)), MODIFIED, path.stat().st_size) for path in files)
-    assert tuples(list_stage(spark, f"{folder}/")) == expected
+    assert tuples(listing_of(folders.list_folder(spark, f"{folder}/", folders_per_task))) == expected
 
 
 def test_runs_take_a_folder_of_files_in_place_of_a_packed_stage(spark, awkward_dir, tmp_path):
@@ -56,21 +67,45 @@ def test_runs_take_a_folder_of_files_in_place_of_a_packed_stage(spark, awkward_d
     assert_same_rows(csv_load_repairs(spark, str(tmp_path)), feeds.good(table(awkward_dir, "feed_files"), "repairs"))
 
 
-def test_a_feed_includes_its_compressed_files_on_request(spark, tmp_path):
-    put(tmp_path / "feed_files", "repairs/a.csv.gz", b"header\nA1,,\n")
-    assert csv_load_repairs(spark, str(tmp_path)).isEmpty()
-    loaded = csv_load_repairs(spark, str(tmp_path), gzipped=True)
-    assert tuples(loaded) == [("repairs/a.csv.gz", 2, "A1", None, None)]
-
-
-def test_a_large_file_is_read_by_many_tasks_with_the_same_records(spark, sample_dir, warehouse, tmp_path, settings):
-    files = feeds.files_of(table(sample_dir, "feed_files"), "repairs", ".csv")
-    files = [*files[:3], {"file_name": "repairs/large.csv", "content": "".join(file["content"] for file in files)}]
-    for file in files:
-        put(tmp_path / "stage", file["file_name"], file["content"].encode())
-    settings({"spark.sql.files.maxPartitionBytes": "20000"})
-
-    staged = read_stage(spark, str(tmp_path / "stage"), split_above_bytes=50_000)
-    assert staged.where("octet_length(content) > 50000").isEmpty()
-    assert [REPAIRS.load(warehouse, staged, RUN).files_read for _ in range(2)] == [4, 0]
-    assert_same_rows(warehouse.read(REPAIRS.table).select(*REPAIRS.columns), feeds.good(files, "repairs"))
+def test_a_feed_includes_its_compressed_files(spark, tmp_path):
+    put(tmp_path / "feed_files", "repairs/_a.csv.gz", b"header\nA1,,\n")
+    assert tuples(csv_load_repairs(spark, str(tmp_path))) == [("repairs/_a.csv.gz", 2, "A1", None, None)]
+
+
+@pytest.mark.parametrize("name", ["repairs/large.csv", "repairs/large.csv.gz"])
+def test_a_file_in_many_pieces_has_the_same_records_and_hash(spark, sample_dir, warehouse, tmp_path, monkeypatch, name):
+    content = "".join(file["content"] for file in feeds.files_of(table(sample_dir, "feed_files"), "repairs", ".csv"))
+    put(tmp_path / "stage", name, content.encode())
+    monkeypatch.setattr(folders, "PIECE_BYTES", 20_000)
+    staged = read_stage(spark, str(tmp_path / "stage"))
+    assert line_pieces(staged).where("octet_length(content) < 21000").count() > len(content) / 21_000
+
+    elsewhere = literal_table(spark, [(name, md5({"content": content}))], "file_name string, file_md5 string")
+    assert not REPAIRS.load(Warehouse.temporary(spark), staged, RUN, LoadOptions(loaded_elsewhere=elsewhere)).files_read
+    assert REPAIRS.load(warehouse, staged, RUN).files_read == 1
+    put(tmp_path / "stage", name, content.encode(), datetime(2025, 4, 1))
+    assert REPAIRS.load(warehouse, read_stage(spark, str(tmp_path / "stage")), RUN).files_read == 0
+    expected = feeds.good([{"file_name": "repairs/large.csv", "content": content}], "repairs")
+    assert_same_rows(warehouse.read(REPAIRS.table).select(*REPAIRS.columns), expected, ignoring=["file_name"])
+
+
+def test_a_load_opens_no_file_that_it_has_dealt_with(spark, warehouse, tmp_path):
+    def load(readable):
+        staged = read_stage(spark, str(tmp_path / "stage"))
+        path = F.when(F.col("file_name").isin(readable), F.col("path")).otherwise("/cannot/be/opened")
+        return REPAIRS.load(warehouse, staged.withColumn("path", path), RUN).files_read
+
+    for name in ("repairs/old.csv", "repairs/touched.csv"):
+        put(tmp_path / "stage", name, b"header\nA1,,\n")
+    assert load(["repairs/old.csv", "repairs/touched.csv"]) == 2
+    for name in ("repairs/new.csv", "repairs/touched.csv"):
+        put(tmp_path / "stage", name, b"header\nA1,,\n", datetime(2025, 4, 1))
+    assert (load(["repairs/new.csv", "repairs/touched.csv"]), load([])) == (1, 0)
+
+
+def test_a_file_that_changes_between_its_hash_and_its_lines_fails_the_job(spark, tmp_path):
+    put(tmp_path, "a.csv", b"first")
+    pieces = line_pieces(read_stage(spark, str(tmp_path)))
+    put(tmp_path, "a.csv", b"other")
+    with pytest.raises(PySparkException, match="changed while"):
+        pieces.collect()

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lakemill.sources.tables import literal_table
-from lakemill.sources.warehouse import ConcurrentChangeError, UnknownTableError, Warehouse
+from lakemill.sources.warehouse import UnknownTableError, Warehouse
 from tests.helpers import physical_plan, tuples, values
 
 MONDAY, TUESDAY = date(2025, 9, 1), date(2025, 9, 2)
@@ -29,7 +29,7 @@ def test_changes_appear_together_when_the_draft_ends(spark, warehouse):
         draft.append("a", spark.range(1))
         draft.append("b", draft.read("a"))
         assert not warehouse.snapshot().tables
-    assert set(warehouse.snapshot().tables) == {"a", "b"} and warehouse.version() == 1
+    assert set(warehouse.snapshot().tables) == {"a", "b"}
 
 
 def test_a_write_that_fails_half_way_changes_nothing(spark, warehouse):
@@ -43,11 +43,11 @@ def test_a_write_that_fails_half_way_changes_nothing(spark, warehouse):
     assert values(after.read("a"), "id") == [0, 1] and not after.exists("b") and not after.marks
 
 
-def test_readers_and_earlier_versions_keep_their_rows(spark, warehouse):
+def test_a_reader_keeps_its_rows(spark, warehouse):
     reader = warehouse.store("a", spark.range(2))
     warehouse.store("a", reader.selectExpr("id + 10 AS id"))
     assert values(warehouse.read("a"), "id") == [10, 11]
-    assert values(reader, "id") == values(warehouse.snapshot(1).read("a"), "id") == [0, 1]
+    assert values(reader, "id") == [0, 1]
 
 
 def test_an_append_must_have_the_tables_columns(spark, warehouse):
@@ -56,14 +56,12 @@ def test_an_append_must_have_the_tables_columns(spark, warehouse):
         draft.append("a", spark.range(1).selectExpr("string(id) AS id"))
 
 
-def test_open_drafts_conflict_only_over_the_same_table(spark, warehouse):
+def test_open_drafts_of_different_tables_are_published_through_one_file(spark, warehouse, tmp_path):
     with warehouse.draft() as draft:
-        draft.append("a", spark.range(1))
+        draft.append("a", spark.range(5))
         warehouse.store("b", spark.range(1))
-    with pytest.raises(ConcurrentChangeError), warehouse.draft() as draft:
-        draft.append("a", spark.range(1))
-        warehouse.store("a", spark.range(5))
     assert warehouse.read("a").count() == 5 and warehouse.read("b").count() == 1
+    assert sorted(path.name for path in (tmp_path / "warehouse").iterdir()) == ["_current.json", "a", "b"]
 
 
 def test_partitions_are_replaced_emptied_and_pruned(spark, warehouse):
