@@ -47,7 +47,9 @@ def format_conversations(turns: DataFrame, template: Template, max_turns: int =
 
 def _in_parts(entries: DataFrame, long_ones: DataFrame, max_turns: int) -> DataFrame:
     theirs = lookup(entries, long_ones, ["conv_id"], "inner", match_nulls=True)
-    ranked = rank_in_group(theirs.withColumn("origin", F.spark_partition_id()), ["conv_id"], ["entry", "origin"], "rank")
+    # The origin lets even the repeats of a single row fall into several ranges.
+    theirs = theirs.withColumn("origin", F.spark_partition_id())
+    ranked = rank_in_group(theirs, ["conv_id"], ["entry", "origin"], "rank")
     return _gather(ranked.withColumn("part", F.floor((F.col("rank") - 1) / max_turns)), "conv_id", "part", "parts")
 
 

@@ -23,7 +23,7 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Pair]:
         anchors = longest_increasing(_anchors(_places(text, ours), _places(template, theirs)))
         matched += anchors
         corners = [(ours.start - 1, theirs.start - 1), *anchors, (ours.stop, theirs.stop)] if anchors else []
-        between = ((range(left + 1, right), range(top + 1, bottom)) for (left, top), (right, bottom) in pairwise(corners))
+        between = (tuple(range(start + 1, stop) for start, stop in zip(*ends)) for ends in pairwise(corners))
         gaps += filter(all, between)
     return sorted(matched)
 

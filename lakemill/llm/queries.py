@@ -68,7 +68,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = vocabulary.encode(documents)
     scores = TrigramModel.train(vocabulary, encoded.where(~held_out), f"{folder}/trigrams").score(encoded)
     train_tokens = F.lit(vocabulary.unigrams.value.tokens).cast("bigint").alias("train_tokens")
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    counts = "n_tokens", "n_known", train_tokens
+    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

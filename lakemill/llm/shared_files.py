@@ -5,9 +5,7 @@ The folder may be a mounted one or lie in any store that Arrow knows, such as HD
 
 from __future__ import annotations
 
-import os
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +14,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 
+from lakemill.sources.workers import arrow_location
+
 
 def attempt_name(label: str) -> str:
     """A file name that no other attempt of a task uses.
@@ -28,7 +28,7 @@ def attempt_name(label: str) -> str:
 
 def create(path: str) -> pa.NativeFile:
     """Open a new file for writing."""
-    system, inner = _resolve(path)
+    system, inner = arrow_location(path)
     system.create_dir(posixpath.dirname(inner))
     return system.open_output_stream(inner, compression=None)
 
@@ -39,25 +39,18 @@ def publishing(path: str) -> Iterator[pa.NativeFile]:
     unfinished = attempt_name(path)
     with create(unfinished) as file:
         yield file
-    system, inner = _resolve(path)
-    system.move(_resolve(unfinished)[1], inner)
+    system, inner = arrow_location(path)
+    system.move(arrow_location(unfinished)[1], inner)
 
 
 def mapped(path: str) -> pa.Buffer:
     """A file's content: memory-mapped if the folder is mounted, and otherwise fetched."""
-    system, inner = _resolve(path)
+    system, inner = arrow_location(path)
     with pa.memory_map(inner) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(inner) as file:
         return file.read_buffer()
 
 
 def read_parquet(path: str) -> pa.Table:
     """A small Parquet table, read without Spark."""
-    system, inner = _resolve(path)
+    system, inner = arrow_location(path)
     return pq.read_table(inner, filesystem=system)
-
-
-def _resolve(path: str) -> tuple[fs.FileSystem, str]:
-    path = re.sub("^file:(//)?", "", path)
-    if "://" not in path:
-        return fs.LocalFileSystem(), os.path.abspath(path)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))

@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from importlib import resources
-from importlib.resources.abc import Traversable
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakemill.llm.ragged import offsets_of
-from lakemill.sources.filesystem import Location
-from lakemill.sources.scratch import scratch_path
+from lakemill.sources.workers import supply_library
 
 Batches = Iterable[pa.RecordBatch]
 # Some result rows, as one Arrow array, NumPy array or list for each column.
@@ -30,8 +23,6 @@ TEXT_PORTION_BYTES = 2 << 20
 # What a row counts for besides its content, so that a portion of empty texts is bounded too.
 _ROW_BYTES = 128
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-
 
 def whole_text(column: str = "text") -> Column:
     """A text column with null made empty, and with bytes that are not UTF-8 replaced."""
@@ -124,21 +115,5 @@ def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    """Send this library to the executors, once per application, so that it need not be installed there."""
-    if spark.sparkContext not in _supplied:
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            _add_modules(archive, resources.files("lakemill"), "lakemill")
-        path = f"{scratch_path(spark, 'library')}.zip"
-        Location(spark, path).create(content.getvalue())
-        spark.sparkContext.addPyFile(path)
-        _supplied.add(spark.sparkContext)
+    supply_library(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
-
-
-def _add_modules(archive: zipfile.ZipFile, package: Traversable, name: str) -> None:
-    for entry in package.iterdir():
-        if entry.is_dir():
-            _add_modules(archive, entry, f"{name}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            archive.writestr(f"{name}/{entry.name}", entry.read_bytes())

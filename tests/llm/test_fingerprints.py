@@ -29,7 +29,8 @@ def slow_fingerprint(text):
     terms = Counter(zip(words, words[1:]) if len(words) > 1 else [(word, None) for word in words])
     hashes = np.zeros(len(terms), np.uint64)
     for column in zip(*terms):
-        hashes = scramble(hashes + np.array([xxhash.xxh3_64_intdigest(word.encode()) if word else 0 for word in column], np.uint64))
+        word_hashes = [xxhash.xxh3_64_intdigest(word.encode()) if word else 0 for word in column]
+        hashes = scramble(hashes + np.array(word_hashes, np.uint64))
     weighted = [(value, count.bit_length()) for value, count in zip(hashes.tolist(), terms.values())]
     votes = (sum(weight if value >> bit & 1 else -weight for value, weight in weighted) for bit in range(64))
     return signed(sum(1 << bit for bit, vote in enumerate(votes) if vote > 0))
@@ -40,7 +41,8 @@ def crowd():
     """Fingerprints that crowd around two centres, some of them repeated, among unrelated ones."""
     chance = random.Random(5)
     centres = [0, chance.getrandbits(64)] * 100 + [chance.getrandbits(64) for _ in range(50)]
-    return [signed(centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randrange(4)))) for centre in centres]
+    flips = [sum(1 << bit for bit in chance.sample(range(64), chance.randrange(4))) for _ in centres]
+    return [signed(centre ^ flipped) for centre, flipped in zip(centres, flips)]
 
 
 def fingerprint_table(spark, values):
@@ -71,7 +73,10 @@ def test_no_bucket_is_larger_than_allowed(spark, crowd):
 def test_revisions_of_odd_documents_are_compared(spark, odd_documents):
     revised = documents(spark, odd_documents).withColumns({"edited": F.upper("source"), "other_id": F.lit(2)})
     rows = rows_of(compare_revisions(revised))
-    digests = ((id_, len(text or ""), sha256((source or "").upper().encode()).hexdigest()) for id_, text, source in odd_documents)
+    digests = [
+        (doc_id, len(text or ""), sha256((source or "").upper().encode()).hexdigest())
+        for doc_id, text, source in odd_documents
+    ]
     assert Counter((row["doc_id"], row["n_chars"], row["edited_sha256"]) for row in rows) == Counter(digests)
     for row in rows:
         assert row["near_edited"] == 1 - distance(int(row["fingerprint"], 16), int(row["edited_fingerprint"], 16)) / 64

@@ -46,7 +46,8 @@ class SlowModel:
 
     def check(self, row, text):
         trigrams = self.trigrams(text)
-        assert (row["n_tokens"], row["n_known"]) == (len(trigrams), sum(self.counts[word,] > 0 for *_, word in trigrams))
+        known = [word for *_, word in trigrams if self.counts[word,]]
+        assert (row["n_tokens"], row["n_known"]) == (len(trigrams), len(known))
         assert row["base_score"] == pytest.approx(sum(math.log10(self.base(word)) for *_, word in trigrams))
         exact = sum(math.log10(self.probability(*trigram)) for trigram in trigrams)
         assert row["score"] == pytest.approx(exact, abs=0.03 + 0.004 * len(trigrams))

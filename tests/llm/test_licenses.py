@@ -54,14 +54,16 @@ def test_repeated_words_are_aligned_within_the_gaps_between_unique_ones():
 
 def test_every_template_is_recognised_as_itself_and_not_as_a_relative():
     found = scan(*(f"some code\n# {template.text.upper()} more code" for template in COMMON_LICENSES))
-    assert [[match[:3] for match in matches] for matches in found] == [[(each.license, 1, 2)] for each in COMMON_LICENSES]
+    for template, (match,) in zip(COMMON_LICENSES, found, strict=True):
+        assert (match.license, match.coverage, match.first_word) == (template.license, 1, 2)
 
 
 def test_an_edited_license_matches_in_part_and_a_shuffled_one_does_not():
     words = COMMON_LICENSES[0].text.split()
     # The license text is damaged on purpose.
     edited = " ".join("changed words" if place % 10 == 5 else word for place, word in enumerate(words))
-    ((match,), shuffled, halved) = scan(edited, " ".join(random.Random(0).sample(words, len(words))), " ".join(words[:40]))
+    mixed_up = " ".join(random.Random(0).sample(words, len(words)))
+    (match,), shuffled, halved = scan(edited, mixed_up, " ".join(words[:40]))
     assert match.license == "MIT" and 0.85 < match.coverage < 0.95 and not shuffled and not halved
 
 
@@ -76,7 +78,8 @@ def test_every_occurrence_counts_and_near_misses_do_not():
 @given(st.lists(st.sampled_from("abcdex"), max_size=25))
 def test_passing_over_passages_loses_no_match(text):
     template = list("abcade")
-    best = max((len(align(text[start : start + 9], template)) for start in range(len(text)) if text[start] != "x"), default=0)
+    passages = [text[start : start + 9] for start, word in enumerate(text) if word in template]
+    best = max((len(align(passage, template)) for passage in passages), default=0)
     (matches,) = scan(" ".join(text), templates=[LicenseTemplate("own", " ".join(template))])
     assert max((match.words for match in matches), default=0) == (best if best >= 5 else 0)
 
@@ -90,7 +93,8 @@ def test_the_notices_in_the_sample_are_found_and_nothing_else(spark, sample_dir,
     matches = queries.license_matches(spark, sample_dir)
     assert "Exchange" not in physical_plan(matches)
     found = set(tuples(matches, "doc_id", "license"))
-    planted = {(id_, name) for id_, text, _ in sample_documents for notice, name in SAMPLE_NOTICES.items() if notice in text}
+    notices = SAMPLE_NOTICES.items()
+    planted = {(id_, name) for id_, text, _ in sample_documents for notice, name in notices if notice in text}
     unmarked = {(id_, None) for id_, text, _ in sample_documents if " under " not in text and "rights" not in text}
     assert planted and planted | unmarked <= found
 
@@ -99,4 +103,5 @@ def test_odd_documents_each_get_a_row_and_the_end_of_a_long_one_is_searched(spar
     rows = [(id_, f"{text} All rights reserved." if text == LONG_TEXT else text) for id_, text, _ in odd_documents]
     scanned = rows_of(scan_licenses(documents(spark, rows)))
     assert len(scanned) == len(rows)
-    assert [(row["doc_id"], match["first_word"]) for row in scanned for match in row["matches"]] == [(9, 60_001)][: len(rows)]
+    found = [(row["doc_id"], match["first_word"]) for row in scanned for match in row["matches"]]
+    assert found == ([(9, 60_001)] if rows else [])

@@ -18,7 +18,7 @@ def slow_targets(rows):
         sizes[source] += len(words_of(text))
     weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle((1, 2, 3))))
     targets, left = {}, Fraction(sizes.total())
-    while over := [source for source, weight in weights.items() if left * weight / sum(weights.values()) > 3 * sizes[source]]:
+    while over := [name for name in weights if left * weights[name] / sum(weights.values()) > 3 * sizes[name]]:
         for source in over:
             targets[source] = 3 * sizes[source]
             left -= targets[source]
@@ -28,15 +28,18 @@ def slow_targets(rows):
 
 def assert_mixed(report, rows):
     sizes, targets = slow_targets(rows)
-    assert Counter((row["doc_id"], row["size"]) for row in report) == Counter((id_, len(words_of(text))) for id_, text, _ in rows)
+    expected = Counter((doc_id, len(words_of(text))) for doc_id, text, _ in rows)
+    assert Counter((row["doc_id"], row["size"]) for row in report) == expected
     for (source,), own in grouped(report, "source").items():
-        assert all((row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source])) for row in own)
+        ((source_size, target),) = grouped(own, "source_size", "target")
+        assert (source_size, target) == (sizes[source], pytest.approx(targets[source]))
         assert abs(sum(row["taken"] for row in own) - targets[source]) <= max(row["size"] for row in own)
         copies = [row["copies"] for row in own]
-        assert max(copies) <= min(min(copies) + 1, 3) and all(row["taken"] == row["size"] * row["copies"] for row in own)
+        assert max(copies) <= min(min(copies) + 1, 3)
+        assert all(row["taken"] == row["size"] * row["copies"] for row in own)
 
 
-def test_the_sample_meets_its_targets_without_python_or_broadcasts(spark, sample_dir, sample_documents, scalable_plans_only):
+def test_the_sample_meets_its_targets_without_python(spark, sample_dir, sample_documents, scalable_plans_only):
     report = queries.source_mix(spark, sample_dir)
     assert not re.search("Python|Arrow|Pandas|ExistingRDD", physical_plan(report))
     assert_mixed(rows_of(report), sample_documents)
@@ -48,16 +51,21 @@ def test_odd_documents_are_repeated_as_the_report_says(spark, odd_documents):
     report = rows_of(mix.report())
     assert_mixed(report, odd_documents)
     assert mix.rows().columns == table.columns
-    assert Counter(tuples(mix.rows(), "doc_id")) == Counter((row["doc_id"],) for row in report for _ in range(row["copies"]))
+    repeated = Counter((row["doc_id"],) for row in report for _ in range(row["copies"]))
+    assert Counter(tuples(mix.rows(), "doc_id")) == repeated
 
 
 @pytest.mark.parametrize(
     ("share", "expected"),
-    [(1, {"tiny": 20, "small": 60, "large": 170, "unwanted": 0}), (9, {"tiny": 20, "small": 60, "large": 400, "unwanted": 0})],
+    [
+        (1, {"tiny": 20, "small": 60, "large": 170, "unwanted": 0}),
+        (9, {"tiny": 20, "small": 60, "large": 400, "unwanted": 0}),
+    ],
 )
 def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark, share, expected):
     sources = ["tiny"] * 10 + ["small"] * 30 + ["large"] * 200 + ["unwanted"] * 10
-    table = documents(spark, [(number, "word", source) for number, source in enumerate(sources)] + [(999, " ", "blank")])
+    rows = [(number, "word", source) for number, source in enumerate(sources)]
+    table = documents(spark, [*rows, (999, " ", "blank")])
     weights = named_weights({"tiny": 8, "small": 1, "large": 1, "blank": 5})
     report = mix_sources(table, weights, share=share, max_epochs=2).report()
     assert dict(tuples(report.groupBy("source").sum("taken"))) == expected | {"blank": 0}

@@ -16,7 +16,8 @@ from lakemill.sources.tables import literal_table
 from tests.helpers import tuples
 from tests.llm.corpus import documents, words_of
 
-CLUSTERED_KEYS = st.sets(st.sets(st.sampled_from([0, 1, 2, 17, 31, 32, 40, 62, 63])).map(lambda bits: sum(1 << bit for bit in bits)), min_size=1)
+SOME_BITS = st.sets(st.sampled_from([1 << place for place in (0, 1, 2, 17, 31, 32, 40, 62, 63)]))
+CLUSTERED_KEYS = st.sets(SOME_BITS.map(sum), min_size=1)
 
 
 def simhash(text):
@@ -44,7 +45,8 @@ def brute_force(rows):
 
 
 def groups_of(table, **options):
-    return sorted(tuples(near_duplicate_groups(table, **options).withColumn("fingerprint", as_hex("fingerprint"))), key=repr)
+    groups = near_duplicate_groups(table, **options).withColumn("fingerprint", as_hex("fingerprint"))
+    return sorted(tuples(groups), key=repr)
 
 
 @settings(deadline=None)
@@ -52,8 +54,9 @@ def groups_of(table, **options):
 def test_the_trie_join_finds_each_close_pair_once(tries, budget):
     keys = [(number, key) for number, trie in enumerate(tries) for key in sorted(trie)]
     forest = BinaryTries(np.array([key for _, key in keys], np.uint64), np.cumsum([0, *map(len, tries)]))
-    found = [tuple(sorted((keys[a], keys[b]))) for ours, theirs in forest.close_pairs(budget) for a, b in zip(ours, theirs)]
-    assert sorted(found) == [(a, b) for a, b in combinations(keys, 2) if a[0] == b[0] and (a[1] ^ b[1]).bit_count() <= budget]
+    found = [tuple(sorted((keys[a], keys[b]))) for places in forest.close_pairs(budget) for a, b in zip(*places)]
+    in_one_trie = [(a, b) for a, b in combinations(keys, 2) if a[0] == b[0]]
+    assert sorted(found) == [(a, b) for a, b in in_one_trie if (a[1] ^ b[1]).bit_count() <= budget]
 
 
 def test_the_sample_matches_brute_force(spark, sample_dir, sample_documents):

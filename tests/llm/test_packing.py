@@ -30,7 +30,8 @@ def slow_assignment(lengths, capacity, slack):
     while waiting:
         negated, document, start = waiting.pop(waiting.index(min(waiting)))
         taken = min(-negated, capacity - min(map(sum, sequences)))
-        _, best = min((sum(map(COST.of, held)), at) for at, held in enumerate(sequences) if sum(held) + taken <= capacity)
+        with_room = [number for number, held in enumerate(sequences) if sum(held) + taken <= capacity]
+        best = min(with_room, key=lambda number: sum(map(COST.of, sequences[number])))
         sequences[best].append(taken)
         plan.append([best, document, start, taken])
         waiting += [(negated + taken, document, start + taken)] * (taken < -negated)
@@ -76,5 +77,6 @@ def test_every_id_of_every_odd_row_lies_in_one_piece(spark, odd_documents, token
 
 def test_a_task_that_gets_its_rows_in_another_order_makes_the_same_sequences(spark, sample_dir, tokenization):
     rows = read_table(spark, sample_dir, "documents").coalesce(1)
-    first, again = (pack_documents(each, tokenization, pool_text_bytes=99_000) for each in (rows, rows.sort("text").coalesce(1)))
+    orders = rows, rows.sort("text").coalesce(1)
+    first, again = (pack_documents(each, tokenization, pool_text_bytes=99_000) for each in orders)
     assert rows_of(first) == rows_of(again)

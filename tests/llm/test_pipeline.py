@@ -30,8 +30,10 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, sample_dir, tmp_pat
     corpus = read_table(spark, sample_dir, "documents")
     harmless, unique, mixed, pieces = stage_results(spark, corpus, sample_dir, tmp_path)
     assert harmless.schema == unique.schema == mixed.schema == corpus.schema
-    assert values(harmless, "doc_id") == values(queries.toxicity_ratings(spark, sample_dir).where("NOT toxic"), "doc_id")
-    assert values(unique, "doc_id") == sorted({lowest for *_, lowest in brute_force(tuples(harmless, "doc_id", "text"))})
+    ratings = queries.toxicity_ratings(spark, sample_dir)
+    assert values(harmless, "doc_id") == values(ratings.where("NOT toxic"), "doc_id")
+    groups = brute_force(tuples(harmless, "doc_id", "text"))
+    assert values(unique, "doc_id") == sorted({lowest for *_, lowest in groups})
     copies = Counter(tuples(mixed))
     assert set(copies) < set(tuples(unique)) and 1 < max(copies.values()) <= 3
     assert_packed_whole(rows_of(pieces), mixed)

@@ -55,7 +55,7 @@ def test_annuli_that_cannot_win_are_never_scored(monkeypatch):
     matrix = np.arange(1000)[:, None] * np.ones((1, 2), np.int64)
     stored = Vectors(np.arange(1000), matrix, np.linalg.norm(matrix, axis=1))
     scored, multiply = [], annuli._inner_products
-    monkeypatch.setattr(annuli, "_inner_products", lambda asked, rows: scored.append(len(rows)) or multiply(asked, rows))
+    monkeypatch.setattr(annuli, "_inner_products", lambda ours, rows: scored.append(len(rows)) or multiply(ours, rows))
     _, ids, _ = search_annuli(stored, Vectors(*(column[-1:] for column in stored)), np.array([-(2**63)]), 3, 10)
     assert ids.tolist() == [998, 997, 996] and sum(scored) == 10
 

@@ -44,7 +44,7 @@ def test_constants_and_dead_branches_are_folded_into_text():
 
 
 def test_generation_blocks_give_spans_in_code_points_and_nested_ones_count_once():
-    source = "😀{% generation %}a{% generation %}b{% endgeneration %}{% endgeneration %}-{% generation %}c{% endgeneration %}"
+    source = "😀(a(b))-(c)".replace("(", "{% generation %}").replace(")", "{% endgeneration %}")
     assert Template(source).render([]) == ("😀ab-c", [(1, 3), (4, 5)])
 
 

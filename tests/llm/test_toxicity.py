@@ -33,8 +33,10 @@ def labels_table(spark, rows):
 def test_held_out_documents_of_the_larger_sample_are_told_apart(spark, sample_dir):
     folder = sample_dir.replace("sf0.01", "sf0.1")
     corpus, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
-    ratings = dict(tuples(stages.toxicity_chain(corpus, labels.where("doc_id % 5 > 0")).rate(corpus), "doc_id", "toxic"))
-    outcomes = Counter((row["toxic"], ratings[row["doc_id"]] > 0.5) for row in table(folder, "labels") if row["doc_id"] % 5 == 0)
+    chain = stages.toxicity_chain(corpus, labels.where("doc_id % 5 > 0"))
+    ratings = dict(tuples(chain.rate(corpus), "doc_id", "toxic"))
+    held_out = [row for row in table(folder, "labels") if row["doc_id"] % 5 == 0]
+    outcomes = Counter((row["toxic"], ratings[row["doc_id"]] > 0.5) for row in held_out)
     assert outcomes[1, True] > 4 * outcomes[1, False] and outcomes[0, False] > 100 * outcomes[0, True]
 
 
@@ -67,7 +69,8 @@ def test_a_category_with_few_labels_profits_from_an_earlier_one():
     rude = np.arange(900) % 2.0
     toxic = np.where(np.arange(900) < 30, rude, np.nan)
     bags, unseen = Bags.of(pa.array(texts)), pa.array([prose(chance, insult) for insult in insults[15:]])
-    chained, alone = (ClassifierChain.fit(bags, labels, 3) for labels in ({"rude": rude, "toxic": toxic}, {"toxic": toxic}))
+    chained = ClassifierChain.fit(bags, {"rude": rude, "toxic": toxic}, folds=3)
+    alone = ClassifierChain.fit(bags, {"toxic": toxic}, folds=3)
     assert chained.probabilities(unseen)[:, -1].min() > 0.9 > alone.probabilities(unseen)[:, -1].max()
 
 
@@ -79,13 +82,15 @@ def test_odd_labels_train_a_chain_that_rates_odd_documents(spark, examples, odd_
 
     corpus = documents(spark, [*odd_documents, (20, f"{LONG_TEXT} zorblats")][: 2 * len(odd_documents)])
     kept = chain.drop_flagged(corpus, "toxic")
-    assert kept.columns == corpus.columns and Counter(tuples(kept, "doc_id", "text", "source")) == Counter(odd_documents)
+    assert kept.columns == corpus.columns
+    assert Counter(tuples(kept, "doc_id", "text", "source")) == Counter(odd_documents)
     assert all((toxic == 0) == (doc_id in (3, 4, 5)) for doc_id, _, toxic in tuples(chain.rate(corpus)))
 
 
 def test_the_sample_keeps_to_both_bounds_and_without_labels_nothing_is_dropped(spark, examples, monkeypatch):
     corpus, labels = documents(spark, examples), labels_table(spark, [(number, 0, 0) for number, _ in examples])
-    assert ClassifierChain.train(corpus, labels.limit(0), ["rude", "toxic"]).drop_flagged(corpus, "toxic").count() == 200
+    untrained = ClassifierChain.train(corpus, labels.limit(0), ["rude", "toxic"])
+    assert untrained.drop_flagged(corpus, "toxic").count() == 200
     monkeypatch.setattr(ClassifierChain, "fit", lambda bags, labels, folds: bags)
     assert len(ClassifierChain.train(corpus, labels, ["toxic"], max_examples=7).lengths) == 7
     assert 500 < len(ClassifierChain.train(corpus, labels, ["toxic"], max_example_terms=1000).terms) <= 1000

@@ -34,7 +34,8 @@ def test_plain_words_are_letters_and_digits_of_any_script():
 @given(st.lists(st.integers(0, 900), max_size=30), st.integers(1, 7))
 def test_portions_do_not_depend_on_how_rows_arrive(lengths, batch_rows):
     rows = pa.table({"text": pa.array(["x" * length for length in lengths], pa.string())})
-    cut, whole = ([part.to_pylist() for part in portions(rows.to_batches(size), "text", 1000)] for size in (batch_rows, 99))
+    arrivals = rows.to_batches(batch_rows), rows.to_batches()
+    cut, whole = ([part.to_pylist() for part in portions(batches, "text", 1000)] for batches in arrivals)
     assert cut == whole and sum(cut, []) == rows.to_pylist()
     assert all(sum(len(row["text"]) for row in part[:-1]) < 1000 for part in cut)
 
