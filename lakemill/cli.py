@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time
 from decimal import Decimal
 from types import NoneType, UnionType
@@ -24,9 +24,9 @@ _FROM_TEXT = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, runs: Mapping[str, Run] | None = None) -> None:
     """Run one command, and print the first rows of its result or write all of them."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(runs).parse_args(arguments))
     run, folder, output, show = (options.pop(name) for name in ("run", "folder", "output", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lakemill").setLevel(logging.INFO)
@@ -41,11 +41,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command for each batch and streaming run."""
+def build_parser(runs: Mapping[str, Run] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command for each of the ``runs``, by default the batch and streaming ones."""
     parser = argparse.ArgumentParser(prog="lakemill", description="Warehouse-style data jobs on PySpark.")
     commands = parser.add_subparsers(required=True, metavar="RUN")
-    for name, run in (ready_made_runs() | runs_of(scheduled)).items():
+    for name, run in (runs or ready_made_runs() | runs_of(scheduled)).items():
         summary = inspect.getdoc(run).replace("``", "")
         _add_arguments(commands.add_parser(name, help=summary, description=summary), run)
     return parser
