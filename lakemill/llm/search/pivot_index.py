@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.llm.ragged import binary_array, bytes_of, list_array, run_starts
+from lakemill.llm.sampling import bounded_sample
 from lakemill.llm.search.annuli import Vectors, best_possible, search_annuli, squared_norms
 from lakemill.llm.tasks import Batches, Columns, map_batches, portions
 from lakemill.operators.joins import lookup
@@ -23,6 +24,9 @@ ANNULUS_SIZE = 256
 QUERIES_PER_BLOCK = 2048
 _CLUSTERING_PASSES = 8
 _NO_FLOOR = -(2**63)
+_MAX_SALTS = 256
+_SALTED_PIVOT = ["pivot", "salt"]
+_EXTENT = ("inner", "outer", "top_squared_norm")
 _SEGMENTS = (
     "pivot int, inner double, outer double, top_squared_norm double, "
     "ids array<bigint>, distances array<double>, vectors array<binary>"
@@ -57,8 +61,9 @@ class PivotIndex:
         """
         usable = _usable(vectors)
         width = max(usable.agg(F.max(F.size("vector"))).first()[0] or 0, 1)
-        sample = usable.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()["vector"].combine_chunks()
-        centres = _cluster_centres(_as_matrix(sample, width).astype(float), pivots)
+        chosen = usable.join(F.broadcast(bounded_sample(usable, "vec_id", sample_size)), "vec_id")
+        sample = chosen.groupBy(F.xxhash64("vec_id").alias("draw")).agg(F.min("vector")).toArrow().sort_by("draw")
+        centres = _cluster_centres(_as_matrix(sample[1].combine_chunks(), width).astype(float), pivots)
 
         def key(batches: Batches) -> Iterator[Columns]:
             for batch in batches:
@@ -87,17 +92,20 @@ class PivotIndex:
             raise ValueError("At least one result per query must be asked for")
         asked = materialize(self._measured(_usable(queries)), "queries")
         blocks = max(math.ceil(asked.count() / block_size), 1)
-        asked = asked.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)))
-        outline = self.segments.select("segment", "pivot", "inner", "outer", "top_squared_norm")
-        promise = best_possible(*map(F.col, ("distance", "squared_norm", *outline.columns[2:])), F.greatest)
-
-        near = _at_each_pivot(asked).where(F.col("distance") == F.col("nearest")).join(outline, "pivot")
+        salts, block = min(blocks, _MAX_SALTS), F.pmod(F.xxhash64("query"), F.lit(blocks))
+        asked = asked.withColumns({"block": block, "salt": block % salts})
+        # There are few pivots, so the small outline is repeated to spread the join over more tasks.
+        salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")
+        outline = self.segments.select("segment", "pivot", *_EXTENT, salt)
+        promise = best_possible(*map(F.col, ("distance", "squared_norm", *_EXTENT)), F.greatest)
+
+        near = _at_each_pivot(asked).where(F.col("distance") == F.col("nearest")).join(outline, _SALTED_PIVOT)
         at_home = top_per_group(near, ["query"], [promise.desc(), "segment"], 1, "choice")
         first = self._visit(at_home.withColumn("floor", F.lit(_NO_FLOOR)), count, annulus_size)
         floors = first.groupBy("query").agg(F.when(F.count("*") == count, F.min("score")).alias("floor"))
 
         floored = _at_each_pivot(lookup(asked, floors, ["query"]).fillna({"floor": _NO_FLOOR}))
-        found = self._visit(floored.join(outline, "pivot").where(promise >= F.col("floor")), count, annulus_size)
+        found = self._visit(floored.join(outline, _SALTED_PIVOT).where(promise >= F.col("floor")), count, annulus_size)
         ranked = top_per_group(found, ["query"], [F.desc("score"), "vec_id"], count, "rank")
         return ranked.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 

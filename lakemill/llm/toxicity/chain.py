@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.llm.ragged import list_array, offsets_of
+from lakemill.llm.sampling import bounded_sample
 from lakemill.llm.tasks import Columns, column_function, map_texts, text_portions, texts_of, whole_text
 from lakemill.llm.toxicity.features import Bags
 from lakemill.llm.toxicity.linear import LinearModel
@@ -110,10 +111,11 @@ def _examples(
 ) -> tuple[Bags, np.ndarray]:
     """The sampled texts in random order, and one row of labels per category with NaN for none."""
     texts, draw = texts_of(documents), F.xxhash64("doc_id").alias("draw")
-    answers = F.array(*(F.max(F.col(category).cast("double")) for category in categories)).alias("answers")
-    labelled = labels.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(answers)
-    usable = labelled.where(F.exists("answers", F.isnotnull)).join(texts.select("doc_id").distinct(), "doc_id")
-    chosen = F.broadcast(materialize(usable.orderBy(draw).limit(max_examples), "chosen"))
+    flags = labels.select(F.col("doc_id").cast("bigint"), *(F.col(category).cast("double") for category in categories))
+    usable = flags.dropna("all", subset=list(categories)).join(texts.select("doc_id").distinct(), "doc_id")
+    sampled = flags.join(F.broadcast(bounded_sample(usable, "doc_id", max_examples)), "doc_id")
+    answers = F.array(*map(F.max, categories)).alias("answers")
+    chosen = F.broadcast(materialize(sampled.groupBy("doc_id").agg(answers), "chosen"))
 
     bagged = map_texts(texts.join(chosen, "doc_id", "left_semi"), _as_columns, "terms array<int>, length bigint")
     examples = materialize(top_per_group(bagged, ["doc_id"], ["length", "terms"], 1, "place"), "examples")
