@@ -38,6 +38,10 @@ _SCORE_UNIT = 2.0**-12
 # The order of a trigram's words in the trie.
 _PATH = ("previous", "word", "earlier")
 _TRIGRAMS = ", ".join(f"{name} binary" for name in _PATH)
+_COUNTED_PATH = (*_PATH, "counts")
+_COUNTS = f"shard bigint, crowded boolean, {_TRIGRAMS}, counts binary"
+# A shard is crowded if it gets this many times its share of a portion, and more trigrams than chance explains.
+_CROWDING_FACTOR, _CROWDING_MARGIN = 2, 16
 
 
 @dataclass(frozen=True)
@@ -76,7 +80,8 @@ class TrigramModel:
         """Build the model in a new folder, from the ``encoded`` form of the rows that the vocabulary learnt from.
 
         Tasks count their trigrams before the shuffle and merge them as they arrive, so the memory of a shard
-        goes with its distinct trigrams, about ``shard_tokens``, however often one of them occurs.
+        goes with its distinct trigrams, about ``shard_tokens``, however often one of them occurs. What is sent to
+        the shard of a very common pair of words is first merged by many tasks.
         """
         spark, unigrams = encoded.sparkSession, vocabulary.unigrams
         if Location(spark, folder).exists():
@@ -86,14 +91,19 @@ class TrigramModel:
         def count(batches: Batches) -> Iterator[Columns]:
             return (_counted_by_shard(portion, shards) for portion in portions(batches, "ids", _PORTION_ID_BYTES))
 
-        def build(shard: int, batches: Batches) -> Columns:
-            _write_shard(_shard_path(folder, shard), *_merged(batches), unigrams.value, smoothing)
-            return [[shard]]
-
-        counted = map_batches(encoded.select("ids"), count, f"shard bigint, {_TRIGRAMS}, counts binary")
-        every_shard = spark.range(shards).select("id", *[F.lit(b"")] * (len(_PATH) + 1))
+        def build(batches: Batches, shard: int, *_: int) -> Iterator[Columns]:
+            paths, counts, is_partial = _merged(batches)
+            if is_partial:
+                paths, counts = _summed(paths, counts)
+                yield [shard], [False], *(varints.pack(values, [0, len(counts)]) for values in (*paths, counts))
+            else:
+                _write_shard(_shard_path(folder, shard), paths, counts, unigrams.value, smoothing)
+
+        every_shard = spark.range(shards).select("id", F.lit(False), *(F.lit(b"") for _ in _COUNTED_PATH))
+        counted = map_batches(encoded.select("ids"), count, _COUNTS).union(every_shard)
+        unfinished = map_groups(_salted(counted, math.isqrt(shards)), ["shard", "salt"], build, _COUNTS)
         with freeing_shuffle_space(spark):
-            map_groups(counted.union(every_shard), "shard", build, "shard bigint").write.parquet(f"{folder}/built")
+            map_groups(unfinished, ["shard"], build, _COUNTS).write.format("noop").mode("append").save()
         Location(spark, f"{folder}/model.json").create_text(json.dumps({"shards": shards, **asdict(smoothing)}))
         return cls(vocabulary, folder, shards, smoothing)
 
@@ -130,7 +140,7 @@ class TrigramModel:
         )
         by_shard = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
         answers = map_batches(by_shard, answer, "sender bigint, rows binary, sums binary")
-        scores = map_groups(answers, "sender", lambda _, batches: _totals(batches), "row bigint, score double")
+        scores = map_groups(answers, ["sender"], lambda batches, _: [_totals(batches)], "row bigint, score double")
         return encoded.join(scores, "row").drop("row", "ids")
 
 
@@ -155,10 +165,11 @@ def _shards_of(pair_hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((pair_hashes >> 36) * shards >> 28).view(np.int64)
 
 
-def _summed(paths: Sequence[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+def _summed(paths: Sequence[np.ndarray], counts: np.ndarray, shards: int = 1) -> tuple[list[np.ndarray], np.ndarray]:
     """Order trigrams by shard and then by hash, and add up the counts of equal neighbours."""
     hashes = _pair_hashes(paths)
-    order = stable_order(hashes >> 36 << 12 | scramble(hashes + paths[2].view(np.uint64)) >> 52)
+    within_shard = (scramble(hashes + paths[2].view(np.uint64)) >> 24 + shards.bit_length()).view(np.int64)
+    order = stable_order(_shards_of(hashes, shards) << 40 - shards.bit_length() | within_shard)
     paths = [words[order] for words in paths]
     starts = run_starts(*paths)
     return [words[starts] for words in paths], np.diff(offsets_of(counts[order])[np.append(starts, len(order))])
@@ -166,20 +177,34 @@ def _summed(paths: Sequence[np.ndarray], counts: np.ndarray) -> tuple[list[np.nd
 
 def _counted_by_shard(portion: pa.RecordBatch, shards: int) -> Columns:
     paths, offsets = _trigrams(portion["ids"])
-    paths, counts = _summed(paths, np.ones(offsets[-1], np.uint8))
+    paths, counts = _summed(paths, np.ones(offsets[-1], np.uint8), shards)
     owners = _shards_of(_pair_hashes(paths), shards)
-    starts = run_starts(owners)
-    return owners[starts], *(varints.pack(values, np.append(starts, len(owners))) for values in (*paths, counts))
+    starts = np.append(run_starts(owners), len(owners))
+    is_crowded = np.diff(starts) > _CROWDING_FACTOR * offsets[-1] / shards + _CROWDING_MARGIN
+    return owners[starts[:-1]], is_crowded, *(varints.pack(values, starts) for values in (*paths, counts))
+
+
+def _salted(counted: DataFrame, salts: int) -> DataFrame:
+    """Spread the counts for a crowded shard over salts. An empty row tells the rest of that shard to wait for them."""
+    spread = F.when(F.col("crowded"), F.array(F.lit(0), 1 + F.spark_partition_id() % salts)).otherwise(F.lit([0]))
+    is_notice = F.col("crowded") & (F.col("salt") == 0)
+    emptied = {name: F.when(is_notice, F.lit(b"")).otherwise(F.col(name)) for name in _COUNTED_PATH}
+    return counted.withColumn("salt", F.explode(spread)).withColumns(emptied)
 
 
-def _merged(batches: Batches) -> tuple[list[np.ndarray], np.ndarray]:
-    """All trigrams that a shard is sent. What has arrived is summed before more is taken in."""
-    *paths, counts = [np.zeros(0, np.int64)] * (len(_PATH) + 1)
+def _merged(batches: Batches) -> tuple[list[np.ndarray], np.ndarray, bool]:
+    """The trigrams and counts of a group, summed whenever they have doubled, and whether its shard is crowded."""
+    parts, held, summed, is_crowded = [], 0, 0, False
     for portion in portions(batches, "word", _PORTION_ID_BYTES):
-        paths, counts = _summed(paths, counts)
-        arrived = (varints.unpack(portion[name])[0] for name in (*_PATH, "counts"))
-        *paths, counts = map(np.append, (*paths, counts), arrived)
-    return paths, counts
+        if held > 2 * summed:
+            *paths, counts = map(np.concatenate, zip(*parts))
+            paths, counts = _summed(paths, counts)
+            parts, held, summed = [(*paths, counts)], len(counts), len(counts)
+        parts.append([varints.unpack(portion[name])[0] for name in _COUNTED_PATH])
+        held += len(parts[-1][0])
+        is_crowded |= portion["crowded"].true_count > 0
+    *paths, counts = map(np.concatenate, zip(*parts))
+    return paths, counts, is_crowded
 
 
 def _write_shard(

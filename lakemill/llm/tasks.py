@@ -55,14 +55,17 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]
     return rows.mapInArrow(run, schema)
 
 
-def map_groups(rows: DataFrame, key: str, function: Callable[[int, Batches], Columns], schema: str) -> DataFrame:
-    """Stream the rows of each value of ``key`` through ``function``, which is also told that value."""
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], function: Callable[..., Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Stream the rows of each group through ``function``, which gets the batches and then the values of the keys."""
     layout = _prepare(rows.sparkSession, schema)
 
-    def run(keys: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch(list(function(keys[0].as_py(), batches)), schema=layout)
+    def run(values: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in function(batches, *(value.as_py() for value in values)):
+            yield pa.record_batch(list(columns), schema=layout)
 
-    return rows.groupBy(key).applyInArrow(run, schema)
+    return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
 def map_cogroups(

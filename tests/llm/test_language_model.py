@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from lakemill.llm import queries
 from lakemill.llm.lm import varints
 from lakemill.llm.lm.elias_fano import EliasFano
-from lakemill.llm.lm.model import Smoothing, TrigramModel
+from lakemill.llm.lm.model import Smoothing, TrigramModel, _counted_by_shard
 from lakemill.llm.lm.trie import ABSENT, MappedTrie, levels_of, write_trie
 from lakemill.llm.lm.vocabulary import Vocabulary
 from tests.helpers import rows_of, tuples, values
@@ -112,6 +112,17 @@ def test_a_stored_model_of_many_shards_scores_odd_and_unseen_texts(spark, odd_do
     assert values(model.score(vocabulary.encode(training)), "doc_id") == values(training, "doc_id")
 
 
+def test_a_pair_that_follows_very_many_words_is_counted_whole(spark, tmp_path, as_on_a_cluster):
+    texts = [" ".join(f"w{(number * 7 + step) % 900} of the" for step in range(30)) for number in range(200)]
+    corpus = documents(spark, list(enumerate(texts)))
+    vocabulary = Vocabulary.learn(corpus, str(tmp_path / "words"))
+    encoded = vocabulary.encode(corpus)
+    assert _counted_by_shard(encoded.toArrow().combine_chunks().to_batches()[0], shards=90)[1].sum() == 1
+    model, slow = TrigramModel.train(vocabulary, encoded, str(tmp_path / "model"), shard_tokens=200), SlowModel(texts)
+    for row in rows_of(model.score(encoded)):
+        slow.check(row, texts[row["doc_id"]])
+
+
 def test_the_definition_is_a_distribution_in_every_context():
     slow = SlowModel(["a b a b c", "b c", "", "a"])
     for context in [(END, END), (END, "a"), ("a", "b"), ("c", "a"), ("new", "b"), ("a", "new")]:
