@@ -22,7 +22,7 @@ from lakemill.llm.tokenizing import Tokenization
 
 POOL_TEXT_BYTES = 4 << 20
 ID_BYTES = 4
-_PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
+_PIECE_FIELDS = ("doc_id", "doc_row", "start", "length", "doc_tokens", "offset")
 _SEQUENCES = f"n_tokens bigint, cost double, ids binary, pieces array<struct<{':bigint,'.join(_PIECE_FIELDS)}:bigint>>"
 
 
@@ -51,6 +51,7 @@ def pack_documents(
 
     ``ids`` holds ``capacity`` little-endian unsigned 32-bit integers, padded with the end id. ``pieces`` says what
     lies where: ``length`` ids of a document of ``doc_tokens``, from its ``start``, at ``offset`` in the sequence.
+    ``doc_row`` tells apart the rows that share a ``doc_id``, as the repeats of a mix do.
 
     Each task packs its own documents in pools of ``pool_text_bytes``, so nothing is shuffled and no key can be
     hot. A pool has at most the share ``slack`` of padding, plus one sequence; more slack means fewer cuts.
@@ -66,9 +67,10 @@ def pack_documents(
         for pool in portions(batches, "text", pool_text_bytes):
             ids, offsets = tokenization.encode(pool["text"])
             plan = assign_pieces(np.diff(offsets).tolist(), capacity, cost, slack)
-            yield _fill_sequences(plan, pool["doc_id"], ids, offsets, capacity, cost, tokenization.end_id)
+            yield _fill_sequences(plan, pool, ids, offsets, capacity, cost, tokenization.end_id)
 
-    sequences = map_batches(texts_of(documents).sortWithinPartitions("doc_id", "text"), pack, _SEQUENCES)
+    in_order = texts_of(documents).sortWithinPartitions("doc_id", "text")
+    sequences = map_batches(in_order.withColumn("doc_row", F.monotonically_increasing_id()), pack, _SEQUENCES)
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
@@ -77,7 +79,7 @@ def piece_report(sequences: DataFrame) -> DataFrame:
     ids = F.substring("ids", (F.col("offset") * ID_BYTES + 1).cast("int"), (F.col("length") * ID_BYTES).cast("int"))
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids", ids)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "doc_row", "ids")
 
 
 def assign_pieces(lengths: list[int], capacity: int, cost: AttentionCost, slack: float) -> np.ndarray:
@@ -111,7 +113,7 @@ def assign_pieces(lengths: list[int], capacity: int, cost: AttentionCost, slack:
 
 def _fill_sequences(
     plan: np.ndarray,
-    doc_ids: pa.Array,
+    pool: pa.RecordBatch,
     ids: np.ndarray,
     offsets: np.ndarray,
     capacity: int,
@@ -128,7 +130,8 @@ def _fill_sequences(
     for target, source, length in copies.tolist():
         filled[target : target + length] = ids[source : source + length]
 
-    fields = [doc_ids.take(documents), starts, lengths, np.diff(offsets)[documents], places]
+    owners = pool.select(["doc_id", "doc_row"]).take(documents).columns
+    fields = [*owners, starts, lengths, np.diff(offsets)[documents], places]
     return (
         np.diff(laid[firsts]),
         np.add.reduceat(cost.of(lengths.astype(float)), firsts[:-1]),

@@ -74,7 +74,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list where each piece lies."""
-    return stages.pack(spark, _documents(spark, data_dir), data_dir).drop("ids")
+    return stages.pack(spark, _documents(spark, data_dir), data_dir).drop("doc_row", "ids")
 
 
 def toxicity_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

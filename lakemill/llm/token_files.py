@@ -51,6 +51,8 @@ def write_token_files(
     if sequence_length < 1:
         raise ValueError("A sequence needs room for at least one id")
     folder = Location(documents.sparkSession, folder).qualified()
+    if Location(documents.sparkSession, f"{folder}/manifest").exists():
+        raise FileExistsError(f"{folder} already holds token files")
 
     def write(batches: Batches) -> Iterator[Columns]:
         parts = portions(batches, "text", batch_text_bytes)

@@ -70,6 +70,7 @@ def test_every_id_of_every_odd_row_lies_in_one_piece(spark, odd_documents, token
     assert all(len(ids) == 16 * 4 for (ids,) in tuples(sequences, "ids"))
     pieces = rows_of(piece_report(sequences))
     assert_gapless(pieces, 16)
+    assert len(grouped(pieces, "doc_row")) == len(odd_documents)
     placed = ((piece, enumerate(np.frombuffer(piece["ids"], "<u4").tolist(), piece["start"])) for piece in pieces)
     expected = Counter((doc_id, *token) for doc_id, text, _ in odd_documents for token in enumerate(ids_of(text)))
     assert Counter((piece["doc_id"], *token) for piece, tokens in placed for token in tokens) == expected
