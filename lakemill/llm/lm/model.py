@@ -23,25 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.llm.lm import varints
+from lakemill.llm.lm.parcels import PATH, PORTION_BYTES, Counts, Requests, Scores, deal, delivered
 from lakemill.llm.lm.trie import ABSENT, MappedTrie, levels_of, write_trie
 from lakemill.llm.lm.vocabulary import END, Unigrams, Vocabulary
-from lakemill.llm.ragged import offsets_of, owners_of, run_starts, stable_order
-from lakemill.llm.tasks import Batches, Columns, map_batches, map_groups, portions
-from lakemill.llm.words import scramble
+from lakemill.llm.ragged import run_starts
+from lakemill.llm.tasks import Batches, Columns, map_groups, portions
 from lakemill.sources.filesystem import Location
 from lakemill.sources.scratch import freeing_shuffle_space
 
 SHARD_TOKENS = 1_000_000
-_PORTION_ID_BYTES = 2 << 20
 # Scores are added up as whole multiples of this, so that the order of the additions cannot change them.
 _SCORE_UNIT = 2.0**-12
-# The order of a trigram's words in the trie.
-_PATH = ("previous", "word", "earlier")
-_TRIGRAMS = ", ".join(f"{name} binary" for name in _PATH)
-_COUNTED_PATH = (*_PATH, "counts")
-_COUNTS = f"shard bigint, crowded boolean, {_TRIGRAMS}, counts binary"
-# A shard is crowded if it gets this many times its share of a portion, and more trigrams than chance explains.
-_CROWDING_FACTOR, _CROWDING_MARGIN = 2, 16
+_PACKED_COUNTS = (*PATH, "counts")
 
 
 @dataclass(frozen=True)
@@ -88,22 +81,24 @@ class TrigramModel:
             raise FileExistsError(folder)
         folder, shards = Location(spark, folder).qualified(), max(math.ceil(unigrams.value.tokens / shard_tokens), 1)
 
-        def count(batches: Batches) -> Iterator[Columns]:
-            return (_counted_by_shard(portion, shards) for portion in portions(batches, "ids", _PORTION_ID_BYTES))
+        def count(batches: Batches) -> Iterator[Counts]:
+            for paths, offsets in (_trigrams(part["ids"]) for part in portions(batches, "ids", PORTION_BYTES)):
+                yield Counts(paths, np.ones(offsets[-1], np.uint8))
 
         def build(batches: Batches, shard: int, *_: int) -> Iterator[Columns]:
-            paths, counts, is_partial = _merged(batches)
+            counts, is_partial = _merged(batches)
             if is_partial:
-                paths, counts = _summed(paths, counts)
-                yield [shard], [False], *(varints.pack(values, [0, len(counts)]) for values in (*paths, counts))
+                destinations, *contents = counts.parcels(shards=1, span=1)
+                yield destinations + shard, *contents
             else:
-                _write_shard(_shard_path(folder, shard), paths, counts, unigrams.value, smoothing)
+                _write_shard(_shard_path(folder, shard), counts, unigrams.value, smoothing)
 
-        every_shard = spark.range(shards).select("id", F.lit(False), *(F.lit(b"") for _ in _COUNTED_PATH))
-        counted = map_batches(encoded.select("ids"), count, _COUNTS).union(every_shard)
-        unfinished = map_groups(_salted(counted, math.isqrt(shards)), ["shard", "salt"], build, _COUNTS)
+        every_shard = spark.range(shards).select("id", F.lit(False), *(F.lit(b"") for _ in _PACKED_COUNTS))
+        counted = deal(encoded.select("ids"), count, Counts, shards).union(every_shard)
+        schema = counted.schema.toDDL()
+        unfinished = map_groups(_salted(counted, math.isqrt(shards)), ["destination", "salt"], build, schema)
         with freeing_shuffle_space(spark):
-            map_groups(unfinished, ["shard"], build, _COUNTS).write.format("noop").mode("append").save()
+            map_groups(unfinished, ["destination"], build, schema).write.format("noop").mode("append").save()
         Location(spark, f"{folder}/model.json").create_text(json.dumps({"shards": shards, **asdict(smoothing)}))
         return cls(vocabulary, folder, shards, smoothing)
 
@@ -117,31 +112,33 @@ class TrigramModel:
     def score(self, encoded: DataFrame) -> DataFrame:
         """Replace the ids of rows that the vocabulary has encoded by ``score``, the log10 probability of the text.
 
-        Each portion of documents sends every shard the trigrams that it holds, and gets back one sum per document.
-        Any number of tasks can map the same shard, so the requests for a hot one are split.
+        Trigrams go to the shards that hold them, which send back a sum for each document. Any number of tasks can
+        map the same shard, so the requests for a hot one are split.
 
         The first word has the start of the text as its context, and a text without words scores its end token.
         Repeated rows score the same. A model that learnt from no rows gives every text 0.
         """
         folder, shards, smoothing, unigrams = self.folder, self.shards, self.smoothing, self.vocabulary.unigrams
 
-        def ask(batches: Batches) -> Iterator[Columns]:
-            return (_requests(portion, shards) for portion in portions(batches, "ids", _PORTION_ID_BYTES))
+        def ask(batches: Batches) -> Iterator[Requests]:
+            for portion in portions(batches, "ids", PORTION_BYTES):
+                paths, offsets = _trigrams(portion["ids"])
+                yield Requests(paths, np.repeat(portion["row"].to_numpy(), np.diff(offsets)))
 
-        def answer(batches: Batches) -> Iterator[Columns]:
-            for portion in portions(batches, "word", _PORTION_ID_BYTES):
-                starts = run_starts(portion["shard"].to_numpy())
+        def answer(batches: Batches) -> Iterator[Scores]:
+            for portion in portions(batches, Requests.measured_by, PORTION_BYTES):
+                starts = run_starts(portion["destination"].to_numpy())
                 for start, stop in zip(starts, [*starts[1:], len(portion)]):
-                    trie = MappedTrie(_shard_path(folder, portion["shard"][start].as_py()))
-                    yield _answers(portion[start:stop], trie, unigrams.value, smoothing)
+                    trie = MappedTrie(_shard_path(folder, portion["destination"][start].as_py()))
+                    asked = Requests.unpack(portion[start:stop])
+                    scores = _log_probabilities(asked.paths, trie, unigrams.value, smoothing)
+                    yield Scores(asked.rows, np.rint(scores / _SCORE_UNIT).astype(np.int64))
 
-        requests = map_batches(
-            encoded.select("row", "ids"), ask, f"shard bigint, sender bigint, rows binary, lengths binary, {_TRIGRAMS}"
-        )
-        by_shard = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
-        answers = map_batches(by_shard, answer, "sender bigint, rows binary, sums binary")
-        scores = map_groups(answers, ["sender"], lambda batches, _: [_totals(batches)], "row bigint, score double")
-        return encoded.join(scores, "row").drop("row", "ids")
+        groups = math.ceil((encoded.agg(F.sum("n_tokens")).first()[0] or 1) / SHARD_TOKENS)
+        requests = deal(encoded.select("row", "ids"), ask, Requests, shards)
+        answers = deal(delivered(requests), answer, Scores, groups)
+        totals = map_groups(answers, ["destination"], _totals, "row bigint, score double")
+        return encoded.join(totals, "row").drop("row", "ids")
 
 
 def _shard_path(folder: str, shard: int) -> str:
@@ -157,59 +154,27 @@ def _trigrams(packed: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     return [previous, words, earlier], offsets
 
 
-def _pair_hashes(paths: Sequence[np.ndarray]) -> np.ndarray:
-    return scramble((paths[0] << 32 ^ paths[1]).view(np.uint64))
-
-
-def _shards_of(pair_hashes: np.ndarray, shards: int) -> np.ndarray:
-    return ((pair_hashes >> 36) * shards >> 28).view(np.int64)
-
-
-def _summed(paths: Sequence[np.ndarray], counts: np.ndarray, shards: int = 1) -> tuple[list[np.ndarray], np.ndarray]:
-    """Order trigrams by shard and then by hash, and add up the counts of equal neighbours."""
-    hashes = _pair_hashes(paths)
-    within_shard = (scramble(hashes + paths[2].view(np.uint64)) >> 24 + shards.bit_length()).view(np.int64)
-    order = stable_order(_shards_of(hashes, shards) << 40 - shards.bit_length() | within_shard)
-    paths = [words[order] for words in paths]
-    starts = run_starts(*paths)
-    return [words[starts] for words in paths], np.diff(offsets_of(counts[order])[np.append(starts, len(order))])
-
-
-def _counted_by_shard(portion: pa.RecordBatch, shards: int) -> Columns:
-    paths, offsets = _trigrams(portion["ids"])
-    paths, counts = _summed(paths, np.ones(offsets[-1], np.uint8), shards)
-    owners = _shards_of(_pair_hashes(paths), shards)
-    starts = np.append(run_starts(owners), len(owners))
-    is_crowded = np.diff(starts) > _CROWDING_FACTOR * offsets[-1] / shards + _CROWDING_MARGIN
-    return owners[starts[:-1]], is_crowded, *(varints.pack(values, starts) for values in (*paths, counts))
-
-
 def _salted(counted: DataFrame, salts: int) -> DataFrame:
     """Spread the counts for a crowded shard over salts. An empty row tells the rest of that shard to wait for them."""
     spread = F.when(F.col("crowded"), F.array(F.lit(0), 1 + F.spark_partition_id() % salts)).otherwise(F.lit([0]))
     is_notice = F.col("crowded") & (F.col("salt") == 0)
-    emptied = {name: F.when(is_notice, F.lit(b"")).otherwise(F.col(name)) for name in _COUNTED_PATH}
+    emptied = {name: F.when(is_notice, F.lit(b"")).otherwise(F.col(name)) for name in _PACKED_COUNTS}
     return counted.withColumn("salt", F.explode(spread)).withColumns(emptied)
 
 
-def _merged(batches: Batches) -> tuple[list[np.ndarray], np.ndarray, bool]:
-    """The trigrams and counts of a group, summed whenever they have doubled, and whether its shard is crowded."""
-    parts, held, summed, is_crowded = [], 0, 0, False
-    for portion in portions(batches, "word", _PORTION_ID_BYTES):
-        if held > 2 * summed:
-            *paths, counts = map(np.concatenate, zip(*parts))
-            paths, counts = _summed(paths, counts)
-            parts, held, summed = [(*paths, counts)], len(counts), len(counts)
-        parts.append([varints.unpack(portion[name])[0] for name in _COUNTED_PATH])
-        held += len(parts[-1][0])
+def _merged(batches: Batches) -> tuple[Counts, bool]:
+    """The counts that a group is sent, summed whenever they have doubled, and whether its shard is crowded."""
+    parts, is_crowded = [], False
+    for portion in portions(batches, Counts.measured_by, PORTION_BYTES):
+        if parts and sum(len(part.counts) for part in parts) > 2 * len(parts[0].counts):
+            parts = [Counts.joined(parts).summed()]
+        parts.append(Counts.unpack(portion))
         is_crowded |= portion["crowded"].true_count > 0
-    *paths, counts = map(np.concatenate, zip(*parts))
-    return paths, counts, is_crowded
+    return Counts.joined(parts), is_crowded
 
 
-def _write_shard(
-    path: str, paths: Sequence[np.ndarray], counts: np.ndarray, unigrams: Unigrams, smoothing: Smoothing
-) -> None:
+def _write_shard(path: str, trigrams: Counts, unigrams: Unigrams, smoothing: Smoothing) -> None:
+    paths, counts = trigrams.paths, trigrams.counts
     contexts, pairs, triples = levels = list(levels_of(paths))
     context_counts, word_counts = unigrams.count(contexts.words), unigrams.count(pairs.words)
     prior, context_counts = smoothing.prior(context_counts)[pairs.parents], context_counts[pairs.parents]
@@ -226,26 +191,11 @@ def _write_shard(
     write_trie(path, levels, {"bigram": np.log10(bigram), "backoff": np.log10(backoff), "trigram": np.log10(trigram)})
 
 
-def _requests(portion: pa.RecordBatch, shards: int) -> Columns:
-    """For each shard its trigrams, which are ``lengths`` in a row from each of the ``rows``."""
-    portion = portion.sort_by("row")
-    paths, offsets = _trigrams(portion["ids"])
-    owners = _shards_of(_pair_hashes(paths), shards)
-    order = stable_order(owners)
-    owners, rows = owners[order], portion["row"].to_numpy()[owners_of(offsets)[order]]
-    starts, runs = (np.append(run_starts(*keys), len(order)) for keys in ([owners], [owners, rows]))
-    first_runs = np.searchsorted(runs, starts)
-    return (
-        owners[starts[:-1]],
-        np.full(len(starts) - 1, portion["row"][0].as_py()),
-        varints.pack_ascending(rows[runs[:-1]], first_runs),
-        varints.pack(np.diff(runs), first_runs),
-        *(varints.pack(words[order], starts) for words in paths),
-    )
-
-
-def _answers(requests: pa.RecordBatch, trie: MappedTrie, unigrams: Unigrams, smoothing: Smoothing) -> Columns:
-    previous, words, _ = paths = [varints.unpack(requests[name])[0] for name in _PATH]
+def _log_probabilities(
+    paths: Sequence[np.ndarray], trie: MappedTrie, unigrams: Unigrams, smoothing: Smoothing
+) -> np.ndarray:
+    """What each token adds to the score of its text: the value of its longest match, and the next token's backoff."""
+    previous, words, _ = paths
     _, pairs, triples = trie.walk(paths)
     scores = np.empty(len(words))
     unseen, paired, whole = map(np.flatnonzero, (pairs == ABSENT, pairs != ABSENT, triples != ABSENT))
@@ -256,13 +206,11 @@ def _answers(requests: pa.RecordBatch, trie: MappedTrie, unigrams: Unigrams, smo
     scores[paired] = trie.values("bigram", pairs[paired])
     scores[whole] = trie.values("trigram", triples[whole])
     scores[paired] += trie.values("backoff", pairs[paired])
-
-    lengths, offsets = varints.unpack(requests["lengths"])
-    sums = np.diff(offsets_of(np.rint(scores / _SCORE_UNIT).astype(np.int64))[offsets_of(lengths)])
-    return requests["sender"], requests["rows"], varints.pack_signed(sums, offsets)
+    return scores
 
 
-def _totals(batches: Batches) -> Columns:
-    answers = pa.concat_batches(list(batches))
-    rows, places = np.unique(varints.unpack_ascending(answers["rows"])[0], return_inverse=True)
-    return rows, np.bincount(places, varints.unpack_signed(answers["sums"])[0]) * _SCORE_UNIT
+def _totals(batches: Batches, _: int) -> Iterator[Columns]:
+    """Quantisation could lift the score of a text that is all but certain above 0, which is not allowed."""
+    scores = Scores.unpack(pa.concat_batches(list(batches)))
+    rows, places = np.unique(scores.rows, return_inverse=True)
+    yield rows, np.minimum(np.bincount(places, scores.sums) * _SCORE_UNIT, 0)

@@ -83,7 +83,8 @@ def mix_sources(
     if share < 0 or max_epochs <= 0:
         raise ValueError("The share must not be negative, and max_epochs must be positive")
     size = F.regexp_count(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(_WORD)).cast("bigint")
-    sizes = materialize(documents.select("doc_id", size.alias("size"), *_source_and_draw(seed)), "sizes")
+    sizes = documents.select(F.col("doc_id").cast("bigint"), size.alias("size"), *_source_and_draw(seed))
+    sizes = materialize(sizes, "sizes")
     totals = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
     targets = _fill_to_caps(materialize(weigh(totals), "weights"), share, max_epochs)
     passes = targets.withColumn("passes", F.zeroifnull(F.floor(F.try_divide("target", "source_size"))))

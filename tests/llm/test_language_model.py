@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakemill.llm import queries
-from lakemill.llm.lm import varints
+from lakemill.llm.lm import parcels, varints
 from lakemill.llm.lm.elias_fano import EliasFano
-from lakemill.llm.lm.model import Smoothing, TrigramModel, _counted_by_shard
+from lakemill.llm.lm.model import Smoothing, TrigramModel
 from lakemill.llm.lm.trie import ABSENT, MappedTrie, levels_of, write_trie
 from lakemill.llm.lm.vocabulary import Vocabulary
 from tests.helpers import rows_of, tuples, values
@@ -112,15 +112,25 @@ def test_a_stored_model_of_many_shards_scores_odd_and_unseen_texts(spark, odd_do
     assert values(model.score(vocabulary.encode(training)), "doc_id") == values(training, "doc_id")
 
 
-def test_a_pair_that_follows_very_many_words_is_counted_whole(spark, tmp_path, as_on_a_cluster):
+@pytest.mark.parametrize("fan_out", [parcels.FAN_OUT, 5])
+def test_a_hot_pair_is_counted_whole_in_any_number_of_hops(spark, tmp_path, as_on_a_cluster, monkeypatch, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
+    monkeypatch.setattr("lakemill.llm.lm.model.SHARD_TOKENS", 1000)
     texts = [" ".join(f"w{(number * 7 + step) % 900} of the" for step in range(30)) for number in range(200)]
     corpus = documents(spark, list(enumerate(texts)))
     vocabulary = Vocabulary.learn(corpus, str(tmp_path / "words"))
     encoded = vocabulary.encode(corpus)
-    assert _counted_by_shard(encoded.toArrow().combine_chunks().to_batches()[0], shards=90)[1].sum() == 1
     model, slow = TrigramModel.train(vocabulary, encoded, str(tmp_path / "model"), shard_tokens=200), SlowModel(texts)
-    for row in rows_of(model.score(encoded)):
-        slow.check(row, texts[row["doc_id"]])
+    rows = sorted(rows_of(model.score(encoded)), key=lambda row: row["doc_id"])
+    for row, text in zip(rows, texts, strict=True):
+        slow.check(row, text)
+
+
+def test_only_the_shard_of_a_hot_pair_is_crowded_and_repeats_are_summed_before_they_travel():
+    numbers, ones = np.arange(3000), np.ones(3000, np.int64)
+    hot, others = parcels.Counts([ones, ones, numbers // 3], ones), parcels.Counts([numbers + 2, ones, ones], ones)
+    _, is_crowded, *_, counts = parcels.Counts.joined([hot, others]).parcels(shards=50, span=1)
+    assert is_crowded.sum() == 1 and Counter(varints.unpack(counts)[0].tolist()) == {3: 1000, 1: 3000}
 
 
 def test_the_definition_is_a_distribution_in_every_context():
