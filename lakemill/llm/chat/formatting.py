@@ -6,21 +6,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemill.llm.chat.template import Rendered, Template
+from lakemill.llm.chat.syntax import TemplateError
+from lakemill.llm.chat.template import Template
 from lakemill.llm.tasks import column_function, whole_text
 from lakemill.operators.joins import lookup
 from lakemill.operators.ordering import rank_in_group
 from lakemill.sources.scratch import materialize
 
 MAX_TURNS_PER_PART = 4096
-_RENDERED = "struct<text:string,loss_spans:array<struct<start:bigint,end:bigint>>>"
+_RENDERED = "struct<text:string,loss_spans:array<struct<start:bigint,end:bigint>>,error:string>"
 
 
 def format_conversations(turns: DataFrame, template: Template, max_turns: int = MAX_TURNS_PER_PART) -> DataFrame:
     """Render the rows of each ``conv_id`` by ``turn``. The template sees their ``role``, and ``text`` as ``content``.
 
     Gives ``conv_id``, ``part``, ``parts``, ``text`` and ``loss_spans``. A conversation of more than ``max_turns``
-    is rendered as several consecutive parts, numbered from 0, so that no task has to hold all of it.
+    is rendered as several consecutive parts, numbered from 0, so that no task has to hold all of it. If the template
+    refuses a part, that part's text is empty and ``error`` says why, so one bad conversation does not fail the job.
 
     A null role or text is empty, and texts are never shortened. Null turns come last, equal turns go by role and
     text, and a repeated row is a turn each time. Rows without a ``conv_id`` make one conversation. Other columns
@@ -38,13 +40,20 @@ def format_conversations(turns: DataFrame, template: Template, max_turns: int =
     if not long_ones.isEmpty():
         parts = parts.unionByName(_in_parts(entries, long_ones, max_turns))
 
-    def render(conversations: pa.Array) -> list[Rendered]:
-        return [template.render(messages.as_py()) for messages in conversations]
+    def render(conversations: pa.Array) -> list[tuple]:
+        return [_rendered_or_refused(template, messages.as_py()) for messages in conversations]
 
     rendered = column_function(turns.sparkSession, render, _RENDERED)("messages")
     return parts.withColumn("rendered", rendered).select("conv_id", "part", "parts", "rendered.*")
 
 
+def _rendered_or_refused(template: Template, messages: list[dict]) -> tuple:
+    try:
+        return *template.render(messages), None
+    except TemplateError as error:
+        return "", [], str(error)
+
+
 def _in_parts(entries: DataFrame, long_ones: DataFrame, max_turns: int) -> DataFrame:
     theirs = lookup(entries, long_ones, ["conv_id"], "inner", match_nulls=True)
     # The origin lets even the repeats of a single row fall into several ranges.

@@ -4,6 +4,7 @@ import pytest
 
 from lakemill.llm.chat.formatting import format_conversations
 from lakemill.llm.chat.marked_turns import conversation_digests, marked_turns, read_turns
+from lakemill.llm.chat.template import Template
 from lakemill.sources.tables import literal_table, read_table
 from tests.helpers import assert_same_rows, physical_plan, rows_of, table, tuples
 from tests.llm.corpus import LONG_TEXT, with_clashing_columns
@@ -59,3 +60,9 @@ def test_a_long_conversation_becomes_consecutive_parts_of_bounded_size(spark, as
     parts = tuples(formatted.where("conv_id = 4"), "part", "parts", "text")
     assert [(part, count, len(read_turns(text))) for part, count, text in parts] == [(0, 3, 16), (1, 3, 16), (2, 3, 8)]
     assert read_turns(parts[1][2])[0] == ("assistant", "turn 16")
+
+
+def test_a_conversation_that_the_template_refuses_is_reported_and_the_others_are_rendered(spark):
+    picky = Template("{{ messages[0].content if messages[0].role == 'user' else 'A user must begin' | fail }}")
+    formatted = format_conversations(turns_table(spark, ODD_TURNS[:7]), picky)
+    assert tuples(formatted, "conv_id", "text", "error") == [(1, "", "A user must begin"), (2, "a", None)]
