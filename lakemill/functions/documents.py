@@ -48,6 +48,7 @@ def parse_elements(array_text: Column, allow_repeated_keys: bool, if_too_large:
         for text in (listed, _without_repeated_keys(listed))
     )
     second_try = F.when(_is_well_formed(listed), F.coalesce(merged, if_too_large))
+    # Where keys may not repeat, the second try only tells such a text from one too large, and is then discarded.
     parsed = F.coalesce(as_given, second_try if allow_repeated_keys else F.slice(second_try, 1, 0))
     complete = F.filter(F.array(parsed), lambda pair: value_at(F.get(F.get(pair, 1), 0)) == _END_OF_TEXT)
     return F.get(F.get(complete, 0), 0)
