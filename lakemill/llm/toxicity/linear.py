@@ -9,7 +9,8 @@ import numpy as np
 from lakemill.llm.ragged import offsets_of, stable_order
 from lakemill.llm.toxicity.features import Bags
 
-MAX_TERMS = 4096
+# Terms that speak against a label are mostly common words that all say the same, so a few of them are enough.
+MAX_TERMS_FOR, MAX_TERMS_AGAINST = 4096, 256
 # The G statistic that a term which has nothing to do with the label exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 _LASSO, _RIDGE = 0.3, 0.01
@@ -18,7 +19,7 @@ _SWEEPS, _SWEEPS_PER_REVIEW = 30, 5
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Weights for at most ``MAX_TERMS`` sorted ``terms``, and for the columns of the further inputs."""
+    """Weights for a bounded number of sorted ``terms``, and for the columns of the further inputs."""
 
     terms: np.ndarray
     term_weights: np.ndarray
@@ -56,7 +57,7 @@ class LinearModel:
 
 
 def _telling_terms(bags: Bags, is_labelled: np.ndarray, is_positive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The terms whose presence depends most clearly on the label, with their G statistics."""
+    """The terms that speak most clearly for the label and against it, with their G statistics."""
     terms, with_term = bags.frequencies(is_labelled)
     positive_terms, counts = bags.frequencies(is_positive)
     both = np.zeros(len(terms), np.int64)
@@ -66,8 +67,9 @@ def _telling_terms(bags: Bags, is_labelled: np.ndarray, is_positive: np.ndarray)
     total, positives = is_labelled.sum(), is_positive.sum()
     apart = _log_likelihood(both, with_term) + _log_likelihood(positives - both, total - with_term)
     evidence = 2 * (apart - _log_likelihood(positives, total))
-    best = np.argsort(-evidence, kind="stable")[:MAX_TERMS]
-    chosen = np.sort(best[evidence[best] >= _SIGNIFICANT])
+    best = np.argsort(-evidence, kind="stable")[: np.count_nonzero(evidence >= _SIGNIFICANT)]
+    speaks_for = both[best] * total > with_term[best] * positives
+    chosen = np.sort(np.append(best[speaks_for][:MAX_TERMS_FOR], best[~speaks_for][:MAX_TERMS_AGAINST]))
     return terms[chosen], evidence[chosen]
 
 
