@@ -57,12 +57,16 @@ def quarter_profiles(
         "most_used_manufacturer": manufacturer,
         "preferred_shipping_mode": shipping_mode,
     }
-    return _profiles(tables, first_day, end_day, distinct, favourites)
+    lines = materialize(_narrow_lines(tables, first_day, end_day, distinct.values()), "order-lines")
+    totals = materialize(_totals(lines, distinct={}), "order-totals")
+    varied = variety(lines, _PROFILE_KEY, totals, distinct, favourites)
+    return _with_customers(tables, varied.join(totals, _PROFILE_KEY), distinct, favourites)
 
 
 def cohort_profiles(tables: Tables, first_day: date, end_day: date) -> DataFrame:
-    """The ``quarter_profiles`` without the variety and favourites that ``cohort_report`` has no use for."""
-    return _profiles(tables, first_day, end_day, _PARTS_AND_SUPPLIERS, {})
+    """The columns of ``quarter_profiles`` that ``cohort_report`` uses, in one pass and with nothing stored."""
+    lines = _narrow_lines(tables, first_day, end_day, _PARTS_AND_SUPPLIERS.values())
+    return _with_customers(tables, _totals(lines, _PARTS_AND_SUPPLIERS), _PARTS_AND_SUPPLIERS, favourites=())
 
 
 def cohort_report(profiles: DataFrame) -> DataFrame:
@@ -98,27 +102,19 @@ def cohort_report(profiles: DataFrame) -> DataFrame:
     ).orderBy("grouping_level", *_QUARTER, revenue.desc_nulls_last(), *map(F.asc_nulls_last, MARKET))
 
 
-def _profiles(
-    tables: Tables, first_day: date, end_day: date, distinct: Mapping[str, str], favourites: Mapping[str, str]
-) -> DataFrame:
-    lines = materialize(_narrow_lines(tables, first_day, end_day, distinct.values()), "order-lines")
-    totals = materialize(_order_totals(lines), "order-totals")
-    return (
-        variety(lines, _PROFILE_KEY, totals, distinct, favourites)
-        .join(totals, _PROFILE_KEY)
-        .join(located_customers(tables), "c_custkey")
-        .select(
-            "c_custkey",
-            F.year("quarter_start").alias("order_year"),
-            F.quarter("quarter_start").alias("order_quarter"),
-            "customer_name",
-            "account_balance",
-            *MARKET,
-            "total_orders",
-            *distinct,
-            "order_measures.*",
-            *favourites,
-        )
+def _with_customers(tables: Tables, totals: DataFrame, distinct: Iterable[str], favourites: Iterable[str]) -> DataFrame:
+    measures = totals.drop(*_PROFILE_KEY, "rows", "total_orders", *distinct, *favourites).columns
+    return totals.join(located_customers(tables), "c_custkey").select(
+        "c_custkey",
+        F.year("quarter_start").alias("order_year"),
+        F.quarter("quarter_start").alias("order_quarter"),
+        "customer_name",
+        "account_balance",
+        *MARKET,
+        "total_orders",
+        *distinct,
+        *measures,
+        *favourites,
     )
 
 
@@ -147,11 +143,20 @@ def _narrow_lines(tables: Tables, first_day: date, end_day: date, described_by:
     )
 
 
-def _order_totals(lines: DataFrame) -> DataFrame:
-    """Each profile's counts of lines and orders, money, quantities and dates."""
+def _totals(lines: DataFrame, distinct: Mapping[str, str]) -> DataFrame:
+    """Each profile's counts of lines and orders, money, quantities and dates, and some ``distinct`` counts.
+
+    A line is entered once under its order, and once with nothing else under each value to be counted. No group
+    is then larger than one order or one value of a profile, so a busy customer is spread over all tasks.
+    """
+    of_orders = [column for column in lines.columns if column not in (*_PROFILE_KEY, *distinct.values())]
+    facets = dict.fromkeys(of_orders, 0) | {column: facet for facet, column in enumerate(distinct.values(), 1)}
+    entries = lines.withColumn("facet", F.explode(F.lit(list(range(len(distinct) + 1))))).withColumns(
+        {column: F.when(F.col("facet") == facet, F.col(column)) for column, facet in facets.items()}
+    )
     price = F.col("price")
-    per_order = lines.groupBy(*_ORDER).agg(
-        F.count("*").alias("lines"),
+    per_order = entries.groupBy(*_ORDER, *distinct.values()).agg(
+        F.count("o_orderkey").alias("lines"),
         F.bool_or("is_returned").alias("has_return"),
         F.sum(price).alias("price"),
         F.count(price).alias("priced_lines"),
@@ -171,7 +176,7 @@ def _order_totals(lines: DataFrame) -> DataFrame:
         return rounded_quotient(total(amount), F.sum(count) * 100, 2).cast(_MONEY)
 
     order_value, day = F.col("order_cents") * F.col("lines"), F.col("order_day")
-    measures = F.struct(
+    measures = (
         F.bit_count(F.bit_or(F.expr("shiftleft(1, month(order_day))"))).cast("bigint").alias("active_months"),
         *(F.count_if(F.col(column) == code).alias(name) for name, (column, code) in ORDER_KINDS.items()),
         F.count_if("has_return").alias("orders_with_returns"),
@@ -187,5 +192,5 @@ def _order_totals(lines: DataFrame) -> DataFrame:
         F.max(day).alias("last_order_date"),
         F.datediff(F.max(day), F.min(day)).alias("customer_lifetime_days"),
     )
-    counts = F.sum("lines").alias("rows"), F.count("*").alias("total_orders")
-    return per_order.groupBy(_PROFILE_KEY).agg(*counts, measures.alias("order_measures"))
+    counts = (F.count(column).alias(name) for name, column in {"total_orders": "o_orderkey", **distinct}.items())
+    return per_order.groupBy(_PROFILE_KEY).agg(F.sum("lines").alias("rows"), *counts, *measures)
