@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from abc import ABC, abstractmethod
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
 from operator import or_
@@ -149,16 +149,22 @@ def _key_census(tables: Tables, constraints: Sequence[KeyConstraint]) -> DataFra
         if isinstance(constraint, ForeignKey):
             sides.append((constraint.parent, constraint.parent_columns or constraint.columns, True))
         for table, columns, is_parent in sides:
-            key = dict(zip(_slots(tables, constraint), map(F.col, columns), strict=True))
-            fields = {"subject": F.lit(subject), "has_null": _any_null(columns), "is_parent": F.lit(is_parent)}
-            fields |= {slot: key.get(slot, F.lit(None)).try_cast(kind) for slot, kind in slot_types.items()}
-            sightings[table].append(F.struct(*(value.alias(name) for name, value in fields.items())))
-    seen = union_all(tables(table).select(F.inline(F.array(*keys))) for table, keys in sightings.items())
+            key = dict(zip(_slots(tables, constraint), columns, strict=True))
+            sightings[table].append(_sighting(subject, key, is_parent, slot_types))
+    seen = union_all(tables(table).selectExpr(f"inline(array({', '.join(keys)}))") for table, keys in sightings.items())
     return seen.groupBy("subject", "has_null", *slot_types).agg(
         F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("in_parent")
     )
 
 
+def _sighting(subject: int, key: Mapping[str, str], is_parent: bool, slot_types: Mapping[str, str]) -> str:
+    """One key of a row as a struct in SQL, which for dozens of keys is much quicker to build than columns."""
+    quoted = {slot: f"`{column.replace('`', '``')}`" for slot, column in key.items()}
+    has_null = " OR ".join(f"{column} IS NULL" for column in quoted.values())
+    slots = (f"try_cast({quoted.get(slot, 'NULL')} AS {kind}) AS {slot}" for slot, kind in slot_types.items())
+    return f"struct({subject} AS subject, {has_null} AS has_null, {is_parent} AS is_parent, {', '.join(slots)})"
+
+
 def _slots(tables: Tables, constraint: KeyConstraint) -> dict[str, str]:
     """The census columns that hold a constraint's key, and their types. Keys of the same types share them."""
     schema = tables(constraint.table).schema

@@ -60,18 +60,18 @@ CONSTRAINTS = (
 
 def extend_dimensions(draft: Draft, matches: DataFrame, players: DataFrame) -> None:
     """Add the teams, players, venues, match types and officials of some matches and their player rows."""
+    extend_match_dimensions(draft, matches, players)
+    extend_players(draft, players)
 
-    def teams_then_players() -> None:
-        playing = matches.select(F.explode(F.array("first_team", "second_team")))
-        listed = players.select("player_name", tidy("country").alias("team"))
-        TEAM.extend(draft, playing.union(listed.select("team")))
-        PLAYER.extend(draft, TEAM.add_id(draft, listed.distinct(), "team_id", "team").drop("team"))
 
+def extend_match_dimensions(draft: Draft, matches: DataFrame, players: DataFrame) -> None:
+    """Extend all dimensions but the players, which the match fact does not refer to."""
+    teams = matches.select(F.explode(F.array("first_team", "second_team"))).union(players.select(tidy("country")))
     officials = matches.select(F.explode("officials").alias("role", "names")).select(F.explode("names"), tidy("role"))
     run_together(
         draft.spark,
         [
-            teams_then_players,
+            lambda: TEAM.extend(draft, teams),
             lambda: VENUE.extend(draft, matches.select("venue", venue_city())),
             lambda: MATCH_TYPE.extend(draft, matches.select("match_type")),
             lambda: REFEREE.extend(draft, officials),
@@ -79,6 +79,12 @@ def extend_dimensions(draft: Draft, matches: DataFrame, players: DataFrame) -> N
     )
 
 
+def extend_players(draft: Draft, players: DataFrame) -> None:
+    """Add the players of some player rows, whose teams must have their ids by now."""
+    listed = players.select("player_name", tidy("country").alias("team")).distinct()
+    PLAYER.extend(draft, TEAM.add_id(draft, listed, "team_id", "team").drop("team"))
+
+
 def venue_city() -> Column:
     """The city under which a match's venue is filed."""
     return F.coalesce("city", F.lit(NOT_APPLICABLE))

@@ -47,12 +47,30 @@ DELIVERY_CONSTRAINTS = (
 )
 
 
-def match_facts(dimensions: Snapshot, matches: DataFrame, balls: DataFrame) -> DataFrame:
-    """One row per match, with dimension ids and the totals of each side. ``balls`` has one row per delivery.
+def team_totals(balls: DataFrame) -> DataFrame:
+    """Per document, a map from each batting team to its ``SIDE_MEASURES``. No group exceeds one document."""
+    rebowled = F.arrays_overlap(F.split("ball_extra_types", ","), F.lit(list(REBOWLED_EXTRAS)))
+    totals = F.struct(
+        F.count_if(F.col("ball_pos") == 1).alias("overs"),
+        F.count("*").alias("balls"),
+        F.count_if(rebowled).alias("extra_balls"),
+        F.sum("extras").alias("extra_runs"),
+        F.count_if(F.col("runs") == 4).alias("fours"),
+        F.count_if(F.col("runs") == 6).alias("sixes"),
+        F.sum("total").alias("score"),
+        F.sum("ball_wickets").alias("wickets"),
+    )
+    per_team = balls.where("country IS NOT NULL").groupBy("document_id", "country").agg(totals.alias("totals"))
+    by_team = F.map_from_entries(F.collect_list(F.struct("country", "totals")))
+    return per_team.groupBy("document_id").agg(by_team.alias("totals_by_team"))
+
+
+def match_facts(dimensions: Snapshot, matches: DataFrame, totals: DataFrame) -> DataFrame:
+    """One row per match, with dimension ids and each side's share of the ``team_totals``.
 
     A winner of the toss or the match that is no known team has no id, and its name is kept instead.
     """
-    rows = matches.join(_team_totals(balls), "document_id", "left").withColumns(
+    rows = matches.join(totals, "document_id", "left").withColumns(
         {
             "city": venue_city(),
             "referee": F.get(F.try_element_at("officials", F.lit(REFEREE_ROLE)), 0),
@@ -184,21 +202,3 @@ def _line_ups(dimensions: Snapshot, matches: DataFrame, balls: DataFrame) -> Dat
         .agg(F.max(F.when(~bowls, F.col("own_team_id"))), ids_by_name(~bowls), ids_by_name(bowls))
         .toDF("of_document", "of_team", "match_id", YEAR, "team_id", "batters", "bowlers")
     )
-
-
-def _team_totals(balls: DataFrame) -> DataFrame:
-    """Per document, a map from each batting team to its ``SIDE_MEASURES``. No group exceeds one document."""
-    rebowled = F.arrays_overlap(F.split("ball_extra_types", ","), F.lit(list(REBOWLED_EXTRAS)))
-    totals = F.struct(
-        F.count_if(F.col("ball_pos") == 1).alias("overs"),
-        F.count("*").alias("balls"),
-        F.count_if(rebowled).alias("extra_balls"),
-        F.sum("extras").alias("extra_runs"),
-        F.count_if(F.col("runs") == 4).alias("fours"),
-        F.count_if(F.col("runs") == 6).alias("sixes"),
-        F.sum("total").alias("score"),
-        F.sum("ball_wickets").alias("wickets"),
-    )
-    per_team = balls.where("country IS NOT NULL").groupBy("document_id", "country").agg(totals.alias("totals"))
-    by_team = F.map_from_entries(F.collect_list(F.struct("country", "totals")))
-    return per_team.groupBy("document_id").agg(by_team.alias("totals_by_team"))

@@ -6,7 +6,6 @@ change in one draft, and only if their keys check out, so readers never see fact
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -97,23 +96,35 @@ def _merge_new_documents(draft: Draft, full: bool, with_deliveries: bool) -> boo
         draft.clear(table)
 
     matches = materialize(_newer_than_stored(draft, details), "matches")
-    dimensions.extend_dimensions(draft, matches, players.join(matches, "document_id", "left_semi"))
-
     balls, years = one_row_per_ball(deliveries), _stored_years(draft, matches)
-    changed = matches.select(F.col(_NUMBER).alias("match_id"))
-
-    def merge_fact(table: str, build: Callable[..., DataFrame]) -> None:
-        upsert(draft, table, build(draft, matches, balls), ["match_id"], changed, facts.YEAR, within=years)
-
-    jobs = [
-        lambda: merge_fact(facts.MATCH_FACT, facts.match_facts),
-        lambda: upsert(draft, CURRENT, matches, [_NUMBER], partition_by=facts.YEAR, within=years),
-        lambda: draft.append(UNNUMBERED, details.where(F.isnull(_NUMBER))),
-        lambda: dimensions.extend_calendar(draft, details),
-    ]
-    if with_deliveries:
-        jobs.append(lambda: merge_fact(facts.DELIVERY_FACT, facts.delivery_facts))
-    run_together(draft.spark, jobs)
+    players = players.join(matches, "document_id", "left_semi")
+    totals, *_ = run_together(
+        draft.spark,
+        [
+            lambda: materialize(facts.team_totals(balls), "team-totals"),
+            lambda: dimensions.extend_match_dimensions(draft, matches, players),
+            lambda: dimensions.extend_calendar(draft, details),
+        ],
+    )
+
+    def merge_fact(table: str, rows: DataFrame) -> None:
+        changed = matches.select(F.col(_NUMBER).alias("match_id"))
+        upsert(draft, table, rows, ["match_id"], changed, facts.YEAR, within=years)
+
+    def players_then_deliveries() -> None:
+        dimensions.extend_players(draft, players)
+        if with_deliveries:
+            merge_fact(facts.DELIVERY_FACT, facts.delivery_facts(draft, matches, balls))
+
+    run_together(
+        draft.spark,
+        [
+            lambda: merge_fact(facts.MATCH_FACT, facts.match_facts(draft, matches, totals)),
+            players_then_deliveries,
+            lambda: upsert(draft, CURRENT, matches, [_NUMBER], partition_by=facts.YEAR, within=years),
+            lambda: draft.append(UNNUMBERED, details.where(F.isnull(_NUMBER))),
+        ],
+    )
     return True
 
 

@@ -74,6 +74,7 @@ class Snapshot:
         self.root = root
         self.tables = dict(tables)
         self.marks = dict(marks)
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def exists(self, name: str) -> bool:
         """Whether the table has been created."""
@@ -105,8 +106,12 @@ class Snapshot:
         return [f"{self.root}/{folder}" for folder in _in_partitions(list(self.entry(name).folders), partitions)]
 
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
-        options = {"basePath": f"{self.root}/{_home(name)}"} if self.entry(name).partition_by else {}
-        return self.read_folders(folders, self.schema(name), **options)
+        """A written folder never changes, so a job that reads a table several times lists it only once."""
+        key = (name, *folders)
+        if not folders or key not in self._scans:
+            options = {"basePath": f"{self.root}/{_home(name)}"} if self.entry(name).partition_by else {}
+            self._scans[key] = self.read_folders(folders, self.schema(name), **options)
+        return self._scans[key]
 
     def read_folders(self, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
         """The given columns of some folders of this warehouse."""
