@@ -146,8 +146,11 @@ def deal(rows: DataFrame, produce: Producer, kind: type[Records], destinations:
 
 
 def delivered(parcels: DataFrame) -> DataFrame:
-    """Parcels in runs of one destination. Those of a busy destination are split over many tasks."""
-    return parcels.hint("rebalance", "destination").sortWithinPartitions("destination")
+    """Parcels in runs of one destination. Those of a busy destination are split over many tasks.
+
+    They are also sorted by content, so that a retried task makes the same parcels of them as its first attempt.
+    """
+    return parcels.hint("rebalance", "destination").sortWithinPartitions(*parcels.columns)
 
 
 def _pair_hashes(paths: Sequence[np.ndarray]) -> np.ndarray:

@@ -94,7 +94,6 @@ class TokenSequences:
         manifest = shared_files.read_parquet(f"{folder}/manifest").sort_by("place")
         self._paths = [f"{folder}/{name}" for name in manifest["file"].to_pylist()]
         self._firsts = offsets_of(manifest["sequences"].to_numpy())
-        self._open = lru_cache(_OPEN_FILES)(lambda path: pa.ipc.open_stream(shared_files.mapped(path)).read_all())
 
     def __len__(self) -> int:
         return int(self._firsts[-1])
@@ -104,10 +103,15 @@ class TokenSequences:
         if not 0 <= index < len(self):
             raise IndexError(index)
         file = np.searchsorted(self._firsts, index, side="right") - 1
-        table, row = self._open(self._paths[file]), index - self._firsts[file]
+        table, row = _mapped_table(self._paths[file]), index - self._firsts[file]
         return table["input_ids"][row].values.to_numpy(zero_copy_only=True), table["mask"][row].values
 
 
+@lru_cache(_OPEN_FILES)
+def _mapped_table(path: str) -> pa.Table:
+    return pa.ipc.open_stream(shared_files.mapped(path)).read_all()
+
+
 def _sequences(parts: Batches, tokenization: Tokenization, length: int) -> Iterator[pa.RecordBatch]:
     """Cut the ids of the documents into sequences. What does not fill one waits for the next part."""
     as_batch = partial(_as_batch, length=length)
