@@ -26,6 +26,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 MAX_TRIE_SIZE = 1 << 16
 HASH_SEED = 42
+_ROW_KEY = ["unnamed", "number", "content"]
 _SIGN_BIT = np.uint64(1 << 63)
 
 
@@ -49,7 +50,8 @@ def near_duplicate_groups(
     A null id never names a group, unless the group has no other.
     """
     grouped = _grouped(documents, shingle_words, max_distance, max_trie_size)
-    return grouped.select("doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
+    lowest_id = F.when(~F.col("keeper.unnamed"), F.col("keeper.number"))
+    return grouped.select("doc_id", "fingerprint", lowest_id.alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -64,10 +66,11 @@ def drop_near_duplicates(
     """
     keepers = _grouped(documents, shingle_words, max_distance, max_trie_size).where(F.col("key") == F.col("keeper"))
     key = _row_key(F.col("doc_id").cast("bigint"), F.xxhash64(whole_text()))
-    wrapped = documents.select(key.alias("key"), F.struct("*").alias("row"))
+    wrapped = documents.select(key.alias("key"), F.struct("*").alias("row")).select("key.*", "row")
     other_columns = F.xxhash64(F.col("row").dropFields("text").cast("string"))
-    single = top_per_group(wrapped, ["key"], [other_columns], 1, "place")
-    return single.join(keepers.select("key").distinct(), "key", "left_semi").select("row.*")
+    single = top_per_group(wrapped, _ROW_KEY, [other_columns], 1, "place")
+    # Spark would move a semi-join ahead of the trimming of repeats, where a much repeated row is a hot key.
+    return single.join(keepers.select("key.*").distinct(), _ROW_KEY).select("row.*")
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, max_trie_size: int) -> DataFrame:
@@ -94,7 +97,8 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, max_tr
 
 def _row_key(doc_id: Column, content: Column) -> Column:
     """Orders rows by id with nulls last, and tells apart different texts under one id."""
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), content.alias("content"))
+    parts = doc_id.isNull(), F.zeroifnull(doc_id), content
+    return F.struct(*(part.alias(name) for part, name in zip(parts, _ROW_KEY)))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -12,8 +13,8 @@ from lakemill.llm.components import connected_components
 from lakemill.llm.simhash.bits import as_hex
 from lakemill.llm.simhash.near_dedup import drop_near_duplicates, near_duplicate_groups
 from lakemill.llm.simhash.trie_join import BinaryTries
-from lakemill.sources.tables import literal_table
-from tests.helpers import tuples
+from lakemill.sources.tables import literal_table, read_table
+from tests.helpers import physical_plan, tuples
 from tests.llm.corpus import documents, words_of
 
 SOME_BITS = st.sets(st.sampled_from([1 << place for place in (0, 1, 2, 17, 31, 32, 40, 62, 63)]))
@@ -81,6 +82,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, odd_documents):
     assert sorted(tuples(kept, "doc_id", "text", "source"), key=repr) == sorted(expected, key=repr)
 
 
+def test_texts_are_shuffled_once_and_only_after_repeated_rows_are_trimmed(spark, sample_dir, as_on_a_cluster):
+    plan = physical_plan(drop_near_duplicates(read_table(spark, sample_dir, "documents")))
+    above_texts = plan[: re.search(r"FileScan parquet \[[^]]*text#", plan).start()]
+    assert above_texts.count("Exchange") == 1 and "WindowGroupLimit" in above_texts.partition("Exchange")[2]
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_components_of_a_shuffled_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(0).sample(range(-20, 20), 40)
