@@ -113,7 +113,7 @@ def with_lines(listing: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     while a compressed one is unpacked by a single task. A file that changes in between fails the job.
     """
 
-    def survey(path: str) -> list[tuple]:
+    def locate(path: str) -> list[tuple]:
         md5, spans, offset, lines, whole_check = hashlib.md5(), [], 0, 0, 0
         with _unpacked(path) as stream:
             for piece in _whole_lines(stream, piece_bytes):
@@ -135,8 +135,8 @@ def with_lines(listing: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
             raise OSError(f"{path} changed while it was being read")
 
     span = ("offset", "length", "lines", "check")
-    surveyed = f"file_md5 string, {' long, '.join(span)} long"
-    spans = materialize(_for_each_row(_spread(listing, "size_bytes"), survey, ["path"], surveyed), "spans")
+    located = f"file_md5 string, {' long, '.join(span)} long"
+    spans = materialize(_for_each_row(_spread(listing, "size_bytes"), locate, ["path"], located), "spans")
     pieces = _for_each_row(_spread(spans, "length"), read, ["path", *span], "lines_before int, content binary")
     return _as_text(pieces.drop(*span))
 

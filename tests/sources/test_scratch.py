@@ -3,7 +3,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from lakemill.sources.scratch import materialize, shared_folder
+from lakemill.sources.filesystem import Location
+from lakemill.sources.scratch import freeing_shuffle_space, materialize, materialized_meanwhile, shared_folder
 from tests.helpers import tuples
 
 
@@ -25,3 +26,10 @@ def test_materialized_rows_are_fixed_and_lie_in_the_shared_folder(spark):
     rows = materialize(spark.range(5).select(F.current_timestamp().cast("string").alias("at")), "times")
     assert tuples(rows) == tuples(rows)
     assert all(shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
+
+
+def test_a_table_for_the_meantime_goes_with_its_block_and_takes_nothing_else_along(spark):
+    with freeing_shuffle_space(spark), materialized_meanwhile(spark.range(3), "passing") as passing:
+        kept, files = materialize(passing.distinct(), "kept"), passing.inputFiles()
+    assert files and not any(Location(spark, file).exists() for file in files)
+    assert tuples(kept) == [(0,), (1,), (2,)]
