@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lakemill.llm.lm import varints
 from lakemill.llm.lm.parcels import PATH, PORTION_BYTES, Counts, Requests, Scores, deal, delivered
-from lakemill.llm.lm.trie import ABSENT, MappedTrie, levels_of, write_trie
+from lakemill.llm.lm.trie import ABSENT, Level, MappedTrie, levels_of, write_trie
 from lakemill.llm.lm.vocabulary import END, Unigrams, Vocabulary
 from lakemill.llm.ragged import run_starts
 from lakemill.llm.tasks import Batches, Columns, map_groups, portions
@@ -174,21 +174,35 @@ def _merged(batches: Batches) -> tuple[Counts, bool]:
 
 
 def _write_shard(path: str, trigrams: Counts, unigrams: Unigrams, smoothing: Smoothing) -> None:
-    paths, counts = trigrams.paths, trigrams.counts
-    contexts, pairs, triples = levels = list(levels_of(paths))
+    levels = list(levels_of(trigrams.paths))
+    bigram, backoff = _pair_values(levels, trigrams.counts, unigrams, smoothing)
+    trigram = _triple_values(levels, trigrams.counts, bigram, unigrams, smoothing)
+    values = {"bigram": bigram, "backoff": backoff, "trigram": trigram}
+    write_trie(path, levels, {name: np.log10(numbers, out=numbers) for name, numbers in values.items()})
+
+
+def _pair_values(
+    levels: Sequence[Level], counts: np.ndarray, unigrams: Unigrams, smoothing: Smoothing
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair v w: P(w | v), and the factor that the token after it is charged."""
+    contexts, pairs, _ = levels
     context_counts, word_counts = unigrams.count(contexts.words), unigrams.count(pairs.words)
     prior, context_counts = smoothing.prior(context_counts)[pairs.parents], context_counts[pairs.parents]
     pair_counts = np.bincount(pairs.reached, counts)
     bigram = (pair_counts + prior * unigrams.probability(word_counts)) / (context_counts + prior)
+    prior = smoothing.prior(context_counts * word_counts / max(unigrams.tokens, 1))
+    return bigram, np.where(pairs.words == END, 1, prior / (pair_counts + prior))
 
-    context_shares = context_counts / max(unigrams.tokens, 1)
-    prior = smoothing.prior(context_shares * word_counts)
-    backoff = np.where(pairs.words == END, 1, prior / (pair_counts + prior))
 
-    prior = smoothing.prior(context_shares[triples.parents] * unigrams.count(triples.words))
-    has_two_before = (contexts.words != END)[pairs.parents][triples.parents]
-    trigram = bigram[triples.parents] + has_two_before * np.bincount(triples.reached, counts) / prior
-    write_trie(path, levels, {"bigram": np.log10(bigram), "backoff": np.log10(backoff), "trigram": np.log10(trigram)})
+def _triple_values(
+    levels: Sequence[Level], counts: np.ndarray, bigram: np.ndarray, unigrams: Unigrams, smoothing: Smoothing
+) -> np.ndarray:
+    """For each trigram u v w: P(w | u v) without the factor that u v has been charged. A text's start has no u."""
+    contexts, pairs, triples = levels
+    context = pairs.parents[triples.parents]
+    context_shares = unigrams.count(contexts.words) / max(unigrams.tokens, 1)
+    prior = smoothing.prior(context_shares[context] * unigrams.count(triples.words))
+    return bigram[triples.parents] + (contexts.words != END)[context] * np.bincount(triples.reached, counts) / prior
 
 
 def _log_probabilities(

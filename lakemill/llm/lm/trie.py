@@ -19,6 +19,7 @@ from lakemill.llm.ragged import list_array, offsets_of, owners_of, run_starts, s
 
 ABSENT = -1
 QUANTISATION_STEPS = 256
+_SEARCHES_AT_A_TIME = 1 << 15
 
 
 class Level(NamedTuple):
@@ -31,27 +32,19 @@ class Level(NamedTuple):
 
 def levels_of(paths: Sequence[np.ndarray]) -> Iterator[Level]:
     """The trie of some paths, which are given as one array of words per depth."""
-    reached = np.zeros(len(paths[0]), np.int64)
+    reached = np.zeros(len(paths[0]), np.int32)
     for words in paths:
-        keys = reached * (words.max(initial=0) + 1) + words
-        order = stable_order(keys)
-        starts = run_starts(keys[order])
-        parents, reached = reached[order[starts]], np.empty_like(reached)
-        reached[order] = owners_of(np.append(starts, len(order)))
-        yield Level(parents, words[order[starts]], reached)
+        level = _next_level(reached, words)
+        reached = level.reached
+        yield level
 
 
 def write_trie(path: str, levels: Sequence[Level], values: Mapping[str, np.ndarray]) -> None:
     """Store a trie, and named ``values`` that each have one number per node of some level."""
     arrays, parent_count = {}, 1
     for depth, (parents, words, _) in enumerate(levels):
-        steps = np.diff(words, prepend=0)
-        eldest = run_starts(parents)
-        steps[eldest] = words[eldest] + 1
-        for name, lengths in (("pointers", np.bincount(parents, minlength=parent_count)), ("labels", steps)):
-            coded = EliasFano.encode(offsets_of(lengths))
-            parts = {"low_bits": np.array([coded.low_bits]), "low": coded.low, "high": coded.high}
-            arrays |= {f"{name} {depth} {part}": array for part, array in parts.items()}
+        arrays |= _coded(f"pointers {depth}", np.bincount(parents, minlength=parent_count))
+        arrays |= _coded(f"labels {depth}", _label_steps(parents, words))
         parent_count = len(words)
     for name, numbers in values.items():
         arrays[f"{name} codes"], arrays[f"{name} centres"] = _quantise(numbers)
@@ -74,25 +67,47 @@ class MappedTrie:
         for depth, (parents, words, reached) in enumerate(levels_of(paths)):
             contexts, nodes = nodes[parents], np.full(len(words), ABSENT)
             known = np.flatnonzero(contexts != ABSENT)
-            nodes[known] = self._children(depth, contexts[known], words[known])
+            pointers, labels = (self._sequence(f"{name} {depth}") for name in ("pointers", "labels"))
+            for some in np.array_split(known, len(known) // _SEARCHES_AT_A_TIME + 1):
+                nodes[some] = _children(pointers, labels, contexts[some], words[some])
             yield nodes[reached]
 
     def values(self, name: str, nodes: np.ndarray) -> np.ndarray:
         """The quantised values of nodes that are present."""
         return self._arrays[f"{name} centres"][self._arrays[f"{name} codes"][nodes]]
 
-    def _children(self, depth: int, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        pointers, labels = (self._sequence(f"{name} {depth}") for name in ("pointers", "labels"))
-        starts = run_starts(contexts)
-        distinct, repeats = contexts[starts], np.diff(starts, append=len(contexts))
-        places, is_exact = labels.successor(np.repeat(labels[pointers[distinct]], repeats) + words + 1)
-        return np.where(is_exact & (places <= np.repeat(pointers[distinct + 1], repeats)), places - 1, ABSENT)
-
     def _sequence(self, name: str) -> EliasFano:
         low_bits, low, high = (self._arrays[f"{name} {part}"] for part in ("low_bits", "low", "high"))
         return EliasFano(int(low_bits[0]), low, high)
 
 
+def _label_steps(parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+    steps, eldest = np.diff(words, prepend=0), run_starts(parents)
+    steps[eldest] = words[eldest] + 1
+    return steps
+
+
+def _coded(name: str, steps: np.ndarray) -> dict[str, np.ndarray]:
+    """The parts of the sequence that starts at 0 and takes these steps."""
+    coded = EliasFano.encode(offsets_of(steps))
+    return {f"{name} low_bits": np.array([coded.low_bits]), f"{name} low": coded.low, f"{name} high": coded.high}
+
+
+def _children(pointers: EliasFano, labels: EliasFano, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    starts = run_starts(contexts)
+    distinct, repeats = contexts[starts], np.diff(starts, append=len(contexts))
+    places, is_exact = labels.successor(np.repeat(labels[pointers[distinct]], repeats) + words + 1)
+    return np.where(is_exact & (places <= np.repeat(pointers[distinct + 1], repeats)), places - 1, ABSENT)
+
+
+def _next_level(above: np.ndarray, words: np.ndarray) -> Level:
+    order = stable_order(above * (words.max(initial=0) + 1) + words)
+    starts = run_starts(above[order], words[order])
+    reached, eldest = np.empty_like(above), order[starts]
+    reached[order] = owners_of(np.append(starts, len(order)))
+    return Level(above[eldest], words[eldest], reached)
+
+
 def _quantise(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Equal steps over the range of the numbers. A step stands for the mean of its numbers, so errors cancel."""
     lowest, highest = (numbers.min(), numbers.max()) if len(numbers) else (0, 0)

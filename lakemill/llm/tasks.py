@@ -49,8 +49,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]
     layout = _prepare(rows.sparkSession, schema)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for columns in function(batches):
-            yield pa.record_batch(list(columns), schema=layout)
+        return _as_batches(function(batches), layout)
 
     return rows.mapInArrow(run, schema)
 
@@ -62,8 +61,7 @@ def map_groups(
     layout = _prepare(rows.sparkSession, schema)
 
     def run(values: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(batches, *(value.as_py() for value in values)):
-            yield pa.record_batch(list(columns), schema=layout)
+        return _as_batches(function(batches, *(value.as_py() for value in values)), layout)
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
@@ -113,6 +111,13 @@ def text_portions(texts: pa.Array) -> list[pa.Array]:
     return [part["text"] for part in parts] or [texts]
 
 
+def _as_batches(results: Iterable[Columns], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Workers outlive their tasks, so at the end Arrow gives back the memory that NumPy could not reuse."""
+    for columns in results:
+        yield pa.record_batch(list(columns), schema=layout)
+    pa.default_memory_pool().release_unused()
+
+
 def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
 
