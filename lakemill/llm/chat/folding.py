@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import suppress
 from typing import Any
 
+from lakemill.llm.chat.allowance import work_of
 from lakemill.llm.chat.syntax import (
     FUNCTIONS,
     Apply,
@@ -23,7 +24,9 @@ from lakemill.llm.chat.syntax import (
     as_text,
 )
 
-EVALUATION_ERRORS = (TypeError, ValueError, LookupError, ArithmeticError)
+EVALUATION_ERRORS = (TypeError, ValueError, LookupError, ArithmeticError, RecursionError)
+# Anything dearer is left for rendering, where it counts against the allowance.
+_MAX_FOLDED_WORK = 1 << 14
 
 
 def fold(block: Block, known: dict[str, Any]) -> Block:
@@ -78,9 +81,11 @@ def _fold_expression(expression: Expression | None, known: dict[str, Any]) -> Ex
         case Apply(function, arguments):
             arguments = tuple(_fold_expression(argument, known) for argument in arguments)
             if all(isinstance(argument, Constant) for argument in arguments):
+                values = [argument.value for argument in arguments]
                 # An error is left for rendering, which may never get here.
                 with suppress(*EVALUATION_ERRORS):
-                    return Constant(FUNCTIONS[function](*(argument.value for argument in arguments)))
+                    if work_of(function, values) <= _MAX_FOLDED_WORK:
+                        return Constant(FUNCTIONS[function](*values))
             return Apply(function, arguments)
         case Choice(test, then, otherwise):
             test, then, otherwise = (_fold_expression(part, known) for part in (test, then, otherwise))

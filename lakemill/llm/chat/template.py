@@ -9,6 +9,7 @@ The language follows the usual chat templates::
 
 Values have entries, slices, comparisons, ``and or not in + - // % ~``, ``a if test else b``, and filters after a
 bar. A dash, as in ``{%-`` or ``-}}``, drops the white space on that side. What a loop sets lasts for one turn of it.
+Each rendering has an ``Allowance`` of work, so that no template can exhaust an executor's memory or hold its core.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any, NamedTuple
 
+from lakemill.llm.chat.allowance import FREE_FUNCTIONS, LOOP_TURN_WORK, Allowance, work_of
 from lakemill.llm.chat.folding import EVALUATION_ERRORS, fold
 from lakemill.llm.chat.parser import parse
 from lakemill.llm.chat.syntax import (
@@ -48,15 +51,19 @@ class Rendered(NamedTuple):
 
 @dataclass
 class _Page:
+    allowance: Allowance
     parts: list[str] = field(default_factory=list)
     length: int = 0
     spans: list[tuple[int, int]] = field(default_factory=list)
 
     def write(self, text: str) -> None:
+        self.allowance.spend(len(text) + 1)
         self.parts.append(text)
         self.length += len(text)
 
 
+# A scope holds the allowance under a key that no variable can be named.
+_ALLOWANCE = "<allowance>"
 _Scope = dict[str, Any]
 _Evaluate = Callable[[_Scope], Any]
 _Run = Callable[[_Scope, _Page], None]
@@ -66,15 +73,23 @@ class Template:
     """A compiled template. ``constants`` are JSON values that are the same for all conversations."""
 
     def __init__(self, source: str, **constants: Any):
-        self._constants = json.loads(json.dumps(constants))
-        self.tree = fold(parse(source), dict(self._constants))
-        self._run = _compile_block(self.tree)
+        self._source, self._constants = source, json.loads(json.dumps(constants))
+        try:
+            self.tree = fold(parse(source), dict(self._constants))
+            self._run = _compile_block(self.tree)
+        except RecursionError:
+            raise TemplateError("The template is nested too deeply") from None
+
+    def __reduce__(self) -> tuple:
+        """A template travels to the executors as its source."""
+        return partial(Template, self._source, **self._constants), ()
 
     def render(self, messages: list[dict[str, Any]]) -> Rendered:
         """Render a conversation, which the template sees as ``messages``."""
-        page = _Page()
+        given = {"messages": messages, **self._constants}
+        page = _Page(Allowance(given))
         try:
-            self._run({"messages": messages, **self._constants}, page)
+            self._run({**given, _ALLOWANCE: page.allowance}, page)
         except EVALUATION_ERRORS as error:
             raise TemplateError(str(error)) from error
         return Rendered("".join(page.parts), page.spans)
@@ -114,6 +129,7 @@ def _looping(name: str, items_in: _Evaluate, run_body: _Run) -> _Run:
     def run(scope: _Scope, page: _Page) -> None:
         items = items_in(scope) or ()
         length = len(items)
+        page.allowance.spend(length * LOOP_TURN_WORK)
         for index, item in enumerate(items, 1):
             loop = {"index": index, "index0": index - 1, "first": index == 1, "last": index == length, "length": length}
             run_body({**scope, "loop": loop, name: item}, page)
@@ -136,12 +152,11 @@ def _compile_expression(expression: Expression) -> _Evaluate:
             return lambda scope: value
         case Variable(name):
             return lambda scope: scope.get(name)
-        case Apply(name, (argument, Constant(value))):
+        case Apply(name, (argument, Constant(value))) if name in FREE_FUNCTIONS:
             function, evaluate = FUNCTIONS[name], _compile_expression(argument)
             return lambda scope: function(evaluate(scope), value)
         case Apply(name, arguments):
-            function, operands = FUNCTIONS[name], [_compile_expression(argument) for argument in arguments]
-            return lambda scope: function(*[evaluate(scope) for evaluate in operands])
+            return _applying(name, [_compile_expression(argument) for argument in arguments])
         case Choice(test, None, otherwise):
             first, second = _compile_expression(test), _compile_expression(otherwise)
             return lambda scope: first(scope) or second(scope)
@@ -151,3 +166,15 @@ def _compile_expression(expression: Expression) -> _Evaluate:
         case Choice(test, then, otherwise):
             holds, first, second = map(_compile_expression, (test, then, otherwise))
             return lambda scope: first(scope) if holds(scope) else second(scope)
+
+
+def _applying(name: str, operands: list[_Evaluate]) -> _Evaluate:
+    function, is_free = FUNCTIONS[name], name in FREE_FUNCTIONS
+
+    def apply(scope: _Scope) -> Any:
+        arguments = [evaluate(scope) for evaluate in operands]
+        if not is_free:
+            scope[_ALLOWANCE].spend(work_of(name, arguments))
+        return function(*arguments)
+
+    return apply

@@ -1,5 +1,7 @@
 """The template language. All conversations here are made up for the tests."""
 
+import pickle
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -27,6 +29,17 @@ RENDERINGS = {
     "{% set m = 'outer' %}{% for m in 'ab' %}{{ m }}{% endfor %}{{ m }}": "abouter",
     "{% if not messages %}{{ 1 // 0 }}{{ 'no turns' | fail }}{% endif %}fine": "fine",
 }
+RUNAWAYS = {
+    "doubled text": "{% set x = 'ab' %}" + "{% set x = x ~ x %}" * 60,
+    "doubled input": "{% set x = messages %}" + "{% set x = x + x %}" * 60,
+    "nested lists": "{% set x = '" + "a" * 1000 + "' %}" + "{% set x = [x, x] %}" * 60 + "{{ x }}",
+    "repeated escapes": "{{ messages" + " | tojson" * 60 + " }}",
+    "squared by replace": "{% set x = 'aa' %}" + "{% set x = x | replace('a', x) %}" * 9,
+    "squared by join": "{% set x = 'aa' %}" + "{% set x = x | join(x) %}" * 9,
+    "nested loops": "{% for a in '0123456789' %}" * 20 + "{% endfor %}" * 20,
+    "deep brackets": "{{ " + "(" * 5000 + "1" + ")" * 5000 + " }}",
+    "deep value": "{% set x = messages %}" + "{% set x = [x] %}" * 5000,
+}
 HOSTILE = st.lists(st.sampled_from(["<", "|", "\\", "\n", "n", "<|im_end|>", "<|im_start|>", "é"])).map("".join)
 
 
@@ -64,6 +77,24 @@ def test_python_attributes_and_formatting_are_out_of_reach():
             Template(source).render(MESSAGES)
 
 
+@pytest.mark.parametrize("name", RUNAWAYS)
+def test_a_template_that_would_exhaust_memory_or_time_is_refused(name):
+    with pytest.raises(TemplateError):
+        Template(RUNAWAYS[name]).render(MESSAGES)
+
+
+def test_the_allowance_grows_with_the_conversation():
+    content = "long " * 8_000_000
+    text, ((start, end),) = marked_turns().render([{"role": "assistant", "content": content}])
+    assert text[start:end] == content
+    assert len(marked_turns().render([{"role": "assistant", "content": ""}] * 200_000).loss_spans) == 200_000
+
+
+def test_a_pickled_template_keeps_its_constants():
+    template = marked_turns(learn_to_stop=True)
+    assert pickle.loads(pickle.dumps(template)).render(MESSAGES) == template.render(MESSAGES)
+
+
 def test_marked_turns_can_learn_to_stop_and_prompt_for_an_answer():
     text, ((start, end),) = marked_turns(learn_to_stop=True, add_generation_prompt=True).render(MESSAGES)
     assert text == "<|im_start|>user\n Hi <|im_end|>\n<|im_start|>assistant\nHello 😀<|im_end|>\n<|im_start|>assistant\n"
