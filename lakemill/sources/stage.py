@@ -18,6 +18,8 @@ from lakemill.sources.tables import read_for_parsing, read_table
 
 STAGE_SCHEMA = "file_name string, last_modified timestamp_ntz, content string"
 LISTING_COLUMNS = ("file_name", "last_modified", "size_bytes")
+# A path in which the file or one of its folders starts with a dot or an underscore.
+_HIDDEN_NAME = "(^|/)[._]"
 
 
 def stage_in(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,8 +46,7 @@ def read_stage(spark: SparkSession, folder: str) -> DataFrame:
 def stream_stage(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
     """The files below ``folder`` as they arrive, through Spark's file source.
 
-    That tells compression by a name's ending, and skips empty files and names that start with ``.`` or ``_``, so
-    that a writer can finish a file under such a name. A batch load of the same folder takes these as well.
+    That tells compression by a name's ending, and does not see the files that ``missed_by_streams`` lists.
     """
     reader = arriving_files(spark, max_bytes_per_batch).format("text").options(wholetext=True, recursiveFileLookup=True)
     escaped = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
@@ -60,6 +61,12 @@ def stream_stage(spark: SparkSession, folder: str, max_bytes_per_batch: int | No
     )
 
 
+def missed_by_streams(listing: DataFrame, hidden: bool = True) -> DataFrame:
+    """The files of a folder that Spark's file source passes over: empty ones, and those with ``hidden`` names."""
+    is_hidden = F.col("file_name").rlike(_HIDDEN_NAME)
+    return listing.where(F.when(is_hidden, hidden).otherwise(F.col("size_bytes") == 0))
+
+
 def is_folder(files: DataFrame) -> bool:
     """Whether a stage's rows stand for real files."""
     return "path" in files.columns

@@ -1,7 +1,13 @@
-"""Air-quality files as a stream, from ``stream_stage`` or from a packed stage."""
+"""Air-quality files as a stream, from ``stream_stage`` or from a packed stage.
+
+Each job also takes the files that the stream has ``missed``, as ``missed_by_streams`` lists them, and loads them
+after it. The load history keeps any file from counting twice.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from lakemill.context import RunContext
@@ -9,18 +15,20 @@ from lakemill.operators.loading import load_files
 from lakemill.plans.air_quality.raw import RAW_TARGET
 from lakemill.plans.air_quality.refresh import refresh_clean
 from lakemill.sources.warehouse import Draft, Warehouse
-from lakemill.streaming.runner import run_available
+from lakemill.streaming.runner import BatchStep, run_available
 
 
-def ingest_snapshots(files: DataFrame, warehouse: Warehouse, run: RunContext) -> None:
+def ingest_snapshots(files: DataFrame, warehouse: Warehouse, run: RunContext, missed: DataFrame | None = None) -> None:
     """Append the documents of newly arrived files to the raw table, and quarantine the bad ones.
 
     It shares the load history with batch loads, so a file that either has taken is not taken by the other.
     """
-    run_available(files, warehouse, "air_quality_raw", lambda draft, batch: load_files(draft, batch, RAW_TARGET, run))
+    _take_in(files, missed, warehouse, "air_quality_raw", partial(load_files, target=RAW_TARGET, run=run))
 
 
-def maintain_clean_readings(files: DataFrame, warehouse: Warehouse, run: RunContext) -> None:
+def maintain_clean_readings(
+    files: DataFrame, warehouse: Warehouse, run: RunContext, missed: DataFrame | None = None
+) -> None:
     """Ingest newly arrived files, and let each newer document replace its snapshot in the clean table.
 
     The clean table itself says which document holds a snapshot. So the stream keeps no state and needs no
@@ -31,4 +39,11 @@ def maintain_clean_readings(files: DataFrame, warehouse: Warehouse, run: RunCont
         load_files(draft, batch, RAW_TARGET, run)
         refresh_clean(draft)
 
-    run_available(files, warehouse, "air_quality_clean", step)
+    _take_in(files, missed, warehouse, "air_quality_clean", step)
+
+
+def _take_in(files: DataFrame, missed: DataFrame | None, warehouse: Warehouse, name: str, step: BatchStep) -> None:
+    run_available(files, warehouse, name, step)
+    if missed is not None and not missed.isEmpty():
+        with warehouse.draft() as draft:
+            step(draft, missed)

@@ -16,7 +16,7 @@ from lakemill.plans.privacy.policies import view_rules
 from lakemill.plans.usage.spikes import MEASURES, METERING_SCHEMA
 from lakemill.sources.arrivals import stream_table
 from lakemill.sources.inbox import Inbox
-from lakemill.sources.stage import STAGE_SCHEMA, stream_stage
+from lakemill.sources.stage import STAGE_SCHEMA, missed_by_streams, read_stage, stream_stage
 from lakemill.sources.warehouse import Warehouse
 from lakemill.streaming import air_quality, devices, masked_views, usage
 
@@ -33,22 +33,34 @@ def stream_aqi_ingest(
     warehouse: Warehouse,
     packed: bool = False,
     purge: bool = False,
+    hidden: bool = True,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Append newly arrived air-quality files, plain, compressed or packed in Parquet, to the raw table."""
+    """Append newly arrived air-quality files, plain, compressed or packed in Parquet, to the raw table.
+
+    Turn ``hidden`` off where writers finish a file under a name that starts with a dot or an underscore.
+    """
     if purge and not isinstance(folder, Inbox):
         raise ValueError("Only an Inbox is purged. For a folder of your own, removable_files lists what can go")
-    air_quality.ingest_snapshots(_files(spark, folder, packed, batch_bytes), warehouse, RunContext())
+    files, missed = _files(spark, folder, packed, hidden, batch_bytes)
+    air_quality.ingest_snapshots(files, warehouse, RunContext(), missed)
     if purge:
         purge_inbox(warehouse, folder, RAW)
     return warehouse.read(RAW).select(*DOCUMENT_COLUMNS)
 
 
 def stream_aqi_latest_snapshot(
-    spark: SparkSession, folder: str, *, warehouse: Warehouse, packed: bool = False, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    folder: str,
+    *,
+    warehouse: Warehouse,
+    packed: bool = False,
+    hidden: bool = True,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Take in newly arrived air-quality files, and keep the clean table at each snapshot's newest document."""
-    air_quality.maintain_clean_readings(_files(spark, folder, packed, batch_bytes), warehouse, RunContext())
+    files, missed = _files(spark, folder, packed, hidden, batch_bytes)
+    air_quality.maintain_clean_readings(files, warehouse, RunContext(), missed)
     return warehouse.read(CLEAN).select(*CLEAN_COLUMNS)
 
 
@@ -86,9 +98,12 @@ def stream_usage_spikes(
     return warehouse.read(usage.HOURLY_SPIKES).select("checked_at", "warehouse_name", *MEASURES)
 
 
-def _files(spark: SparkSession, folder: str | Inbox, packed: bool, batch_bytes: int) -> DataFrame:
+def _files(
+    spark: SparkSession, folder: str | Inbox, packed: bool, hidden: bool, batch_bytes: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """A stage as a stream, and its files that the stream will not see."""
     if isinstance(folder, Inbox):
-        return folder.stream(batch_bytes)
+        return folder.stream(batch_bytes), missed_by_streams(folder.files())
     if packed:
-        return stream_table(spark, folder, STAGE_SCHEMA, batch_bytes)
-    return stream_stage(spark, folder, batch_bytes)
+        return stream_table(spark, folder, STAGE_SCHEMA, batch_bytes), None
+    return stream_stage(spark, folder, batch_bytes), missed_by_streams(read_stage(spark, folder), hidden)

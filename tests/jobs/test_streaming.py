@@ -151,3 +151,28 @@ def test_plain_files_are_taken_once_however_old_they_are(spark, warehouse, landi
 @pytest.mark.parametrize("name", ["aqi_ingest", "aqi_latest_snapshot", "device_metrics", "daily_cost", "usage_spikes"])
 def test_a_run_before_any_file_has_arrived_shows_an_empty_table(spark, warehouse, landing, name):
     assert getattr(scheduled, f"stream_{name}")(spark, str(landing), warehouse=warehouse).isEmpty()
+
+
+def land_odd_names(landing):
+    """One snapshot of its own hour under each of three names, and an empty file."""
+    (landing / "_late").mkdir()
+    for hour, name in enumerate(["a.json", ".b.json", "_late/c.json"], 10):
+        (landing / name).write_text(json.dumps(snapshot(f"01-08-2025 {hour}:00:00", {})))
+    (landing / "empty.json").touch()
+
+
+def test_hidden_and_empty_files_are_accounted_for_once(spark, warehouse, landing):
+    land_odd_names(landing)
+    raw = scheduled.stream_aqi_ingest(spark, str(landing), warehouse=warehouse, hidden=False)
+    assert values(raw, "stg_file_name") == ["a.json"]
+    for _ in range(2):
+        raw = scheduled.stream_aqi_ingest(spark, str(landing), warehouse=warehouse)
+        assert values(raw, "stg_file_name") == [".b.json", "_late/c.json", "a.json"]
+        assert values(warehouse.read("raw.air_quality_quarantine"), "file_name") == ["empty.json"]
+        assert warehouse.read("raw.air_quality_load_history").count() == 4
+
+
+def test_hidden_files_reach_the_clean_table(spark, warehouse, landing):
+    land_odd_names(landing)
+    clean = scheduled.stream_aqi_latest_snapshot(spark, str(landing), warehouse=warehouse)
+    assert values(clean, "index_record_ts") == [datetime(2025, 8, 1, hour) for hour in (10, 11, 12)]
