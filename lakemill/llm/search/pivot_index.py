@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.llm.ragged import binary_array, bytes_of, list_array, run_starts
@@ -17,7 +18,8 @@ from lakemill.llm.search.annuli import Vectors, best_possible, search_annuli, sq
 from lakemill.llm.tasks import Batches, Columns, map_batches, portions
 from lakemill.operators.joins import lookup
 from lakemill.operators.ordering import top_per_group
-from lakemill.sources.scratch import materialize
+from lakemill.sources.filesystem import Location
+from lakemill.sources.scratch import materialize, scratch_path, write_and_reread
 
 SEGMENT_BYTES = 8 << 20
 ANNULUS_SIZE = 256
@@ -53,13 +55,21 @@ class PivotIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, pivots: int = 64, sample_size: int = 8192, segment_bytes: int = SEGMENT_BYTES
+        cls,
+        vectors: DataFrame,
+        pivots: int = 64,
+        sample_size: int = 8192,
+        segment_bytes: int = SEGMENT_BYTES,
+        *,
+        folder: str | None = None,
     ) -> PivotIndex:
         """Index every row. The pivots are cluster centres of at most ``sample_size`` rows, and affect only speed.
 
         Rows are dealt out in ranges of their key and id, so a crowded pivot or a much repeated vector is split.
+        An index that is built in a new ``folder`` outlasts the application.
         """
-        usable = _usable(vectors)
+        spark, usable = vectors.sparkSession, _usable(vectors)
+        folder = folder or scratch_path(spark, "pivot-index")
         width = max(usable.agg(F.max(F.size("vector"))).first()[0] or 0, 1)
         chosen = usable.join(F.broadcast(bounded_sample(usable, "vec_id", sample_size)), "vec_id")
         sample = chosen.groupBy(F.xxhash64("vec_id").alias("draw")).agg(F.min("vector")).toArrow().sort_by("draw")
@@ -76,7 +86,15 @@ class PivotIndex:
 
         keyed = map_batches(usable, key, "pivot int, distance double, vec_id bigint, vector binary")
         segments = map_batches(keyed.orderBy("pivot", "distance", "vec_id"), cut, _SEGMENTS)
-        return cls(centres, materialize(segments.withColumn("segment", F.monotonically_increasing_id()), "segments"))
+        stored = write_and_reread(segments.withColumn("segment", F.monotonically_increasing_id()), f"{folder}/segments")
+        Location(spark, f"{folder}/pivots.json").create_text(json.dumps(centres.tolist()))
+        return cls(centres, stored)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> PivotIndex:
+        """An index that was built earlier."""
+        pivots = json.loads(Location(spark, f"{folder}/pivots.json").read_text())
+        return cls(np.array(pivots), spark.read.parquet(f"{folder}/segments"))
 
     def search(
         self, queries: DataFrame, count: int, annulus_size: int = ANNULUS_SIZE, block_size: int = QUERIES_PER_BLOCK

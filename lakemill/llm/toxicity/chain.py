@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from lakemill.llm.tasks import Columns, column_function, map_texts, text_portion
 from lakemill.llm.toxicity.features import Bags
 from lakemill.llm.toxicity.linear import LinearModel
 from lakemill.operators.ordering import top_per_group
+from lakemill.sources.filesystem import Location
 from lakemill.sources.scratch import materialize
 
 MAX_EXAMPLES = 20_000
@@ -74,6 +76,17 @@ class ClassifierChain:
                 inputs = np.column_stack([inputs, out_of_fold])
         return cls(models)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ClassifierChain:
+        """A chain that was saved earlier. It gives exactly the same probabilities."""
+        saved = json.loads(Location(spark, path).read_text())
+        return cls({category: LinearModel.from_lists(**lists) for category, lists in saved.items()})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the chain to a new JSON file, so that later jobs can judge their documents by the same standard."""
+        saved = {category: model.as_lists() for category, model in self.models.items()}
+        Location(spark, path).create_text(json.dumps(saved))
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """One row per text and one column per category."""
         bags = Bags.of(texts, np.unique(np.concatenate([model.terms for model in self.models.values()])))

@@ -49,6 +49,15 @@ class LinearModel:
                 logits[rows] += step
         return cls(terms[term_weights != 0], term_weights[term_weights != 0], input_weights)
 
+    @classmethod
+    def from_lists(cls, terms: list[int], term_weights: list[float], input_weights: list[float]) -> LinearModel:
+        """The model that ``as_lists`` describes."""
+        return cls(np.array(terms, np.uint32), np.array(term_weights), np.array(input_weights))
+
+    def as_lists(self) -> dict[str, list]:
+        """The fields as plain lists, by name."""
+        return {name: values.tolist() for name, values in vars(self).items()}
+
     def probabilities(self, bags: Bags, inputs: np.ndarray) -> np.ndarray:
         """The probability of the label 1 for each text."""
         texts, places = bags.occurrences(self.terms)

@@ -51,6 +51,12 @@ def test_odd_vectors_match_brute_force_and_unusable_ones_take_no_part(spark, row
     assert tuples(found) == brute_force(rows, asked, 4)
 
 
+def test_an_index_in_a_folder_can_be_opened_again(spark, tmp_path):
+    PivotIndex.build(vectors(spark, ODD_VECTORS), folder=str(tmp_path))
+    found = PivotIndex.load(spark, str(tmp_path)).search(vectors(spark, HUGE_VECTORS), 3)
+    assert tuples(found) == brute_force(ODD_VECTORS, HUGE_VECTORS, 3)
+
+
 def test_annuli_that_cannot_win_are_never_scored(monkeypatch):
     matrix = np.arange(1000)[:, None] * np.ones((1, 2), np.int64)
     stored = Vectors(np.arange(1000), matrix, np.linalg.norm(matrix, axis=1))

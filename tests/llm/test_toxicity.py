@@ -94,3 +94,14 @@ def test_the_sample_keeps_to_both_bounds_and_without_labels_nothing_is_dropped(s
     monkeypatch.setattr(ClassifierChain, "fit", lambda bags, labels, folds: bags)
     assert len(ClassifierChain.train(corpus, labels, ["toxic"], max_examples=7).lengths) == 7
     assert 500 < len(ClassifierChain.train(corpus, labels, ["toxic"], max_example_terms=1000).terms) <= 1000
+
+
+def test_a_saved_chain_keeps_its_order_and_probabilities_and_is_never_overwritten(spark, examples, tmp_path):
+    texts, path = pa.array(text for _, text in examples), str(tmp_path / "chain.json")
+    labels = {"toxic": (np.arange(200) % 4 == 0).astype(float), "never labelled": np.full(200, np.nan)}
+    chain = ClassifierChain.fit(Bags.of(texts), labels, folds=3)
+    chain.save(spark, path)
+    loaded = ClassifierChain.load(spark, path)
+    assert list(loaded.models) == list(labels) and (loaded.probabilities(texts) == chain.probabilities(texts)).all()
+    with pytest.raises(FileExistsError):
+        chain.save(spark, path)
