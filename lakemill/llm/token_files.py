@@ -2,25 +2,25 @@
 
 A row of a file is one sequence: ``input_ids`` and ``mask`` are fixed-size lists, and ``doc_ids`` and ``doc_ends``
 name the documents that end in it and the positions after their last ids. Documents follow each other without
-gaps, so only the last sequence of a file has padding, where its mask is false. The Parquet table ``manifest``
-lists the files in order.
+gaps, and a sequence may end in padding, where its mask is false. Files for fine-tuning also have a ``loss_mask``.
+The Parquet table ``manifest`` lists the files in order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.llm import shared_files
-from lakemill.llm.ragged import binary_array, list_array, offsets_of
-from lakemill.llm.tasks import Batches, Columns, map_batches, portions, texts_of
+from lakemill.llm.ragged import binary_array, bytes_of, list_array, offsets_of
+from lakemill.llm.tasks import Batches, Columns, map_batches, portions, whole_text
 from lakemill.llm.tokenizing import Tokenization
 from lakemill.operators.ordering import running_total
 from lakemill.sources.filesystem import Location
@@ -29,6 +29,8 @@ from lakemill.sources.scratch import materialize, write_and_reread
 BATCH_TEXT_BYTES = 4 << 20
 BATCHES_PER_FILE = 64
 _OPEN_FILES = 64
+_SPANS = "array<struct<start:bigint,end:bigint>>"
+_Step = Callable[[Batches], Iterator[pa.RecordBatch]]
 
 
 def write_token_files(
@@ -37,37 +39,56 @@ def write_token_files(
     tokenization: Tokenization,
     sequence_length: int = 1024,
     *,
+    loss_spans: str | None = None,
     batch_text_bytes: int = BATCH_TEXT_BYTES,
     batches_per_file: int = BATCHES_PER_FILE,
 ) -> DataFrame:
     """Encode all documents into a new folder, by ascending ``doc_id``, and return the manifest.
 
     Texts are shuffled once, into ranges of ids, and each task then writes its files one batch at a time. Ids take
-    two bytes where the vocabulary allows it. The folder is complete when its manifest is there.
+    two bytes where the vocabulary allows it. Only a file's last sequence is padded. The folder is complete when its
+    manifest is there.
+
+    ``loss_spans`` names a column of starts and ends in code points, as formatted conversations have. The ids that
+    overlap a span make up the ``loss_mask``. A null list, span or bound marks nothing.
 
     Every row is a document: a null or empty text is just the end id, and a long one runs over many sequences.
     Null ids come first, and rows with the same id go by a hash of their text. An empty table gives no files.
     """
     if sequence_length < 1:
         raise ValueError("A sequence needs room for at least one id")
-    folder = Location(documents.sparkSession, folder).qualified()
-    if Location(documents.sparkSession, f"{folder}/manifest").exists():
-        raise FileExistsError(f"{folder} already holds token files")
-
-    def write(batches: Batches) -> Iterator[Columns]:
-        parts = portions(batches, "text", batch_text_bytes)
-        for first in parts:
-            sequences = _sequences(chain([first], islice(parts, batches_per_file - 1)), tokenization, sequence_length)
-            yield [[value] for value in _write_file(folder, sequences)]
+    columns = {"doc_id": F.col("doc_id").cast("bigint"), "text": whole_text()}
+    if loss_spans:
+        columns["spans"] = _proper_spans(F.col(loss_spans))
+    rows = documents.select(*(value.alias(name) for name, value in columns.items()))
 
     # Bounds are sampled from the key, so it holds a hash of the text. Its last part spreads repeats of one row.
-    keyed = texts_of(documents).withColumns({"content": F.xxhash64("text"), "origin": F.spark_partition_id()})
-    ordered = keyed.orderBy("doc_id", "content", "origin").select("doc_id", "text")
-    files = map_batches(ordered, write, "file string, sequences bigint, tokens bigint")
-    files = materialize(files.withColumn("place", F.monotonically_increasing_id()), "token-files")
-    totals = running_total(files.withColumn("folder", F.lit(folder)), ["folder"], ["place"], "tokens", "end")
-    manifest = totals.select(*files.columns, (F.col("end") - F.col("tokens")).alias("start"))
-    return write_and_reread(manifest, f"{folder}/manifest")
+    keyed = rows.withColumns({"content": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    ordered = keyed.orderBy("doc_id", "content", "origin").select(*columns)
+    split = partial(portions, column="text", size=batch_text_bytes)
+    lay_out = partial(_sequences, tokenization=tokenization, length=sequence_length)
+    return _write_folder(ordered, folder, split, lay_out, batches_per_file)
+
+
+def write_packed_files(
+    sequences: DataFrame, folder: str, tokenization: Tokenization, *, batches_per_file: int = BATCHES_PER_FILE
+) -> DataFrame:
+    """Write the sequences of ``pack_documents`` into a new folder, without a shuffle, and return the manifest.
+
+    Each piece counts as a document, so ``doc_ends`` are the bounds that attention must not cross.
+    """
+
+    def lay_out(parts: Batches) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            ids = bytes_of(part["ids"])[0].view("<u4").astype(_id_type(tokenization))
+            length = len(ids) // len(part)
+            mask = (np.arange(length) < part["n_tokens"].to_numpy()[:, None]).ravel()
+            yield _as_batch({"input_ids": ids, "mask": mask}, length, part["doc_ids"], part["doc_ends"])
+
+    ends = F.transform("pieces", lambda piece: (piece["offset"] + piece["length"]).cast("int"))
+    rows = sequences.select("ids", "n_tokens", F.col("pieces.doc_id").alias("doc_ids"), ends.alias("doc_ends"))
+    split = partial(portions, column="ids", size=BATCH_TEXT_BYTES)
+    return _write_folder(rows, folder, split, lay_out, batches_per_file)
 
 
 def read_token_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,11 +121,24 @@ class TokenSequences:
 
     def __getitem__(self, index: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """The ids and the mask of a sequence, both views of the mapped file."""
+        table, row = self._find(index)
+        return table["input_ids"][row].values.to_numpy(zero_copy_only=True), table["mask"][row].values
+
+    def loss_mask(self, index: int) -> pa.BooleanArray:
+        """Which ids of a sequence to learn from. In files that were written without spans, all but the padding."""
+        table, row = self._find(index)
+        return table["loss_mask" if "loss_mask" in table.column_names else "mask"][row].values
+
+    def document_ends(self, index: int) -> np.ndarray:
+        """The positions in a sequence before which a document ends, for keeping attention within each."""
+        table, row = self._find(index)
+        return table["doc_ends"][row].values.to_numpy(zero_copy_only=True)
+
+    def _find(self, index: int) -> tuple[pa.Table, int]:
         if not 0 <= index < len(self):
             raise IndexError(index)
         file = np.searchsorted(self._firsts, index, side="right") - 1
-        table, row = _mapped_table(self._paths[file]), index - self._firsts[file]
-        return table["input_ids"][row].values.to_numpy(zero_copy_only=True), table["mask"][row].values
+        return _mapped_table(self._paths[file]), index - self._firsts[file]
 
 
 @lru_cache(_OPEN_FILES)
@@ -112,35 +146,72 @@ def _mapped_table(path: str) -> pa.Table:
     return pa.ipc.open_stream(shared_files.mapped(path)).read_all()
 
 
+def _proper_spans(spans: Column) -> Column:
+    return F.filter(F.coalesce(spans.cast(_SPANS), F.array()), lambda span: span["start"] < span["end"])
+
+
+def _id_type(tokenization: Tokenization) -> type:
+    return np.uint16 if tokenization.highest_id() < 1 << 16 else np.uint32
+
+
 def _sequences(parts: Batches, tokenization: Tokenization, length: int) -> Iterator[pa.RecordBatch]:
-    """Cut the ids of the documents into sequences. What does not fill one waits for the next part."""
-    as_batch = partial(_as_batch, length=length)
-    ids = np.zeros(0, np.uint16 if tokenization.highest_id() < 1 << 16 else np.uint32)
-    doc_ids, ends = pa.array([], pa.int64()), np.zeros(0, np.int64)
+    """Cut the tokens of the documents into sequences. What does not fill one waits for the next part."""
+    waiting, doc_ids, ends = [], pa.array([], pa.int64()), np.zeros(0, np.int64)
     for part in parts:
-        more, offsets = tokenization.encode(part["text"])
-        doc_ids, ends = pa.concat_arrays([doc_ids, part["doc_id"]]), np.append(ends, len(ids) + offsets[1:])
-        ids = np.append(ids, more.astype(ids.dtype))
-        filled = len(ids) - len(ids) % length
+        more, offsets = _tokens(part, tokenization)
+        tokens = pa.concat_batches([*waiting, more])
+        doc_ids = pa.concat_arrays([doc_ids, part["doc_id"]])
+        ends = np.append(ends, len(tokens) - len(more) + offsets[1:])
+        filled = len(tokens) - len(tokens) % length
         ended = np.searchsorted(ends, filled, side="right")
         if filled:
-            yield as_batch(ids[:filled], doc_ids[:ended], ends[:ended])
-        ids, doc_ids, ends = ids[filled:], doc_ids[ended:], ends[ended:] - filled
-    if len(ids):
-        yield as_batch(ids, doc_ids, ends)
+            yield _cut(tokens[:filled], doc_ids[:ended], ends[:ended], length)
+        waiting, doc_ids, ends = [tokens[filled:]], doc_ids[ended:], ends[ended:] - filled
+    for rest in filter(len, waiting):
+        yield _cut(rest, doc_ids, ends, length)
+
+
+def _tokens(part: pa.RecordBatch, tokenization: Tokenization) -> tuple[pa.RecordBatch, np.ndarray]:
+    """One row for each token of some documents, and the offsets of the documents."""
+    masks = {}
+    if "spans" in part.column_names:
+        ids, offsets, masks["loss_mask"] = tokenization.encode_marked(part["text"], part["spans"])
+    else:
+        ids, offsets = tokenization.encode(part["text"])
+    return pa.record_batch({"input_ids": ids.astype(_id_type(tokenization)), **masks}), offsets
+
+
+def _cut(tokens: pa.RecordBatch, doc_ids: pa.Array, ends: np.ndarray, length: int) -> pa.RecordBatch:
+    columns = {name: tokens[name].to_numpy(zero_copy_only=False) for name in tokens.column_names}
+    columns["mask"] = np.ones(len(tokens), bool)
+    padded = {name: np.pad(values, (0, -len(tokens) % length)) for name, values in columns.items()}
+    by_sequence = np.searchsorted(ends, np.arange(0, len(tokens) + length, length), side="right")
+    doc_ends = ((ends - 1) % length + 1).astype(np.int32)
+    return _as_batch(padded, length, list_array(doc_ids, by_sequence), list_array(doc_ends, by_sequence))
+
+
+def _as_batch(by_token: dict[str, np.ndarray], length: int, doc_ids: pa.Array, doc_ends: pa.Array) -> pa.RecordBatch:
+    lists = {name: pa.FixedSizeListArray.from_arrays(values, length) for name, values in by_token.items()}
+    return pa.record_batch({**lists, "doc_ids": doc_ids, "doc_ends": doc_ends})
 
 
-def _as_batch(ids: np.ndarray, doc_ids: pa.Array, ends: np.ndarray, length: int) -> pa.RecordBatch:
-    padding = (0, -len(ids) % length)
-    by_sequence = np.searchsorted(ends, np.arange(0, len(ids) + length, length), side="right")
-    return pa.record_batch(
-        {
-            "input_ids": pa.FixedSizeListArray.from_arrays(np.pad(ids, padding), length),
-            "mask": pa.FixedSizeListArray.from_arrays(np.pad(np.ones(len(ids), bool), padding), length),
-            "doc_ids": list_array(doc_ids, by_sequence),
-            "doc_ends": list_array(((ends - 1) % length + 1).astype(np.int32), by_sequence),
-        }
-    )
+def _write_folder(rows: DataFrame, folder: str, split: _Step, lay_out: _Step, batches_per_file: int) -> DataFrame:
+    """Each task will ``split`` its rows into parts, and ``lay_out`` the parts of each file as sequences."""
+    folder = Location(rows.sparkSession, folder).qualified()
+    if Location(rows.sparkSession, f"{folder}/manifest").exists():
+        raise FileExistsError(f"{folder} already holds token files")
+
+    def write(batches: Batches) -> Iterator[Columns]:
+        parts = split(batches)
+        for first in parts:
+            sequences = lay_out(chain([first], islice(parts, batches_per_file - 1)))
+            yield [[value] for value in _write_file(folder, sequences)]
+
+    files = map_batches(rows, write, "file string, sequences bigint, tokens bigint")
+    files = materialize(files.withColumn("place", F.monotonically_increasing_id()), "token-files")
+    totals = running_total(files.withColumn("folder", F.lit(folder)), ["folder"], ["place"], "tokens", "end")
+    manifest = totals.select(*files.columns, (F.col("end") - F.col("tokens")).alias("start"))
+    return write_and_reread(manifest, f"{folder}/manifest")
 
 
 def _write_file(folder: str, batches: Iterator[pa.RecordBatch]) -> tuple[str, int, int]:
@@ -158,8 +229,10 @@ def _documents_in(path: str, start: int) -> Iterable[Columns]:
     unfinished = np.zeros(0, "<u4")
     for batch in pa.ipc.open_stream(shared_files.mapped(path)):
         rows = pc.list_parent_indices(batch["doc_ends"]).to_numpy()
-        ends = len(unfinished) + rows * batch["input_ids"].type.list_size + batch["doc_ends"].flatten().to_numpy()
-        ids = np.append(unfinished, batch["input_ids"].flatten().filter(batch["mask"].flatten()).to_numpy())
+        mask = batch["mask"].flatten().to_numpy(zero_copy_only=False)
+        row_starts = offsets_of(np.count_nonzero(mask.reshape(len(batch), -1), axis=1))
+        ends = len(unfinished) + row_starts[rows] + batch["doc_ends"].flatten().to_numpy()
+        ids = np.append(unfinished, batch["input_ids"].flatten().to_numpy()[mask])
         offsets = np.append(0, ends)
         yield batch["doc_ids"].flatten(), start + offsets[:-1], np.diff(offsets), binary_array(ids, offsets)
         start, unfinished = start + offsets[-1], ids[offsets[-1] :]

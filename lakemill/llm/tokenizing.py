@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from lakemill.llm.ragged import binary_array, bytes_of, list_array, offsets_of
 from lakemill.sources.filesystem import Location
@@ -43,6 +43,19 @@ class Tokenization:
         ids, offsets = _encoder(self.definition.value).encode(texts)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
+    def encode_marked(self, texts: pa.Array, spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``encode``, and whether each id overlaps one of its text's spans of code points. No end id does."""
+        encoder, ids, marks = _encoder(self.definition.value), [], []
+        for text, own_spans in zip(texts.to_pylist(), spans.to_pylist()):
+            own_ids, starts, ends = encoder.locate(text)
+            is_inside = np.zeros(len(text), bool)
+            for span in own_spans:
+                is_inside[max(span["start"], 0) : max(span["end"], 0)] = True
+            inside_before = offsets_of(is_inside)
+            ids.append(np.append(own_ids, self.end_id))
+            marks.append(np.append(inside_before[ends] > inside_before[starts], False))
+        return np.concatenate(ids), offsets_of(list(map(len, ids))), np.concatenate(marks)
+
     def highest_id(self) -> int:
         """The highest id that can occur."""
         return max(self.end_id, _encoder(self.definition.value).highest_id)
@@ -59,6 +72,8 @@ class Encoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # It would add no ids here, but might trim white space from the places of tokens.
+        tokenizer.post_processor = processors.Sequence([])
         vocabulary = tokenizer.get_vocab()
         self.highest_id = max(vocabulary.values())
         self._works_by_word = _works_by_word(tokenizer, vocabulary)
@@ -89,6 +104,11 @@ class Encoder:
         ids = self._ids_of_distinct(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
 
+    def locate(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of one text, and the code points at which each starts and ends."""
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32), *np.array(encoding.offsets, np.int64).reshape(-1, 2).T
+
     def _may_cut_before(self, data: np.ndarray) -> np.ndarray:
         is_cut = data == ord(" ")
         is_cut[-1] = False
