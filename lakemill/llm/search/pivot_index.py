@@ -6,6 +6,7 @@ import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +83,9 @@ class PivotIndex:
                 yield distances.argmin(axis=1), distances.min(axis=1), batch["vec_id"], _packed(matrix)
 
         def cut(batches: Batches) -> Iterator[Columns]:
-            return map(_segments, portions(batches, "vector", segment_bytes))
+            # A segment is measured as a search holds it, with eight bytes for each component.
+            wide = (batch.set_column(3, "vector", _as_binary(_unpacked(batch["vector"], width))) for batch in batches)
+            return (_segments(rows, width) for rows in portions(wide, "vector", segment_bytes))
 
         keyed = map_batches(usable, key, "pivot int, distance double, vec_id bigint, vector binary")
         segments = map_batches(keyed.orderBy("pivot", "distance", "vec_id"), cut, _SEGMENTS)
@@ -143,13 +146,14 @@ class PivotIndex:
 
     def _visit(self, visits: DataFrame, count: int, annulus_size: int) -> DataFrame:
         """Search each segment with the blocks of queries that visit it."""
+        unpacked = partial(_unpacked, width=self.pivots.shape[1])
 
         def search(batches: Batches) -> Iterator[Columns]:
             for batch in batches:
                 for visitors, ids, vectors, distances in zip(*batch.columns):
                     query, query_id, vector, distance, floor = visitors.values.flatten()
-                    stored = Vectors(ids.values.to_numpy(), _unpacked(vectors.values), distances.values.to_numpy())
-                    asking = Vectors(query_id.to_numpy(), _unpacked(vector), distance.to_numpy())
+                    stored = Vectors(ids.values.to_numpy(), unpacked(vectors.values), distances.values.to_numpy())
+                    asking = Vectors(query_id.to_numpy(), unpacked(vector), distance.to_numpy())
                     places, found, scores = search_annuli(stored, asking, floor.to_numpy(), count, annulus_size)
                     yield query.take(places), query_id.take(places), found, scores
 
@@ -178,11 +182,21 @@ def _as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def _packed(matrix: np.ndarray) -> pa.Array:
+    """The rows in the narrowest integers that hold them all, for travelling."""
+    lowest = min(matrix.min(initial=0), ~matrix.max(initial=0))
+    return _as_binary(matrix.astype(np.min_scalar_type(lowest)))
+
+
+def _as_binary(matrix: np.ndarray) -> pa.Array:
     return binary_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
-def _unpacked(vectors: pa.Array) -> np.ndarray:
-    return bytes_of(vectors)[0].view(np.int64).reshape(len(vectors), -1)
+def _unpacked(vectors: pa.Array, width: int) -> np.ndarray:
+    """Packed rows as one matrix. The length of each tells how narrow its integers are."""
+    matrix, sizes = np.empty((len(vectors), width), np.int64), np.diff(bytes_of(vectors)[1]) // width
+    for size in np.unique(sizes):
+        matrix[sizes == size] = bytes_of(vectors.filter(sizes == size))[0].view(f"i{size}").reshape(-1, width)
+    return matrix
 
 
 def _distances(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -200,9 +214,9 @@ def _cluster_centres(sample: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
-def _segments(rows: pa.RecordBatch) -> Columns:
-    starts = run_starts(rows["pivot"].to_numpy())
+def _segments(rows: pa.RecordBatch, width: int) -> Columns:
+    starts, matrix = run_starts(rows["pivot"].to_numpy()), _unpacked(rows["vector"], width)
     offsets, distances = np.append(starts, len(rows)), rows["distance"].to_numpy()
-    top_squared_norms = np.maximum.reduceat(squared_norms(_unpacked(rows["vector"])), starts)
-    members = (list_array(rows[name], offsets) for name in ("vec_id", "distance", "vector"))
+    top_squared_norms = np.maximum.reduceat(squared_norms(matrix), starts)
+    members = (list_array(values, offsets) for values in (rows["vec_id"], rows["distance"], _packed(matrix)))
     return rows["pivot"].take(starts), distances[starts], distances[offsets[1:] - 1], top_squared_norms, *members

@@ -51,6 +51,14 @@ def test_odd_vectors_match_brute_force_and_unusable_ones_take_no_part(spark, row
     assert tuples(found) == brute_force(rows, asked, 4)
 
 
+def test_vectors_at_the_edges_of_every_integer_size_keep_their_values(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    edges = [edge for bits in (7, 15, 31) for edge in (2**bits - 1, 2**bits, -(2**bits), -(2**bits) - 1)]
+    rows = [(number, [edge, number]) for number, edge in enumerate(edges)]
+    found = PivotIndex.build(vectors(spark, rows), pivots=2).search(vectors(spark, rows), len(rows))
+    assert tuples(found) == brute_force(rows, rows, len(rows))
+
+
 def test_an_index_in_a_folder_can_be_opened_again(spark, tmp_path):
     PivotIndex.build(vectors(spark, ODD_VECTORS), folder=str(tmp_path))
     found = PivotIndex.load(spark, str(tmp_path)).search(vectors(spark, HUGE_VECTORS), 3)
