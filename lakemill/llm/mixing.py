@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.operators.joins import lookup
-from lakemill.operators.ordering import running_total
+from lakemill.operators.ordering import running_total, top_per_group
 from lakemill.sources.scratch import materialize
 
 # Adds ``weight`` to a table with one row per source, which has the columns ``source`` and ``source_size``.
 Weighing = Callable[[DataFrame], DataFrame]
 
 _WORD = r"[^\x20\x09-\x0D]+"
+# How many documents are tried for the last few words of a source's target.
+_CLOSING_CANDIDATES = 64
 
 
 def named_weights(weights: Mapping[str | None, float], otherwise: float = 0.0) -> Weighing:
@@ -41,7 +43,7 @@ class Mix:
     """How often each document of a corpus is taken.
 
     ``sources`` has one row per source: ``source_size``, ``weight``, ``target``, the number of ``passes`` over all
-    its documents, and ``last_draw``: documents whose seeded draw is no higher are taken once more.
+    its documents, and which are taken once more: those whose seeded draw is below ``cut`` or among ``closing``.
     """
 
     documents: DataFrame
@@ -62,7 +64,8 @@ class Mix:
         return self._with_copies(wrapped).select("row", repeats).select("row.*")
 
     def _with_copies(self, drawn: DataFrame) -> DataFrame:
-        once_more = F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
+        draw = F.col("draw")
+        once_more = F.when((draw < F.col("cut")) | F.array_contains("closing", draw), 1).otherwise(0)
         planned = lookup(drawn, self.sources, ["source"], match_nulls=True)
         return planned.withColumn("copies", F.col("passes") + once_more)
 
@@ -73,8 +76,9 @@ def mix_sources(
     """Plan a mix of ``share`` times as many words as the documents have, divided by weight among their ``source``.
 
     A source gives at most ``max_epochs`` times its own words, and what it cannot give is shared among the others
-    by weight. Its target is met by whole passes and then by documents in a seeded random order, to within half a
-    document. Only sizes are shuffled, in ranges, so a source may be as large and sources as many as they like.
+    by weight. Its target is met by whole passes and then by documents in a seeded random order. Where the last of
+    these is too long, shorter ones after it close the gap, so a target is missed by half a document at the very
+    most. Only sizes are shuffled, in ranges, so a source may be as large and sources as many as they like.
 
     A null source is a source. A null or empty text has size 0. A source without words, or without a positive
     weight, gives nothing. Rows with the same id and text share a draw, and so count as one larger document. If
@@ -88,7 +92,7 @@ def mix_sources(
     totals = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
     targets = _fill_to_caps(materialize(weigh(totals), "weights"), share, max_epochs)
     passes = targets.withColumn("passes", F.zeroifnull(F.floor(F.try_divide("target", "source_size"))))
-    sources = lookup(passes, _last_draws(sizes, passes), ["source"], match_nulls=True)
+    sources = lookup(passes, _last_passes(sizes, passes), ["source"], match_nulls=True)
     return Mix(documents, sizes, materialize(sources.hint("rebalance"), "mix"), seed)
 
 
@@ -112,11 +116,36 @@ def _fill_to_caps(sources: DataFrame, share: float, max_epochs: float) -> DataFr
         level = risen
 
 
-def _last_draws(sizes: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each source, the draw up to which its documents come nearest to what whole passes leave open."""
+def _last_passes(sizes: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each source, the ``cut`` and the ``closing`` draws that supply what whole passes leave open."""
     left_open = (F.col("target") - F.col("passes") * F.col("source_size")).alias("left_open")
     draws = sizes.groupBy("source", "draw").agg(F.sum("size").alias("size"))
     summed = running_total(draws, ["source"], ["draw"], "size", "so_far")
     compared = lookup(summed, sources.select("source", left_open), ["source"], match_nulls=True)
-    wanted = compared.where(F.col("so_far") - F.col("size") / 2 < F.col("left_open"))
-    return wanted.groupBy("source").agg(F.max("draw").alias("last_draw"))
+    tried = top_per_group(compared.where("so_far >= left_open"), ["source"], ["draw"], _CLOSING_CANDIDATES, "place")
+    gaps = tried.groupBy("source").agg(
+        F.min("draw").alias("cut"),
+        F.max(F.col("left_open") - (F.col("so_far") - F.col("size"))).alias("gap"),
+        F.sort_array(F.collect_list(F.struct("draw", "size"))).alias("candidates"),
+    )
+    return gaps.select("source", "cut", _closing_draws(F.col("candidates"), F.col("gap")).alias("closing"))
+
+
+def _closing_draws(candidates: Column, gap: Column) -> Column:
+    """Take each candidate that still fits the gap, and end with the one that comes nearest, from either side."""
+
+    def choice(draws: Column, rest: Column) -> Column:
+        return F.struct(draws.alias("draws"), rest.alias("rest"))
+
+    def state(fitting: Column, nearest: Column) -> Column:
+        return F.struct(fitting.alias("fitting"), nearest.alias("nearest"))
+
+    def consider(so_far: Column, candidate: Column) -> Column:
+        fitting, nearest = so_far["fitting"], so_far["nearest"]
+        rest = fitting["rest"] - candidate["size"]
+        longer = choice(F.array_append(fitting["draws"], candidate["draw"]), rest)
+        is_nearer = F.abs(rest) < F.abs(nearest["rest"])
+        return state(F.when(rest >= 0, longer).otherwise(fitting), F.when(is_nearer, longer).otherwise(nearest))
+
+    nothing = choice(F.array().cast("array<bigint>"), gap)
+    return F.aggregate(candidates, state(nothing, nothing), consider)["nearest"]["draws"]

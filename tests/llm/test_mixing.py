@@ -6,7 +6,7 @@ from itertools import cycle
 import pytest
 
 from lakemill.llm import queries, stages
-from lakemill.llm.mixing import mix_sources, named_weights
+from lakemill.llm.mixing import mix_sources, named_weights, repeating_weights
 from tests.helpers import physical_plan, rows_of, tuples
 from tests.llm.corpus import documents, words_of
 from tests.models.values import grouped
@@ -77,3 +77,12 @@ def test_the_seed_alone_decides_which_documents_are_taken(spark, sample_document
         return tuples(mix_sources(table, named_weights({}, otherwise=1), share=0.5, seed=seed).report())
 
     assert taken(1, seed=7) == taken(5, seed=7) != taken(5, seed=8)
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_short_documents_close_the_gap_that_a_long_one_leaves(spark, seed):
+    sizes = [5000, 10] * 30
+    corpus = documents(spark, [(number, "word " * size) for number, size in enumerate(sizes)])
+    mix = mix_sources(corpus, repeating_weights([1]), share=100 / sum(sizes), seed=seed)
+    assert sum(taken for (taken,) in tuples(mix.report(), "taken")) == 100
+    assert [len(text.split()) for (text,) in tuples(mix.rows(), "text")] == [10] * 10
