@@ -119,10 +119,14 @@ def _fill_to_caps(sources: DataFrame, share: float, max_epochs: float) -> DataFr
 def _last_passes(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     """For each source, the ``cut`` and the ``closing`` draws that supply what whole passes leave open."""
     left_open = (F.col("target") - F.col("passes") * F.col("source_size")).alias("left_open")
+    # Candidates lie within this many words of the cut, so the other ranges of a large source send none.
+    reaches = sizes.groupBy("source").agg((F.max("size") + F.avg("size") * _CLOSING_CANDIDATES).alias("reach"))
+    needs = lookup(sources.select("source", left_open), reaches, ["source"], match_nulls=True)
     draws = sizes.groupBy("source", "draw").agg(F.sum("size").alias("size"))
     summed = running_total(draws, ["source"], ["draw"], "size", "so_far")
-    compared = lookup(summed, sources.select("source", left_open), ["source"], match_nulls=True)
-    tried = top_per_group(compared.where("so_far >= left_open"), ["source"], ["draw"], _CLOSING_CANDIDATES, "place")
+    compared = lookup(summed, materialize(needs.hint("rebalance"), "needs"), ["source"], match_nulls=True)
+    near_cut = compared.where("so_far >= left_open AND so_far - size <= left_open + reach")
+    tried = top_per_group(near_cut, ["source"], ["draw"], _CLOSING_CANDIDATES, "place")
     gaps = tried.groupBy("source").agg(
         F.min("draw").alias("cut"),
         F.max(F.col("left_open") - (F.col("so_far") - F.col("size"))).alias("gap"),
