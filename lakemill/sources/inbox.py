@@ -37,8 +37,8 @@ class Inbox:
         self._received = materialize(self._received.join(named, "file_name", "left_anti").union(named), "received")
 
     def files(self) -> DataFrame:
-        """The stage of the files that are really there now."""
-        return self._under_given_names(read_stage(self._spark, self._folder))
+        """The stage of the files that are really there now. It is stored, since a load reads it several times."""
+        return materialize(self._under_given_names(read_stage(self._spark, self._folder)), "staged")
 
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The files as they arrive. Receive files between the runs of a stream, not during one."""
@@ -54,7 +54,11 @@ class Inbox:
                 if system.get_file_info(f"{base}/{row.own_name}").is_file:
                     system.delete_file(f"{base}/{row.own_name}")
 
-        self._received.join(names, "file_name", "left_semi").foreachPartition(remove)
+        # The names go with their files, or every later listing would be joined to all that the inbox ever held.
+        # They go last, so that a stop leaves no file without its name.
+        kept = materialize(self._received.join(names, "file_name", "left_anti"), "received")
+        self._received.select("own_name").join(kept, "own_name", "left_anti").foreachPartition(remove)
+        self._received = kept
 
     def _under_given_names(self, stage: DataFrame) -> DataFrame:
         stored = stage.drop("last_modified").withColumnRenamed("file_name", "own_name")
