@@ -148,23 +148,24 @@ class JsonLines:
 
     def records(self, files: DataFrame, fields: Sequence[Field]) -> DataFrame:
         """The typed records. Reasons are ``bad_json``, ``ambiguous_key``, ``bad_value`` and ``too_long``."""
-        line = F.col("raw_record")
-        keys = F.transform(F.json_object_keys(line), F.lower)
-        parsed = split_lines(files, self.header_lines).select("*", computed_once(_entries=_entries(line), _keys=keys))
-        named = (_value_named(F.col("_entries"), field.name) for field in fields)
-        matched = parsed.select("*", computed_once(_found=F.array(*named)))
-        found = {field: F.col("_found")[index] for index, field in enumerate(fields)}
-        texts = {field: _as_written(value, line, field) for field, value in found.items()}
+        line, entries, names = F.col("raw_record"), F.col("_entries"), [field.name.lower() for field in fields]
+        matching = F.filter(F.transform(F.json_object_keys(line), F.lower), lambda key: key.isin(names))
+        parsed = split_lines(files, self.header_lines).select("*", computed_once(_entries=_entries(line)))
+        keyed = parsed.withColumns({"_keys": _keys_of(entries), "_matching": matching})
+        found = {field: _value_named(entries, F.col("_keys"), field.name) for field in fields}
+        # Getting text out of a variant is costly, and checking and converting it reads it several times.
+        kept_as = {field: f"_text_{index}" for index, field in enumerate(fields) if field.data_type != "variant"}
+        written = keyed.withColumns({name: _as_written(found[field], line, field) for field, name in kept_as.items()})
+        texts = {field: F.col(kept_as[field]) if field in kept_as else value_at(found[field]) for field in fields}
         values = {
             field: F.when(~F.is_variant_null(found[field]), found[field])
             if field.data_type == "variant"
             else _convert(text, field.data_type, ANY_NUMBER)
             for field, text in texts.items()
         }
-        matching = F.filter("_keys", lambda key: key.isin([field.name.lower() for field in fields]))
-        is_ambiguous = F.size(F.array_distinct(matching)) < F.size(matching)
-        misshapen = F.when(F.col("_entries").isNull(), "bad_json").when(is_ambiguous, "ambiguous_key")
-        return _judge(matched, misshapen, texts, values, self.truncate)
+        is_ambiguous = F.size(F.array_distinct("_matching")) < F.size("_matching")
+        misshapen = F.when(entries.isNull(), "bad_json").when(is_ambiguous, "ambiguous_key")
+        return _judge(written, misshapen, texts, values, self.truncate)
 
 
 def split_lines(files: DataFrame, header_lines: int = 0) -> DataFrame:
@@ -205,15 +206,20 @@ def _entries(object_text: Column) -> Column:
     return F.map_entries(parse_value(object_text, OBJECT))
 
 
-def _value_named(entries: Column, name: str) -> Column:
-    return F.get(F.filter(entries, lambda entry: F.lower(entry["key"]) == name.lower()), 0)["value"]
+def _keys_of(entries: Column) -> Column:
+    return F.transform(entries["key"], F.lower)
+
+
+def _value_named(entries: Column, keys: Column, name: str) -> Column:
+    return F.get(entries, F.array_position(keys, name.lower()).cast("int") - 1)["value"]
 
 
 def _as_written(value: Column, line: Column, field: Field) -> Column:
     """A value's text. The rare number that a variant holds only approximately is fetched from its line again."""
     if not _is_exact_number(field.data_type):
         return value_at(value)
-    exact = unseal_numbers(F.to_json(_value_named(_entries(seal_numbers(line)), field.name)))
+    sealed = _entries(seal_numbers(line))
+    exact = unseal_numbers(F.to_json(_value_named(sealed, _keys_of(sealed), field.name)))
     return F.when(F.schema_of_variant(value) == "DOUBLE", exact).otherwise(value_at(value))
 
 
