@@ -103,7 +103,8 @@ def with_contents(listing: DataFrame) -> DataFrame:
             content = stream.read()
         yield hashlib.md5(content).hexdigest(), content
 
-    return _as_text(_for_each_row(_spread(listing, "size_bytes"), read, ["path"], "file_md5 string, content binary"))
+    spread = _spread(listing, "size_bytes", for_parsing=True)
+    return _as_text(_for_each_row(spread, read, ["path"], "file_md5 string, content binary"))
 
 
 def with_lines(listing: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -137,7 +138,8 @@ def with_lines(listing: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     span = ("offset", "length", "lines", "check")
     located = f"file_md5 string, {' long, '.join(span)} long"
     spans = materialize(_for_each_row(_spread(listing, "size_bytes"), locate, ["path"], located), "spans")
-    pieces = _for_each_row(_spread(spans, "length"), read, ["path", *span], "lines_before int, content binary")
+    spread = _spread(spans, "length", for_parsing=True)
+    pieces = _for_each_row(spread, read, ["path", *span], "lines_before int, content binary")
     return _as_text(pieces.drop(*span))
 
 
@@ -155,10 +157,13 @@ def write_files(files: DataFrame, path_of: Callable[[str], str], compression: st
     return materialize(_for_each_row(files, write, ["file_name", "content"], "path string").drop("content"), "written")
 
 
-def _spread(rows: DataFrame, size: str) -> DataFrame:
-    """Deal rows out by the bytes that they stand for. Spark would go by their own few."""
+def _spread(rows: DataFrame, size: str, *, for_parsing: bool = False) -> DataFrame:
+    """Deal rows out by the bytes that they stand for. Spark would go by their own few.
+
+    Only parsing is slow enough to give every core a share. Hashing such a share can cost less than starting its task.
+    """
     count, total = rows.agg(F.count("*"), F.zeroifnull(F.sum(F.col(size) + _OPENING_BYTES))).first()
-    tasks = max(math.ceil(total / _TASK_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(math.ceil(total / _TASK_BYTES), rows.sparkSession.sparkContext.defaultParallelism if for_parsing else 1)
     return rows.repartition(max(min(tasks, count), 1))
 
 

@@ -13,7 +13,7 @@ from lakemill.plans.air_quality.queries import aqi_wide
 from lakemill.plans.feeds.catalog import REPAIRS
 from lakemill.plans.feeds.queries import csv_load_repairs
 from lakemill.sources import folders
-from lakemill.sources.stage import line_pieces, listing_of, read_stage, whole_files
+from lakemill.sources.stage import file_versions, line_pieces, listing_of, read_stage, whole_files
 from lakemill.sources.tables import literal_table
 from tests.helpers import RUN, assert_same_rows, table, tuples
 from tests.models import air_quality, feeds
@@ -59,6 +59,25 @@ def test_a_listing_has_the_size_on_disk_of_every_file(spark, folder, folders_per
     assert tuples(listing_of(folders.list_folder(spark, f"{folder}/", folders_per_task))) == expected
 
 
+def test_hashing_takes_tasks_by_size_while_parsing_takes_every_core(spark, folder):
+    small = read_stage(spark, str(folder))
+    large = small.withColumn("size_bytes", F.lit(2**30))
+    assert [file_versions(files).rdd.getNumPartitions() for files in (small, large)] == [1, 5]
+    pieces = line_pieces(small)
+    assert len(pieces.inputFiles()) == 1
+    for parsed in (pieces, whole_files(small)):
+        assert parsed.rdd.getNumPartitions() == min(5, spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize("repeats", [0, 2])
+def test_every_listed_row_gets_the_hash_of_its_file(spark, folder, repeats):
+    files = read_stage(spark, str(folder))
+    listed = files.union(files) if repeats else files.limit(0)
+    expected = sorted(tuples(whole_files(files), "file_name", "file_md5") * repeats)
+    for hashed in (file_versions, line_pieces):
+        assert tuples(hashed(listed), "file_name", "file_md5") == expected
+
+
 def test_runs_take_a_folder_of_files_in_place_of_a_packed_stage(spark, awkward_dir, tmp_path):
     for name in ("aqi_files", "feed_files"):
         for file in table(awkward_dir, name):
