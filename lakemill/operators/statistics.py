Look up quartile bins once per row, not per value (summary_stats)

Symptom: From 100,000 to 1,000,000 rows, summary_stats went from 2.0 to 22.1 CPU seconds and from 12.3 to 169.3 MB of shuffle.
Evidence: To find the values near a quartile, all 4,000,000 values were shuffled with their key and column name and then sorted for a join. That took 92 MB and 10.0 of 19.1 JVM seconds.
Fix: describe() joins each row once to its group's few wanted bins, and only unpivots and counts the values that lie in them. The join still splits hot keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 494 -> 362 s, shuffle 1.46 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.26 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 506 -> 117 MB; at 6 GB of input CPU 1578 -> 835 s, shuffle 9.18 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.54 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 572 -> 773 MB; with hot keys, at 1 GB of input CPU 433 -> 333 s, shuffle 1.34 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.25 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 572 -> 117 MB.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ def describe(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Da
     which gives the moments and shows which few bins hold the quartiles. A second scan keeps the values of those
     bins, and only they are sorted, across the cluster.
     """
+    if not keys:
+        return describe(rows.withColumn("_all", F.lit(0)), ["_all"], columns).drop("_all")
     group = [*keys, "column_name"]
     values = _long_form(rows, keys, columns).withColumn("bin", _bin(F.col("value")))
     histogram = materialize(_histogram(values, group), "histogram")
@@ -40,7 +44,7 @@ def describe(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Da
         F.min("low").alias("min_value"),
         F.max("high").alias("max_value"),
     )
-    described = lookup(moments, _exact_quartiles(values, histogram, group), group, match_nulls=True)
+    described = lookup(moments, _exact_quartiles(rows, histogram, keys, columns), group, match_nulls=True)
     return described.select(*group, "value_count", "mean", "std", "min_value", *QUARTILES, "max_value")
 
 
@@ -100,8 +104,23 @@ def _histogram(values: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _exact_quartiles(values: DataFrame, histogram: DataFrame, group: Sequence[str]) -> DataFrame:
+def _values_in(rows: DataFrame, bins: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The long form of only those values that lie in ``bins``, of which a group and column has at most six.
+
+    A row is looked up once for all its columns. In long form, each value would be shuffled with its key and name.
+    """
+    listed, kept = [], {}
+    for index, column in enumerate(columns):
+        value, its_bins = finite(F.col(column).cast("double")), f"_bins_{index}"
+        listed.append(F.collect_list(F.when(F.col("column_name") == column, F.col("bin"))).alias(its_bins))
+        kept[column] = F.when(F.array_contains(its_bins, _bin(value)), value)
+    narrowed = lookup(rows, bins.groupBy(*keys).agg(*listed), keys, "inner", match_nulls=True).withColumns(kept)
+    return _long_form(narrowed, keys, columns).where(F.isnotnull("value"))
+
+
+def _exact_quartiles(rows: DataFrame, histogram: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """A row that stands for ``count`` values with ``below`` smaller ones covers the ranks from ``below`` on."""
+    group = [*keys, "column_name"]
     positions = {name: (F.col("group_count") - 1) * share for name, share in QUARTILES.items()}
 
     def covers(rank: Column) -> Column:
@@ -112,10 +131,10 @@ def _exact_quartiles(values: DataFrame, histogram: DataFrame, group: Sequence[st
         upper = F.max(F.when(covers(F.ceil(position)), F.col("value")))
         return lower + (upper - lower) * F.max(position % 1)
 
-    ranks = F.array(*(side(position) for position in positions.values() for side in (F.floor, F.ceil)))
-    wanted = histogram.where(F.exists(ranks, covers)).select(*group, "bin", "group_count", "below")
-    candidates = lookup(values, wanted, [*group, "bin"], "inner", match_nulls=True)
-    distinct = candidates.groupBy(*group, "group_count", "below", "value").count()
-    ranked = running_total(distinct, [*group, "below"], ["value"], "count", "within_bin")
+    ranks = [side(position) for position in positions.values() for side in (F.floor, F.ceil)]
+    wanted = histogram.where(reduce(or_, map(covers, ranks))).select(*group, "bin", "group_count", "below")
+    counted = _values_in(rows, wanted, keys, columns).groupBy(*group, "value").count()
+    distinct = lookup(counted.withColumn("bin", _bin(F.col("value"))), wanted, [*group, "bin"], match_nulls=True)
+    ranked = running_total(distinct.drop("bin"), [*group, "below"], ["value"], "count", "within_bin")
     placed = ranked.withColumn("below", F.col("below") + F.col("within_bin") - F.col("count"))
     return placed.groupBy(*group).agg(*(interpolated(position).alias(name) for name, position in positions.items()))

@@ -6,17 +6,30 @@ from math import inf, nan
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lakemill.operators.rollup import count_distinct_per_level, distinct_sketch, roll_up
 from lakemill.operators.statistics import describe
 from lakemill.operators.variety import variety
 from lakemill.sources.tables import literal_table
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, physical_plan, tuples
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 def test_exact_statistics_hold_for_any_distribution(spark):
     draw = random.Random(5)
     samples = {
@@ -36,6 +49,28 @@ def test_exact_statistics_hold_for_any_distribution(spark):
     assert_same_rows(describe(literal_table(spark, rows, "name string, x double"), ["name"], ["x"]), expected)
 
 
+def test_statistics_keep_null_keys_repeated_rows_and_columns_without_values(spark):
+    members = [(None, 1, 1, None), (None, 1, 1, None), (None, 1, 4, None), ("", None, None, 2.0), ("", 0, None, nan)]
+    rows = literal_table(spark, members, "name string, part int, x long, y double")
+    nothing, of_x, of_y = (0, *[None] * 7), (3, 2.0, 3**0.5, 1.0, 1.0, 1.0, 2.5, 4.0), (1, 2.0, None, *[2.0] * 5)
+    assert tuples(describe(rows, ["name", "part"], ["x", "y"])) == [
+        (None, 1, "x", *of_x),
+        (None, 1, "y", *nothing),
+        ("", None, "x", *nothing),
+        ("", None, "y", *of_y),
+        ("", 0, "x", *nothing),
+        ("", 0, "y", *nothing),
+    ]
+    assert tuples(describe(rows, [], ["x", "y"])) == [("x", *of_x), ("y", *of_y)]
+    assert tuples(describe(rows.limit(0), ["name"], ["x", "y"])) == []
+
+
+def test_statistics_join_whole_rows_and_shuffle_single_values_only_once_counted(spark, written_plans):
+    describe(spark.range(100).selectExpr("id % 3 AS key", "id AS x", "-id AS y"), ["key"], ["x", "y"])
+    above, _, below = written_plans[-1].partition("Expand")
+    assert "partial_count" in above.rpartition("Exchange")[2] and "Join" in below
+
+
 @pytest.mark.parametrize("max_rows_in_a_list", [0, 10, 1000], ids=["all large", "mixed", "all small"])
 def test_variety_is_the_same_by_either_route(spark, max_rows_in_a_list):
     draw = random.Random(7)
