Gather scattered groups before their histograms (summary_stats)

Symptom: Ten times the rows gave summary_stats sixteen times the shuffle, 6.2 and 99.1 MB.
Evidence: Every scan task sends its own histogram of every warehouse, and tasks and warehouses both multiply. Partial histogram rows grew thirtyfold, from 35,307 to 1,047,220, for 316,780 bins.
Fix: describe() first measures on the key columns how groups lie over the tasks. If they are thinly scattered it rebalances the rows by key, which still splits hot keys; other tables keep their plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 494 -> 362 s, shuffle 1.46 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.26 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 506 -> 117 MB; at 6 GB of input CPU 1578 -> 835 s, shuffle 9.18 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.54 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 572 -> 773 MB; with hot keys, at 1 GB of input CPU 433 -> 333 s, shuffle 1.34 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.25 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 572 -> 117 MB.

@@ -20,6 +20,8 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _BINS_PER_DOUBLING = 8
 # Added to the logarithm so that even the smallest positive double gets a bin above that of zero.
 _LOG2_OFFSET = 1080
+# A group's histogram is about as large as this many of its rows: some hundred bins, each the size of ten values.
+_ROWS_PER_HISTOGRAM = 1000
 
 
 def describe(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -32,7 +34,7 @@ def describe(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Da
     if not keys:
         return describe(rows.withColumn("_all", F.lit(0)), ["_all"], columns).drop("_all")
     group = [*keys, "column_name"]
-    values = _long_form(rows, keys, columns).withColumn("bin", _bin(F.col("value")))
+    values = _long_form(_gathered(rows, keys), keys, columns).withColumn("bin", _bin(F.col("value")))
     histogram = materialize(_histogram(values, group), "histogram")
 
     count = F.sum("count")
@@ -73,6 +75,18 @@ def describe_approximately(
     )
 
 
+def _gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each group's rows together if they lie in several tasks, too few in each for a histogram to be smaller.
+
+    Every task would otherwise send a histogram of every group, and both grow in number with the table.
+    A hot group is split again.
+    """
+    placed = rows.select(F.xxhash64(*keys).alias("group"), F.xxhash64(F.spark_partition_id(), *keys).alias("in_task"))
+    count, groups, histograms = placed.agg(F.count("*"), *map(F.approx_count_distinct, placed.columns)).first()
+    is_scattered = histograms > 2 * groups and count < histograms * _ROWS_PER_HISTOGRAM
+    return rows.hint("rebalance", *keys) if is_scattered else rows
+
+
 def _long_form(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     numeric = rows.select(*keys, *(finite(F.col(column).cast("double")).alias(column) for column in columns))
     return numeric.unpivot(list(keys), list(columns), "column_name", "value")

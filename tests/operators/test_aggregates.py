@@ -71,6 +71,15 @@ def test_statistics_join_whole_rows_and_shuffle_single_values_only_once_counted(
     assert "partial_count" in above.rpartition("Exchange")[2] and "Join" in below
 
 
+@pytest.mark.parametrize(("groups", "tasks", "is_gathered"), [(499, 4, True), (2, 4, False), (499, 1, False)])
+def test_only_small_scattered_groups_are_gathered_for_statistics(spark, written_plans, groups, tasks, is_gathered):
+    rows = spark.range(0, 20_000, numPartitions=tasks).selectExpr(f"nullif(id % {groups}, 0) AS key", "id AS x")
+    described = describe(rows, ["key"], ["x"])
+    assert ("REBALANCE" in written_plans[0].partition("Expand")[2]) == is_gathered
+    expected = [(key or None, *np.percentile(range(key, 20_000, groups), [25, 50, 75])) for key in range(groups)]
+    assert tuples(described, "key", "q1", "median", "q3") == expected
+
+
 @pytest.mark.parametrize("max_rows_in_a_list", [0, 10, 1000], ids=["all large", "mixed", "all small"])
 def test_variety_is_the_same_by_either_route(spark, max_rows_in_a_list):
     draw = random.Random(7)
